@@ -12,7 +12,7 @@ from lulltrack.functions.clock import as_column
 
 # What is stripped from both ends of a key: space, tab, no-break space, comma, full stop,
 # semicolon and double quote.
-STRAY_CHARACTERS = ' \t ,.;"'
+STRAY_CHARACTERS = ' \t\N{NO-BREAK SPACE},.;"'
 
 LINE_END = r"\r\n|\n|\r"
 

@@ -7,11 +7,16 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lulltrack.defaults import IDLE_MS
 from lulltrack.functions.clock import DAY_MS, HOUR_MS, SECOND_MS
 from lulltrack.models.scoring import fit_score
+from lulltrack.operators.ordered import KeyOrder, following, previous
 from lulltrack.operators.sessions import named
 from lulltrack.sources.workspace import materialize
 
+# Two gaps in a row count as steady if their natural logarithms differ by less than this.
+STEADY_JITTER = 0.3
+
 
 def log_seconds(length_ms: Column) -> Column:
     return F.log1p(length_ms / SECOND_MS)
@@ -22,43 +27,47 @@ def log_pace() -> Column:
     return log_seconds(F.try_divide("duration_ms", F.col("num_events") - 1))
 
 
-def day_angle(time: str = "start_ms") -> Column:
+def day_angle(time: str) -> Column:
     """The time of day as an angle, so that 23:59 lies next to 00:00."""
     return F.pmod(time, F.lit(DAY_MS)) * (2 * math.pi / DAY_MS)
 
 
-def _pause_before() -> Column:
-    return F.col("start_ms") - F.lag("end_ms").over(Window.partitionBy("id").orderBy("start_ms"))
+def key_features(events: DataFrame, gap_ms: int = IDLE_MS) -> DataFrame:
+    """Per key: how much, how fast, how evenly and at what hours it is active.
 
+    Evenness tells most: inside a session a program's next gap is much like its last one.
+    """
+    time = F.col("event_ms")
+    ordered = KeyOrder.of(events.select("id", time), ["event_ms"])
+    rows = ordered.scan(before=previous(time), after=following(time)).rows
+    since, until = time - F.col("before.event_ms"), F.col("after.event_ms") - time
+    opens = F.coalesce(since > gap_ms, F.lit(True))
+    gap, next_gap = (F.when(ms.between(1, gap_ms), log_seconds(ms)) for ms in (since, until))
+    pause, jitter = F.when(opens, log_seconds(since)), F.abs(next_gap - gap)
 
-def key_features(sessions: DataFrame) -> DataFrame:
-    """Per key: how much, how fast, how evenly and at what hours it is active."""
-    rows = sessions.withColumns(
-        {"size": F.log("num_events"), "pace": log_pace(), "pause": log_seconds(_pause_before())}
-    )
     features = {
-        "sessions": F.log(F.count("*")),
-        "events": F.log(F.sum("num_events")),
-        "single_share": F.avg((F.col("num_events") == 1).cast("double")),
-        "length": F.avg(log_seconds(F.col("duration_ms"))),
-        "same_hours": F.hypot(F.avg(F.sin(day_angle())), F.avg(F.cos(day_angle()))),
-        "hour_sin": F.avg(F.sin(day_angle())),
-        "hour_cos": F.avg(F.cos(day_angle())),
+        "events": F.log(F.count("*")),
+        "sessions": F.log(F.count_if(opens)),
+        "has_gaps": (F.count(gap) > 0).cast("double"),
+        "gap_mean": F.avg(gap),
+        "gap_spread": F.log(F.stddev(gap) + 0.01),
+        "jitter": F.log(F.avg(jitter) + 0.01),
+        "steady_share": F.count_if(jitter < STEADY_JITTER) / (F.count(jitter) + 2),
+        "has_pauses": (F.count(pause) > 0).cast("double"),
+        "pause_mean": F.avg(pause),
+        "hour_sin": F.avg(F.when(opens, F.sin(day_angle("event_ms")))),
+        "hour_cos": F.avg(F.when(opens, F.cos(day_angle("event_ms")))),
     }
-    for name in ("size", "pace", "pause"):
-        features[f"{name}_mean"] = F.avg(name)
-        features[f"{name}_spread"] = F.log(F.stddev(name) + 0.01)
-        features[f"{name}_repeats"] = (F.count(name) > 1).cast("double")
     return rows.groupBy("id").agg(*named(features)).fillna(0.0)
 
 
-def score_automated(sessions: DataFrame, verdicts: DataFrame, train_before_ms: int) -> DataFrame:
+def score_automated(events: DataFrame, verdicts: DataFrame, train_before_ms: int) -> DataFrame:
     """Every key with a ``score`` for being a program, and the ``fold`` of its verdict.
 
     ``verdicts`` has ``id, automated, labelled_ms``. The model learns from those given before
-    ``train_before_ms``; later ones form the 'test' fold and are not even read.
+    ``train_before_ms``; later ones form the 'test' fold and have no effect on any score.
     """
-    features = materialize(key_features(sessions), "key-features")
+    features = materialize(key_features(events), "key-features")
     given = verdicts.where(F.col("automated").isNotNull())
     is_training = F.col("labelled_ms") < train_before_ms
     training = features.join(given.where(is_training), "id")
@@ -78,18 +87,19 @@ def score_returns(sessions: DataFrame, day_ms: int, within_ms: int = DAY_MS) ->
     """
     in_order = Window.partitionBy("id").orderBy("start_ms")
     end = F.col("end_ms")
+    pause = F.col("start_ms") - F.lag(end).over(in_order)
     features = {
         "size": F.log("num_events"),
         "length": log_seconds(F.col("duration_ms")),
         "pace": F.zeroifnull(log_pace()),
-        "is_first": _pause_before().isNull().cast("double"),
-        "pause": F.zeroifnull(log_seconds(_pause_before())),
+        "is_first": pause.isNull().cast("double"),
+        "pause": F.zeroifnull(log_seconds(pause)),
         "hour_sin": F.sin(day_angle("end_ms")),
         "hour_cos": F.cos(day_angle("end_ms")),
     }
     for hours in (3, 24, 72):
         recent = in_order.rangeBetween(-hours * HOUR_MS, Window.currentRow)
-        features[f"sessions_in_{hours}h"] = F.log(F.max("session_no").over(in_order) + 1 - F.min("session_no").over(recent))
+        features[f"sessions_in_{hours}h"] = F.log(F.count("*").over(recent))
     returned = F.coalesce(F.lead("start_ms").over(in_order) - end <= within_ms, F.lit(False))
 
     is_known = end + within_ms < day_ms

@@ -9,11 +9,11 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lulltrack.functions.clock import DAY_MS, SECOND_MS, period
-from lulltrack.operators.sessions import to_cells
+from lulltrack.functions.clock import SECOND_MS
+from lulltrack.operators.ordered import KeyOrder, previous
 
 FIT_SCHEMA = (
     "num_gaps BIGINT, short_weight DOUBLE, short_mean DOUBLE, short_sd DOUBLE, "
@@ -40,22 +40,11 @@ FIRST_GUESS = (Component(0.5, math.log(10), 1.0), Component(0.5, math.log(10_000
 
 
 def gap_histogram(events: DataFrame) -> DataFrame:
-    """How often each ``gap_ms`` of a second or more lies between a key's consecutive events.
-
-    Such a gap cannot lie inside one second, so the occupied seconds stand in for the events.
-    They are ordered per key and day; the gaps between days come from each day's two ends.
-    """
-    seconds = to_cells(events, SECOND_MS - 1).withColumn("day", period("start_ms", DAY_MS))
-    days = seconds.groupBy("id", "day").agg(
-        F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms")
-    )
-
-    def gaps(spans: DataFrame, *within: str) -> DataFrame:
-        before = F.lag("end_ms").over(Window.partitionBy(*within).orderBy("start_ms"))
-        return spans.select((F.col("start_ms") - before).alias("gap_ms"))
-
-    every_gap = gaps(seconds, "id", "day").union(gaps(days, "id"))
-    return every_gap.where(F.col("gap_ms") >= SECOND_MS).groupBy("gap_ms").count()
+    """How often each ``gap_ms`` of a second or more lies between a key's consecutive events."""
+    ordered = KeyOrder.of(events.select("id", "event_ms"), ["event_ms"])
+    gap = (F.col("event_ms") - F.col("before.event_ms")).alias("gap_ms")
+    gaps = ordered.scan(before=previous("event_ms")).rows.select(gap)
+    return gaps.where(F.col("gap_ms") >= SECOND_MS).groupBy("gap_ms").count()
 
 
 def fit_idle_limit(events: DataFrame, steps: int = 20) -> DataFrame:
@@ -79,7 +68,7 @@ def _improve(
     points: DataFrame, num_gaps: int, short: Component, long: Component
 ) -> tuple[Component, Component]:
     x = F.col("x")
-    odds = points.withColumn("odds", long.log_density(x) - short.log_density(x))
+    odds = long.log_density(x) - short.log_density(x)
 
     def moments(component: Component, against: Column) -> Column:
         """Taken about the old mean, which is near the new one, so that no digits are lost."""
@@ -93,7 +82,7 @@ def _improve(
         sd = math.sqrt(max(second / mass - shift**2, MIN_SD**2))
         return Component(mass / num_gaps, component.mean + shift, sd)
 
-    of_short, of_long = odds.agg(moments(short, F.col("odds")), moments(long, -F.col("odds"))).first()
+    of_short, of_long = points.agg(moments(short, odds), moments(long, -odds)).first()
     return updated(short, *of_short), updated(long, *of_long)
 
 

@@ -54,12 +54,14 @@ def score_unusual(sessions: DataFrame) -> DataFrame:
         ),
         "sessions",
     )
+    shift_shares = [
+        (F.count_if(F.col("shift") == shift) + 1) / (F.count("*") + _SHIFTS)
+        for shift in range(_SHIFTS)
+    ]
     feed_habits = rows.groupBy("feed").agg(
         *[F.avg(trait).alias(f"feed_{trait}") for trait in _TRAITS],
         *[F.var_pop(trait).alias(f"feed_{trait}_variance") for trait in _TRAITS],
-        F.array(
-            *[(F.count_if(F.col("shift") == s) + 1) / (F.count("*") + _SHIFTS) for s in range(_SHIFTS)]
-        ).alias("feed_shifts"),
+        F.array(*shift_shares).alias("feed_shifts"),
     )
     compared = rows.join(materialize(feed_habits, "feed-habits"), "feed").select(
         *sessions.columns,
@@ -67,10 +69,9 @@ def score_unusual(sessions: DataFrame) -> DataFrame:
         _hour_rarity().alias("hour_z"),
     )
     parts = {"length": F.col("length_z"), "pace": F.col("pace_z"), "hour": F.col("hour_z")}
-    weights = [F.struct(F.abs(z).alias("z"), F.lit(name).alias("name")) for name, z in parts.items()]
-    return compared.withColumns(
-        {"score": F.sqrt(sum(z * z for z in parts.values())), "reason": F.greatest(*weights)["name"]}
-    )
+    score = F.sqrt(sum(z * z for z in parts.values()))
+    sizes = [F.struct(F.abs(z).alias("z"), F.lit(name).alias("name")) for name, z in parts.items()]
+    return compared.withColumns({"score": score, "reason": F.greatest(*sizes)["name"]})
 
 
 def most_unusual(sessions: DataFrame, places: int) -> DataFrame:
@@ -94,8 +95,11 @@ def _distance(trait: str) -> Column:
     value, feed_mean = F.col(trait), F.col(f"feed_{trait}")
     feed_square = F.col(f"feed_{trait}_variance") + feed_mean * feed_mean
     weight = F.count(value).over(of_key) - 1 + FEED_WEIGHT
-    mean = (F.sum(value).over(of_key) - value + FEED_WEIGHT * feed_mean) / weight
-    square = (F.sum(value * value).over(of_key) - value * value + FEED_WEIGHT * feed_square) / weight
+
+    def usual(own: Column, of_feed: Column) -> Column:
+        return (F.sum(own).over(of_key) - own + FEED_WEIGHT * of_feed) / weight
+
+    mean, square = usual(value, feed_mean), usual(value * value, feed_square)
     spread = F.sqrt(F.greatest(square - mean * mean, F.lit(MIN_SPREAD**2)))
     return F.zeroifnull((value - mean) / spread)
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +22,8 @@ def fit_score(training: DataFrame, features: Sequence[str], label: str) -> Colum
         total, positive = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if positive in (0, total):
             return F.lit((positive + 1) / (total + 2))
-        model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-5).fit(examples)
+        # With so few features, Newton steps need far fewer passes over the data than gradients.
+        model = GeneralizedLinearRegression(family="binomial", regParam=0.01).fit(examples)
     finally:
         examples.unpersist()
     # Sums over partitions differ in their last digits from run to run; the scores should not.
@@ -30,11 +31,3 @@ def fit_score(training: DataFrame, features: Sequence[str], label: str) -> Colum
     for name, weight in zip(features, model.coefficients.toArray().tolist()):
         margin += F.col(name) * round(weight, 6)
     return F.round(1 / (1 + F.exp(-margin)), 9)
-
-
-def area_under_roc(scored: DataFrame, label: str, score: str = "score") -> float:
-    """The chance that a positive row outscores a negative one, ties counting half."""
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-
-    rows = scored.select(F.col(score).alias("rawPrediction"), F.col(label).cast("double").alias("label"))
-    return BinaryClassificationEvaluator(numBins=0).evaluate(rows)

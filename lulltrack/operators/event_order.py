@@ -1,4 +1,4 @@
-"""Sessions that depend on the order of single events, not only on their times."""
+"""What depends on the order of single events, not only on their times."""
 
 from __future__ import annotations
 
@@ -80,3 +80,33 @@ def sessionize_with_ends(events: DataFrame, column: str, gap_ms: int = IDLE_MS)
         events, gap_ms, first=Measure(F.min(place), F.min), last=Measure(F.max(place), F.max)
     )
     return sessions.withColumns({"first": F.col("first.value"), "last": F.col("last.value")})
+
+
+def count_transitions(events: DataFrame, column: str, gap_ms: int = IDLE_MS) -> DataFrame:
+    """How often one value of ``column`` follows another in a session, and after how long.
+
+    ``kind`` is 'step', or 'entry' and 'exit' for a session's ends, which have no ``from_value``
+    and no ``to_value``. Events are taken by time, then ``event_id``, then value, nulls first.
+    """
+    time, value = F.col("event_ms"), F.col(column)
+    ordered = KeyOrder.of(events, ["event_ms", "event_id", column])
+    rows = ordered.scan(before=previous(time), after=following(time, value)).rows
+
+    def move(kind: str, source: Column, target: Column, wait: Column) -> Column:
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            source.alias("from_value"),
+            target.alias("to_value"),
+            wait.alias("wait_ms"),
+        )
+
+    nothing, wait = F.lit(None), F.col("after.event_ms") - time
+    opens = F.coalesce(time - F.col("before.event_ms") > gap_ms, F.lit(True))
+    inward = F.when(opens, move("entry", nothing, value, nothing))
+    onward = F.when(wait <= gap_ms, move("step", value, F.col("after")[column], wait)).otherwise(
+        move("exit", value, nothing, nothing)
+    )
+    moves = rows.select(F.inline(F.array(inward, onward))).dropna(subset="kind")
+    return moves.groupBy("kind", "from_value", "to_value").agg(
+        F.count("*").alias("num_moves"), F.avg("wait_ms").alias("mean_wait_ms")
+    )

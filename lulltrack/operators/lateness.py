@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lulltrack.defaults import IDLE_MS, LATENESS_MS, TICK_MS
 from lulltrack.functions.clock import period
+from lulltrack.operators.events import is_on_time
 from lulltrack.operators.ordered import along_timeline, running_max
 from lulltrack.operators.quantiles import exact_percentiles
 from lulltrack.operators.sessions import (
@@ -33,7 +34,8 @@ def behind_watermark(
     # No watermark can be ahead of its tick's start less the lateness, so few events are suspect.
     suspects = ticked.where(time < F.col("tick") * tick_ms - lateness_ms)
 
-    moves = ticked.where(time <= F.col("arrived_ms")).select((F.col("tick") + 1).alias("tick"), time)
+    next_tick = (F.col("tick") + 1).alias("tick")
+    moves = ticked.where(time <= F.col("arrived_ms")).select(next_tick, time)
     newest = (
         moves.unionByName(suspects.select("tick"), allowMissingColumns=True)
         .groupBy("tick")
@@ -82,8 +84,8 @@ def late_corrections(
         first_on_time_ms=F.min(on_time_ms),
         last_on_time_ms=F.max(on_time_ms),
     )
-    first = F.col("first_on_time_ms")
-    before = F.max("last_on_time_ms").over(earlier_rows(Window.partitionBy("id").orderBy("start_ms")))
+    in_order = Window.partitionBy("id").orderBy("start_ms")
+    first, before = F.col("first_on_time_ms"), F.max("last_on_time_ms").over(earlier_rows(in_order))
     cells = cells.withColumn("published", F.coalesce(first - before > gap_ms, first.isNotNull()))
     sessions = total_sessions(
         number_sessions(cells, F.col("end_ms") + gap_ms),
@@ -95,6 +97,18 @@ def late_corrections(
     return sessions.where(F.col("num_late") > 0).withColumn("kind", kind)
 
 
+def sessionize_repaired(events: DataFrame, max_delay_ms: int, gap_ms: int = IDLE_MS) -> DataFrame:
+    """Sessions in which an event whose own time cannot be right is timed by its arrival.
+
+    That is an event dated after its arrival or more than ``max_delay_ms`` before it.
+    ``num_repaired`` counts them.
+    """
+    plausible = is_on_time(max_delay_ms)
+    time = F.when(plausible, F.col("event_ms")).otherwise(F.col("arrived_ms"))
+    repaired = events.select("id", time.alias("event_ms"), (~plausible).alias("repaired"))
+    return sessionize(repaired, gap_ms, num_repaired=Measure(F.count_if("repaired"), F.sum))
+
+
 def compare_clocks(events: DataFrame, gap_ms: int = IDLE_MS) -> DataFrame:
     """Per key, its sessions by arrival time set against its sessions by event time.
 

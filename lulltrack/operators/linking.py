@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lulltrack.defaults import IDLE_MS
@@ -77,7 +78,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
 
 def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    def priority(key: str):
+    def priority(key: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), key).alias("draw"), F.col(key).alias("key"))
 
     least = F.least(priority("a"), priority("b")).alias("least")
@@ -93,7 +94,7 @@ def _rename_links(links: DataFrame, names: DataFrame) -> DataFrame:
     return ends.where(F.col("a") != F.col("b")).distinct()
 
 
-def _finish_components(chunks):
+def _finish_components(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     links = [chunk[["a", "b"]].to_numpy() for chunk in chunks]
     if not links:
         return

@@ -21,7 +21,7 @@ from lulltrack.sources.workspace import materialize
 # A key with fewer rows than this is no burden to a task, whatever its share.
 MIN_HOT_ROWS = 20_000
 
-_SAMPLED_SHARE = 0.01
+_SAMPLED_ROWS_OF_HOT_KEY = 200
 _SLICE, _PLACE = "_slice", "_place"
 
 
@@ -61,16 +61,16 @@ def remaining_min(value: Column | str) -> Scan:
     return _running(F.min, as_column(value), F.least)._replace(backwards=True)
 
 
-def hot_keys(rows: DataFrame, key: str = "id", min_rows: int = MIN_HOT_ROWS) -> list:
+def hot_keys(rows: DataFrame, key: str = "id") -> list:
     """The keys with more rows than one shuffle partition should hold; at most one per partition.
 
     They are estimated from a sample. A wrong guess costs time but changes no result.
     """
     partitions = _shuffle_partitions(rows)
-    share = min(1.0, _SAMPLED_SHARE * MIN_HOT_ROWS / min_rows)
+    share = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / MIN_HOT_ROWS)
     sampled = rows.select(key).dropna().sample(share, seed=0)
     counts = sampled.rollup(key).count().orderBy(F.desc("count")).take(partitions + 1)
-    limit = max(counts[0]["count"] / partitions, min_rows * share) if counts else 0
+    limit = max(counts[0]["count"] / partitions, MIN_HOT_ROWS * share) if counts else 0
     return [value for value, count in counts if value is not None and count > limit]
 
 

@@ -25,9 +25,9 @@ def exact_percentiles(
     def reaches(rows: Column, percent: int) -> Column:
         return rows * 100 >= F.col("total") * percent
 
-    banded = histogram.select(
-        F.struct(group).alias("group"), F.shiftright(value, _BAND_BITS).alias("band"), value, "count"
-    )
+    # Inside a struct a null group joins like any other.
+    band = F.shiftright(value, _BAND_BITS).alias("band")
+    banded = histogram.select(F.struct(group).alias("group"), band, value, "count")
     of_group = Window.partitionBy("group")
     through = F.sum("size").over(of_group.orderBy("band"))
     bands = (

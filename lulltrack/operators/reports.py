@@ -108,6 +108,52 @@ def cohort_returns(sessions: DataFrame) -> DataFrame:
     return returns.withColumn("key_share", F.col("num_keys") / cohort_size)
 
 
+def return_curve(sessions: DataFrame, now_ms: Column, step_ms: int = HOUR_MS) -> DataFrame:
+    """Per ``step`` of silence after a session, from 1: the chance that its key is back by then.
+
+    A key's last session has been waiting only until ``now_ms``. It counts as ``at_risk`` for the
+    steps that it has sat out in full and is then left out, as in a Kaplan-Meier estimate, so
+    recent sessions do not pass for keys that never return.
+    """
+    next_start = F.lead("start_ms").over(Window.partitionBy("id").orderBy("start_ms"))
+    end = F.col("end_ms")
+    last_step = F.coalesce(F.ceil((next_start - end) / step_ms), period(now_ms - end, step_ms))
+    steps = (
+        sessions.select(last_step.alias("step"), next_start.isNotNull().alias("returned"))
+        .where(F.col("step") > 0)
+        .groupBy("step")
+        .agg(F.count("*").alias("leaving"), F.count_if("returned").alias("returned"))
+    )
+    # One row per step is left, so a single task can take the running figures.
+    at_risk = F.sum("leaving").over(Window.orderBy(F.desc("step")))
+    still_away = F.product(1 - F.col("returned") / F.col("at_risk")).over(Window.orderBy("step"))
+    return steps.withColumn("at_risk", at_risk).select(
+        "step", "at_risk", "returned", (1 - still_away).alias("share_returned")
+    )
+
+
+def partition_balance(events: DataFrame, candidates: Sequence[int]) -> DataFrame:
+    """Per number of state partitions: the fullest one's keys and events, against an even share.
+
+    A stream's first start fixes that number for good. Keys are placed by Spark's own hash.
+    """
+    partitions = F.col("num_partitions")
+    loads = (
+        events.groupBy("id")
+        .count()
+        .withColumn("num_partitions", F.explode(F.lit(sorted(set(candidates)))))
+        .groupBy(partitions, F.pmod(F.hash("id"), partitions))
+        .agg(F.count("*").alias("keys"), F.sum("count").alias("events"))
+    )
+    return loads.groupBy(partitions).agg(
+        (partitions - F.count("*")).alias("empty_partitions"),
+        F.max("keys").alias("max_keys"),
+        F.max("events").alias("max_events"),
+        (F.max("keys") / F.sum("keys") * partitions).alias("key_skew"),
+        (F.max("events") / F.sum("events") * partitions).alias("event_skew"),
+    )
+
+
 def daily_funnel(
     events: DataFrame, first: Column, second: Column, third: Column, gap_ms: int = IDLE_MS
 ) -> DataFrame:

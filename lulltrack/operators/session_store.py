@@ -50,17 +50,17 @@ class SessionStore:
         finally:
             cells.unpersist()
 
-    def load_day(self, records: DataFrame, day: date, to_events) -> None:
-        """Load the ``records`` whose ``arrived_at`` is on a UTC date, unless that was done."""
-        first_ms = instant_ms(day)
-        begin, end = (F.timestamp_millis(F.lit(ms)) for ms in (first_ms, first_ms + DAY_MS))
-        of_day = records.where((F.col("arrived_at") >= begin) & (F.col("arrived_at") < end))
-        self.load(to_events(of_day), Batch(_DAILY_WRITER, first_ms // DAY_MS))
+    def load_day(self, events: DataFrame, day: date) -> None:
+        """Load the events that arrived on a UTC date, unless it or a later one has been loaded."""
+        number = instant_ms(day) // DAY_MS
+        of_day = events.where(period("arrived_ms", DAY_MS) == number)
+        self.load(of_day, Batch(_DAILY_WRITER, number))
 
     def _days_in_reach(self, cells: DataFrame) -> list[int]:
         first = period(F.col("start_ms") - self.gap_ms, DAY_MS)
         last = period(F.col("end_ms") + self.gap_ms, DAY_MS)
-        return [day for (day,) in cells.select(F.explode(F.sequence(first, last))).distinct().collect()]
+        days = cells.select(F.explode(F.sequence(first, last))).distinct()
+        return [day for (day,) in days.collect()]
 
     def _changes(self, stored: DataFrame, cells: DataFrame) -> DataFrame:
         """The sessions that the cells make, and the stored rows that these have ``replaced``."""

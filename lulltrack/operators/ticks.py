@@ -31,10 +31,14 @@ OPEN_SESSION_SCHEMA = (
 
 @dataclass(frozen=True)
 class TickClock:
-    """A clock that advances in ticks, on which a timer fires strictly after its deadline."""
+    """A clock that advances in ticks, on which a timer fires strictly after its deadline.
+
+    With ``moving_start`` an earlier event in a later tick moves its session's start back.
+    """
 
     tick_ms: int = TICK_MS
     idle_ms: int = IDLE_MS
+    moving_start: bool = False
 
     def __post_init__(self) -> None:
         if self.tick_ms <= 0 or self.idle_ms <= 0:
@@ -107,10 +111,12 @@ def session_progress(
         .orderBy("tick")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    first_start = F.first(F.coalesce("fixed_start_ms", "start_ms"))
+    start = F.min("start_ms") if clock.moving_start else first_start
     return numbered.select(
         "id",
         F.sum("num_events").over(so_far).alias("num_events"),
-        F.first(F.coalesce("fixed_start_ms", "start_ms")).over(so_far).alias("start_ms"),
+        start.over(so_far).alias("start_ms"),
         F.max("end_ms").over(so_far).alias("end_ms"),
         "tick",
         "tick_events",
@@ -130,7 +136,7 @@ def tick_updates(
     A key has one with its running totals in each tick with events, and a session has one with
     ``expired`` true in the tick in which it expires.
     """
-    kinds = F.when(F.col("final"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    kinds = F.when(F.col("final"), F.lit([False, True])).otherwise(F.lit([False]))
     expired = F.col("expired")
     updates = progress.withColumn("expired", F.explode(kinds)).select(
         F.when(expired, F.col("expiry_tick")).otherwise(F.col("tick")).alias("tick"),

@@ -39,7 +39,8 @@ def sessionize_on_firings(lines: DataFrame, fired: DataFrame, idle_ms: int = IDL
     extends it, so a stall ends no active session. ``expired_ms`` is null while it is open.
     """
     arrival = epoch_ms(lines, "arrived_at")
-    asked = lines.select(arrival.alias("at_ms")).union(fired.select(F.col("fired_ms") + idle_ms + 1))
+    past_deadlines = fired.select(F.col("fired_ms") + idle_ms + 1)
+    asked = lines.select(arrival.alias("at_ms")).union(past_deadlines)
     calendar = materialize(_firing_calendar(fired, asked), "firings")
 
     batched = _with_next_firing(lines, arrival, calendar, "batch_ms").dropna(subset="batch_ms")

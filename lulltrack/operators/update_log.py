@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lulltrack.defaults import IDLE_MS
 from lulltrack.functions.clock import HOUR_MS, period_start
 from lulltrack.operators.ordered import KeyOrder, following, hot_keys, previous, running_max
 from lulltrack.operators.upsert import latest_per_key
@@ -135,6 +136,28 @@ def attach_table_state(
     return rows.where("is_event").select(*events.columns, "seen.*")
 
 
+def expiry_lags(log: DataFrame, fired: DataFrame, idle_ms: int = IDLE_MS) -> DataFrame:
+    """Per hour of expiry: how long after their deadline the writer closed its sessions.
+
+    A deadline is ``idle_ms`` after the batch of the session's last update. Expiries that follow
+    no open session are left out; ``lifecycle_problems`` reports those.
+    """
+    updates = with_fired_ms(keyed_updates(log).distinct(), fired)
+    order = KeyOrder.of(updates, ["batch_id"], hot=hot_keys(log))
+    rows = order.scan(before=previous("fired_ms", "expired")).rows
+    lag = F.col("fired_ms") - F.col("before.fired_ms") - idle_ms
+    return (
+        rows.where(F.col("expired") & ~F.col("before.expired"))
+        .groupBy(period_start("fired_ms", HOUR_MS).alias("hour_ms"))
+        .agg(
+            F.count("*").alias("num_expiries"),
+            F.count_if(lag <= 0).alias("num_early"),
+            F.avg(lag).alias("mean_lag_ms"),
+            F.max(lag).alias("max_lag_ms"),
+        )
+    )
+
+
 def hourly_increments(updates: DataFrame, applied: DataFrame) -> DataFrame:
     """What cumulative ``updates``, with their ``fired_ms``, add to each hour's counts.
 

@@ -33,10 +33,9 @@ def expire_overdue(state: StoredTable, table: StoredTable, clock_ms: int) -> Non
     """
     saved = state.read()
     is_due = F.col("deadline_ms") < clock_ms
-    closed = saved.where(is_due).select(
-        "id", duration(), "num_events", F.lit(True).alias("expired"), F.lit(True).alias("closed_now")
-    )
-    table.upsert(closed, check_keys=False)
+    closed = saved.where(is_due).select("id", duration(), "num_events")
+    flags = {"expired": F.lit(True), "closed_now": F.lit(True)}
+    table.upsert(closed.withColumns(flags), check_keys=False)
     state.overwrite(saved.where(~is_due))
 
 

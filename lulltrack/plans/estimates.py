@@ -54,8 +54,8 @@ def automated_key_model(
     verdicts = read_table(spark, data_dir, "key_labels").withColumn(
         "labelled_ms", F.unix_millis("labelled_at")
     )
-    sessions = sessionize(inputs.events(spark, data_dir))
-    return behaviour.score_automated(sessions, verdicts, instant_ms(train_before))
+    events = inputs.events(spark, data_dir)
+    return behaviour.score_automated(events, verdicts, instant_ms(train_before))
 
 
 def key_return_model(spark: SparkSession, data_dir: str, day: date = date(2025, 3, 8)) -> DataFrame:

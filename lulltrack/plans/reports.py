@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lulltrack.operators import reports
+from lulltrack.operators.event_order import count_transitions
 from lulltrack.operators.sessions import sessionize
 from lulltrack.plans import inputs
+from lulltrack.sources.datasets import read_table
 
 CANDIDATE_LIMITS_S = (10, 30, 60, 180, 600, 1800, 3600)
+CANDIDATE_PARTITIONS = (8, 32, 200, 1_000, 4_000)
 
 
 def daily_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +49,26 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.toDF("start_date", "num_sessions", "viewed", "clicked", "purchased")
 
 
+def session_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """With which kinds of event users' sessions begin and end, and which follows which."""
+    moves = count_transitions(inputs.visits(spark, data_dir), "event_type", inputs.VISIT_IDLE_MS)
+    return moves.withColumnsRenamed({"from_value": "from_type", "to_value": "to_type"})
+
+
+def return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that a key is back within each number of hours, for choosing when to archive."""
+    records = read_table(spark, data_dir, "session_events")
+    now = records.agg(F.unix_millis(F.max("arrived_at"))).scalar()
+    return reports.return_curve(sessionize(inputs.as_arrivals(records)), now)
+
+
+def state_partition_balance(
+    spark: SparkSession, data_dir: str, candidates: Sequence[int] = CANDIDATE_PARTITIONS
+) -> DataFrame:
+    """How evenly keys and events would fall on each candidate number of state partitions."""
+    return reports.partition_balance(inputs.events(spark, data_dir), candidates)
+
+
 def timeout_sensitivity(
     spark: SparkSession, data_dir: str, limits_s: Sequence[int] = CANDIDATE_LIMITS_S
 ) -> DataFrame:

@@ -1,6 +1,16 @@
 """What the jobs in ``reports`` return, in DuckDB's SQL."""
 
-from lulltrack.plans.shared_sql import EVENTS, SESSIONS, VISITS, date_of, floor_div, numbered
+from lulltrack.plans.shared_sql import (
+    ARRIVALS,
+    EVENTS,
+    SESSIONS,
+    VISITS,
+    date_of,
+    floor_div,
+    gap_sessions,
+    ms,
+    numbered,
+)
 
 DAILY_SESSION_SUMMARY = f"""
 WITH {SESSIONS}
@@ -81,6 +91,39 @@ SELECT {date_of("start_ms")} AS start_date, count(*) AS num_sessions, count(view
        count(click_ms) AS clicked, count(purchase_ms) AS purchased
 FROM sessions GROUP BY 1"""
 
+SESSION_TRANSITIONS = f"""
+WITH {VISITS},
+paths AS (
+    SELECT list(event_type ORDER BY event_ms, event_id, event_type NULLS FIRST) AS types,
+           list(event_ms ORDER BY event_ms) AS times
+    FROM ({numbered("visits", gap="21600000")}) GROUP BY id, session_no
+),
+moves AS (
+    SELECT 'entry' AS kind, NULL AS from_type, types[1] AS to_type, NULL AS wait_ms FROM paths
+    UNION ALL
+    SELECT 'exit', types[-1], NULL, NULL FROM paths
+    UNION ALL
+    SELECT 'step', types[n], types[n + 1], times[n + 1] - times[n]
+    FROM (SELECT *, unnest(range(1, len(types))) AS n FROM paths)
+)
+SELECT kind, from_type, to_type, count(*) AS num_moves, avg(wait_ms) AS mean_wait_ms
+FROM moves GROUP BY ALL"""
+
+RETURN_CURVE = f"""
+WITH {ARRIVALS},
+clock AS (SELECT {ms("max(arrived_at)")} AS now_ms FROM session_events),
+waits AS (
+    SELECT lead(start_ms) OVER (PARTITION BY id ORDER BY start_ms) - end_ms AS pause,
+           coalesce((pause + 3599999) // 3600000, (now_ms - end_ms) // 3600000) AS last_step
+    FROM ({gap_sessions("arrivals", "arrived_ms")}), clock
+),
+steps AS (
+    SELECT step, count(*) AS at_risk, count(pause) FILTER (last_step = step) AS returned
+    FROM (SELECT DISTINCT last_step AS step FROM waits WHERE last_step > 0)
+    JOIN waits ON last_step >= step GROUP BY step
+)
+SELECT *, 1 - product(1 - returned / at_risk) OVER (ORDER BY step) AS share_returned FROM steps"""
+
 TIMEOUT_SENSITIVITY = f"""
 WITH {EVENTS},
 limits AS (SELECT unnest([10, 30, 60, 180, 600, 1800, 3600]) AS limit_s),

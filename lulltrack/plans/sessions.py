@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lulltrack.functions.clock import MINUTE_MS, utc_date
+from lulltrack.functions.clock import MINUTE_MS, is_on_date, utc_date
 from lulltrack.functions.text import clean_key
 from lulltrack.operators import event_order, ticks
 from lulltrack.operators.capped import sessionize_capped
@@ -26,7 +26,7 @@ from lulltrack.sources.workspace import new_folder
 
 
 def sessionize_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions split by silences of over 180 s, and whether each had expired by the last arrival."""
+    """Sessions split by silences of over 180 s, and whether each expired by the last arrival."""
     records = read_table(spark, data_dir, "session_events")
     now = records.agg(F.unix_millis(F.max("arrived_at"))).scalar()
     return sessionize(inputs.events(spark, data_dir)).select(*SESSION_COLUMNS, has_expired(now))
@@ -46,14 +46,16 @@ def session_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_session_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of updates that the live job would have emitted for the stored events."""
     events, clock = inputs.delivered_events(spark, data_dir), ticks.TickClock()
-    updates = ticks.tick_updates(ticks.session_progress(events, clock), ticks.last_tick(events, clock))
+    progress = ticks.session_progress(events, clock)
+    updates = ticks.tick_updates(progress, ticks.last_tick(events, clock))
     return updates.select("tick", "id", "duration_ms", "num_events", "expired")
 
 
 def backfill_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of latest sessions that the live job would have left, computed in one pass."""
     events, clock = inputs.delivered_events(spark, data_dir), ticks.TickClock()
-    return ticks.latest_sessions(ticks.session_progress(events, clock), ticks.last_tick(events, clock))
+    progress = ticks.session_progress(events, clock)
+    return ticks.latest_sessions(progress, ticks.last_tick(events, clock))
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,5 +126,7 @@ def daily_session_load(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "session_events")
     days = inputs.as_events(records).select(utc_date("arrived_ms")).distinct().collect()
     for (day,) in sorted(days):
-        store.load_day(records, day, inputs.as_events)
+        # A filter on the stored column itself lets the scan skip the files of other days.
+        of_day = records.where(is_on_date("arrived_at", day))
+        store.load_day(inputs.as_events(of_day), day)
     return store.sessions().select(*SESSION_COLUMNS, "first_load", "last_load")

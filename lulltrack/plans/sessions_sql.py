@@ -55,7 +55,8 @@ FROM (
 EVENTS_WITH_SESSION = f"""
 WITH {EVENTS},
 placed AS (
-    SELECT *, row_number() OVER (PARTITION BY id, session_no ORDER BY event_ms, event_id) AS event_no
+    SELECT *, row_number() OVER (PARTITION BY id, session_no ORDER BY event_ms, event_id)
+                  AS event_no
     FROM ({numbered("kept")})
 )
 SELECT id, session_no, event_no, event_id, event_ms,

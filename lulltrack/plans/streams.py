@@ -1,17 +1,18 @@
 """The streaming jobs, run over stored tables until these are used up.
 
-Where order matters the table is replayed in at least two deliveries, and the job is stopped and
+Where order matters the table is replayed in several deliveries, and the job is stopped and
 restarted between them. Each function returns what its job has stored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lulltrack.functions.clock import DAY_MS
+from lulltrack.functions.clock import DAY_MS, instant_ms
 from lulltrack.operators.events import word_events
 from lulltrack.operators.session_store import SessionStore
 from lulltrack.operators.sessions import SESSION_COLUMNS
@@ -28,14 +29,18 @@ from lulltrack.streaming.arrival_clock import ArrivalClockJob
 from lulltrack.streaming.rollups import HourlyRollupJob
 from lulltrack.streaming.runner import CATCH_UP, RunOptions, await_all, stop_when_drained
 from lulltrack.streaming.sinks import session_table, start_upserts
+from lulltrack.streaming.tracking import track_lines
 from lulltrack.streaming.wall_clock import WallClockJob
 
+LONGER_THAN_A_RUN_MS = 365 * DAY_MS
+
 
 def stream_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines in, and out a table of each word's latest session and whether it has expired."""
-    job = ArrivalClockJob(spark, new_folder(spark, "sessions"))
-    _track_words(job, read_table(spark, data_dir, "raw_lines"))
-    return job.table.read()
+    path = new_folder(spark, "sessions")
+    for lines in _replay_lines(read_table(spark, data_dir, "raw_lines")):
+        await_all(track_lines(lines, path, options=CATCH_UP))
+    return StoredTable(spark, path).read()
 
 
 def stream_event_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +51,19 @@ def stream_event_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table.read()
 
 
+def stream_after_backfill(
+    spark: SparkSession, data_dir: str, handover: datetime = datetime(2025, 3, 9, tzinfo=UTC)
+) -> DataFrame:
+    """The table of latest sessions, backfilled up to a moment and streamed on from there."""
+    records = read_table(spark, data_dir, "session_events")
+    is_history = F.col("arrived_at") < F.timestamp_millis(F.lit(instant_ms(handover)))
+    job = ArrivalClockJob(spark, new_folder(spark, "sessions"))
+    job.backfill(inputs.as_events(records.where(is_history)))
+    for later in deliveries(records.where(~is_history), F.unix_micros("arrived_at"), at_least=1):
+        await_all(job.start(inputs.as_events(later), CATCH_UP))
+    return job.table.read()
+
+
 def stream_session_table_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session table after the job has gone on from a saved table and saved open sessions."""
     job = ArrivalClockJob(spark, new_folder(spark, "sessions"))
@@ -58,16 +76,17 @@ def stream_session_table_resume(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_session_table_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session table after it was emptied as the last run began, and fed only later lines."""
-    table = session_table(spark, new_folder(spark, "sessions"))
-    table.overwrite(read_table(spark, data_dir, "session_table"))
-    table.reset()
+    path = new_folder(spark, "sessions")
+    session_table(spark, path).overwrite(read_table(spark, data_dir, "session_table"))
 
     last_run = F.min_by(F.unix_micros("fired_at"), F.struct(-F.col("run_id"), "fired_at"))
     reset_us = read_table(spark, data_dir, "trigger_log").agg(last_run).first()[0]
-    lines = read_table(spark, data_dir, "raw_lines")
-    job = ArrivalClockJob(spark, table.path)
-    _track_words(job, lines.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(reset_us))))
-    return job.table.read()
+    later = read_table(spark, data_dir, "raw_lines").where(
+        F.col("arrived_at") >= F.timestamp_micros(F.lit(reset_us))
+    )
+    for number, lines in enumerate(_replay_lines(later)):
+        await_all(track_lines(lines, path, reset=number == 0, options=CATCH_UP))
+    return StoredTable(spark, path).read()
 
 
 def stream_session_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,14 +116,14 @@ def stream_open_session_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_text_to_session_table(
-    spark: SparkSession, data_dir: str, idle_ms: int = 365 * DAY_MS
+    spark: SparkSession, data_dir: str, idle_ms: int = LONGER_THAN_A_RUN_MS
 ) -> DataFrame:
     """Live totals per word of plain text files, on a wall-clock limit that outlasts the run."""
-    inbox = scratch_folder(spark, "text")
+    inbox, path = scratch_folder(spark, "text"), new_folder(spark, "sessions")
     land_text(read_table(spark, data_dir, "text_blocks"), inbox)
-    job = WallClockJob(spark, new_folder(spark, "sessions"), idle_ms)
-    await_all(job.start(word_events(text_lines(spark, inbox)), CATCH_UP))
-    return job.table.read()
+    lines = text_lines(spark, inbox)
+    await_all(track_lines(lines, path, clock="wall", idle_ms=idle_ms, options=CATCH_UP))
+    return StoredTable(spark, path).read()
 
 
 def stream_drain_sessions(spark: SparkSession, data_dir: str, idle_ms: int = 100) -> DataFrame:
@@ -121,7 +140,9 @@ def stream_drain_sessions(spark: SparkSession, data_dir: str, idle_ms: int = 100
     )
 
 
-def stream_timer_state(spark: SparkSession, data_dir: str, idle_ms: int = 365 * DAY_MS) -> DataFrame:
+def stream_timer_state(
+    spark: SparkSession, data_dir: str, idle_ms: int = LONGER_THAN_A_RUN_MS
+) -> DataFrame:
     """The sessions in the wall-clock job's state store, checked against its session table."""
     job = WallClockJob(spark, new_folder(spark, "sessions"), idle_ms)
     await_all(job.start(word_events(stream_table(spark, data_dir, "raw_lines")), CATCH_UP))
@@ -200,10 +221,14 @@ def stream_feed_silence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _track_words(job: ArrivalClockJob, lines: DataFrame) -> None:
-    for delivered in deliveries(lines.select("line", "arrived_at"), F.unix_micros("arrived_at")):
+    for delivered in _replay_lines(lines):
         await_all(job.start(word_events(delivered, keep_wordless=True), CATCH_UP))
 
 
+def _replay_lines(lines: DataFrame) -> Iterator[DataFrame]:
+    return deliveries(lines.select("line", "arrived_at"), F.unix_micros("arrived_at"))
+
+
 def _replay_events(spark: SparkSession, data_dir: str, *columns: str) -> Iterator[DataFrame]:
     records = read_table(spark, data_dir, "session_events").select(*columns, "arrived_at")
     return deliveries(records, F.unix_micros("arrived_at"))

@@ -35,6 +35,8 @@ STREAM_SESSION_TABLE = f"WITH {_WORD_TICKS} {LATEST_SESSIONS}"
 
 STREAM_EVENT_SESSION_TABLE = f"WITH {EVENT_TICKS} {LATEST_SESSIONS}"
 
+STREAM_AFTER_BACKFILL = STREAM_EVENT_SESSION_TABLE
+
 STREAM_SESSION_UPDATES = f"WITH {_WORD_TICKS} {TICK_UPDATES}"
 
 STREAM_OPEN_SESSION_STATE = f"""
@@ -63,8 +65,8 @@ parts AS (
     SELECT id, false, count(*), event_ms, event_ms FROM words GROUP BY id, event_ms
 ),
 marked AS (
-    SELECT *, CASE WHEN {floor_div("lo", 10_000)} - {floor_div("max(hi) OVER earlier", 10_000)} <= 19
-                   THEN 0 ELSE 1 END AS opens
+    SELECT *, {floor_div("lo", 10_000)} - {floor_div("max(hi) OVER earlier", 10_000)} AS silence,
+           CASE WHEN silence <= 19 THEN 0 ELSE 1 END AS opens
     FROM parts
     WINDOW earlier AS (
         PARTITION BY id ORDER BY saved DESC, lo ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lulltrack.functions.clock import DAY_MS
 from lulltrack.operators import lateness
 from lulltrack.operators.sessions import SESSION_COLUMNS
 from lulltrack.operators.triggers import restart_losses
+from lulltrack.operators.update_log import expiry_lags
 from lulltrack.plans import inputs
 from lulltrack.sources.datasets import read_table
 
@@ -46,3 +48,17 @@ def arrival_vs_event_time_sessions(spark: SparkSession, data_dir: str) -> DataFr
 def restart_cut_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each restart would have cost if the job had come back without its state."""
     return restart_losses(inputs.arrivals(spark, data_dir), inputs.fired(spark, data_dir))
+
+
+def sessionize_repaired_times(
+    spark: SparkSession, data_dir: str, max_delay_ms: int = 30 * DAY_MS
+) -> DataFrame:
+    """Sessions in which events from clocks that are ahead or far behind are timed by arrival."""
+    sessions = lateness.sessionize_repaired(inputs.delivered_events(spark, data_dir), max_delay_ms)
+    return sessions.select(*SESSION_COLUMNS, "num_repaired")
+
+
+def expiry_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, how long after their deadline sessions were closed, which exposes stalls."""
+    log = read_table(spark, data_dir, "session_updates")
+    return expiry_lags(log, inputs.fired(spark, data_dir))

@@ -4,6 +4,7 @@ from lulltrack.plans.shared_sql import (
     ARRIVALS,
     EVENTS,
     FIRED,
+    UPDATES,
     floor_div,
     gap_sessions,
     ms,
@@ -88,3 +89,28 @@ SELECT run_id, restart_ms, count(start_ms) AS open_sessions,
            AS forgotten_events
 FROM restarts LEFT JOIN sessions ON start_ms < restart_ms AND end_ms + 180000 >= restart_ms
 GROUP BY run_id, restart_ms"""
+
+SESSIONIZE_REPAIRED_TIMES = f"""
+WITH {EVENTS},
+repaired AS (
+    SELECT id, event_ms > arrived_ms OR arrived_ms - event_ms > 2592000000 AS wrong,
+           CASE WHEN wrong THEN arrived_ms ELSE event_ms END AS time_ms
+    FROM kept
+)
+SELECT id, start_ms, duration_ms, num_events, num_repaired
+FROM (
+    SELECT id, {totals("time_ms")}, count(*) FILTER (wrong) AS num_repaired
+    FROM ({numbered("repaired", "time_ms")}) GROUP BY id, session_no
+)"""
+
+EXPIRY_LAG_PROFILE = f"""
+WITH {UPDATES}, {FIRED},
+closings AS (
+    SELECT fired_ms, fired_ms - lag(fired_ms) OVER w - 180000 AS lag_ms
+    FROM updates JOIN fired USING (batch_id) WINDOW w AS (PARTITION BY id ORDER BY batch_id)
+    QUALIFY expired AND NOT lag(expired) OVER w
+)
+SELECT 3600000 * {floor_div("fired_ms", 3_600_000)} AS hour_ms, count(*) AS num_expiries,
+       count(*) FILTER (lag_ms <= 0) AS num_early, avg(lag_ms) AS mean_lag_ms,
+       max(lag_ms) AS max_lag_ms
+FROM closings GROUP BY 1"""

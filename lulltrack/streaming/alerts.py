@@ -64,7 +64,8 @@ class AlertJob:
         # Each task keeps only a cell's first few events, so a hot key sends little to the shuffle.
         place = F.row_number().over(Window.partitionBy("id", "cell").orderBy("alert_ms"))
         first_events = (
-            events.select("id", cell_of("event_ms", self._gap_ms), F.col("event_ms").alias("alert_ms"))
+            events.select("id", F.col("event_ms").alias("alert_ms"))
+            .withColumn("cell", cell_of("alert_ms", self._gap_ms))
             .withColumn("place", place)
             .where(F.col("place") <= self._threshold)
         )

@@ -11,6 +11,8 @@ it are saved for the next one; all others leave the state.
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +30,7 @@ from lulltrack.operators.ticks import (
 from lulltrack.operators.upsert import upsert
 from lulltrack.sources.stored_table import Batch, StoredTable
 from lulltrack.streaming.runner import LIVE, RunOptions, each_batch, start_query
-from lulltrack.streaming.sinks import SESSION_TABLE_SCHEMA, session_table
+from lulltrack.streaming.sinks import SESSION_TABLE_SCHEMA, optional_log, session_table
 
 LOG_SCHEMA = f"tick BIGINT, {SESSION_TABLE_SCHEMA}"
 METRICS_SCHEMA = (
@@ -40,7 +42,7 @@ METRICS_SCHEMA = (
 STATE_RETENTION_S = 300
 
 _EVENT_SCHEMA = "id STRING, event_ms BIGINT, arrived_ms BIGINT"
-_RESTORE = Batch("restore", 0)
+_RESTORE, _BACKFILL = Batch("restore", 0), Batch("backfill", 0)
 
 
 class ArrivalClockJob:
@@ -59,24 +61,34 @@ class ArrivalClockJob:
         metrics_path: str | None = None,
     ) -> None:
         self.table = session_table(spark, table_path)
-        self.log = StoredTable.ensure(spark, log_path, LOG_SCHEMA) if log_path else None
-        self.metrics = StoredTable.ensure(spark, metrics_path, METRICS_SCHEMA) if metrics_path else None
+        self.log = optional_log(spark, log_path, LOG_SCHEMA)
+        self.metrics = optional_log(spark, metrics_path, METRICS_SCHEMA)
         self.state = StoredTable.ensure(
             spark, self.table.companion("open"), OPEN_SESSION_SCHEMA, retention_s=STATE_RETENTION_S
         )
         self._checkpoint = self.table.companion("arrival-checkpoint")
         self._clock = clock
+        saved_clock = TickClock(**self.state.notes.get("clock", asdict(clock)))
+        if saved_clock != clock:
+            raise ValueError(f"the saved state was made with {saved_clock}; reset the table first")
 
     def restore(self, table: DataFrame, open_sessions: DataFrame) -> None:
         """Begin from a saved table and saved ``id, num_events, start_ms, end_ms``.
 
         Where the two disagree the open session wins. A second call changes nothing.
         """
-        if self.state.notes and not self.state.has_applied(_RESTORE):
+        if "now" in self.state.notes and not self.state.has_applied(_RESTORE):
             raise RuntimeError("this job has already run; reset its table before restoring it")
         shown = open_sessions.select("id", duration(), "num_events", F.lit(False).alias("expired"))
         self.table.overwrite(upsert(table, shown), _RESTORE)
-        self.state.overwrite(as_open_sessions(open_sessions, self._clock), _RESTORE)
+        self._save(as_open_sessions(open_sessions, self._clock), _RESTORE)
+
+    def backfill(self, events: DataFrame) -> None:
+        """Take in stored history as one batch, so that the stream can begin where that ends.
+
+        A second call changes nothing.
+        """
+        self._advance(events, _BACKFILL)
 
     def start(self, events: DataFrame, options: RunOptions = LIVE) -> StreamingQuery:
         """Start the job on a stream of events in arrival order, from where it last stopped.
@@ -121,10 +133,13 @@ class ArrivalClockJob:
             if not finishing:
                 self._upsert_changes(sessions, before, now, batch)
             still_open = sessions.where(F.col("latest") & (F.col("expiry_tick") > complete))
-            self.state.overwrite(still_open, batch, {"now": now, "complete": complete})
+            self._save(still_open, batch, now=now, complete=complete)
         finally:
             progress.unpersist()
 
+    def _save(self, sessions: DataFrame, batch: Batch | None, **ticks: int) -> None:
+        self.state.overwrite(sessions, batch, {"clock": asdict(self._clock), **ticks})
+
     def _upsert_changes(
         self, sessions: DataFrame, before: int | None, now: int, batch: Batch
     ) -> None:

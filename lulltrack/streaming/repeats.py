@@ -36,7 +36,9 @@ def start_session_merges(
     return start_query(records.sparkSession, writer, "merges", checkpoint, options, LARGE_STATE)
 
 
-def start_line_cutting(blocks: DataFrame, folder: str, options: RunOptions = LIVE) -> StreamingQuery:
+def start_line_cutting(
+    blocks: DataFrame, folder: str, options: RunOptions = LIVE
+) -> StreamingQuery:
     """Append the lines of each distinct ``block_id`` to a table under ``folder``."""
     distinct = combine_in_task(blocks, ["block_id", "payload", "arrived_at"])
     lines = block_lines(distinct.dropDuplicates(["block_id"]))

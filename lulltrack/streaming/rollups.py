@@ -33,7 +33,8 @@ class HourlyRollupJob:
 
     def start(self, log: DataFrame, options: RunOptions = LIVE) -> StreamingQuery:
         """Start the job on a log in batch order. Batches that never fired are skipped."""
-        writer = each_batch(with_fired_ms(keyed_updates(log), self._fired), evaluated_once(self._add))
+        updates = with_fired_ms(keyed_updates(log), self._fired)
+        writer = each_batch(updates, evaluated_once(self._add))
         checkpoint = self.hours.companion("checkpoint")
         return start_query(log.sparkSession, writer, "rollup", checkpoint, options)
 

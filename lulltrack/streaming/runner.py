@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from lulltrack.defaults import TICK_MS
 from lulltrack.functions.clock import interval
@@ -102,20 +103,30 @@ def await_all(*queries: StreamingQuery) -> None:
 
 
 def stop_when_drained(query: StreamingQuery, timeout_s: float | None = None) -> None:
-    """Stop a query with timers once a micro-batch has found no input and left no state."""
+    """Stop a query with timers once a trigger has found no input and left no state.
+
+    After a restart Spark runs timers only from the first new input on, so a query that finds none
+    is stopped with its saved state as it was.
+    """
     give_up_at = None if timeout_s is None else time.monotonic() + timeout_s
     try:
         while not query.awaitTermination(0.05):
-            progress = query.lastProgress
-            if progress and progress.numInputRows == 0 and progress.stateOperators:
-                if not any(operator.numRowsTotal for operator in progress.stateOperators):
-                    return
+            if _is_drained(query.lastProgress):
+                return
             if give_up_at is not None and time.monotonic() > give_up_at:
                 raise TimeoutError(f"{query.name} still has input or state after {timeout_s} s")
     finally:
         query.stop()
 
 
+def _is_drained(progress: StreamingQueryProgress | None) -> bool:
+    return (
+        progress is not None
+        and all(source.startOffset == source.endOffset for source in progress.sources)
+        and not any(operator.numRowsTotal for operator in progress.stateOperators)
+    )
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need to hold only till then."""

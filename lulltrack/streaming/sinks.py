@@ -30,6 +30,11 @@ def session_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable.ensure(spark, path, SESSION_TABLE_SCHEMA, ["id"])
 
 
+def optional_log(spark: SparkSession, path: str | None, schema: str) -> StoredTable | None:
+    """Open or create a table to append to, if a path is given for it."""
+    return StoredTable.ensure(spark, path, schema) if path else None
+
+
 def merge_into_catalog(name: str) -> BatchHandler:
     """Upsert each micro-batch by ``id`` into a catalog table whose format supports MERGE."""
 
@@ -50,8 +55,8 @@ def start_upserts(log: DataFrame, table: StoredTable, options: RunOptions = LIVE
 
     def apply(updates: DataFrame, batch: Batch) -> None:
         has_no_id = F.col("id").isNull()
-        inserted_before = table.read().where(has_no_id)
-        nameless = updates.where(has_no_id).distinct().join(inserted_before, "batch_id", "left_anti")
+        inserted = table.read().where(has_no_id)
+        nameless = updates.where(has_no_id).distinct().join(inserted, "batch_id", "left_anti")
         table.upsert(latest_updates(updates).unionByName(nameless), batch, check_keys=False)
 
     writer = each_batch(log, evaluated_once(apply))

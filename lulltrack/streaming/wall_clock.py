@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from lulltrack.defaults import IDLE_MS, LATENESS_MS
 from lulltrack.functions.clock import interval
 from lulltrack.functions.shipping import ship_by_value
-from lulltrack.sources.stored_table import Batch, StoredTable
+from lulltrack.sources.stored_table import Batch
 from lulltrack.streaming.combine import combine_in_task
 from lulltrack.streaming.runner import (
     LARGE_STATE,
@@ -31,7 +31,7 @@ from lulltrack.streaming.runner import (
     evaluated_once,
     start_query,
 )
-from lulltrack.streaming.sinks import session_table
+from lulltrack.streaming.sinks import optional_log, session_table
 
 ship_by_value(__name__)
 
@@ -123,7 +123,7 @@ class WallClockJob:
         archive_path: str | None = None,
     ) -> None:
         self.table = session_table(spark, table_path)
-        self.archive = StoredTable.ensure(spark, archive_path, ARCHIVE_SCHEMA) if archive_path else None
+        self.archive = optional_log(spark, archive_path, ARCHIVE_SCHEMA)
         self._idle_ms = idle_ms
 
     def start(self, events: DataFrame, options: RunOptions = LIVE) -> StreamingQuery:
