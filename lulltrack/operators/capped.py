@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lulltrack.defaults import IDLE_MS
-from lulltrack.functions.clock import period_start
+from lulltrack.functions.clock import period, period_start
 from lulltrack.functions.shipping import ship_by_value
 from lulltrack.operators.sessions import cell_of, number_sessions, to_cells, total_sessions
 from lulltrack.sources.workspace import materialize
@@ -25,6 +25,7 @@ from lulltrack.sources.workspace import materialize
 ship_by_value(__name__)
 
 _WORD_BITS = 64
+_BLOCK_MS = 4_096 * _WORD_BITS
 
 
 def sessionize_capped(events: DataFrame, max_length_ms: int, gap_ms: int = IDLE_MS) -> DataFrame:
@@ -38,24 +39,19 @@ def sessionize_capped(events: DataFrame, max_length_ms: int, gap_ms: int = IDLE_
     placed = events.select("id", "event_ms", cell_of("event_ms", width_ms))
 
     run = Window.partitionBy("id", "session_no")
+    run_start, run_end = F.min("start_ms").over(run), F.max("end_ms").over(run)
     long_run_cells = (
         number_sessions(to_cells(events, width_ms), deadline)
-        .select(
-            "id",
-            "cell",
-            F.min("start_ms").over(run).alias("run_start_ms"),
-            F.max("end_ms").over(run).alias("run_end_ms"),
-        )
-        .where(F.col("run_end_ms") - F.col("run_start_ms") > max_length_ms)
+        .withColumns({"run_start_ms": run_start, "run_length_ms": run_end - run_start})
+        .where(F.col("run_length_ms") > max_length_ms)
+        .select("id", "cell", "run_start_ms")
     )
     cuts = (
-        _bitmaps(placed.join(long_run_cells, ["id", "cell"]))
+        _bitmaps(placed.join(materialize(long_run_cells, "long-runs"), ["id", "cell"]))
         .repartition("id", "run_start_ms")
         .sortWithinPartitions("id", "end_ms")
-        .mapInPandas(
-            partial(_find_cuts, max_length_ms=max_length_ms),
-            "id STRING, cell BIGINT, cut_ms BIGINT",
-        )
+        .mapInPandas(partial(_find_cuts, max_length_ms=max_length_ms), "id STRING, cut_ms BIGINT")
+        .withColumn("cell", cell_of("cut_ms", width_ms))
     )
 
     from_cut = F.coalesce(F.col("event_ms") >= F.col("cut_ms"), F.lit(False)).alias("from_cut")
@@ -66,30 +62,34 @@ def sessionize_capped(events: DataFrame, max_length_ms: int, gap_ms: int = IDLE_
 
 
 def _bitmaps(events: DataFrame) -> DataFrame:
-    """One row per cell: the first millisecond and the bits of each of its occupied words."""
-    cell = ["id", "run_start_ms", "cell"]
+    """One row per run and block: the first millisecond and the bits of each occupied word."""
+    run = ["id", "run_start_ms"]
     bit = F.expr(f"shiftleft(1L, CAST(pmod(event_ms, {_WORD_BITS}) AS INT))")
-    words = events.groupBy(*cell, period_start("event_ms", _WORD_BITS).alias("word_ms")).agg(
+    words = events.groupBy(*run, period_start("event_ms", _WORD_BITS).alias("word_ms")).agg(
         F.bit_or(bit).alias("bits"), F.max("event_ms").alias("end_ms")
     )
-    packed = words.groupBy(*cell).agg(
+    blocks = words.groupBy(*run, period("word_ms", _BLOCK_MS)).agg(
         F.max("end_ms").alias("end_ms"), F.collect_list(F.struct("word_ms", "bits")).alias("words")
     )
-    return packed.select(*cell, "end_ms", "words.word_ms", "words.bits")
+    return blocks.select(*run, "end_ms", "words.word_ms", "words.bits")
 
 
 def _find_cuts(chunks: Iterator[pd.DataFrame], max_length_ms: int) -> Iterator[pd.DataFrame]:
     run, latest_ms = None, 0
     for chunk in chunks:
         cuts = []
-        for cell in chunk.itertuples(index=False):
-            if (cell.id, cell.run_start_ms) != run:
-                run, latest_ms = (cell.id, cell.run_start_ms), cell.run_start_ms + max_length_ms
-            if cell.end_ms > latest_ms:
-                offsets = np.arange(_WORD_BITS)
-                times = (cell.word_ms[:, None] + offsets)[(cell.bits[:, None] >> offsets) & 1 == 1]
+        for block in chunk.itertuples(index=False):
+            if (block.id, block.run_start_ms) != run:
+                run, latest_ms = (block.id, block.run_start_ms), block.run_start_ms + max_length_ms
+            while block.end_ms > latest_ms:
+                times = _occupied_times(block.word_ms, block.bits)
                 cut_ms = times[times > latest_ms].min()
-                cuts.append((cell.id, cell.cell, cut_ms))
+                cuts.append((block.id, cut_ms))
                 latest_ms = cut_ms + max_length_ms
         if cuts:
-            yield pd.DataFrame(cuts, columns=["id", "cell", "cut_ms"])
+            yield pd.DataFrame(cuts, columns=["id", "cut_ms"])
+
+
+def _occupied_times(word_ms: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    offsets = np.arange(_WORD_BITS)
+    return (word_ms[:, None] + offsets)[(bits[:, None] >> offsets) & 1 == 1]

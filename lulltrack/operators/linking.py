@@ -21,23 +21,26 @@ ship_by_value(__name__)
 LINKS_PER_TASK = 500_000
 
 
-def without_common_keys(events: DataFrame, max_feeds: int) -> DataFrame:
-    """Drop the keys seen on more than ``max_feeds`` feeds; they would link everyone."""
-    common = (
-        events.groupBy("id")
-        .agg(F.count_distinct("feed_id").alias("feeds"))
-        .where(F.col("feeds") > max_feeds)
-    )
-    return events.join(materialize(common.select("id"), "common-keys"), "id", "left_anti")
+def common_keys(events: DataFrame, max_feeds: int) -> DataFrame:
+    """The keys seen on more than ``max_feeds`` feeds, which would link everyone."""
+    reach = events.groupBy("id").agg(F.count_distinct("feed_id").alias("feeds"))
+    return reach.where(F.col("feeds") > max_feeds).select("id")
 
 
-def key_groups(events: DataFrame, link: str, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Every key with its ``group_id``, the group's least key, and the group's size.
+def key_groups(
+    events: DataFrame,
+    link: str,
+    ignored: DataFrame | None = None,
+    links_per_task: int = LINKS_PER_TASK,
+) -> DataFrame:
+    """Every key but the ``ignored``, with its group's least key as ``group_id`` and its size.
 
     Keys are linked if their events share a value of ``link``. Each is tied to the least key with
     that value, which connects the same keys as all pairs would.
     """
     members = events.select(link, "id").distinct()
+    if ignored is not None:
+        members = members.join(materialize(ignored, "ignored-keys"), "id", "left_anti")
     ties = members.select(
         F.col("id").alias("a"), F.min("id").over(Window.partitionBy(link)).alias("b")
     )
@@ -113,7 +116,7 @@ def _finish_components(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 
 
 def sessionize_groups(events: DataFrame, groups: DataFrame, gap_ms: int = IDLE_MS) -> DataFrame:
-    """Sessions of whole groups, with the group as ``id``. Keys are joined per cell, not event."""
+    """Sessions of whole groups, with the group as ``id``. Keys without a group are left out."""
     cells = (
         to_cells(events, gap_ms)
         .join(groups, "id")

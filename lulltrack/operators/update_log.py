@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from lulltrack.defaults import IDLE_MS
 from lulltrack.functions.clock import HOUR_MS, period_start
-from lulltrack.operators.ordered import KeyOrder, following, hot_keys, previous, running_max
+from lulltrack.operators.ordered import (
+    KeyOrder,
+    following,
+    hot_keys,
+    previous,
+    remaining_min,
+    running_max,
+)
 from lulltrack.operators.upsert import latest_per_key
 
 TOTALS = ("duration_ms", "num_events", "expired")
@@ -161,11 +168,16 @@ def expiry_lags(log: DataFrame, fired: DataFrame, idle_ms: int = IDLE_MS) -> Dat
 def hourly_increments(updates: DataFrame, applied: DataFrame) -> DataFrame:
     """What cumulative ``updates``, with their ``fired_ms``, add to each hour's counts.
 
-    ``applied`` holds the last update already counted for each id, and precedes ``updates``.
+    ``applied`` holds the last update already counted for each id. Neither it nor anything older
+    counts again.
     """
-    rows = updates.unionByName(applied, allowMissingColumns=True)
-    order = KeyOrder.of(rows, ["batch_id"], hot=hot_keys(updates))
-    rows = order.scan(before=previous("num_events", "expired")).rows.dropna(subset="fired_ms")
+    rows = updates.distinct().unionByName(applied, allowMissingColumns=True)
+    rows = rows.withColumn("is_applied", F.col("fired_ms").isNull())
+    scanned = KeyOrder.of(rows, ["batch_id", "is_applied"], hot=hot_keys(updates)).scan(
+        before=previous("num_events", "expired"),
+        counted_through=remaining_min(F.when(F.col("is_applied"), F.col("batch_id"))),
+    )
+    rows = scanned.rows.where(F.col("counted_through").isNull())
 
     count, expired = F.col("num_events"), F.col("expired")
     begins = _begins_session(F.struct(count, expired), F.col("before"))

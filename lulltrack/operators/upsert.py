@@ -9,6 +9,8 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lulltrack.sources.workspace import materialize
+
 
 def upsert(target: DataFrame, updates: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
     """Replace the rows of ``target`` that an update matches, and add the other updates."""
@@ -47,7 +49,8 @@ def screen_updates(staged: DataFrame) -> DataFrame:
     ).when((duration < 0) | (count < 0), "negative_value")
     rows = staged.distinct().withColumn("reason", flaw)
 
-    conflicts = repeated_keys(rows.where(F.col("reason").isNull()))
+    # Joined straight from an aggregation, Spark could not split the rows of a hot id.
+    conflicts = materialize(repeated_keys(rows.where(F.col("reason").isNull())), "conflicts")
     conflicts = conflicts.withColumn("conflict", F.lit("conflicting_rows"))
     return (
         rows.join(conflicts, "id", "left")

@@ -54,9 +54,10 @@ def backfill_sessions_on_triggers(spark: SparkSession, data_dir: str) -> DataFra
 def linked_key_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the groups of keys that share lines, and sessionize each group as one visitor."""
     words = word_events(read_table(spark, data_dir, "raw_lines"), keep=["line_id", "feed_id"])
-    events = linking.without_common_keys(words.where(F.col("id") != ""), MAX_FEEDS_PER_VISITOR)
+    events = words.where(F.col("id") != "")
+    common = linking.common_keys(events, MAX_FEEDS_PER_VISITOR)
     groups = StoredTable.holding(
-        linking.key_groups(events, "line_id"), new_folder(spark, "key-groups"), ["id"]
+        linking.key_groups(events, "line_id", common), new_folder(spark, "key-groups"), ["id"]
     )
     return linking.sessionize_groups(events, groups.read()).select(
         F.col("id").alias("group_id"), "group_keys", *SESSION_COLUMNS[1:]

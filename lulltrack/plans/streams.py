@@ -104,6 +104,7 @@ def stream_state_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     job = ArrivalClockJob(spark, f"{folder}/sessions", metrics_path=f"{folder}/metrics")
     _track_words(job, read_table(spark, data_dir, "raw_lines"))
     job.finish()
+    job.check_state_size()
     return job.metrics.read()
 
 

@@ -12,8 +12,9 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._io = jvm.org.apache.commons.io.IOUtils
+        self._path = getattr(jvm, "org.apache.hadoop.fs.Path")
+        self._util = getattr(jvm, "org.apache.hadoop.fs.FileUtil")
+        self._io = getattr(jvm, "org.apache.commons.io.IOUtils")
         self._system = self._path(root).getFileSystem(
             spark._jsparkSession.sessionState().newHadoopConf()
         )
@@ -28,8 +29,8 @@ class Files:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
             return []
-        entries = self._system.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        paths = self._util.stat2Paths(self._system.listStatus(self._path(folder)))
+        return sorted(path.getName() for path in paths)
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))

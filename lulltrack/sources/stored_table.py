@@ -26,6 +26,9 @@ from lulltrack.sources.files import Files
 # once for every eightfold growth in the number of writes.
 FOLDERS_PER_TIER = 8
 
+# A manifest is read as soon as it is found, so old ones can go early and listing stays quick.
+_MANIFEST_RETENTION_S = 30
+
 _VERSION, _DELETED = "_version", "_deleted"
 
 
@@ -51,8 +54,8 @@ class StoredTable:
     """The table at ``path``.
 
     Every write takes an optional ``batch`` and does nothing if that batch was applied before.
-    What this object wrote and then superseded is removed after ``retention_s``, which should
-    exceed the longest read. It removes nothing else.
+    Rows that this object wrote and then superseded are removed after ``retention_s``, which should
+    exceed the longest read. It never removes what it did not write.
     """
 
     def __init__(self, spark: SparkSession, path: str, retention_s: float = 3_600) -> None:
@@ -61,6 +64,7 @@ class StoredTable:
         self._files = Files(spark, self.path)
         self._retention_s = retention_s
         self._superseded_at: dict[str, float | None] = {}
+        self._last_seen: _Manifest | None = None
 
     @classmethod
     def ensure(
@@ -74,7 +78,7 @@ class StoredTable:
         """Open the table at ``path``, first creating it empty if there is none."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         table = cls(spark, path, retention_s)
-        if not table._manifest_names():
+        if table._newest_version() is None:
             table._publish(_Manifest(schema.toNullable().jsonValue(), list(key)))
         elif (table.schema.simpleString(), table.key) != (schema.simpleString(), list(key)):
             raise ValueError(f"{path} holds {table.schema.simpleString()} keyed by {table.key}")
@@ -223,18 +227,24 @@ class StoredTable:
         self._superseded_at[name] = None
         return name
 
-    def _manifest_names(self) -> list[str]:
-        return [name for name in self._files.names(f"{self.path}/versions") if name[0].isdigit()]
+    def _newest_version(self) -> int | None:
+        names = self._files.names(f"{self.path}/versions")
+        versions = [int(name.removesuffix(".json")) for name in names if name[0].isdigit()]
+        return max(versions, default=None)
 
     def _current(self) -> _Manifest:
-        names = self._manifest_names()
-        if not names:
+        version = self._newest_version()
+        if version is None:
             raise FileNotFoundError(f"there is no stored table at {self.path}")
-        return _Manifest(**json.loads(self._files.read_text(f"{self.path}/versions/{names[-1]}")))
+        if self._last_seen is None or self._last_seen.version != version:
+            text = self._files.read_text(f"{self.path}/{_manifest_name(version)}")
+            self._last_seen = _Manifest(**json.loads(text))
+        return self._last_seen
 
     def _publish(self, manifest: _Manifest) -> None:
-        name = f"versions/{manifest.version:012d}.json"
+        name = _manifest_name(manifest.version)
         self._files.publish_text(f"{self.path}/{name}", json.dumps(asdict(manifest)))
+        self._last_seen = manifest
         self._superseded_at[name] = None
         self._remove_superseded({name, *(folder for folder, _ in manifest.folders)})
 
@@ -242,11 +252,16 @@ class StoredTable:
         now = time.monotonic()
         for name in self._superseded_at.keys() - in_use:
             since = self._superseded_at[name] = self._superseded_at[name] or now
-            if now - since >= self._retention_s:
+            is_data = name.startswith("data/")
+            if now - since >= (self._retention_s if is_data else _MANIFEST_RETENTION_S):
                 self._files.remove(f"{self.path}/{name}")
                 del self._superseded_at[name]
 
 
+def _manifest_name(version: int) -> str:
+    return f"versions/{version:012d}.json"
+
+
 def _ends_in_full_tier(manifest: _Manifest) -> bool:
     tiers = [tier for _, tier in manifest.folders[-FOLDERS_PER_TIER:]]
     return len(tiers) == FOLDERS_PER_TIER and len(set(tiers)) == 1

@@ -110,6 +110,13 @@ class ArrivalClockJob:
         unexpired = saved if now is None else saved.where(F.col("expiry_tick") > now)
         return unexpired.select("id", "num_events", "start_ms", "end_ms")
 
+    def check_state_size(self) -> None:
+        """Fail unless a finished job's state holds just as many sessions as its metrics report."""
+        reported = self.metrics.read().agg(F.max_by("open_sessions", "tick")).first()[0]
+        held = self.state.read().count()
+        if reported not in (None, held):
+            raise RuntimeError(f"the metrics report {reported} open sessions, the state has {held}")
+
     def _advance(self, events: DataFrame, batch: Batch | None, finishing: bool = False) -> None:
         """Apply one micro-batch. The state is written last, so a replay sees what this run saw."""
         if self.state.has_applied(batch):

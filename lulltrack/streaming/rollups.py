@@ -40,28 +40,18 @@ class HourlyRollupJob:
 
     def _add(self, updates: DataFrame, batch: Batch) -> None:
         """Count one micro-batch. Each id's last update is saved last, for the sake of a replay."""
-        applied = self._applied.read().join(updates, "id", "left_semi")
-        counted = applied.select("id", F.col("batch_id").alias("counted_through"))
-        new = (
-            updates.distinct()
-            .join(counted, "id", "left")
-            .where(F.coalesce(F.col("batch_id") > F.col("counted_through"), F.lit(True)))
-            .drop("counted_through")
-            .persist()
+        applied = self._applied.read().join(updates.select("id").distinct(), "id", "left_semi")
+        increments = hourly_increments(updates, applied)
+        rows = increments.withColumn("changed", F.lit(True)).unionByName(
+            self.hours.read(), allowMissingColumns=True
         )
-        try:
-            increments = hourly_increments(new, applied)
-            rows = increments.withColumn("changed", F.lit(True)).unionByName(
-                self.hours.read(), allowMissingColumns=True
-            )
-            totals = rows.groupBy("hour_ms").agg(
-                F.bool_or("changed").alias("changed"),
-                *[F.sum(name).alias(name) for name in increments.columns[1:]],
-            )
-            self.hours.upsert(totals.where("changed"), batch, check_keys=False)
-            self._applied.upsert(latest_updates(new), batch, check_keys=False)
-        finally:
-            new.unpersist()
+        totals = rows.groupBy("hour_ms").agg(
+            F.bool_or("changed").alias("changed"),
+            *[F.sum(name).alias(name) for name in increments.columns[1:]],
+        )
+        self.hours.upsert(totals.where("changed"), batch, check_keys=False)
+        latest = latest_updates(applied.union(updates.select(*applied.columns)))
+        self._applied.upsert(latest, batch, check_keys=False)
 
 
 def hot_keys_table(spark: SparkSession, path: str) -> StoredTable:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import time
 import zlib
 from collections.abc import Callable, Iterator, Mapping
@@ -26,6 +27,9 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Settings belong to the whole session, so queries with different ones must start in turn.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -59,7 +63,7 @@ def start_query(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval(options.trigger_ms))
-    with _default_settings(spark, settings or {}):
+    with _STARTING, _default_settings(spark, {**_local_settings(spark), **(settings or {})}):
         return writer.start()
 
 
@@ -127,6 +131,14 @@ def _is_drained(progress: StreamingQueryProgress | None) -> bool:
     )
 
 
+def _local_settings(spark: SparkSession) -> dict[str, str]:
+    """State partitions are never coalesced, and Spark's default of 200 swamps a single machine."""
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return {}
+    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need to hold only till then."""

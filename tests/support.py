@@ -5,6 +5,8 @@ from __future__ import annotations
 import time
 from collections import Counter
 from collections.abc import Callable, Iterable
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lulltrack.plans.catalog import JOBS
 from lulltrack.sources.datasets import SCHEMAS, table_path
 
 EVENT = "id STRING, event_ms BIGINT"
@@ -52,6 +55,12 @@ def query(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def sql_of(job: str) -> str | None:
+    """The SQL that stands beside a job, if it has any."""
+    module = f"{JOBS[job].__module__}_sql"
+    return getattr(import_module(module), job.upper(), None) if find_spec(module) else None
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

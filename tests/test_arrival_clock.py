@@ -71,6 +71,7 @@ def test_cuts_in_the_middle_of_ticks_change_nothing(inbox, new_job):
     job.finish()
 
     assert results(job) == tick_by_tick(events, SHORT)
+    job.check_state_size()
     assert job.state.read().count() == job.table.read().where("NOT expired").count()
     # Rows that were evaluated twice would be counted twice here.
     assert sum(progress.numInputRows for progress in query.recentProgress) == len(events)

@@ -22,8 +22,7 @@ from lulltrack.operators.ordered import (
 from lulltrack.plans import inputs
 from lulltrack.plans.catalog import JOBS
 from lulltrack.plans.reports import state_partition_balance
-from tests.support import bag, frame, query
-from tests.test_jobs_match_sql import sql_of
+from tests.support import bag, frame, query, sql_of
 
 
 def test_a_key_with_a_third_of_the_rows_is_hot(spark):

@@ -2,25 +2,38 @@
 
 from __future__ import annotations
 
-from importlib import import_module
-from importlib.util import find_spec
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from lulltrack.plans.catalog import JOBS
-from tests.support import bag, query
+from tests.support import bag, query, sql_of
 
 
-def sql_of(name: str) -> str | None:
-    module = f"{JOBS[name].__module__}_sql"
-    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected jobs, run side by side: on tables this small they mostly wait for planning."""
+
+    def run(name: str, data_dir: str):
+        return JOBS[name](spark.newSession(), data_dir).toArrow()
+
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in items]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["tables"], case["name"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_job_returns_the_rows_of_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    actual, expected = JOBS[name](spark, data_dir).toArrow(), query(data_dir, sql_of(name))
+def test_job_returns_the_rows_of_its_sql(results, request, tables, name):
+    expected = query(request.getfixturevalue(tables), sql_of(name))
+    actual = results[tables, name].result()
     assert actual.column_names == expected.column_names
     assert bag(actual) == bag(expected)
     assert actual.num_rows or tables == "empty_dir"

@@ -26,5 +26,5 @@ def test_contraction_alone_finds_chains_hubs_and_loners(spark):
     )
     expected = bag(groups_by_search(lines))
     for links_per_task in (0, 10_000):
-        groups = key_groups(events, "line", links_per_task)
+        groups = key_groups(events, "line", links_per_task=links_per_task)
         assert bag(groups.select("id", "group_id", "group_keys")) == expected

@@ -146,7 +146,7 @@ def test_the_rollup_counts_neither_repeats_nor_replays(spark, inbox_of, path):
     fired = frame(spark, [(1, 0), (2, 10), (3, 3_600_000)], "batch_id BIGINT, fired_ms BIGINT")
     job = rollups.HourlyRollupJob(spark, path, fired)
     opening, running, closing = (1, "a", 0, 2, False), (2, "a", 5, 7, False), (3, "a", 5, 7, True)
-    for batch in ([opening], [opening, running, closing], [closing]):
+    for batch in ([opening], [opening, running, closing], [closing], [opening], [running]):
         await_all(job.start(inbox.deliver(batch), CATCH_UP))
         forget_last_commit(job.hours.companion("checkpoint"))
     assert bag(job.hours.read()) == bag([(0, 7, 1, 0), (3_600_000, 0, 0, 1)])
