@@ -24,6 +24,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lulltrack", description=__doc__)
+    parser.add_argument(
+        "--conf",
+        metavar="NAME=VALUE",
+        type=_setting,
+        action="append",
+        default=[],
+        help="a Spark setting; Spark's web page is off unless it is turned on here",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     track = commands.add_parser("track", help="keep each word's latest session in a table")
@@ -58,6 +66,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not name or not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
 def _endpoint(text: str) -> tuple[str, int]:
     host, _, port = text.rpartition(":")
     if not host or not port.isdigit():
@@ -72,16 +87,17 @@ def _milliseconds(seconds: str) -> int:
     return milliseconds
 
 
-def _spark() -> SparkSession:
-    return SparkSession.builder.appName("lulltrack").getOrCreate()
+def _spark(arguments: argparse.Namespace) -> SparkSession:
+    settings = {"spark.ui.enabled": "false", **dict(arguments.conf)}
+    return SparkSession.builder.appName("lulltrack").config(map=settings).getOrCreate()
 
 
 def _line_source(arguments: argparse.Namespace) -> DataFrame:
     if arguments.socket:
-        return socket_lines(_spark(), *arguments.socket)
+        return socket_lines(_spark(arguments), *arguments.socket)
     if arguments.text:
-        return text_lines(_spark(), arguments.text)
-    return stamped_lines(_spark(), arguments.lines)
+        return text_lines(_spark(arguments), arguments.text)
+    return stamped_lines(_spark(arguments), arguments.lines)
 
 
 def _track(arguments: argparse.Namespace) -> None:
@@ -97,11 +113,11 @@ def _track(arguments: argparse.Namespace) -> None:
 
 
 def _show(arguments: argparse.Namespace) -> None:
-    StoredTable(_spark(), arguments.path).read().show()
+    StoredTable(_spark(arguments), arguments.path).read().show()
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    result = JOBS[arguments.job](_spark(), arguments.data_dir)
+    result = JOBS[arguments.job](_spark(arguments), arguments.data_dir)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

@@ -9,31 +9,54 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lulltrack.functions.clock import SECOND_MS
 from lulltrack.operators.ordered import KeyOrder, previous
 
-FIT_SCHEMA = (
-    "num_gaps BIGINT, short_weight DOUBLE, short_mean DOUBLE, short_sd DOUBLE, "
-    "long_mean DOUBLE, long_sd DOUBLE, limit_s BIGINT"
-)
-
 MIN_SD = 0.01
 MAX_LIMIT_S = 86_400
 
+_FIGURES = ("short_weight", "short_mean", "short_sd", "long_mean", "long_sd")
+_POINTS_PER_TASK = 1_000_000
+
+# Each component's share of the gaps and its first two moments. They are taken about the old mean,
+# which is near the new one, so that no digits are lost.
+_MOMENTS = """
+WITH offsets AS (
+    SELECT count, x - :short_mean AS s, x - :long_mean AS l,
+           (:long_log_scale - pow(l / :long_sd, 2) / 2)
+               - (:short_log_scale - pow(s / :short_sd, 2) / 2) AS log_odds
+    FROM {points}
+)
+SELECT sum(short), sum(short * s), sum(short * s * s), sum(long), sum(long * l), sum(long * l * l)
+FROM (
+    SELECT s, l, count / (1 + exp(log_odds)) AS short, count / (1 + exp(-log_odds)) AS long
+    FROM offsets
+)"""
+
 
 class Component(NamedTuple):
     weight: float
     mean: float
     sd: float
 
-    def log_density(self, x):
-        """The logarithm of the weighted density, up to a constant; of a number or a column."""
-        scale = math.log(self.weight / self.sd) if self.weight else -math.inf
-        z = (x - self.mean) / self.sd
-        return scale - z * z / 2
+    @property
+    def log_scale(self) -> float:
+        return math.log(self.weight / self.sd) if self.weight else -math.inf
+
+    def log_density(self, x: float) -> float:
+        """The logarithm of the weighted density, up to a constant."""
+        return self.log_scale - ((x - self.mean) / self.sd) ** 2 / 2
+
+    def refitted(self, num_gaps: int, mass: float, first: float, second: float) -> Component:
+        """The component that has this mass and these moments about the present mean."""
+        if not mass:
+            return self._replace(weight=0.0)
+        shift = first / mass
+        sd = math.sqrt(max(second / mass - shift**2, MIN_SD**2))
+        return Component(mass / num_gaps, self.mean + shift, sd)
 
 
 FIRST_GUESS = (Component(0.5, math.log(10), 1.0), Component(0.5, math.log(10_000), 1.0))
@@ -48,42 +71,40 @@ def gap_histogram(events: DataFrame) -> DataFrame:
 
 
 def fit_idle_limit(events: DataFrame, steps: int = 20) -> DataFrame:
-    """One row of ``FIT_SCHEMA`` after this many steps of expectation-maximization."""
-    spark = events.sparkSession
+    """One row with the fit after this many steps of expectation-maximization, and ``limit_s``.
+
+    Each step is one aggregation over the distinct gaps. Without gaps all figures are null.
+    """
     points = gap_histogram(events).select(F.log(F.col("gap_ms") / SECOND_MS).alias("x"), "count")
     points.persist()
     try:
-        num_gaps = points.agg(F.sum("count")).first()[0]
-        if not num_gaps:
-            return spark.createDataFrame([(0, *[None] * 6)], FIT_SCHEMA)
-        short, long = FIRST_GUESS
-        for _ in range(steps):
-            short, long = _improve(points, num_gaps, short, long)
+        num_points, num_gaps = points.agg(F.count("*"), F.sum("count")).first()
+        figures, limit_s = [None] * len(_FIGURES), None
+        if num_points:
+            packed = points.coalesce(math.ceil(num_points / _POINTS_PER_TASK))
+            short, long = FIRST_GUESS
+            for _ in range(steps):
+                short, long = _improve(packed, num_gaps, short, long)
+            figures, limit_s = [*short, long.mean, long.sd], _limit_s(short, long)
     finally:
         points.unpersist()
-    return spark.createDataFrame([(num_gaps, *short, *long[1:], _limit_s(short, long))], FIT_SCHEMA)
+    return events.sparkSession.range(1, numPartitions=1).select(
+        F.lit(num_gaps or 0).cast("bigint").alias("num_gaps"),
+        *[F.lit(value).cast("double").alias(name) for name, value in zip(_FIGURES, figures)],
+        F.lit(limit_s).cast("bigint").alias("limit_s"),
+    )
 
 
 def _improve(
     points: DataFrame, num_gaps: int, short: Component, long: Component
 ) -> tuple[Component, Component]:
-    x = F.col("x")
-    odds = long.log_density(x) - short.log_density(x)
-
-    def moments(component: Component, against: Column) -> Column:
-        """Taken about the old mean, which is near the new one, so that no digits are lost."""
-        mass, offset = F.col("count") / (1 + F.exp(against)), x - component.mean
-        return F.struct(F.sum(mass), F.sum(mass * offset), F.sum(mass * offset * offset))
-
-    def updated(component: Component, mass: float, first: float, second: float) -> Component:
-        if not mass:
-            return component._replace(weight=0.0)
-        shift = first / mass
-        sd = math.sqrt(max(second / mass - shift**2, MIN_SD**2))
-        return Component(mass / num_gaps, component.mean + shift, sd)
-
-    of_short, of_long = points.agg(moments(short, odds), moments(long, -odds)).first()
-    return updated(short, *of_short), updated(long, *of_long)
+    parameters = {
+        f"{name}_{figure}": getattr(component, figure)
+        for name, component in (("short", short), ("long", long))
+        for figure in ("log_scale", "mean", "sd")
+    }
+    moments = points.sparkSession.sql(_MOMENTS, parameters, points=points).first()
+    return short.refitted(num_gaps, *moments[:3]), long.refitted(num_gaps, *moments[3:])
 
 
 def _limit_s(short: Component, long: Component) -> int | None:

@@ -231,7 +231,7 @@ def compare_limits(events: DataFrame, limits_s: Sequence[int]) -> DataFrame:
 
     closed = cells.select(F.array(*map(closed_session, set(limits_s))).alias("closed"))
     sessions = closed.select(F.inline("closed")).dropna(subset="limit_s")
-    candidates = events.sparkSession.range(1).select(
+    candidates = events.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(sorted(set(limits_s)))).alias("limit_s")
     )
     # One row without a session per candidate keeps it in the report when there are no events.

@@ -31,10 +31,12 @@ def deliveries(
     folder = scratch_folder(spark, "replay")
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
 
-    delivery = F.lit(0)
-    for number, cut in enumerate(_cuts(rows, order, rows_per_delivery, at_least)):
-        delivery = F.when(order > cut, number + 1).otherwise(delivery)
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+    cuts = _cuts(rows, order, rows_per_delivery, at_least)
+    delivery = F.when(order.isNull(), 0)
+    for number, cut in enumerate(cuts):
+        delivery = delivery.when(order <= cut, number)
+    numbered = rows.withColumn("delivery", delivery.otherwise(len(cuts)))
+    numbered.write.partitionBy("delivery").parquet(waiting)
 
     files = Files(spark, folder)
     files.make_folder(inbox)

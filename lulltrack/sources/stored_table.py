@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lulltrack.operators.upsert import latest_per_key, repeated_keys, upsert
+from lulltrack.operators.upsert import latest_per_key, repeated_keys
 from lulltrack.sources.files import Files
 
 # This many folders of one tier are rewritten as one folder of the next. A row is thus rewritten
@@ -214,10 +214,12 @@ class StoredTable:
             return self.spark.createDataFrame([], schema).limit(0)
         if len(paths) == 1 or not manifest.key:
             return reader.parquet(*paths)
+        # The oldest folder is usually the largest, and is not shuffled while the rest are small.
         changes = reader.parquet(*paths[1:])
+        untouched = reader.parquet(paths[0]).join(changes, manifest.key, "left_anti")
         if len(paths) > 2:
             changes = latest_per_key(changes, _VERSION, manifest.key)
-        return upsert(reader.parquet(paths[0]), changes, manifest.key)
+        return changes.unionByName(untouched).select(*schema.names)
 
     def _write(self, rows: DataFrame, key: list[str]) -> str:
         name = f"data/{uuid.uuid4().hex}"

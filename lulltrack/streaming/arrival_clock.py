@@ -41,7 +41,6 @@ METRICS_SCHEMA = (
 # Only the job itself reads its state for long, so superseded copies can go early.
 STATE_RETENTION_S = 300
 
-_EVENT_SCHEMA = "id STRING, event_ms BIGINT, arrived_ms BIGINT"
 _RESTORE, _BACKFILL = Batch("restore", 0), Batch("backfill", 0)
 
 
@@ -101,8 +100,10 @@ class ArrivalClockJob:
 
     def finish(self) -> None:
         """Declare the clock's own tick complete, after the stream has ended and been stopped."""
-        nothing = self.table.spark.createDataFrame([], _EVENT_SCHEMA).limit(0)
-        self._advance(nothing, None, finishing=True)
+        now = self.state.notes.get("now")
+        if now is not None:
+            saved = self.state.read().withColumns({"final": F.lit(True), "latest": F.lit(True)})
+            self._complete_ticks(saved, None, now, through=now)
 
     def open_sessions(self) -> DataFrame:
         """The saved sessions that have not expired."""
@@ -112,57 +113,54 @@ class ArrivalClockJob:
 
     def check_state_size(self) -> None:
         """Fail unless a finished job's state holds just as many sessions as its metrics report."""
+        if self.metrics is None:
+            raise ValueError("this job keeps no metrics")
         reported = self.metrics.read().agg(F.max_by("open_sessions", "tick")).first()[0]
         held = self.state.read().count()
         if reported not in (None, held):
             raise RuntimeError(f"the metrics report {reported} open sessions, the state has {held}")
 
-    def _advance(self, events: DataFrame, batch: Batch | None, finishing: bool = False) -> None:
+    def _advance(self, events: DataFrame, batch: Batch) -> None:
         """Apply one micro-batch. The state is written last, so a replay sees what this run saw."""
         if self.state.has_applied(batch):
             return
-        notes = self.state.notes
-        before, published = notes.get("now"), notes.get("complete")
-        carried = self.state.read()
-        progress = session_progress(
-            events, self._clock, carried, None if published is None else published + 1
-        )
+        complete = self.state.notes.get("complete")
+        first_tick = None if complete is None else complete + 1
+        progress = session_progress(events, self._clock, self.state.read(), first_tick)
         if not (self.log or self.metrics):
             progress = progress.where("latest")
         progress.persist()
         try:
-            now = before if finishing else progress.where("fresh").agg(F.max("tick")).first()[0]
-            if now is None:
-                return
-            complete = now if finishing else now - 1
-            sessions = progress.where(F.col("id").isNotNull())
-            self._append_ticks(sessions, carried, published, complete)
-            if not finishing:
-                self._upsert_changes(sessions, before, now, batch)
-            still_open = sessions.where(F.col("latest") & (F.col("expiry_tick") > complete))
-            self._save(still_open, batch, now=now, complete=complete)
+            now = progress.where("fresh").agg(F.max("tick")).first()[0]
+            if now is not None:
+                sessions = progress.where(F.col("id").isNotNull())
+                self._upsert_changes(sessions, batch, now)
+                self._complete_ticks(sessions, batch, now, through=now - 1)
         finally:
             progress.unpersist()
 
-    def _save(self, sessions: DataFrame, batch: Batch | None, **ticks: int) -> None:
-        self.state.overwrite(sessions, batch, {"clock": asdict(self._clock), **ticks})
-
-    def _upsert_changes(
-        self, sessions: DataFrame, before: int | None, now: int, batch: Batch
-    ) -> None:
-        expiry = F.col("expiry_tick")
+    def _upsert_changes(self, sessions: DataFrame, batch: Batch, now: int) -> None:
+        """Show the table as of ``now``. More data in that very tick can still undo an expiry."""
+        before, expiry = self.state.notes.get("now"), F.col("expiry_tick")
         just_expired = expiry <= now if before is None else expiry.between(before + 1, now)
         changed = sessions.where(F.col("fresh") | just_expired)
         self.table.upsert(latest_sessions(changed, now), batch, check_keys=False)
 
-    def _append_ticks(
-        self, sessions: DataFrame, carried: DataFrame, published: int | None, complete: int
+    def _complete_ticks(
+        self, sessions: DataFrame, batch: Batch | None, now: int, through: int
     ) -> None:
-        ticks = Batch(self.table.generation, complete)
-        updates = tick_updates(sessions, complete, published)
+        """Append the newly complete ticks, and save only the sessions that outlive them."""
+        complete = self.state.notes.get("complete")
+        updates = tick_updates(sessions, through, after=complete)
+        ticks = Batch(self.table.generation, through)
         if self.log:
             self.log.append(updates, ticks)
         if self.metrics:
-            not_yet_counted = F.col("opened") & (F.col("tick") > published)
-            open_before = carried.agg(F.count("*") - F.count_if(not_yet_counted)).scalar()
-            self.metrics.append(tick_metrics(updates, open_before), ticks)
+            not_yet_counted = F.col("opened") & (F.col("tick") > complete)
+            open_before = self.state.read().agg(F.count("*") - F.count_if(not_yet_counted))
+            self.metrics.append(tick_metrics(updates, open_before.scalar()), ticks)
+        still_open = sessions.where(F.col("latest") & (F.col("expiry_tick") > through))
+        self._save(still_open, batch, now=now, complete=through)
+
+    def _save(self, sessions: DataFrame, batch: Batch | None, **ticks: int) -> None:
+        self.state.overwrite(sessions, batch, {"clock": asdict(self._clock), **ticks})

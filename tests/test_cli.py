@@ -17,6 +17,7 @@ from tests.support import bag
         "track --socket nowhere --table t",
         "track --text in --table t --idle 0",
         "run no_such_job data",
+        "--conf nonsense jobs",
     ],
 )
 def test_incomplete_commands_are_refused(arguments, capsys):

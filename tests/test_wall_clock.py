@@ -1,11 +1,14 @@
 from __future__ import annotations
 
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 
 from lulltrack.functions.clock import DAY_MS
 from lulltrack.plans import streams
@@ -146,3 +149,9 @@ def test_a_catalog_merge_resolves_and_is_then_refused_by_plain_parquet(spark):
     spark.sql(f"CREATE TABLE plain_sessions ({SESSION_ROW}) USING parquet")
     with pytest.raises(Exception, match="does not support MERGE INTO TABLE"):
         merge_into_catalog("plain_sessions")(frame(spark, [("a", 0, 1, False)], SESSION_ROW), None)
+
+
+def test_the_state_function_loads_where_the_package_is_not_installed(tmp_path):
+    load = "import pickle, sys; sys.modules['lulltrack'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps(advance_session)
+    subprocess.run([sys.executable, "-c", load], input=shipped, cwd=tmp_path, check=True)
