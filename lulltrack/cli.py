@@ -14,7 +14,7 @@ from lulltrack.plans.catalog import JOBS
 from lulltrack.sources.lines import socket_lines, stamped_lines, text_lines
 from lulltrack.sources.stored_table import StoredTable
 from lulltrack.streaming.runner import RunOptions, await_all
-from lulltrack.streaming.tracking import track_lines
+from lulltrack.streaming.tracking import CLOCKS, track_lines
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -43,7 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     track.add_argument("--table", metavar="PATH", required=True, help="the session table")
     track.add_argument(
         "--clock",
-        choices=["arrival", "wall"],
+        choices=CLOCKS,
         help="what expires sessions (default: arrival for --lines, otherwise wall)",
     )
     track.add_argument("--idle", metavar="SECONDS", type=_milliseconds, default=IDLE_MS)

@@ -120,9 +120,15 @@ def sample_whole_sessions(
     return sessionize(sampled).select(*SESSION_COLUMNS)
 
 
-def daily_session_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored table of all sessions, built by loading one arrival date after another."""
-    store = SessionStore(spark, new_folder(spark, "daily-sessions"))
+def daily_session_load(
+    spark: SparkSession, data_dir: str, table_path: str | None = None
+) -> DataFrame:
+    """A stored table of all sessions, built by loading one arrival date after another.
+
+    Given the ``table_path`` of an earlier run, it goes on with the first date not yet loaded. A
+    date is loaded once, so the input should hold only dates that are over.
+    """
+    store = SessionStore(spark, table_path or new_folder(spark, "daily-sessions"))
     records = read_table(spark, data_dir, "session_events")
     days = inputs.as_events(records).select(utc_date("arrived_ms")).distinct().collect()
     for (day,) in sorted(days):

@@ -53,7 +53,9 @@ class _Manifest:
 class StoredTable:
     """The table at ``path``.
 
-    Every write takes an optional ``batch`` and does nothing if that batch was applied before.
+    A write takes the table's columns from its rows by name, and ignores any others. It does
+    nothing if its optional ``batch`` was applied before.
+
     Rows that this object wrote and then superseded are removed after ``retention_s``, which should
     exceed the longest read. It never removes what it did not write.
     """

@@ -44,6 +44,16 @@ STATE_RETENTION_S = 300
 _RESTORE, _BACKFILL = Batch("restore", 0), Batch("backfill", 0)
 
 
+def with_heartbeat(events: DataFrame) -> DataFrame:
+    """Add rows without a key that move the clock to the time of day, also while no event comes.
+
+    Sessions then expire as on the wall clock, to the tick, and results are no longer repeatable.
+    """
+    now = F.unix_millis(F.current_timestamp())
+    beats = events.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
+    return events.select("id", "event_ms", "arrived_ms").union(beats.select(F.lit(None), now, now))
+
+
 class ArrivalClockJob:
     """Keeps each key's latest session in the table at ``table_path``.
 
@@ -144,7 +154,8 @@ class ArrivalClockJob:
         before, expiry = self.state.notes.get("now"), F.col("expiry_tick")
         just_expired = expiry <= now if before is None else expiry.between(before + 1, now)
         changed = sessions.where(F.col("fresh") | just_expired)
-        self.table.upsert(latest_sessions(changed, now), batch, check_keys=False)
+        if not changed.isEmpty():
+            self.table.upsert(latest_sessions(changed, now), batch, check_keys=False)
 
     def _complete_ticks(
         self, sessions: DataFrame, batch: Batch | None, now: int, through: int

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import Literal
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,17 +9,19 @@ from lulltrack.defaults import IDLE_MS
 from lulltrack.operators.events import require_columns, word_events
 from lulltrack.operators.ticks import TickClock
 from lulltrack.sources.lines import LINE_SCHEMA
-from lulltrack.streaming.arrival_clock import ArrivalClockJob
+from lulltrack.streaming.arrival_clock import ArrivalClockJob, with_heartbeat
 from lulltrack.streaming.runner import LIVE, RunOptions
 from lulltrack.streaming.sinks import session_table
 from lulltrack.streaming.wall_clock import WallClockJob
 
+CLOCKS = ("arrival", "heartbeat", "wall")
+
 
 def track_lines(
     lines: DataFrame,
     table_path: str,
     *,
-    clock: Literal["arrival", "wall"] = "arrival",
+    clock: str = "arrival",
     idle_ms: int = IDLE_MS,
     reset: bool = False,
     options: RunOptions = LIVE,
@@ -29,13 +29,15 @@ def track_lines(
     """Start tracking the words of ``lines`` (``line, arrived_at``) in the table at ``table_path``.
 
     The table is created empty if there is none, and otherwise the job goes on where it stopped.
-    ``reset`` empties the table and forgets the open sessions and the progress instead. Sessions
-    expire by the lines' own arrival times, or with ``clock="wall"`` by the time of day.
+    ``reset`` empties the table and forgets the open sessions and the progress instead.
+
+    The 'arrival' clock expires sessions by the lines' own arrival times. The other two go by the
+    time of day: 'wall' with a timer per key, and 'heartbeat' in ticks, for very many keys.
     """
     if lines is None or not lines.isStreaming:
         raise ValueError("tracking needs a stream of lines")
-    if clock not in ("arrival", "wall"):
-        raise ValueError(f"the clock is 'arrival' or 'wall', not {clock!r}")
+    if clock not in CLOCKS:
+        raise ValueError(f"the clock is one of {CLOCKS}, not {clock!r}")
     require_columns(lines, LINE_SCHEMA)
     spark = lines.sparkSession
     if reset:
@@ -43,4 +45,5 @@ def track_lines(
     if clock == "wall":
         return WallClockJob(spark, table_path, idle_ms).start(word_events(lines), options)
     job = ArrivalClockJob(spark, table_path, TickClock(idle_ms=idle_ms))
-    return job.start(word_events(lines, keep_wordless=True), options)
+    events = word_events(lines, keep_wordless=True)
+    return job.start(with_heartbeat(events) if clock == "heartbeat" else events, options)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -43,7 +44,7 @@ def tick_by_tick(events: list[tuple], clock: TickClock) -> tuple[Counter, Counte
         active = {key for key, _, _ in data}
         opened = active - held.keys()
         for key in active:
-            times = [time for own, time, _ in data if own == key]
+            times = [time_ms for own, time_ms, _ in data if own == key]
             count, start, end, _ = held.get(key, (0, min(times), max(times), None))
             held[key] = (count + len(times), start, max(end, *times), tick)
         expired = {key for key in held if tick - held[key][3] == clock.idle_ticks}
@@ -63,7 +64,7 @@ def results(job: ArrivalClockJob) -> tuple[Counter, Counter, Counter]:
 def test_cuts_in_the_middle_of_ticks_change_nothing(inbox, new_job):
     chance = random.Random(4)
     arrivals = sorted(chance.randint(0, 199) for _ in range(70))
-    events = [(chance.choice("abcdefgh"), chance.randint(0, 999), time) for time in arrivals]
+    events = [(chance.choice("abcdefgh"), chance.randint(0, 999), at) for at in arrivals]
     cuts = [0, 9, 10, 11, 30, 47, 69, 70]
     job = new_job()
     query = job.start(inbox.deliver(*[events[a:b] for a, b in zip(cuts, cuts[1:])]), CATCH_UP)
@@ -151,6 +152,22 @@ def test_a_live_query_is_named_and_a_reset_forgets_the_earlier_run(spark, tmp_pa
     assert bag(table.read()) == bag([("a", 0, 1, False)])
 
 
+def test_a_heartbeat_expires_sessions_without_input_also_after_a_restart(spark, tmp_path):
+    path = str(tmp_path / "table")
+    now_us = time.time_ns() // 1_000
+    lines = Inbox(spark, tmp_path / "lines", LINE_SCHEMA).deliver([("a a", now_us)])
+
+    def start(options):
+        return track_lines(lines, path, clock="heartbeat", idle_ms=9_999, options=options)
+
+    await_all(start(CATCH_UP))
+    query = start(RunOptions(trigger_ms=1_000))
+    try:
+        wait_for(lambda: bag(StoredTable(spark, path).read()) == bag([("a", 0, 2, True)]))
+    finally:
+        query.stop()
+
+
 def test_tracking_refuses_to_start_without_a_source_or_a_table(spark, tmp_path, inbox):
     lines = Inbox(spark, tmp_path / "lines", LINE_SCHEMA).stream
     with pytest.raises(ValueError, match="stream of lines"):
