@@ -13,6 +13,9 @@ from lulltrack.sources.workspace import scratch_folder
 
 MAX_DELIVERIES = 1_000
 
+# A task of an unordered table writes one file per delivery. Beyond this many, a shuffle is cheaper.
+_DELIVERIES_PER_TASK = 8
+
 
 def deliveries(
     rows: DataFrame,
@@ -24,8 +27,8 @@ def deliveries(
 
     The stream is yielded once after each release. Run the job until it has caught up and stop it
     before taking the next: a file stream keeps no order among the files it finds waiting, so
-    this is what keeps the ranges in order on every file system. The table is copied once, without
-    a shuffle. Rows whose ``order`` is null go with the first range.
+    this is what keeps the ranges in order on every file system. The table is copied once. Rows
+    whose ``order`` is null go with the first range.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
@@ -36,6 +39,8 @@ def deliveries(
     for number, cut in enumerate(cuts):
         delivery = delivery.when(order <= cut, number)
     numbered = rows.withColumn("delivery", delivery.otherwise(len(cuts)))
+    if len(cuts) >= _DELIVERIES_PER_TASK:
+        numbered = numbered.hint("rebalance", "delivery")
     numbered.write.partitionBy("delivery").parquet(waiting)
 
     files = Files(spark, folder)

@@ -33,14 +33,14 @@ class HourlyRollupJob:
 
     def start(self, log: DataFrame, options: RunOptions = LIVE) -> StreamingQuery:
         """Start the job on a log in batch order. Batches that never fired are skipped."""
-        updates = with_fired_ms(keyed_updates(log), self._fired)
-        writer = each_batch(updates, evaluated_once(self._add))
+        writer = each_batch(keyed_updates(log), evaluated_once(self._add))
         checkpoint = self.hours.companion("checkpoint")
         return start_query(log.sparkSession, writer, "rollup", checkpoint, options)
 
-    def _add(self, updates: DataFrame, batch: Batch) -> None:
+    def _add(self, log: DataFrame, batch: Batch) -> None:
         """Count one micro-batch. Each id's last update is saved last, for the sake of a replay."""
-        applied = self._applied.read().join(updates.select("id").distinct(), "id", "left_semi")
+        updates = with_fired_ms(log, self._fired)
+        applied = self._applied.read().join(log.select("id").distinct(), "id", "left_semi")
         increments = hourly_increments(updates, applied)
         rows = increments.withColumn("changed", F.lit(True)).unionByName(
             self.hours.read(), allowMissingColumns=True

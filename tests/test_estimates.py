@@ -17,7 +17,16 @@ from lulltrack.functions.clock import DAY_MS, HOUR_MS, instant_ms
 from lulltrack.models.clusters import cluster_sessions
 from lulltrack.models.outliers import most_unusual, sessions_with_feed
 from lulltrack.plans import estimates
-from lulltrack.plans.shared_sql import ARRIVALS, EVENTS, SESSIONS, WORDS, date_of
+from lulltrack.plans.shared_sql import (
+    ARRIVALS,
+    EVENTS,
+    SESSIONS,
+    WORDS,
+    date_of,
+    floor_div,
+    numbered,
+    totals,
+)
 from tests.support import EVENT, bag, frame, query
 
 ALL_TABLES = ["sample_dir", "awkward_dir", "empty_dir"]
@@ -201,10 +210,37 @@ def test_planted_departures_from_a_keys_habits_rank_first(spark):
     }
 
 
-@pytest.mark.parametrize("data_dir", ALL_TABLES, indirect=True)
-def test_unusual_sessions_are_real_sessions_in_order_of_score(spark, data_dir):
+def unusual_score(session: dict, sessions: list[dict]) -> float:
+    """A session's score from the weighted list of all the sessions it is compared with."""
+    of_key = [other for other in sessions if other["id"] == session["id"] and other is not session]
+    of_feed = [other for other in sessions if other["feed_id"] == session["feed_id"]]
+    total = 0.0
+    for trait in ("length", "pace"):
+        if session[trait] is not None:
+            own = [other[trait] for other in of_key if other[trait] is not None]
+            shared = [other[trait] for other in of_feed if other[trait] is not None]
+            weights = [1] * len(own) + [3 / len(shared)] * len(shared)
+            mean = np.average(own + shared, weights=weights)
+            variance = np.average((np.array(own + shared) - mean) ** 2, weights=weights)
+            total += (session[trait] - mean) ** 2 / max(variance, 0.25**2)
+    own = sum(other["shift"] == session["shift"] for other in of_key)
+    shared = sum(other["shift"] == session["shift"] for other in of_feed)
+    share = (own + 3 * (shared + 1) / (len(of_feed) + 8)) / (len(of_key) + 3)
+    return math.sqrt(total + 2 * max(-math.log(8 * share), 0))
+
+
+@pytest.mark.parametrize("data_dir", ALL_TABLES[1:], indirect=True)
+def test_unusual_sessions_are_ranked_by_the_plain_score(spark, data_dir):
+    sql = f"""WITH {EVENTS} SELECT id, {totals()},
+                  first(feed_id ORDER BY feed_id IS NULL, event_ms, feed_id) AS feed_id,
+                  ln(1 + duration_ms / 1000) AS length,
+                  ln(1 + duration_ms / 1000 / nullif(num_events - 1, 0)) AS pace,
+                  {floor_div("start_ms", 3 * HOUR_MS)} & 7 AS shift
+              FROM ({numbered("kept")}) GROUP BY id, session_no"""
+    sessions = query(data_dir, sql).to_pylist()
+    expected = {(s["id"], s["start_ms"]): unusual_score(s, sessions) for s in sessions}
+
     ranked = sorted(estimates.unusual_sessions(spark, data_dir).collect())
-    sql = f"WITH {SESSIONS} SELECT id, start_ms, duration_ms, num_events FROM sessions"
-    real = rows_of(data_dir, sql)
-    assert len(ranked) == min(len(real), 1_000) and {row[1:5] for row in ranked} <= set(real)
+    scores = {(row.id, row.start_ms): row.score for row in ranked}
+    assert scores == pytest.approx(expected, abs=1e-5)
     assert [row.score for row in ranked] == sorted((row.score for row in ranked), reverse=True)

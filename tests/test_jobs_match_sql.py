@@ -14,18 +14,18 @@ from tests.support import bag, query, sql_of
 def results(spark, request):
     """The selected jobs, run side by side: on tables this small they mostly wait for planning."""
 
-    def run(name: str, data_dir: str):
-        return JOBS[name](spark.newSession(), data_dir).toArrow()
+    def run(tables: str, name: str):
+        session = spark.newSession()
+        if tables == "awkward_dir":
+            # Large inputs cannot be broadcast, so those plans must be right too.
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        return JOBS[name](session, folders[tables]).toArrow()
 
     items = [item for item in request.session.items if item.module is request.module]
-    cases = [item.callspec.params for item in items]
+    cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in items]
+    folders = {tables: request.getfixturevalue(tables) for tables, _ in cases}
     pool = ThreadPoolExecutor(6)
-    yield {
-        (case["tables"], case["name"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["tables"])
-        )
-        for case in cases
-    }
+    yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 

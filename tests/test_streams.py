@@ -37,14 +37,15 @@ def state_rows(query) -> list[int]:
     return [operator.numRowsTotal for operator in query.lastProgress.stateOperators]
 
 
-def test_a_replay_delivers_every_row_once_and_in_order(spark, path):
+@pytest.mark.parametrize("size, count", [(1_000, 2), (12, 9)])
+def test_a_replay_delivers_every_row_once_and_in_order(spark, path, size, count):
     values = [None, *range(100), *[50] * 5]
     rows = frame(spark, [(value,) for value in values[::-1]], "value BIGINT").repartition(3)
     seen = []
-    for stream in deliveries(rows, F.col("value"), rows_per_delivery=30):
+    for stream in deliveries(rows, F.col("value"), rows_per_delivery=size):
         writer = stream.writeStream.foreachBatch(lambda batch, _: seen.append(bag(batch)))
         await_all(writer.option("checkpointLocation", path).trigger(availableNow=True).start())
-    assert len(seen) == 4 and sum(seen, bag([])) == bag(rows)
+    assert len(seen) == count and sum(seen, bag([])) == bag(rows)
     ranges = [sorted(value for (value,) in batch if value is not None) for batch in seen]
     assert all(earlier[-1] < later[0] for earlier, later in zip(ranges, ranges[1:]))
 
