@@ -28,6 +28,11 @@ OPEN_SESSION_SCHEMA = (
     "tick BIGINT, tick_events BIGINT, opened BOOLEAN, expiry_tick BIGINT"
 )
 
+# A tick's place in a block and an event time are packed into one bigint, to be compared in that
+# order. The least of a struct would say the same, but would make Spark sort every event.
+_MAX_BLOCK_TICKS = 64
+_PLACE_VALUE = 2**56
+
 
 @dataclass(frozen=True)
 class TickClock:
@@ -72,13 +77,53 @@ def session_progress(
     clock: TickClock,
     carried: DataFrame | None = None,
     first_tick: int | None = None,
+    *,
+    every_tick: bool = True,
 ) -> DataFrame:
     """One row per key and tick with events: its session so far, as in ``OPEN_SESSION_SCHEMA``.
 
     ``carried`` sessions come before the events, and events stamped before ``first_tick`` count as
     arriving in it. Three flags are added: ``fresh`` if the row has any of ``events``, ``final``
     on a session's last row, and ``latest`` on a key's last row.
+
+    Without ``every_tick`` only each key's latest row is returned, with ``tick_events`` 0. Ticks
+    too close together to split a session are then merged before the shuffle.
     """
+    block_ticks = 1 if every_tick else min(clock.idle_ticks + 1, _MAX_BLOCK_TICKS)
+    blocks = _total_blocks(_tick_rows(events, clock, carried, first_tick), block_ticks)
+
+    in_order = Window.partitionBy("id").orderBy("first_tick")
+    numbered = number_sessions(blocks, F.col("expiry_tick"), at="first_tick").withColumn(
+        "next_opens", F.lead("opens").over(in_order)
+    )
+    so_far = (
+        Window.partitionBy("id", "session_no")
+        .orderBy("first_tick")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    first_start = F.first(F.coalesce("fixed_start_ms", "first_tick_start_ms"))
+    start = F.min("start_ms") if clock.moving_start else first_start
+    is_new = F.col("opens") & F.col("fixed_start_ms").isNull()
+    progress = numbered.select(
+        "id",
+        F.sum("num_events").over(so_far).alias("num_events"),
+        start.over(so_far).alias("start_ms"),
+        F.max("end_ms").over(so_far).alias("end_ms"),
+        "tick",
+        (F.col("tick_events") if every_tick else F.lit(0)).alias("tick_events"),
+        (is_new & (F.col("first_tick") == F.col("tick"))).alias("opened"),
+        F.max("expiry_tick").over(so_far).alias("expiry_tick"),
+        "fresh",
+        F.coalesce("next_opens", F.lit(True)).alias("final"),
+        F.col("next_opens").isNull().alias("latest"),
+    )
+    return progress if every_tick else progress.where("latest")
+
+
+def _tick_rows(
+    events: DataFrame, clock: TickClock, carried: DataFrame | None, first_tick: int | None
+) -> DataFrame:
+    """Events and carried sessions in one shape: an event is a session of its own so far."""
     tick = clock.tick("arrived_ms")
     if first_tick is not None:
         tick = F.greatest(tick, F.lit(first_tick))
@@ -93,38 +138,26 @@ def session_progress(
         F.lit(None).cast("bigint").alias("fixed_start_ms"),
         F.lit(True).alias("fresh"),
     )
-    if carried is not None:
-        fixed_start = F.when(~F.col("opened"), F.col("start_ms"))
-        carried = carried.withColumns({"fixed_start_ms": fixed_start, "fresh": F.lit(False)})
-        rows = carried.drop("opened").unionByName(rows)
+    if carried is None:
+        return rows
+    fixed_start = F.when(~F.col("opened"), F.col("start_ms"))
+    carried = carried.withColumns({"fixed_start_ms": fixed_start, "fresh": F.lit(False)})
+    return carried.drop("opened").unionByName(rows)
+
+
+def _total_blocks(rows: DataFrame, block_ticks: int) -> DataFrame:
+    """One row per key and block of ticks, with its last ``tick`` and its first tick's start."""
 
-    per_tick = rows.groupBy("id", "tick").agg(
+    def place(tick: Column) -> Column:
+        return F.pmod(tick, F.lit(block_ticks)) * _PLACE_VALUE
+
+    earliest = F.min(place(F.col("tick")) + F.col("start_ms")) - place(F.min("tick"))
+    return rows.groupBy("id", period("tick", block_ticks).alias("block")).agg(
         *combined_totals(),
+        F.min("tick").alias("first_tick"),
+        earliest.alias("first_tick_start_ms"),
         F.sum("tick_events").alias("tick_events"),
-        *[F.max(name).alias(name) for name in ("expiry_tick", "fixed_start_ms", "fresh")],
-    )
-    numbered = number_sessions(per_tick, F.col("expiry_tick"), at="tick").withColumn(
-        "next_opens", F.lead("opens").over(Window.partitionBy("id").orderBy("tick"))
-    )
-    so_far = (
-        Window.partitionBy("id", "session_no")
-        .orderBy("tick")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    first_start = F.first(F.coalesce("fixed_start_ms", "start_ms"))
-    start = F.min("start_ms") if clock.moving_start else first_start
-    return numbered.select(
-        "id",
-        F.sum("num_events").over(so_far).alias("num_events"),
-        start.over(so_far).alias("start_ms"),
-        F.max("end_ms").over(so_far).alias("end_ms"),
-        "tick",
-        "tick_events",
-        (F.col("opens") & F.col("fixed_start_ms").isNull()).alias("opened"),
-        F.max("expiry_tick").over(so_far).alias("expiry_tick"),
-        "fresh",
-        F.coalesce("next_opens", F.lit(True)).alias("final"),
-        F.col("next_opens").isNull().alias("latest"),
+        *[F.max(name).alias(name) for name in ("tick", "expiry_tick", "fixed_start_ms", "fresh")],
     )
 
 

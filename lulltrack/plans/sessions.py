@@ -54,7 +54,7 @@ def backfill_session_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of latest sessions that the live job would have left, computed in one pass."""
     events, clock = inputs.delivered_events(spark, data_dir), ticks.TickClock()
-    progress = ticks.session_progress(events, clock)
+    progress = ticks.session_progress(events, clock, every_tick=False)
     return ticks.latest_sessions(progress, ticks.last_tick(events, clock))
 
 

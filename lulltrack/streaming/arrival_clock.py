@@ -136,10 +136,10 @@ class ArrivalClockJob:
             return
         complete = self.state.notes.get("complete")
         first_tick = None if complete is None else complete + 1
-        progress = session_progress(events, self._clock, self.state.read(), first_tick)
-        if not (self.log or self.metrics):
-            progress = progress.where("latest")
-        progress.persist()
+        every_tick = bool(self.log or self.metrics)
+        progress = session_progress(
+            events, self._clock, self.state.read(), first_tick, every_tick=every_tick
+        ).persist()
         try:
             now = progress.where("fresh").agg(F.max("tick")).first()[0]
             if now is not None:

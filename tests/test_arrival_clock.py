@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import time
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -67,7 +68,7 @@ def test_cuts_in_the_middle_of_ticks_change_nothing(inbox, new_job):
     events = [(chance.choice("abcdefgh"), chance.randint(0, 999), at) for at in arrivals]
     cuts = [0, 9, 10, 11, 30, 47, 69, 70]
     job = new_job()
-    query = job.start(inbox.deliver(*[events[a:b] for a, b in zip(cuts, cuts[1:])]), CATCH_UP)
+    query = job.start(inbox.deliver(*[events[a:b] for a, b in pairwise(cuts)]), CATCH_UP)
     await_all(query)
     job.finish()
 
@@ -78,6 +79,16 @@ def test_cuts_in_the_middle_of_ticks_change_nothing(inbox, new_job):
     assert sum(progress.numInputRows for progress in query.recentProgress) == len(events)
 
 
+def test_a_job_without_logs_merges_ticks_and_keeps_the_same_table(spark, inbox, tmp_path):
+    chance = random.Random(8)
+    arrivals = sorted(chance.randint(0, 119) for _ in range(300))
+    events = [(f"k{chance.randint(0, 39)}", chance.randint(-999, 999), at) for at in arrivals]
+    job = ArrivalClockJob(spark, str(tmp_path / "table"), SHORT)
+    for begin, end in pairwise([0, 110, 115, 230, 300]):
+        await_all(job.start(inbox.deliver(events[begin:end]), CATCH_UP))
+        assert bag(job.table.read()) == tick_by_tick(events[:end], SHORT)[0]
+
+
 def test_an_expiry_is_taken_back_by_data_later_in_the_same_tick(inbox, new_job):
     job = new_job()
     await_all(job.start(inbox.deliver([("a", 0, 0), ("b", 30, 30)]), CATCH_UP))
