@@ -3,7 +3,7 @@
 Events are never sorted by key. They are first counted into *cells*, periods so short that all of
 a key's events in one of them must share a session. That is a plain aggregation, mostly done
 before the shuffle. Only the cells are then ordered per key, and the busiest key has no more of
-them than the clock allows: 480 a day at the default limit, however many events it has.
+them than the clock allows: about 480 a day by default, however many events it has.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lulltrack.functions.clock import utc_date
 from lulltrack.operators.reports import start_date
 
-# 2**14 registers: 8 kB a sketch, with a standard error below 1%.
+# 2**14 registers: 16 kB a sketch, with a standard error below 1%.
 _KEY_SKETCH_BITS = 14
 
 

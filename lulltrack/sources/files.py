@@ -32,6 +32,10 @@ class Files:
         paths = self._util.stat2Paths(self._system.listStatus(self._path(folder)))
         return sorted(path.getName() for path in paths)
 
+    def size(self, folder: str) -> int:
+        """The bytes in all files under a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

@@ -22,9 +22,8 @@ from pyspark.sql.types import StructType
 from lulltrack.operators.upsert import latest_per_key, repeated_keys
 from lulltrack.sources.files import Files
 
-# This many folders of one tier are rewritten as one folder of the next. A row is thus rewritten
-# once for every eightfold growth in the number of writes.
-FOLDERS_PER_TIER = 8
+# Fewer folders than this are not worth merging.
+MIN_FOLDERS_TO_MERGE = 8
 
 # A manifest is read as soon as it is found, so old ones can go early and listing stays quick.
 _MANIFEST_RETENTION_S = 30
@@ -41,6 +40,8 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class _Manifest:
+    """One version of a table. ``folders`` holds the name and size in bytes of each."""
+
     schema: dict[str, Any]
     key: list[str]
     version: int = 0
@@ -135,7 +136,7 @@ class StoredTable:
     def overwrite(
         self, rows: DataFrame, batch: Batch | None = None, notes: dict[str, Any] | None = None
     ) -> None:
-        """Make ``rows`` the whole table. They may be derived from the table itself."""
+        """Make ``rows``, with distinct keys, the whole table. They may be derived from it."""
         if not self.has_applied(batch):
             manifest = self._current()
             notes = manifest.notes if notes is None else notes
@@ -190,22 +191,20 @@ class StoredTable:
         manifest = replace(
             manifest,
             version=version,
-            folders=[*manifest.folders, (self._write(marked, manifest.key), 0)],
+            folders=[*manifest.folders, self._write(marked, manifest.key)],
             applied=manifest.applied | dict([batch] if batch else []),
         )
         self._publish(manifest)
-        while _ends_in_full_tier(manifest):
-            manifest = self._rewrite_last(manifest, FOLDERS_PER_TIER)
+        if count := folders_to_merge([size for _, size in manifest.folders]):
+            self._rewrite_last(manifest, count)
 
-    def _rewrite_last(self, manifest: _Manifest, count: int) -> _Manifest:
+    def _rewrite_last(self, manifest: _Manifest, count: int) -> None:
         older, newer = manifest.folders[:-count], manifest.folders[-count:]
         rows = self._combine(manifest, newer)
         if not older:
             rows = rows.where(~F.col(_DELETED))
-        folder = (self._write(rows, manifest.key), newer[0][1] + 1)
-        manifest = replace(manifest, version=manifest.version + 1, folders=[*older, folder])
-        self._publish(manifest)
-        return manifest
+        folders = [*older, self._write(rows, manifest.key)]
+        self._publish(replace(manifest, version=manifest.version + 1, folders=folders))
 
     def _combine(self, manifest: _Manifest, folders: list[tuple[str, int]]) -> DataFrame:
         """The rows of consecutive folders, with each key's newest row overriding the others."""
@@ -223,13 +222,13 @@ class StoredTable:
             changes = latest_per_key(changes, _VERSION, manifest.key)
         return changes.unionByName(untouched).select(*schema.names)
 
-    def _write(self, rows: DataFrame, key: list[str]) -> str:
+    def _write(self, rows: DataFrame, key: list[str]) -> tuple[str, int]:
         name = f"data/{uuid.uuid4().hex}"
         # Sorted files let Parquet skip what a filter on the leading key column rules out.
         rows = rows.sortWithinPartitions(*key) if key else rows
         rows.write.parquet(f"{self.path}/{name}")
         self._superseded_at[name] = None
-        return name
+        return name, self._files.size(f"{self.path}/{name}")
 
     def _newest_version(self) -> int | None:
         names = self._files.names(f"{self.path}/versions")
@@ -266,6 +265,13 @@ def _manifest_name(version: int) -> str:
     return f"versions/{version:012d}.json"
 
 
-def _ends_in_full_tier(manifest: _Manifest) -> bool:
-    tiers = [tier for _, tier in manifest.folders[-FOLDERS_PER_TIER:]]
-    return len(tiers) == FOLDERS_PER_TIER and len(set(tiers)) == 1
+def folders_to_merge(sizes: Sequence[int]) -> int:
+    """How many of the newest folders to rewrite as one, given all sizes from oldest to newest.
+
+    A folder is rewritten only once the later ones together are as large. So a large table is left
+    alone under small changes, and the number of folders grows with the logarithm of its size.
+    """
+    for first in range(len(sizes) - MIN_FOLDERS_TO_MERGE + 1):
+        if sizes[first] <= sum(sizes[first + 1 :]):
+            return len(sizes) - first
+    return 0

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from lulltrack.plans.catalog import JOBS
 from lulltrack.sources.datasets import SCHEMAS, table_path
+from lulltrack.sources.stored_table import StoredTable
 
 EVENT = "id STRING, event_ms BIGINT"
 DELIVERED_EVENT = f"{EVENT}, arrived_ms BIGINT"
@@ -109,6 +110,18 @@ class Inbox:
         return self.stream
 
 
+def lose_cached_rows_before_writes(spark: SparkSession, monkeypatch) -> None:
+    """Drop all cached blocks ahead of every table write, as the loss of their executor would."""
+    write = StoredTable._write
+
+    def write_after_loss(*arguments):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return write(*arguments)
+
+    monkeypatch.setattr(StoredTable, "_write", write_after_loss)
+
+
 def forget_last_commit(checkpoint: str) -> None:
     """Put a test's checkpoint in the state that a crash just before the last commit leaves."""
     commits = Path(checkpoint) / "commits"

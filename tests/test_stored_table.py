@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 from pathlib import Path
 
@@ -7,7 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lulltrack.operators.upsert import upsert
-from lulltrack.sources.stored_table import FOLDERS_PER_TIER, Batch, StoredTable
+from lulltrack.sources.stored_table import (
+    MIN_FOLDERS_TO_MERGE,
+    Batch,
+    StoredTable,
+    folders_to_merge,
+)
 from tests.support import SESSION_ROW, bag, frame
 
 TARGET = [("a", 5_000, 3, False), ("b", 7_000, 4, True), ("c", 0, 1, False), (None, 1, 1, False)]
@@ -82,21 +88,39 @@ def test_a_table_can_be_overwritten_from_itself(table):
     assert table.notes == {"clock": 3}
 
 
-def test_many_upserts_and_deletes_equal_a_dictionary(spark, rows, tmp_path):
+@pytest.mark.parametrize("base_rows", [0, 50_000])
+def test_many_upserts_and_deletes_equal_a_dictionary(spark, rows, tmp_path, base_rows):
+    chance = random.Random(2)
+    expected = {str(n): (str(n), chance.getrandbits(60), 1, False) for n in range(base_rows)}
     table = StoredTable.ensure(spark, str(tmp_path), SESSION_ROW, ["id"], retention_s=0)
-    chance, expected = random.Random(2), {}
-    for turn in range(2 * FOLDERS_PER_TIER + 3):
-        changes = [(key, turn, 1, chance.random() < 0.3) for key in chance.sample("abcdefgh", 3)]
+    table.overwrite(rows(expected.values()))
+    (base,) = data_folders(table)
+
+    for turn in range(2 * MIN_FOLDERS_TO_MERGE + 3):
+        changes = [(key, turn, 1, chance.random() < 0.3) for key in chance.sample("01234567", 3)]
         table.upsert(rows(changes), delete_where=F.col("expired"), check_keys=False)
         expected |= {row[0]: row for row in changes}
     alive = bag(row for row in expected.values() if not row[3])
     assert bag(table.read()) == alive
-    assert len(data_folders(table)) == 2 + 3
+    assert len(data_folders(table)) <= MIN_FOLDERS_TO_MERGE
+    assert base.exists() == bool(base_rows), "only a small base is worth rewriting"
+
     table.compact()
     assert bag(table.read()) == alive
     assert len(data_folders(table)) == 1
 
 
+def test_a_long_log_keeps_few_folders_and_rewrites_each_row_seldom():
+    writes, sizes, rewritten = 100_000, [], 0
+    for _ in range(writes):
+        sizes.append(1)
+        if count := folders_to_merge(sizes):
+            sizes[-count:] = [sum(sizes[-count:])]
+            rewritten += sizes[-1]
+        assert len(sizes) <= MIN_FOLDERS_TO_MERGE + math.log2(writes)
+    assert rewritten <= writes * math.log2(writes)
+
+
 def test_only_what_the_same_object_wrote_is_ever_removed(spark, rows, table):
     (inherited,) = data_folders(table)
     eager = StoredTable(spark, table.path, retention_s=0)
