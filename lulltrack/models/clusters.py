@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lulltrack.models.behaviour import log_seconds
-from lulltrack.sources.workspace import materialize
+from lulltrack.sources.workspace import held, materialize
 
 
 def cluster_sessions(sessions: DataFrame, kinds: int = 4, seed: int = 0) -> DataFrame:
@@ -31,13 +31,9 @@ def cluster_sessions(sessions: DataFrame, kinds: int = 4, seed: int = 0) -> Data
 
 
 def _centres(points: DataFrame, kinds: int, seed: int) -> list[tuple[float, float]]:
-    points = points.persist()
-    try:
-        few = points.select("x", "y").take(kinds + 1)
-        if len(few) <= kinds:
-            return sorted(map(tuple, few))
+    with held(points) as (points, count):
+        if count <= kinds:
+            return sorted((point.x, point.y) for point in points.collect())
         vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
         model = KMeans(k=kinds, weightCol="count", seed=seed, maxIter=100, tol=1e-3).fit(vectors)
         return sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
-    finally:
-        points.unpersist()

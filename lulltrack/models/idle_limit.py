@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from lulltrack.functions.clock import SECOND_MS
 from lulltrack.operators.ordered import KeyOrder, previous
+from lulltrack.sources.workspace import held
 
 MIN_SD = 0.01
 MAX_LIMIT_S = 86_400
 
 _FIGURES = ("short_weight", "short_mean", "short_sd", "long_mean", "long_sd")
-_POINTS_PER_TASK = 1_000_000
 
 # Each component's share of the gaps and its first two moments. They are taken about the old mean,
 # which is near the new one, so that no digits are lost.
@@ -76,20 +76,16 @@ def fit_idle_limit(events: DataFrame, steps: int = 20) -> DataFrame:
     Each step is one aggregation over the distinct gaps. Without gaps all figures are null.
     """
     points = gap_histogram(events).select(F.log(F.col("gap_ms") / SECOND_MS).alias("x"), "count")
-    points.persist()
-    try:
-        num_points, num_gaps = points.agg(F.count("*"), F.sum("count")).first()
-        figures, limit_s = [None] * len(_FIGURES), None
-        if num_points:
-            packed = points.coalesce(math.ceil(num_points / _POINTS_PER_TASK))
+    num_gaps, figures, limit_s = 0, [None] * len(_FIGURES), None
+    with held(points) as (points, count):
+        if count:
+            num_gaps = points.agg(F.sum("count")).first()[0]
             short, long = FIRST_GUESS
             for _ in range(steps):
-                short, long = _improve(packed, num_gaps, short, long)
+                short, long = _improve(points, num_gaps, short, long)
             figures, limit_s = [*short, long.mean, long.sd], _limit_s(short, long)
-    finally:
-        points.unpersist()
     return events.sparkSession.range(1, numPartitions=1).select(
-        F.lit(num_gaps or 0).cast("bigint").alias("num_gaps"),
+        F.lit(num_gaps).cast("bigint").alias("num_gaps"),
         *[F.lit(value).cast("double").alias(name) for name, value in zip(_FIGURES, figures)],
         F.lit(limit_s).cast("bigint").alias("limit_s"),
     )

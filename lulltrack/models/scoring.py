@@ -9,6 +9,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lulltrack.sources.workspace import held
+
 
 def fit_score(training: DataFrame, features: Sequence[str], label: str) -> Column:
     """The probability of ``label`` as an expression over the ``features``, which are never null.
@@ -17,15 +19,13 @@ def fit_score(training: DataFrame, features: Sequence[str], label: str) -> Colum
     outcomes there is nothing to learn, and every row gets the same score.
     """
     examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-    examples = examples.select("features", F.col(label).cast("double").alias("label")).persist()
-    try:
-        total, positive = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    examples = examples.select("features", F.col(label).cast("double").alias("label"))
+    with held(examples) as (examples, total):
+        positive = examples.where(F.col("label") == 1).count()
         if positive in (0, total):
             return F.lit((positive + 1) / (total + 2))
         # With so few features, Newton steps need far fewer passes over the data than gradients.
         model = GeneralizedLinearRegression(family="binomial", regParam=0.01).fit(examples)
-    finally:
-        examples.unpersist()
     # Sums over partitions differ in their last digits from run to run; the scores should not.
     margin = F.lit(round(model.intercept, 6))
     for name, weight in zip(features, model.coefficients.toArray().tolist()):

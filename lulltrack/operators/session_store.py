@@ -11,6 +11,7 @@ from lulltrack.defaults import IDLE_MS
 from lulltrack.functions.clock import DAY_MS, instant_ms, period, utc_date
 from lulltrack.operators.sessions import duration, number_sessions, to_cells, total_sessions
 from lulltrack.sources.stored_table import Batch, StoredTable
+from lulltrack.sources.workspace import held
 
 _SCHEMA = (
     "day BIGINT, id STRING, start_ms BIGINT, end_ms BIGINT, num_events BIGINT, "
@@ -41,14 +42,12 @@ class SessionStore:
             return
         arrival = utc_date("arrived_ms")
         cells = to_cells(events, self.gap_ms, first_load=F.min(arrival), last_load=F.max(arrival))
-        cells = cells.drop("cell").persist()
-        try:
-            if days := self._days_in_reach(cells):
+        with held(cells.drop("cell")) as (cells, count):
+            if count:
+                days = self._days_in_reach(cells)
                 nearby = self.table.read().where(F.col("day").isin(*days, _SEVERAL_DAYS))
                 changes = self._changes(nearby.join(cells, "id", "left_semi"), cells)
                 self.table.upsert(changes, batch, delete_where=F.col("replaced"), check_keys=False)
-        finally:
-            cells.unpersist()
 
     def load_day(self, events: DataFrame, day: date) -> None:
         """Load the events that arrived on a UTC date, unless it or a later one has been loaded."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lulltrack.operators.sessions import duration
 from lulltrack.operators.upsert import label_outcomes, screen_updates
 from lulltrack.sources.stored_table import StoredTable
+from lulltrack.sources.workspace import held
 
 
 def merge_checked(staged: DataFrame, table: StoredTable, quarantine: StoredTable) -> None:
@@ -16,13 +17,10 @@ def merge_checked(staged: DataFrame, table: StoredTable, quarantine: StoredTable
     If the table has an ``outcome`` column, it records whether a row was updated or inserted. The
     table changes last and in one step, so a failure leaves it as it was.
     """
-    screened = screen_updates(staged).persist()
-    try:
+    with held(screen_updates(staged)) as (screened, _):
         is_sound = F.col("reason").isNull()
         quarantine.append(screened.where(~is_sound))
         table.upsert(label_outcomes(screened.where(is_sound), table.read()), check_keys=False)
-    finally:
-        screened.unpersist()
 
 
 def expire_overdue(state: StoredTable, table: StoredTable, clock_ms: int) -> None:

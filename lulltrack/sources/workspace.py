@@ -1,9 +1,12 @@
-"""Working folders that every executor can reach and that outlive any of them."""
+"""Keeping intermediate rows: in memory for a while, or in a folder that outlives any executor."""
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from lulltrack.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ROWS_PER_TASK = 100_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -51,3 +56,19 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = f"{scratch_folder(spark, purpose)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def held(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Compute rows once and cache them for the length of a block; gives them and their count.
+
+    Their lineage is kept, so what a lost executor held is computed again. Cached rows keep all
+    their shuffle partitions however few they are, so they are packed into as many as their count
+    calls for. Otherwise each small write would leave a file per partition.
+    """
+    rows.persist()
+    try:
+        count = rows.count()
+        yield rows.coalesce(max(1, math.ceil(count / _ROWS_PER_TASK))), count
+    finally:
+        rows.unpersist()

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lulltrack.defaults import IDLE_MS
 from lulltrack.operators.sessions import cell_of, number_sessions, to_cells, total_sessions
 from lulltrack.sources.stored_table import Batch, StoredTable
+from lulltrack.sources.workspace import held
 from lulltrack.streaming.arrival_clock import STATE_RETENTION_S
 from lulltrack.streaming.runner import LIVE, RunOptions, each_batch, evaluated_once, start_query
 
@@ -40,14 +41,11 @@ class AlertJob:
         # A carried session has no cell, which puts it before the cells of its key.
         cells = to_cells(events, self._gap_ms)
         spans = self.state.read().unionByName(cells, allowMissingColumns=True)
-        numbered = number_sessions(spans, F.col("end_ms") + self._gap_ms).persist()
-        try:
+        with held(number_sessions(spans, F.col("end_ms") + self._gap_ms)) as (numbered, _):
             self.alerts.append(self._crossings(numbered, events), batch)
             now = numbered.agg(F.max("end_ms")).scalar()
             still_open = total_sessions(numbered).where(F.col("end_ms") + self._gap_ms >= now)
             self.state.overwrite(still_open, batch)
-        finally:
-            numbered.unpersist()
 
     def _crossings(self, numbered: DataFrame, events: DataFrame) -> DataFrame:
         """Find the cell in which a count passes the threshold, and then the event within it."""

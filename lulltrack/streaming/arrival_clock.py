@@ -29,6 +29,7 @@ from lulltrack.operators.ticks import (
 )
 from lulltrack.operators.upsert import upsert
 from lulltrack.sources.stored_table import Batch, StoredTable
+from lulltrack.sources.workspace import held
 from lulltrack.streaming.runner import LIVE, RunOptions, each_batch, start_query
 from lulltrack.streaming.sinks import SESSION_TABLE_SCHEMA, optional_log, session_table
 
@@ -139,15 +140,13 @@ class ArrivalClockJob:
         every_tick = bool(self.log or self.metrics)
         progress = session_progress(
             events, self._clock, self.state.read(), first_tick, every_tick=every_tick
-        ).persist()
-        try:
+        )
+        with held(progress) as (progress, _):
             now = progress.where("fresh").agg(F.max("tick")).first()[0]
             if now is not None:
                 sessions = progress.where(F.col("id").isNotNull())
                 self._upsert_changes(sessions, batch, now)
                 self._complete_ticks(sessions, batch, now, through=now - 1)
-        finally:
-            progress.unpersist()
 
     def _upsert_changes(self, sessions: DataFrame, batch: Batch, now: int) -> None:
         """Show the table as of ``now``. More data in that very tick can still undo an expiry."""

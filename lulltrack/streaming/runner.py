@@ -16,6 +16,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from lulltrack.defaults import TICK_MS
 from lulltrack.functions.clock import interval
 from lulltrack.sources.stored_table import Batch
+from lulltrack.sources.workspace import held
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
@@ -86,12 +87,9 @@ def evaluated_once(handle: BatchHandler) -> BatchHandler:
     """
 
     def call(rows: DataFrame, batch: Batch) -> None:
-        rows.persist()
-        try:
-            if rows.count():
-                handle(rows, batch)
-        finally:
-            rows.unpersist()
+        with held(rows) as (computed, count):
+            if count:
+                handle(computed, batch)
 
     return call
 

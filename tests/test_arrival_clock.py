@@ -118,6 +118,13 @@ def test_a_crash_before_or_after_the_state_is_saved_repeats_nothing(inbox, new_j
     assert results(job) == tick_by_tick(events, SHORT)
 
 
+def test_a_small_micro_batch_leaves_one_file_in_each_table(inbox, new_job, tmp_path):
+    job = new_job()
+    await_all(job.start(inbox.deliver([(f"k{n}", n, n) for n in range(50)]), CATCH_UP))
+    folders = list(tmp_path.glob("**/data/*"))
+    assert [len(list(folder.glob("*.parquet"))) for folder in folders] == [1] * 4
+
+
 def test_a_row_stamped_behind_the_clock_counts_as_arriving_now(inbox, new_job):
     job = new_job()
     await_all(job.start(inbox.deliver([("a", 500, 500)], [("late", 5, 5)]), CATCH_UP))
