@@ -51,6 +51,27 @@ def archive_expired(table: StoredTable, archive: StoredTable, before_ms: Column
         table.overwrite(rows.where(~is_old))
 
 
+def erase(keys: DataFrame, state: StoredTable, log: StoredTable, table: StoredTable) -> list[str]:
+    """Remove every row of the ids in ``keys`` from the three stores of a stopped job.
+
+    The table goes last, so that neither an expiry nor a rebuild can bring a key back to it. Each
+    store changes in one step, and after a stop a second run finishes the work.
+
+    Earlier versions that these objects wrote are removed. Those of other writers are not theirs to
+    remove: the folders among them that still hold a listed key are returned.
+    """
+    left_behind = []
+    for store in (state, log, table):
+        store.overwrite(store.read().join(keys, "id", "left_anti"))
+        reader = store.spark.read.schema(store.schema).option("recursiveFileLookup", True)
+        left_behind += [
+            folder
+            for folder in store.purge()
+            if not reader.parquet(folder).join(keys, "id", "left_semi").isEmpty()
+        ]
+    return left_behind
+
+
 def audit_open_sessions(state: DataFrame, table: DataFrame) -> DataFrame:
     """Set saved open sessions against the session table, and name each disagreement.
 

@@ -42,7 +42,7 @@ def arrivals(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> Da
 def visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``events`` table, keyed by user."""
     records = read_table(spark, data_dir, "events")
-    return keyed_events(records, "user_id", "ts", keep=["event_id", "event_type"])
+    return keyed_events(records, "user_id", "ts", keep=["event_id", "event_type", "value"])
 
 
 def fired(spark: SparkSession, data_dir: str) -> DataFrame:

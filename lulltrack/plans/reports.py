@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lulltrack.operators import reports
+from lulltrack.functions.clock import DAY_MS
+from lulltrack.operators import journeys, merge_costs, reports
 from lulltrack.operators.event_order import count_transitions
 from lulltrack.operators.sessions import sessionize
 from lulltrack.plans import inputs
 from lulltrack.sources.datasets import read_table
 
 CANDIDATE_LIMITS_S = (10, 30, 60, 180, 600, 1800, 3600)
+CANDIDATE_INTERVALS_S = (1, 10, 30, 60, 300)
 CANDIDATE_PARTITIONS = (8, 32, 200, 1_000, 4_000)
 
 
@@ -55,6 +57,28 @@ def session_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return moves.withColumnsRenamed({"from_value": "from_type", "to_value": "to_type"})
 
 
+def frequent_session_paths(
+    spark: SparkSession, data_dir: str, min_share: float = 0.002, min_sessions: int = 5
+) -> DataFrame:
+    """The sequences of event types that many sessions pass through: funnels nobody has defined."""
+    visits = inputs.visits(spark, data_dir)
+    paths = journeys.frequent_paths(
+        visits, "event_type", min_share, min_sessions, inputs.VISIT_IDLE_MS
+    )
+    return paths.withColumnRenamed("num_keys", "num_users")
+
+
+def purchase_attribution(
+    spark: SparkSession, data_dir: str, lookback_ms: int = 7 * DAY_MS
+) -> DataFrame:
+    """Purchases credited to the sessions that led up to them: first, last and in equal shares."""
+    value = F.when(F.col("event_type") == "purchase", F.col("value"))
+    credits = journeys.attribute_purchases(
+        inputs.visits(spark, data_dir), value, lookback_ms, inputs.VISIT_IDLE_MS
+    )
+    return credits.select(F.col("id").cast("bigint").alias("user_id"), *credits.columns[1:])
+
+
 def return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a key is back within each number of hours, for choosing when to archive."""
     records = read_table(spark, data_dir, "session_events")
@@ -74,3 +98,10 @@ def timeout_sensitivity(
 ) -> DataFrame:
     """Candidate idle limits, compared by the sessions they give and the state they hold."""
     return reports.compare_limits(inputs.events(spark, data_dir), limits_s)
+
+
+def trigger_interval_costs(
+    spark: SparkSession, data_dir: str, intervals_s: Sequence[int] = CANDIDATE_INTERVALS_S
+) -> DataFrame:
+    """Candidate trigger intervals, compared by their merge work and how long events wait."""
+    return merge_costs.compare_intervals(inputs.arrivals(spark, data_dir), intervals_s)

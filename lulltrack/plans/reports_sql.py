@@ -138,3 +138,80 @@ SELECT limit_s, count(n) AS num_sessions, count(*) FILTER (n = 1) AS single_sess
        coalesce(max(n), 0) AS max_events,
        CAST(coalesce(sum(duration_ms + limit_s * 1000), 0) AS BIGINT) AS held_ms
 FROM limits LEFT JOIN sessions USING (limit_s) GROUP BY limit_s"""
+
+_VISIT_SESSIONS = f"""{VISITS},
+labelled AS ({numbered("visits", gap="21600000")}),
+sessions AS (
+    SELECT user_id, session_no, min(event_ms) AS start_ms, max(event_ms) AS end_ms
+    FROM labelled GROUP BY ALL
+)"""
+
+FREQUENT_SESSION_PATHS = f"""
+WITH RECURSIVE {_VISIT_SESSIONS},
+followed AS (
+    SELECT user_id, session_no, CAST([] AS VARCHAR[]) AS path, start_ms - 1 AS at_ms FROM sessions
+    UNION ALL
+    SELECT * FROM (
+        SELECT user_id, session_no, list_append(path, event_type) AS longer, min(event_ms)
+        FROM followed JOIN labelled USING (user_id, session_no)
+        WHERE event_ms > at_ms AND event_type IS NOT NULL GROUP BY ALL
+    )
+    QUALIFY count(*) OVER (PARTITION BY longer) >= greatest(5, (SELECT count(*) / 500 FROM sessions))
+)
+SELECT path, count(*) AS num_sessions, count(DISTINCT user_id) AS num_users,
+       count(*) / (SELECT count(*) FROM sessions) AS share
+FROM followed WHERE len(path) > 0 GROUP BY path"""
+
+PURCHASE_ATTRIBUTION = f"""
+WITH {_VISIT_SESSIONS},
+purchases AS (
+    SELECT *, row_number() OVER () AS purchase FROM labelled
+    WHERE event_type = 'purchase' AND isfinite(value)
+),
+touches AS (
+    SELECT s.user_id, start_ms, value, s.session_no = p.session_no AS is_own,
+           start_ms = min(start_ms) OVER w AS is_first, count(*) OVER w AS touches
+    FROM purchases p JOIN sessions s ON s.user_id = p.user_id AND s.session_no <= p.session_no
+    WHERE event_ms - end_ms <= 604800000 WINDOW w AS (PARTITION BY purchase)
+)
+SELECT user_id, start_ms, count(value) AS num_purchases,
+       coalesce(sum(value) FILTER (is_first), 0) AS first_credit,
+       coalesce(sum(value) FILTER (is_own), 0) AS last_credit,
+       coalesce(sum(value / touches), 0) AS even_credit
+FROM sessions LEFT JOIN touches USING (user_id, start_ms) GROUP BY ALL"""
+
+TRIGGER_INTERVAL_COSTS = f"""
+WITH {ARRIVALS},
+ticked AS (
+    SELECT *, CAST(floor(arrived_ms / (1000 * interval_s)) AS BIGINT) AS tick,
+           180 // interval_s + 1 AS idle_ticks
+    FROM (SELECT *, unnest([1, 10, 30, 60, 300]) AS interval_s FROM arrivals)
+),
+active AS (
+    SELECT *, lag(tick) OVER w AS previous, lead(tick) OVER w AS next,
+           max(tick) OVER (PARTITION BY interval_s) AS clock
+    FROM (SELECT DISTINCT interval_s, idle_ticks, id, tick FROM ticked)
+    WINDOW w AS (PARTITION BY interval_s, id ORDER BY tick)
+),
+upserts AS (
+    SELECT interval_s, tick, previous IS NULL AS is_new,
+           previous IS NULL OR tick - previous > idle_ticks AS opens
+    FROM active
+    UNION ALL
+    SELECT interval_s, tick + idle_ticks, false, false FROM active
+    WHERE tick + idle_ticks <= clock AND (next IS NULL OR next > tick + idle_ticks)
+),
+merges AS (
+    SELECT interval_s, count(*) AS upserts, count(*) FILTER (opens) AS opened,
+           sum(count(*) FILTER (is_new)) OVER (PARTITION BY interval_s ORDER BY tick)
+               - count(*) FILTER (is_new) AS rows_before
+    FROM upserts GROUP BY interval_s, tick
+),
+waits AS (
+    SELECT interval_s, avg((tick + 1) * 1000 * interval_s - arrived_ms) AS mean_wait_ms
+    FROM ticked GROUP BY interval_s
+)
+SELECT interval_s, CAST(sum(opened) AS BIGINT) AS num_sessions,
+       CAST(sum(upserts) AS BIGINT) AS num_upserts, count(*) AS num_merges,
+       max(upserts) AS peak_upserts, CAST(sum(rows_before) AS BIGINT) AS target_rows, mean_wait_ms
+FROM merges JOIN waits USING (interval_s) GROUP BY interval_s, mean_wait_ms"""

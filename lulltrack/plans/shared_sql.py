@@ -91,7 +91,8 @@ ARRIVALS = f"""arrivals AS (
 )"""
 
 VISITS = f"""visits AS (
-    SELECT CAST(user_id AS VARCHAR) AS id, user_id, event_id, event_type, {ms("ts")} AS event_ms
+    SELECT CAST(user_id AS VARCHAR) AS id, user_id, event_id, event_type, value,
+           {ms("ts")} AS event_ms
     FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL
 )"""
 

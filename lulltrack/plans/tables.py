@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lulltrack.functions.clock import DAY_MS, instant_ms
 from lulltrack.operators import update_log, upkeep
+from lulltrack.operators.sessions import duration
 from lulltrack.operators.update_log import TOTALS
 from lulltrack.operators.upsert import upsert
 from lulltrack.plans import inputs
@@ -82,6 +83,29 @@ def archive_expired_sessions(
     )
 
 
+def erase_keys(spark: SparkSession, data_dir: str, keys: DataFrame | None = None) -> DataFrame:
+    """Erase keys, by default the automated ones, from the table, the open sessions and the log."""
+    if keys is None:
+        keys = read_table(spark, data_dir, "key_labels").where("automated").select("id")
+    folder = new_folder(spark, "erase")
+
+    def filled(name: str, key: tuple[str, ...] = ()) -> StoredTable:
+        return StoredTable.holding(read_table(spark, data_dir, name), f"{folder}/{name}", key)
+
+    state, log = filled("session_state"), filled("session_updates")
+    table = filled("session_table", ("id",))
+    upkeep.erase(keys, state, log, table)
+
+    saved = state.read().select("*", duration(), F.lit(False).alias("expired"))
+    return (
+        log.read()
+        .withColumn("store", F.lit("log"))
+        .unionByName(saved.withColumn("store", F.lit("state")), allowMissingColumns=True)
+        .unionByName(table.read().withColumn("store", F.lit("table")), allowMissingColumns=True)
+        .select("store", "id", "batch_id", *TOTALS)
+    )
+
+
 def session_table_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 3, 7, tzinfo=UTC)
 ) -> DataFrame:

@@ -113,3 +113,11 @@ SELECT event_id, seen.id, arrived_ms, seen.batch_id,
        coalesce(u.duration_ms, s.duration_ms) AS duration_ms,
        coalesce(u.num_events, s.num_events) AS num_events, coalesce(u.expired, s.expired) AS expired
 FROM seen LEFT JOIN updates u USING (id, batch_id) LEFT JOIN stored s ON s.id = seen.id"""
+
+ERASE_KEYS = """
+SELECT store, id, batch_id, duration_ms, CAST(num_events AS BIGINT) AS num_events, expired
+FROM (
+    SELECT 'log' AS store, id, batch_id, duration_ms, num_events, expired FROM session_updates
+    UNION ALL SELECT 'table', id, NULL, duration_ms, num_events, expired FROM session_table
+    UNION ALL SELECT 'state', id, NULL, end_ms - start_ms, num_events, false FROM session_state
+) ANTI JOIN (SELECT id FROM key_labels WHERE automated) USING (id)"""

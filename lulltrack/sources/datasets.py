@@ -26,7 +26,7 @@ SCHEMAS = {
     "key_labels": "id STRING, automated BOOLEAN, labelled_at TIMESTAMP",
     "trigger_log": "batch_id BIGINT, run_id BIGINT, fired_at TIMESTAMP",
     "feeds": "feed_id BIGINT, endpoint STRING, idle_timeout_s INT",
-    "events": "event_id BIGINT, ts TIMESTAMP, user_id BIGINT, event_type STRING",
+    "events": "event_id BIGINT, ts TIMESTAMP, user_id BIGINT, event_type STRING, value DOUBLE",
 }
 
 

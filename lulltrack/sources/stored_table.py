@@ -178,6 +178,19 @@ class StoredTable:
         if len(manifest.folders) > 1:
             self._rewrite_last(manifest, len(manifest.folders))
 
+    def purge(self) -> list[str]:
+        """Remove at once the superseded rows that this object wrote, even if they are being read.
+
+        Returns the folders of superseded rows that others wrote, which it leaves alone.
+        """
+        manifest = self._current()
+        in_use = {folder for folder, _ in manifest.folders}
+        for name in self._superseded_at.keys() - in_use - {_manifest_name(manifest.version)}:
+            self._files.remove(f"{self.path}/{name}")
+            del self._superseded_at[name]
+        present = {f"data/{name}" for name in self._files.names(f"{self.path}/data")}
+        return [f"{self.path}/{name}" for name in sorted(present - in_use)]
+
     def _add(
         self, manifest: _Manifest, rows: DataFrame, batch: Batch | None, deleted: Column
     ) -> None:

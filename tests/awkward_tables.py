@@ -49,7 +49,13 @@ _COLUMNS = {
     "key_labels": {"id": _TEXT, "automated": pa.bool_(), "labelled_at": _TIME},
     "trigger_log": {"batch_id": _LONG, "run_id": _LONG, "fired_at": _TIME},
     "feeds": {"feed_id": _LONG, "endpoint": _TEXT, "idle_timeout_s": _INT},
-    "events": {"event_id": _LONG, "ts": pa.timestamp("us"), "user_id": _LONG, "event_type": _TEXT},
+    "events": {
+        "event_id": _LONG,
+        "ts": pa.timestamp("us"),
+        "user_id": _LONG,
+        "event_type": _TEXT,
+        "value": pa.float64(),
+    },
 }
 _INT_MAX = 2**31 - 1
 
@@ -182,6 +188,7 @@ class _Maker(random.Random):
 
     def events(self) -> list[tuple]:
         kinds = ["view", "view", "click", "click", "purchase", "Purchase", "error", None]
+        values = [12.5, 3.0, 0.0, -0.75, 840.0, 7.25, None, float("nan"), float("-inf")]
         return self.with_repeats(
             [
                 (
@@ -189,7 +196,8 @@ class _Maker(random.Random):
                     self.maybe(self.micros(self.moment_ms(60, 3 * HOUR_MS))),
                     self.maybe(self.choice([1, 1, 1, 2, -3, 10])),
                     self.choice(kinds),
+                    values[number % len(values)],
                 )
-                for _ in range(600)
+                for number in range(600)
             ]
         )

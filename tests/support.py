@@ -41,10 +41,13 @@ def bag(rows: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
         rows = rows.toArrow()
     if isinstance(rows, pa.Table):
         rows = zip(*[column.to_pylist() for column in rows.columns])
-    return Counter(
-        tuple(float(f"{value:.10g}") if isinstance(value, float) else value for value in row)
-        for row in rows
-    )
+    return Counter(tuple(map(_comparable, row)) for row in rows)
+
+
+def _comparable(value):
+    if isinstance(value, list):
+        return tuple(map(_comparable, value))
+    return float(f"{value:.10g}") if isinstance(value, float) else value
 
 
 def query(data_dir: str, sql: str) -> pa.Table:
