@@ -63,8 +63,8 @@ def _lines() -> Column:
 
 
 def _hashed_lines(docs: DataFrame, keys: dict[str, Column], min_length: int) -> DataFrame:
-    lines = docs.select(*named(keys), _lines().alias("lines")).select(
-        *keys, F.posexplode("lines").alias("place", "line")
+    lines = docs.select(*named(keys), "text").select(
+        *keys, F.posexplode(_lines()).alias("place", "line")
     )
     line = F.col("line")
     # On pure ASCII, ``lower`` does the same as ``translate`` and is many times faster.
