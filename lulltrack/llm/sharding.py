@@ -20,8 +20,9 @@ from lulltrack.llm.steps import with_sum_before, written
 
 ship_by_value(__name__)
 
-# How much an imbalance in bytes, tokens and rows counts.
-PRIORITIES = (16.0, 4.0, 1.0)
+# How much an imbalance in bytes, tokens and rows counts. All three even out where they can; where
+# they cannot, as beside a group of very many empty texts, the bytes stay even.
+PRIORITIES = (256.0, 16.0, 1.0)
 GROUPS_PER_LANE = 20_000
 # What a row costs beside its text.
 ROW_BYTES = 8
