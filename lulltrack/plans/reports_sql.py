@@ -156,7 +156,8 @@ followed AS (
         FROM followed JOIN labelled USING (user_id, session_no)
         WHERE event_ms > at_ms AND event_type IS NOT NULL GROUP BY ALL
     )
-    QUALIFY count(*) OVER (PARTITION BY longer) >= greatest(5, (SELECT count(*) / 500 FROM sessions))
+    QUALIFY count(*) OVER (PARTITION BY longer)
+        >= greatest(5, (SELECT count(*) / 500 FROM sessions))
 )
 SELECT path, count(*) AS num_sessions, count(DISTINCT user_id) AS num_users,
        count(*) / (SELECT count(*) FROM sessions) AS share
