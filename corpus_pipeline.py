@@ -25,7 +25,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn the languages from ``lang`` and drop what the model rejects, such as letterless text."""
+    """Learn the languages from ``lang`` and drop the texts that the model rejects."""
     model = fit_language_model(docs)
     return _same_columns(docs, lambda rows: identify_languages(rows, model).where("NOT rejected"))
 

@@ -77,10 +77,10 @@ def _sources(sized: DataFrame, schedules: DataFrame) -> DataFrame:
     given = F.transform(
         F.col("weights").cast("array<double>"), lambda weight: F.greatest(weight, F.lit(0.0))
     )
-    schedules = schedules.groupBy(F.struct("source").alias("source")).agg(F.max(given).alias("given"))
-    sources = sized.groupBy(F.struct("source").alias("source")).agg(
-        F.sum("total").alias("source_size")
-    )
+    # In a struct, null joins with null.
+    source = F.struct("source").alias("source")
+    schedules = schedules.groupBy(source).agg(F.max(given).alias("given"))
+    sources = sized.groupBy(source).agg(F.sum("total").alias("source_size"))
     weights = F.when(F.array_size("given") > 1, F.col("given")).otherwise(
         F.array_repeat(F.zeroifnull(F.get("given", 0)), 2)
     )

@@ -78,7 +78,8 @@ def nearest_neighbours(
     ranks = with_sum_before(keys, "curve", ["key", "stored", "id"], "stored", "place")
     ranks = written(ranks.drop("key"), "ranks")
     if window is None:
-        window = _measured_window(vectors, _sample(queries, sample_queries), ranks, k, width, recall)
+        asked = _sample(queries, sample_queries)
+        window = _measured_window(vectors, asked, ranks, k, width, recall)
     window = max(window, k + 1)
 
     place, stored = F.col("place"), F.col("stored") == 1
@@ -94,7 +95,7 @@ def nearest_neighbours(
     def dealt(places: DataFrame, rows: DataFrame, tile: Column) -> DataFrame:
         tiled = places.join(tiles, ["curve", "cell"]).withColumn("tile", tile)
         columns = ["curve", "cell", "tile", "place", "id", "vector"]
-        # Both sides come from the same ranks, and a cogroup needs them to have columns of their own.
+        # Both sides come from the same ranks, and a cogroup needs each to have its own columns.
         return tiled.join(rows, "id").select(*columns).toDF(*columns)
 
     def search(own_probes: pa.Table, own_members: pa.Table) -> pa.Table:
@@ -150,8 +151,8 @@ def _measured_window(
 
 def _merged(hits: DataFrame, k: int) -> DataFrame:
     """The best ``k`` distinct hits per query. Spark applies the limit before the shuffle too."""
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.select("query_id", F.dense_rank().over(nearest_first).alias("rank"), "vec_id", "score")
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = hits.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k).distinct()
 
 

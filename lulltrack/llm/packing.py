@@ -134,13 +134,13 @@ def pack_documents(
             done += len(sequences)
             yield sequences
 
-    total = docs.agg(F.sum(F.length(text_bytes()) + 1)).first()[0] or 1
+    packs = math.ceil((docs.agg(F.sum(F.length(text_bytes()) + 1)).first()[0] or 1) / pack_bytes)
     texts = spread(docs).select(
         F.col("doc_id").cast("bigint"), identity()["tag"].alias("tag"), text_bytes().alias("bytes")
     )
     return (
         texts.mapInArrow(tokenize, _PIECES)
-        .withColumn("pack", F.pmod(F.xxhash64("tag", "piece"), F.lit(math.ceil(total / pack_bytes))))
+        .withColumn("pack", F.pmod(F.xxhash64("tag", "piece"), F.lit(packs)))
         .groupBy("pack")
         .applyInArrow(pack, _SEQUENCES)
     )
@@ -182,7 +182,9 @@ def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         yield pa.concat_batches(held)
 
 
-def _pieces(texts: pa.RecordBatch, ids: np.ndarray, sizes: np.ndarray, length: int) -> pa.RecordBatch:
+def _pieces(
+    texts: pa.RecordBatch, ids: np.ndarray, sizes: np.ndarray, length: int
+) -> pa.RecordBatch:
     counts = -(-sizes // length)
     owners = np.repeat(np.arange(len(texts)), counts)
     numbers = ragged_range(0 * counts, counts)

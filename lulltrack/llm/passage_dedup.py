@@ -78,7 +78,7 @@ def remove_repeated_passages(
         text_bytes().alias("bytes"),
     )
     grams = sorted({max(1, round(share * length)) for share in _ANCHOR_SHARES})
-    marks = reduce(DataFrame.unionByName, _marks(pieces, length, grams, keep_first, bucket_variants))
+    marks = reduce(DataFrame.union, _marks(pieces, length, grams, keep_first, bucket_variants))
     marks = marks.groupBy(*keys).agg(
         F.collect_list(F.array("start", "windows", "sign")).alias("marks")
     )
@@ -257,7 +257,9 @@ def _cleared_windows(
 
 def _cut(data: bytes, marks: list[list[int]] | None, length: int) -> dict:
     edges = sorted(
-        edge for start, count, sign in marks or () for edge in ((start, sign), (start + count, -sign))
+        edge
+        for start, count, sign in marks or ()
+        for edge in ((start, sign), (start + count, -sign))
     )
     spans: list[dict[str, int]] = []
     level = 0

@@ -149,7 +149,8 @@ def _train(
         if step == 1:
             model.filter_bias[:] = -model.responses(chunks).max(axis=0).mean(axis=0)
         rate = _RATE * min(1, 2 * (1 - step / (steps + 1)))
-        for part, slope, mean, square in zip(model, gradients(model, chunks, labels), means, squares):
+        slopes = gradients(model, chunks, labels)
+        for part, slope, mean, square in zip(model, slopes, means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             change = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)

@@ -69,7 +69,8 @@ def assign_shards(
     slots = with_sum_before(rows, "shard", ["tag", "doc"], "rows", "slot")
     joined, found = attach(docs, keys, slots.drop("rows"), number_repeats=True)
     row = F.col(found)
-    return joined.withColumns({"shard": row["shard"], "slot": row["slot"] + row["repeat"]}).drop(found)
+    place = {"shard": row["shard"], "slot": row["slot"] + row["repeat"]}
+    return joined.withColumns(place).drop(found)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

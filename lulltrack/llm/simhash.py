@@ -118,14 +118,14 @@ def fingerprint_links(
     tile = F.when(probing, F.pmod(draw, across) * down + other).otherwise(
         other * down + F.pmod(draw, down)
     )
+    cell = F.when(other.isNull(), F.col("cell")).otherwise(F.xxhash64("cell", tile))
     others = F.sequence(F.lit(0), F.when(probing, down).otherwise(across) - 1)
     cells = (
         fingerprints.repartition("fingerprint")
         .mapInArrow(keyed, schema)
         .join(crowded, "cell", "left")
         .withColumn("other", F.explode_outer(others))
-        .withColumn("cell", F.when(other.isNull(), F.col("cell")).otherwise(F.xxhash64("cell", tile)))
-        .select("cell", "probing", "fingerprint")
+        .select(cell.alias("cell"), "probing", "fingerprint")
     )
     verify = partial(_verified_links, max_distance=max_distance)
     ordered = cells.repartition("cell").sortWithinPartitions("cell")
@@ -158,9 +158,8 @@ def _keyed(
             values = batch["fingerprint"].slice(start, _FINGERPRINTS_AT_ONCE).to_numpy()
             for probing in (False, True):
                 keys, rows = fuzzy_keys(values, tables, probing)
-                yield pa.record_batch(
-                    {"cell": keys, "probing": np.full(len(keys), probing), "fingerprint": values[rows]}
-                )
+                sides = np.full(len(keys), probing)
+                yield pa.record_batch({"cell": keys, "probing": sides, "fingerprint": values[rows]})
 
 
 def _verified_links(
