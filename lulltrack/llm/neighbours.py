@@ -70,7 +70,7 @@ def nearest_neighbours(
         return spark.createDataFrame([], columns)
     width = max(width, query_width)
 
-    sample = _matrix(_sample(vectors, sample_vectors)["vector"], width)
+    sample = _matrix(_sample(vectors, count, sample_vectors)["vector"], width)
     keyed = partial(_curve_keys, curves=Curves.fit(sample, radius, curves), width=width)
     both = vectors.withColumn("stored", F.lit(1)).union(queries.withColumn("stored", F.lit(0)))
     keys = written(both.mapInArrow(keyed, "curve INT, key BIGINT, stored INT, id BIGINT"), "keys")
@@ -78,7 +78,7 @@ def nearest_neighbours(
     ranks = with_sum_before(keys, "curve", ["key", "stored", "id"], "stored", "place")
     ranks = written(ranks.drop("key"), "ranks")
     if window is None:
-        asked = _sample(queries, sample_queries)
+        asked = _sample(queries, query_count, sample_queries)
         window = _measured_window(vectors, asked, ranks, k, width, recall)
     window = max(window, k + 1)
 
@@ -122,8 +122,11 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _sample(rows: DataFrame, size: int) -> pa.Table:
-    return rows.orderBy(F.xxhash64("id"), "id").limit(size).select("id", "vector").toArrow()
+def _sample(rows: DataFrame, count: int, size: int) -> pa.Table:
+    """At most ``size`` of ``count`` rows, drawn by a hash of their ids."""
+    draw = F.pmod(F.xxhash64("id"), F.lit(count))
+    drawn = rows.where(draw < 2 * size + 50).orderBy(draw, "id").limit(size)
+    return drawn.select("id", "vector").toArrow()
 
 
 def _measured_window(

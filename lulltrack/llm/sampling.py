@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import chain
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -36,17 +37,13 @@ def labelled_sample(docs: DataFrame, label: str, max_rows: int, max_chars: int)
         return LabelledSample([], [], counts)
 
     allowance = max_rows / len(counts)
-    ceilings = F.create_map(
-        *[
-            F.lit(item)
-            for value, count in counts.items()
-            for item in (value, int(_DRAWS * min(1, allowance / count)))
-        ]
-    )
+    ceilings = {value: int(_DRAWS * min(1, allowance / count)) for value, count in counts.items()}
+    own_ceiling = F.create_map(*map(F.lit, chain(*ceilings.items())))[F.col("label")]
     draw = F.pmod(F.xxhash64("text"), F.lit(_DRAWS))
     start = F.pmod(F.hash("text"), F.greatest(F.length("text") - max_chars + 1, F.lit(1))) + 1
+    # The first filter needs no label, so it runs before any join that brings the labels.
     drawn = (
-        rows.where(draw < ceilings[F.col("label")])
+        rows.where((draw < max(ceilings.values())) & (draw < own_ceiling))
         .select(F.substring("text", start, max_chars).alias("text"), "label")
         .distinct()
         .orderBy(F.hash("text"), "text", "label")
