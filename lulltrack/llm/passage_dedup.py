@@ -130,10 +130,11 @@ def _suspects(pieces: DataFrame, length: int, gram: int) -> DataFrame:
     stretches = pieces.mapInArrow(
         partial(_stretches, length=length, gram=gram),
         "doc BIGINT, tag BIGINT, origin BIGINT, copies BIGINT, start BIGINT, windows BIGINT, "
-        "anchor BIGINT",
+        "anchor BIGINT, periodic BOOLEAN",
     )
     stretches = written(stretches, "stretches")
-    shared = stretches.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1")
+    occurrences = F.sum(F.col("copies") + F.col("periodic").cast("int")).alias("occurrences")
+    shared = stretches.groupBy("anchor").agg(occurrences).where("occurrences > 1")
     suspects = stretches.join(written(shared, "shared-anchors"), "anchor", "left_semi")
     listed = F.collect_set(F.struct("start", "windows", "anchor")).alias("stretches")
     return written(suspects.groupBy(*_PIECE).agg(listed), "suspects")
@@ -151,8 +152,12 @@ def _variants(pieces: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
     return written(variants.select("first.*", "copies", "anchor", "bytes"), "variants")
 
 
-def window_anchors(data: bytes, length: int, gram: int) -> np.ndarray:
-    """For each window, the least hash of the strings of ``gram`` bytes in it."""
+def window_anchors(data: bytes, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window, the least hash of its strings of ``gram`` bytes, and whether it recurs.
+
+    An anchor recurs if it is the window's first string and yet the next window's anchor too. That
+    happens somewhere between any two equal windows of one stretch.
+    """
     if gram >= 8:
         covered, hashes = 8, np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     else:
@@ -161,12 +166,13 @@ def window_anchors(data: bytes, length: int, gram: int) -> np.ndarray:
         step = min(covered, gram - covered)
         hashes = _mixed(hashes[:-step]) + hashes[step:]
         covered += step
-    hashes = _mixed(hashes)
+    least = hashes = _mixed(hashes)
     while covered < length:
         step = min(covered - gram + 1, length - covered)
-        hashes = np.minimum(hashes[:-step], hashes[step:])
+        least = np.minimum(least[:-step], least[step:])
         covered += step
-    return hashes.view(np.int64)
+    recurs = np.append((least[:-1] == hashes[: len(least) - 1]) & (least[:-1] == least[1:]), False)
+    return least.view(np.int64), recurs
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
@@ -182,7 +188,7 @@ def _stretches(
         for row, (origin, text) in enumerate(zip(batch["origin"].to_pylist(), batch["bytes"])):
             data = text.as_py()
             for low in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
-                anchors = window_anchors(
+                anchors, recurs = window_anchors(
                     data[low : low + _WINDOWS_AT_ONCE + length - 1], length, gram
                 )
                 starts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
@@ -191,14 +197,13 @@ def _stretches(
                 if parts.max() > 1:
                     starts = np.repeat(starts, parts) + longest * ragged_range(0 * parts, parts)
                 windows = np.diff(starts, append=len(anchors))
-                found.append(
-                    (np.full(len(starts), row), origin + low + starts, windows, anchors[starts])
-                )
+                owners, periodic = np.full(len(starts), row), np.logical_or.reduceat(recurs, starts)
+                found.append((owners, origin + low + starts, windows, anchors[starts], periodic))
         if found:
             rows, *columns = map(np.concatenate, zip(*found))
-            owners = batch.select([*_PIECE, "copies"]).take(rows)
-            names = [*owners.schema.names, "start", "windows", "anchor"]
-            yield pa.record_batch([*owners.columns, *columns], names)
+            pieces = batch.select([*_PIECE, "copies"]).take(rows)
+            names = [*pieces.schema.names, "start", "windows", "anchor", "periodic"]
+            yield pa.record_batch([*pieces.columns, *columns], names)
 
 
 def _suspect_bytes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
