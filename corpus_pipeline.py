@@ -7,9 +7,11 @@ follow the rules of ``lulltrack.llm``, and an empty table passes through every s
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lulltrack.llm.decontamination import find_contamination
@@ -17,7 +19,7 @@ from lulltrack.llm.documents import spare_name
 from lulltrack.llm.jobs import SHARDS, read, rotating_schedules
 from lulltrack.llm.language import fit_language_model, identify_languages
 from lulltrack.llm.mixing import in_training_order, schedule_documents
-from lulltrack.llm.sharding import assign_shards
+from lulltrack.llm.sharding import assign_shards, write_shards
 from lulltrack.llm.simhash import drop_near_duplicates
 from lulltrack.llm.steps import written
 
@@ -50,8 +52,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and ``slot``, replacing columns of those names."""
-    return assign_shards(docs, SHARDS)
+    """Add each row's ``shard`` and ``slot``, replacing columns of those names.
+
+    Slots follow the order in which the rows are stored, so every shard keeps the curriculum. Rows
+    that do not come from files are shuffled.
+    """
+    place = spare_name(docs, "_place")
+    placed = docs.withColumn(place, _stored_place(docs))
+    return assign_shards(placed, SHARDS, order=F.col(place)).drop(place)
 
 
 STAGES: list[tuple[str, Stage]] = [
@@ -71,6 +79,27 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, which gets one subfolder per shard")
+    arguments = parser.parse_args(argv)
+    builder = SparkSession.builder.appName("corpus-pipeline").config("spark.ui.enabled", "false")
+    write_shards(run(builder.getOrCreate(), arguments.data_dir), arguments.output)
+
+
+def _stored_place(docs: DataFrame) -> Column:
+    """A row's part file and its place in it; a constant for rows not read from Parquet."""
+    try:
+        stored = docs.metadataColumn("_metadata")
+        part = F.regexp_extract(stored["file_name"], r"^part-(\d+)", 1).try_cast("bigint")
+        place = F.struct(part.alias("part"), stored["row_index"].alias("row"))
+        docs.select(place)
+    except AnalysisException:
+        return F.lit(0)
+    return place
+
+
 def _same_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a step to ``doc_id``, ``text`` and ``source``; give back the rows with all columns.
 
@@ -84,3 +113,7 @@ def _same_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Da
     return rows.select(
         *[name if name in used else F.col(carried)[name].alias(name) for name in docs.columns]
     )
+
+
+if __name__ == "__main__":
+    main()

@@ -43,31 +43,35 @@ def assign_shards(
     shards: int,
     group: Column | None = None,
     tokens: Column | None = None,
+    order: Column | None = None,
     priorities: tuple[float, float, float] = PRIORITIES,
     groups_per_lane: int = GROUPS_PER_LANE,
 ) -> DataFrame:
-    """Add ``shard``, from 0, and ``slot``, the row's gapless place in a shuffled order within it.
+    """Add ``shard``, from 0, and ``slot``, the row's gapless place within it, from 0.
 
     Rows with an equal ``group`` (by default, equal texts; null is a value) share a shard, even if
-    they overfill it. ``tokens`` defaults to the words. Repeated rows all count and take consecutive
-    slots. Shards stay empty where there are fewer groups than shards. The result does not depend
-    on the input's order or partitioning.
+    they overfill it. ``tokens`` defaults to the words. Slots follow ``order``, and are shuffled
+    where it ties or is not given. Repeated rows all count, and each has a slot of its own. Shards
+    stay empty where there are fewer groups than shards. The result does not depend on the input's
+    order or partitioning.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     group = F.xxhash64("text" if group is None else group)
     tokens = word_count() if tokens is None else F.zeroifnull(tokens).cast("bigint")
-    keys = identity(group)
-    measures = {"group": group, "bytes": stored_size(), "tokens": tokens, "rows": F.lit(1)}
+    order = F.lit(0) if order is None else order
+    keys = identity(group, order)
+    labels = keys | {"group": group, "order": order}
+    measures = {"bytes": stored_size(), "tokens": tokens, "rows": F.lit(1)}
     sums = [F.sum(name).alias(name) for name in _MEASURES]
-    measured = spread(docs).select(*named(keys | measures)).groupBy(*keys, "group").agg(*sums)
+    measured = spread(docs).select(*named(labels | measures)).groupBy(*labels).agg(*sums)
     measured = written(measured, "measures")
     groups = written(measured.groupBy("group").agg(*sums), "groups")
 
     placed = _place_groups(groups, shards, np.array(priorities), groups_per_lane)
-    rows = written(measured.join(placed, "group").select(*keys, "shard", "rows"), "placed-rows")
-    slots = with_sum_before(rows, "shard", ["tag", "doc"], "rows", "slot")
-    joined, found = attach(docs, keys, slots.drop("rows"), number_repeats=True)
+    rows = written(measured.join(placed, "group").drop("group", "bytes", "tokens"), "placed-rows")
+    slots = with_sum_before(rows, "shard", ["order", "tag", "doc"], "rows", "slot")
+    joined, found = attach(docs, keys, slots.drop("order", "rows"), number_repeats=True)
     row = F.col(found)
     place = {"shard": row["shard"], "slot": row["slot"] + row["repeat"]}
     return joined.withColumns(place).drop(found)
