@@ -7,14 +7,16 @@ six, its *nearby* codewords. Therefore:
 - if two words differ in one bit, the nearest codeword of each is nearby to the other;
 - if they differ in two bits, the nearest codeword of a word between them is nearby to both.
 
-However up to 5 differing bits fall on the three segments, two segments hold at most two each. A
-*table* makes keys from two segments, each with a tolerance of 0, 1 or 2 bits, and the tables
-together cover every way in which the bits can fall.
+However 4 differing bits fall on the three segments, either one segment holds none and another at
+most two, or all three hold at most two. A *table* makes keys from the bits of the exact segments
+and the codewords of the others, and the tables together cover every way the bits can fall. Keys
+then have 33 bits or more, so unrelated fingerprints rarely meet.
 """
 
 from __future__ import annotations
 
 from itertools import combinations, product
+from typing import NamedTuple
 
 import numpy as np
 
@@ -27,11 +29,20 @@ MAX_DISTANCE = 5
 # x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1, which generates the (23, 12) code.
 _GENERATOR = 0b110001110101
 _WORD_BITS, _CHECK_BITS = 23, 11
+_NEARBY = 6
 # The first bit and the length of each segment.
 _SEGMENTS = ((0, 21), (21, 21), (42, 22))
 
-# Two (segment, tolerated bits) pairs.
-Table = tuple[tuple[int, int], ...]
+
+class Table(NamedTuple):
+    """The segments of a key, each with whether it is decoded, and the keys that are stored.
+
+    A fingerprint probes every combination of its nearby codewords. It is stored only under those
+    that ``stored`` marks, which have the nearest codeword wherever one error is all to expect.
+    """
+
+    parts: tuple[tuple[int, bool], ...]
+    stored: np.ndarray
 
 
 def _syndromes(words: np.ndarray) -> np.ndarray:
@@ -47,7 +58,7 @@ def _corrections() -> np.ndarray:
         for weight in range(5)
         for bits in combinations(range(_WORD_BITS), weight)
     ]
-    table = np.full((1 << _CHECK_BITS, 6), -1)
+    table = np.full((1 << _CHECK_BITS, _NEARBY), -1)
     filled = [0] * len(table)
     for error, syndrome in zip(errors, _syndromes(np.array(errors)).tolist()):
         table[syndrome, filled[syndrome]] = error
@@ -68,16 +79,19 @@ def tables_for(max_distance: int) -> list[Table]:
     """Tables of which at least one matches any two fingerprints this close."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the distance must be between 0 and {MAX_DISTANCE} bits")
-    needed = {
-        tuple(sorted(sorted(enumerate(errors), key=lambda segment: segment[1])[:2]))
-        for errors in product(range(max_distance + 1), repeat=len(_SEGMENTS))
-        if sum(errors) == max_distance
-    }
-
-    def covers(wide: Table, narrow: Table) -> bool:
-        return wide != narrow and all(w[0] == n[0] and w[1] >= n[1] for w, n in zip(wide, narrow))
-
-    return sorted(table for table in needed if not any(covers(other, table) for other in needed))
+    stored: dict[tuple[tuple[int, bool], ...], np.ndarray] = {}
+    for errors in product(range(max_distance + 1), repeat=len(_SEGMENTS)):
+        # Keys that tolerate some errors tolerate fewer too, so only the full distance matters.
+        if sum(errors) != max_distance:
+            continue
+        usable = sorted((s for s in range(len(errors)) if errors[s] <= 2), key=errors.__getitem__)
+        # An exact segment and one more make a key that is wide enough.
+        chosen = sorted(usable[:2] if min(errors) == 0 else usable)
+        parts = tuple((segment, errors[segment] > 0) for segment in chosen)
+        shape = [_NEARBY if fuzzy else 1 for _, fuzzy in parts]
+        needed = tuple(slice(_NEARBY if errors[segment] == 2 else 1) for segment in chosen)
+        stored.setdefault(parts, np.zeros(shape, bool))[needed] = True
+    return [Table(parts, marks.ravel()) for parts, marks in stored.items()]
 
 
 def fuzzy_keys(
@@ -89,16 +103,15 @@ def fuzzy_keys(
     """
     words = [(fingerprints >> first) & ((1 << length) - 1) for first, length in _SEGMENTS]
     nearby = [nearby_codewords(word) for word in words]
-
-    def part(segment: int, tolerance: int) -> np.ndarray:
-        if tolerance == 0:
-            return words[segment][:, None]
-        return nearby[segment] if probing or tolerance == 2 else nearby[segment][:, :1]
-
-    keys, rows = [], []
-    for number, (first, second) in enumerate(tables):
-        high, low = part(*first)[:, :, None], part(*second)[:, None, :]
-        present = (high >= 0) & (low >= 0)
-        keys.append(((number << 2 * _WORD_BITS) | (high << _WORD_BITS) | low)[present])
+    found, rows = [], []
+    for number, table in enumerate(tables):
+        keys = np.zeros((len(fingerprints), 1), np.int64)
+        for segment, fuzzy in table.parts:
+            choices = nearby[segment] if fuzzy else words[segment][:, None]
+            width = _WORD_BITS - _CHECK_BITS if fuzzy else _WORD_BITS
+            # A filler of -1 has all bits set, so every key that holds one comes out negative.
+            keys = ((keys[:, :, None] << width) | choices[:, None, :]).reshape(len(keys), -1)
+        present = (keys >= 0) & (probing | table.stored)
+        found.append(keys[present] * len(tables) + number)
         rows.append(np.nonzero(present)[0])
-    return np.concatenate(keys), np.concatenate(rows)
+    return np.concatenate(found), np.concatenate(rows)

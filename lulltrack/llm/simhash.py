@@ -36,7 +36,7 @@ TILE_ROWS = 2_048
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 65_536
-_FINGERPRINTS_PER_TASK = 100_000
+_FINGERPRINTS_PER_TASK = 50_000
 _FINGERPRINTS_AT_ONCE = 2_000
 _ROWS_AT_ONCE = 100_000
 _COMPARISONS_AT_ONCE = 1_000_000
@@ -121,7 +121,7 @@ def fingerprint_links(
     )
     cell = F.when(other.isNull(), F.col("cell")).otherwise(F.xxhash64("cell", tile))
     others = F.sequence(F.lit(0), F.when(probing, down).otherwise(across) - 1)
-    # A fingerprint has over a hundred keys, so tasks are sized by count and not by input bytes.
+    # A fingerprint has about 220 keys, so tasks are sized by count and not by input bytes.
     cores = fingerprints.sparkSession.sparkContext.defaultParallelism
     cells = (
         fingerprints.repartition(max(cores, fingerprints.count() // _FINGERPRINTS_PER_TASK))
