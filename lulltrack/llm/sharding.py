@@ -57,7 +57,7 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    group = F.xxhash64("text" if group is None else group)
+    group = F.xxhash64(text_bytes() if group is None else group)
     tokens = word_count() if tokens is None else F.zeroifnull(tokens).cast("bigint")
     order = F.lit(0) if order is None else order
     keys = identity(group, order)
