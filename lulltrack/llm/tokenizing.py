@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from lulltrack.functions.shipping import ship_by_value
 
@@ -21,6 +22,8 @@ END_OF_TEXT = "<|endoftext|>"
 # The bytes with which no white space character begins in UTF-8.
 _BEGINS_WORD = np.ones(256, bool)
 _BEGINS_WORD[[*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = False
+# Separates words that are encoded together. No word can hold it, as it would be cut at the space.
+_BETWEEN = "\x01 !"
 
 # From a binary array of UTF-8 texts to all their ids in a row, and where each text's ids begin.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -44,14 +47,10 @@ class Vocabulary:
     def open(self) -> tuple[Encoder, int, int]:
         """An encoder, the id that ends a text, and the number of ids."""
         if self.suffix == ".tiktoken":
-            import tiktoken
-
             lines = map(bytes.split, self.content.splitlines())
             ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-            ranked = tiktoken.Encoding(
-                "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-            )
-            return _by_word(_by_text(ranked.encode_ordinary)), ranked.n_vocab, ranked.n_vocab + 1
+            end = max(ranks.values()) + 1
+            return _by_word(ranks, end), end, end + 1
         if self.suffix == ".json":
             from tokenizers import Tokenizer
 
@@ -79,26 +78,42 @@ def _by_text(encode: Callable[[str], list[int]]) -> Encoder:
     return encode_all
 
 
-def _by_word(encoder: Encoder) -> Encoder:
-    """The same ids, with each distinct word of a batch encoded once.
+def _by_word(ranks: dict[bytes, int], spare_id: int) -> Encoder:
+    """A byte-level encoder that encodes each distinct word of a batch once, all in one call.
 
-    Under ``SPLIT_PATTERN`` no token reaches across the start of a space that a word follows.
+    Under ``SPLIT_PATTERN`` no token reaches across the start of a space that a word follows, so
+    texts that are cut there keep their ids.
     """
+    import tiktoken
+
+    encoding = tiktoken.Encoding(
+        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={_BETWEEN: spare_id}
+    )
 
     def encode_all(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        texts = pa.concat_arrays([texts.cast(pa.binary())])
-        bounds = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1)
-        if not bounds[-1]:
-            return encoder(texts)
-        data = np.frombuffer(texts.buffers()[2], np.uint8, bounds[-1])
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & _BEGINS_WORD[data[1:]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        buffers = [None, pa.py_buffer(cuts), texts.buffers()[2]]
-        words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()
-        ids, starts = encoder(words.dictionary)
-        lists = pa.ListArray.from_arrays(starts, ids).take(words.indices)
-        return lists.values.to_numpy(), lists.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        words, first_words = _words(texts)
+        words = words.dictionary_encode()
+        distinct = pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary)
+        joined = pc.binary_join(distinct, _BETWEEN.encode())[0].as_py().decode(errors="replace")
+        ids = encoding.encode_to_numpy(joined + _BETWEEN, allowed_special="all")
+        ends = np.flatnonzero(ids == spare_id)
+        starts = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+        lists = pa.ListArray.from_arrays(starts, ids[ids != spare_id]).take(words.indices)
+        return lists.values.to_numpy(), lists.offsets.to_numpy()[first_words]
 
     return encode_all
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before each space that a word follows, and where each text's words begin."""
+    texts = pa.concat_arrays([texts.cast(pa.binary())])
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    data = np.frombuffer(content, np.uint8, bounds[-1])
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces] = _BEGINS_WORD[data[spaces + 1]]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), content])
+    return words, np.searchsorted(cuts, bounds)
