@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lulltrack.llm.decontamination import find_contamination
@@ -18,6 +18,7 @@ from lulltrack.llm.passage_dedup import remove_repeated_passages
 from lulltrack.llm.quality import fit_quality_model, score_quality
 from lulltrack.llm.sharding import assign_shards, stored_size
 from lulltrack.llm.simhash import near_duplicate_groups
+from lulltrack.llm.steps import with_sum_before, written
 from lulltrack.sources.datasets import table_path
 from lulltrack.sources.workspace import scratch_folder
 
@@ -35,9 +36,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def rotating_schedules(docs: DataFrame) -> DataFrame:
     """The schedules of ``CURRICULUM`` in turn, for the sources in code point order, null last."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    sources = written(docs.select("source").distinct(), "source-names")
+    sources = sources.withColumns({"last": F.isnull("source"), "one": F.lit(1)})
+    ranked = with_sum_before(sources, "one", ["last", "source"], "one", "turn")
     choices = F.array(*[F.lit(list(weights)) for weights in CURRICULUM])
-    return docs.select("source").distinct().withColumn("weights", choices[turn % len(CURRICULUM)])
+    return ranked.select("source", choices[F.col("turn") % len(CURRICULUM)].alias("weights"))
 
 
 def packed_sequences(
