@@ -186,7 +186,8 @@ def _best_in_windows(
     probes: pa.Table, members: pa.Table, k: int, width: int, window: int
 ) -> pa.Table:
     """For each probe, its best ``k`` among the members at most ``window`` places away."""
-    probes, members = probes.sort_by("place"), members.sort_by("place")
+    in_order = [("place", "ascending"), ("id", "ascending")]
+    probes, members = probes.sort_by(in_order), members.sort_by(in_order)
     asked, stored = _matrix(probes["vector"], width), _matrix(members["vector"], width)
     query_ids, ids = probes["id"].to_numpy(), members["id"].to_numpy()
     places = members["place"].to_numpy()
@@ -194,6 +195,10 @@ def _best_in_windows(
     highs = np.searchsorted(places, probes["place"].to_numpy() + window, "right")
     # A matrix product rounds by where a vector lies in it, so it only draws up a shortlist.
     slack = 1e-12 * np.linalg.norm(asked, axis=1) * np.linalg.norm(stored, axis=1).max(initial=0)
+    # A vector that follows more than k copies of itself in the window cannot be among the best.
+    numbers = np.arange(len(ids))
+    differs = np.append(True, (stored[1:] != stored[:-1]).any(axis=1))[: len(ids)]
+    is_surplus = numbers - np.maximum.accumulate(numbers * differs) > k
 
     found = [(query_ids[:0], ids[:0], np.zeros(0))]
     for first in range(0, len(asked), _QUERIES_AT_ONCE):
@@ -203,6 +208,7 @@ def _best_in_windows(
             continue
         allowed = (columns >= lows[block, None]) & (columns < highs[block, None])
         allowed &= ids[columns] != query_ids[block, None]
+        allowed &= ~is_surplus[columns] | (columns <= lows[block, None] + k)
         rough = np.where(allowed, asked[block] @ stored[columns[0] : columns[-1] + 1].T, -np.inf)
         kth = max(0, len(columns) - k)
         floor = np.partition(rough, kth, axis=1)[:, kth] - slack[block]
