@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,8 @@ from lulltrack.operators.sessions import duration
 from lulltrack.operators.update_log import TOTALS
 from lulltrack.operators.upsert import upsert
 from lulltrack.plans import inputs
-from lulltrack.sources.datasets import read_table
-from lulltrack.sources.stored_table import StoredTable
+from lulltrack.sources.datasets import SCHEMAS, read_table
+from lulltrack.sources.stored_table import Batch, StoredTable
 from lulltrack.sources.workspace import new_folder
 from lulltrack.streaming.sinks import SESSION_TABLE_SCHEMA
 
@@ -83,18 +84,27 @@ def archive_expired_sessions(
     )
 
 
-def erase_keys(spark: SparkSession, data_dir: str, keys: DataFrame | None = None) -> DataFrame:
-    """Erase keys, by default the automated ones, from the table, the open sessions and the log."""
+def erase_keys(
+    spark: SparkSession, data_dir: str, keys: DataFrame | None = None, path: str | None = None
+) -> DataFrame:
+    """Erase keys, by default the automated ones, from the table, the open sessions and the log.
+
+    The three stores are filled once, under ``path``; running again with it finishes a stopped run.
+    A warning names any folders of an earlier run that still hold an erased key.
+    """
     if keys is None:
         keys = read_table(spark, data_dir, "key_labels").where("automated").select("id")
-    folder = new_folder(spark, "erase")
+    folder = path or new_folder(spark, "erase")
 
     def filled(name: str, key: tuple[str, ...] = ()) -> StoredTable:
-        return StoredTable.holding(read_table(spark, data_dir, name), f"{folder}/{name}", key)
+        store = StoredTable.ensure(spark, f"{folder}/{name}", SCHEMAS[name], key)
+        store.overwrite(read_table(spark, data_dir, name), Batch("fill", 0))
+        return store
 
     state, log = filled("session_state"), filled("session_updates")
     table = filled("session_table", ("id",))
-    upkeep.erase(keys, state, log, table)
+    if left_behind := upkeep.erase(keys, state, log, table):
+        warnings.warn(f"remove these folders to complete the erasure: {left_behind}", stacklevel=2)
 
     saved = state.read().select("*", duration(), F.lit(False).alias("expired"))
     return (

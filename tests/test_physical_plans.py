@@ -56,8 +56,20 @@ def test_a_sample_is_drawn_before_the_first_shuffle(plan):
     assert text.index("xxhash64") > text.rindex("Exchange")
 
 
+def test_all_candidate_intervals_share_one_ordering_of_each_key(plan):
+    assert shuffles(plan("trigger_interval_costs")).count(["id"]) == 1
+
+
 @pytest.mark.parametrize(
-    "name", ["sessionize_gap", "restart_cut_sessions", "session_funnel", "feed_delay_profile"]
+    "name",
+    [
+        "sessionize_gap",
+        "restart_cut_sessions",
+        "session_funnel",
+        "feed_delay_profile",
+        "purchase_attribution",
+        "trigger_interval_costs",
+    ],
 )
 def test_no_join_pairs_all_rows(plan, name):
     assert not re.search("CartesianProduct|NestedLoop", plan(name))
