@@ -27,18 +27,27 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn the languages from ``lang`` and drop the texts that the model rejects."""
+    """Learn the languages from ``lang`` and drop the texts that the model rejects.
+
+    Null, empty and letterless texts go. A row with a null ``lang`` is judged like any other.
+    """
     model = fit_language_model(docs)
     return _same_columns(docs, lambda rows: identify_languages(rows, model).where("NOT rejected"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the least id of each group of fingerprints linked at 4 or fewer differing bits."""
+    """Keep the least id of each group of fingerprints linked at 4 or fewer differing bits.
+
+    One of repeated rows stays, and all texts without words form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold 80% or more of the five-word shingles of a benchmark item."""
+    """Drop documents that hold 80% or more of the five-word shingles of a benchmark item.
+
+    Null and empty texts stay, and such items match nothing.
+    """
     items = read(spark, data_dir, "benchmark")
     return _same_columns(
         docs, lambda rows: find_contamination(rows, items).where("NOT contaminated")
@@ -46,7 +55,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take 150% of the words in curriculum order, each document up to twice."""
+    """Take 150% of the words in curriculum order, each document up to twice.
+
+    A null source is one of its own. Texts without words are not taken, and ties go by id.
+    """
     schedules = rotating_schedules(docs)
     return _same_columns(docs, lambda rows: in_training_order(schedule_documents(rows, schedules)))
 

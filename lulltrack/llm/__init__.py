@@ -6,6 +6,7 @@ Unless a docstring says otherwise, they share these rules:
 - Every input row gives one output row. Other columns pass through, except that an output column
   replaces an input column of the same name.
 - A null text counts as an empty one, and an empty table gives an empty table.
+- Texts are processed whole however long they are, so one text must fit in a task's memory.
 - A null ``doc_id`` sorts after all others.
 - Rows equal in ``doc_id`` and ``text`` are repeats of one document and get the same result. Rows
   that share only their ``doc_id`` each get the result of their own text.

@@ -105,6 +105,8 @@ def per_row(function: Callable[..., Any], result_type: str, *columns: Column) ->
 
 def spread(docs: DataFrame) -> DataFrame:
     """Deal a small input, which may be a single split, over all cores. Large ones stay put."""
+    if docs.isStreaming:
+        return docs
     cores = docs.sparkSession.sparkContext.defaultParallelism
     size = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return docs.repartition(cores) if size < cores * _SMALL_BYTES_PER_CORE else docs

@@ -111,8 +111,9 @@ def identify_languages(
     """Add ``lang_pred``, its calibrated probability ``lang_score``, and ``rejected``.
 
     A document is rejected unless its score exceeds ``min_confidence``; it still names its likeliest
-    language. A text that is null or has no letter is ``und`` with score 0, and so rejected. A model
-    that knows no language calls every text ``und`` but rejects only those without letters.
+    language, on a tie the first in sort order. A text that is null or has no letter is ``und`` with
+    score 0, and so rejected. A model that knows no language calls every text ``und`` but rejects
+    only those without letters. The documents may be a stream.
     """
 
     def identify(data: bytes) -> dict:

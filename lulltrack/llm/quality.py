@@ -97,7 +97,10 @@ def fit_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``quality_score``, from 0 to 1. A null or empty text is scored as a chunk of padding."""
+    """Add ``quality_score``, from 0 to 1, to a table or a stream.
+
+    Equal texts score the same, and a null or empty one is scored as a chunk of padding.
+    """
     return spread(docs).withColumn("quality_score", per_row(model.score, "DOUBLE", text_bytes()))
 
 

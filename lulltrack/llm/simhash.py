@@ -85,7 +85,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep exactly one row, with the least id, of each group of ``near_duplicate_groups``."""
+    """Keep exactly one row, with the least id, of each group of ``near_duplicate_groups``.
+
+    A hash of the text decides between rows that share that id, and of repeats any one stays.
+    """
     members = _members(docs, shingle_words, max_distance, TILE_ROWS)
     firsts = members.where(F.struct("doc", "tag") == F.col("first"))
     joined, found = attach(docs, identity(), firsts.drop("first"), number_repeats=True)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from lulltrack.llm import jobs, quality
 from lulltrack.llm.language import fit_language_model, identify_languages
-from lulltrack.llm.quality import QualityModel, fit_quality_model
-from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, numbered, prose
+from lulltrack.llm.quality import QualityModel, fit_quality_model, score_quality
+from tests.llm.corpus import DOCUMENT, ODD_TEXTS, SYLLABLES, by_id, documents, numbered, prose
 
 WITH_LANGUAGE = "doc_id BIGINT, text STRING, lang STRING"
 WITH_QUALITY = "doc_id BIGINT, text STRING, quality INT"
@@ -98,6 +98,15 @@ def test_a_defect_at_the_far_end_of_a_text_lowers_its_score(network):
     assert network.score(f"{clean} {junk(99, 80)}".encode()) < network.score(clean.encode())
 
 
+def test_fitted_models_judge_a_stream(spark, languages, network, tmp_path):
+    documents(spark, [(1, prose(99, 50)), (2, junk(99, 50))]).write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema(DOCUMENT).parquet(f"{tmp_path}/in")
+    scored = score_quality(identify_languages(stream, languages), network)
+    writer = scored.where("quality_score > 0.5").writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/state").awaitTermination()
+    assert by_id(spark.read.parquet(f"{tmp_path}/out"), "lang_pred") == {1: "xa"}
+
+
 @pytest.mark.parametrize("labels, score", [([1, 1, 1], 0.8), ([0], 1 / 3), ([None], 0.5)])
 def test_one_class_gives_its_smoothed_share(spark, labels, score):
     rows = [(n, prose(n, 9), label) for n, label in enumerate(labels)]
