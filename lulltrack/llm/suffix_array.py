@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from lulltrack.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-_COMPARED_AT_ONCE = 4_096
+_COMPARED_AT_ONCE = 512
 
 
 def sort_suffixes(data: bytes, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -18,11 +19,13 @@ def sort_suffixes(data: bytes, starts: np.ndarray, depth: int) -> tuple[np.ndarr
     The first array holds indices into ``starts``, with ties in their given order. The second holds
     how many bytes, up to ``depth``, each suffix shares with the one sorted before it.
     """
-    heads = sliding_window_view(np.frombuffer(data, np.uint8), depth)[starts]
-    order = np.argsort(heads.view(f"S{depth}").ravel(), kind="stable")
+    heads = np.ndarray(len(data) - depth + 1, f"S{depth}", data, strides=(1,))
+    keys = pa.Array.from_buffers(pa.binary(depth), len(starts), [None, pa.py_buffer(heads[starts])])
+    order = pc.sort_indices(keys).to_numpy().astype(np.int64)
     shared = np.zeros(len(order), np.int64)
     for low in range(1, len(order), _COMPARED_AT_ONCE):
-        rows = heads[order[low - 1 : low + _COMPARED_AT_ONCE]]
+        neighbours = starts[order[low - 1 : low + _COMPARED_AT_ONCE]]
+        rows = heads[neighbours].view(np.uint8).reshape(-1, depth)
         differs = rows[1:] != rows[:-1]
         first = differs.argmax(axis=1)
         shared[low : low + len(first)] = np.where(differs[:, 0] | (first > 0), first, depth)
