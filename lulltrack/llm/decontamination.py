@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lulltrack.functions.shipping import ship_by_value
@@ -166,45 +166,45 @@ def find_contamination(
     fewer words than a shingle matches only a document of just those words. Repeated items count
     once, and a null ``item_id`` is reported as null.
 
-    The documents are read once per block of items, and searched where they lie.
+    The documents are read once per block of items. With one block, they are never shuffled.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    keys = identity()
-    found = []
-    for block in _item_blocks(items, block_bytes):
-        index = ContainmentIndex.of(block, shingle_words, threshold, miss_chance)
-        matches = per_row(index.matches, _MATCHES, text_bytes())
-        hits = spread(docs).select(*named(keys), matches.alias("matches"))
-        found.append(written(hits.select(*keys, F.explode("matches").alias("match")), "matches"))
-
-    listed = F.array_sort(F.collect_set("match")).alias("matches")
-    by_document = reduce(DataFrame.union, found).groupBy(*keys).agg(listed)
-    joined, hit = attach(docs, keys, written(by_document, "contaminated"))
-    return joined.withColumns(
-        {
-            "contaminated": F.col(hit).isNotNull(),
-            "matches": F.coalesce(F.col(hit)["matches"], F.array().cast(_MATCHES)),
-        }
-    ).drop(hit)
-
-
-def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[int | None, bytes]]]:
+
+    def search(block: DataFrame) -> Column:
+        rows = [(row.item_id, bytes(row.bytes)) for row in block.collect()]
+        index = ContainmentIndex.of(rows, shingle_words, threshold, miss_chance)
+        return per_row(index.matches, _MATCHES, text_bytes())
+
+    docs = spread(docs)
+    *first_blocks, last_block = _item_blocks(items, block_bytes)
+    if first_blocks:
+        keys = identity()
+        passes = (docs.select(*named(keys), search(block).alias("found")) for block in first_blocks)
+        hits = [written(rows.where(F.size("found") > 0), "matches") for rows in passes]
+        listed = F.flatten(F.collect_set("found")).alias("matches")
+        joined, found = attach(docs, keys, reduce(DataFrame.union, hits).groupBy(*keys).agg(listed))
+        earlier = F.coalesce(F.col(found)["matches"], F.array())
+        docs = joined.withColumn("matches", F.concat(earlier, search(last_block))).drop(found)
+    else:
+        docs = docs.withColumn("matches", search(last_block))
+    distinct = F.array_sort(F.array_distinct("matches"))
+    return docs.withColumns({"matches": distinct, "contaminated": F.size("matches") > 0})
+
+
+def _item_blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
     """At least one block. None exceeds ``block_bytes`` by more than its last item."""
     items = items.select(F.col("item_id").cast("bigint"), text_bytes().alias("bytes"))
     items = items.withColumn("cost", F.length("bytes") + _SIGNATURE_BYTES)
     total = items.agg(F.sum("cost")).first()[0] or 0
     if total <= block_bytes:
-        blocks = [items]
-    else:
-        items = items.withColumns({"all": F.lit(0), "draw": F.xxhash64("item_id", "bytes")})
-        items = written(with_sum_before(items, "all", ["draw"], "cost", "before"), "items")
-        blocks = [
-            items.where(F.col("before").between(start, start + block_bytes - 1))
-            for start in range(0, total, block_bytes)
-        ]
-    for block in blocks:
-        yield [(row.item_id, bytes(row.bytes)) for row in block.collect()]
+        return [items]
+    items = items.withColumns({"all": F.lit(0), "draw": F.xxhash64("item_id", "bytes")})
+    items = written(with_sum_before(items, "all", ["draw"], "cost", "before"), "items")
+    return [
+        items.where(F.col("before").between(start, start + block_bytes - 1))
+        for start in range(0, total, block_bytes)
+    ]
 
 
 def _window_minima(hashes: np.ndarray, multipliers: np.ndarray, window: int) -> np.ndarray:

@@ -8,7 +8,7 @@ import pytest
 from lulltrack.llm import jobs
 from lulltrack.llm.decontamination import BLOCK_BYTES, ContainmentIndex, find_contamination
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose
-from tests.support import frame
+from tests.support import frame, plan_of
 
 ITEM = "item_id BIGINT, text STRING"
 
@@ -63,6 +63,12 @@ def test_no_items_flag_nothing(spark):
     assert by_id(found, "contaminated", "matches") == {1: (False, [])}
 
 
+def test_one_block_of_items_is_one_pass_without_a_shuffle(spark):
+    docs = spark.range(10**9).selectExpr("id AS doc_id", "'some words' AS text")
+    plan = plan_of(find_contamination(docs, frame(spark, [(1, "a")], ITEM)).where("contaminated"))
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_the_job_equals_brute_force_on_the_sample(spark, sample_dir):
     rows = jobs.read(spark, sample_dir, "documents").select("doc_id", "text").collect()
     matches = brute_force(rows, jobs.read(spark, sample_dir, "benchmark").collect())
