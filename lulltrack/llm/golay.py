@@ -11,6 +11,10 @@ However 4 differing bits fall on the three segments, either one segment holds no
 most two, or all three hold at most two. A *table* makes keys from the bits of the exact segments
 and the codewords of the others, and the tables together cover every way the bits can fall. Keys
 then have 33 bits or more, so unrelated fingerprints rarely meet.
+
+Where two segments hold one error each, both fingerprints have the key made of the first one's
+nearest codeword in one segment and the second one's in the other. So of all the combinations of
+three codewords, only those with a nearest one are needed.
 """
 
 from __future__ import annotations
@@ -35,14 +39,13 @@ _SEGMENTS = ((0, 21), (21, 21), (42, 22))
 
 
 class Table(NamedTuple):
-    """The segments of a key, each with whether it is decoded, and the keys that are stored.
+    """The segments of a key, each with whether it is decoded.
 
-    A fingerprint probes every combination of its nearby codewords. It is stored only under those
-    that ``stored`` marks, which have the nearest codeword wherever one error is all to expect.
+    ``used`` marks the combinations of their nearby codewords that become keys.
     """
 
     parts: tuple[tuple[int, bool], ...]
-    stored: np.ndarray
+    used: np.ndarray
 
 
 def _syndromes(words: np.ndarray) -> np.ndarray:
@@ -79,7 +82,7 @@ def tables_for(max_distance: int) -> list[Table]:
     """Tables of which at least one matches any two fingerprints this close."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the distance must be between 0 and {MAX_DISTANCE} bits")
-    stored: dict[tuple[tuple[int, bool], ...], np.ndarray] = {}
+    used: dict[tuple[tuple[int, bool], ...], np.ndarray] = {}
     for errors in product(range(max_distance + 1), repeat=len(_SEGMENTS)):
         # Keys that tolerate some errors tolerate fewer too, so only the full distance matters.
         if sum(errors) != max_distance:
@@ -89,18 +92,18 @@ def tables_for(max_distance: int) -> list[Table]:
         chosen = sorted(usable[:2] if min(errors) == 0 else usable)
         parts = tuple((segment, errors[segment] > 0) for segment in chosen)
         shape = [_NEARBY if fuzzy else 1 for _, fuzzy in parts]
-        needed = tuple(slice(_NEARBY if errors[segment] == 2 else 1) for segment in chosen)
-        stored.setdefault(parts, np.zeros(shape, bool))[needed] = True
-    return [Table(parts, marks.ravel()) for parts, marks in stored.items()]
-
-
-def fuzzy_keys(
-    fingerprints: np.ndarray, tables: list[Table], probing: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """The keys under which fingerprints are stored or probe, each with its fingerprint's row.
-
-    Of two close fingerprints, each probes a key under which the other is stored.
-    """
+        marks = used.setdefault(parts, np.zeros(shape, bool))
+        single = [axis for axis, segment in enumerate(chosen) if errors[segment] == 1]
+        if len(single) < 2:
+            marks[...] = True
+        else:
+            for axis in single[:2]:
+                np.moveaxis(marks, axis, 0)[0] = True
+    return [Table(parts, marks.ravel()) for parts, marks in used.items()]
+
+
+def fuzzy_keys(fingerprints: np.ndarray, tables: list[Table]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of fingerprints, each with its fingerprint's row. Close ones share a key."""
     words = [(fingerprints >> first) & ((1 << length) - 1) for first, length in _SEGMENTS]
     nearby = [nearby_codewords(word) for word in words]
     found, rows = [], []
@@ -111,7 +114,7 @@ def fuzzy_keys(
             width = _WORD_BITS - _CHECK_BITS if fuzzy else _WORD_BITS
             # A filler of -1 has all bits set, so every key that holds one comes out negative.
             keys = ((keys[:, :, None] << width) | choices[:, None, :]).reshape(len(keys), -1)
-        present = (keys >= 0) & (probing | table.stored)
+        present = (keys >= 0) & table.used
         found.append(keys[present] * len(tables) + number)
         rows.append(np.nonzero(present)[0])
     return np.concatenate(found), np.concatenate(rows)

@@ -31,12 +31,12 @@ ship_by_value(__name__)
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-# A key that holds more fingerprints than this on a side is compared in tiles of this size.
+# A key with more fingerprints than this is cut into blocks of this size. A tile is two blocks.
 TILE_ROWS = 2_048
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 65_536
-_FINGERPRINTS_PER_TASK = 50_000
+_FINGERPRINTS_PER_TASK = 100_000
 _FINGERPRINTS_AT_ONCE = 2_000
 _ROWS_AT_ONCE = 100_000
 _COMPARISONS_AT_ONCE = 1_000_000
@@ -104,34 +104,29 @@ def fingerprint_links(
     spanning forest of the verified pairs leaves a task, so near copies never yield all pairs.
     """
     keyed = partial(_keyed, tables=golay.tables_for(max_distance))
-    schema = "cell BIGINT, probing BOOLEAN, fingerprint BIGINT"
+    schema = "cell BIGINT, fingerprint BIGINT"
     fingerprints = fingerprints.select("fingerprint")
-    probing, draw = F.col("probing"), F.xxhash64("fingerprint")
 
     # Crowded keys are found from a sample. A wrong guess costs time but changes no result.
     one_in = max(1, tile_rows // _SAMPLED_PER_TILE)
     sample = fingerprints.where(F.pmod(F.hash("fingerprint"), F.lit(one_in)) == 0)
-    tiles = [
-        F.greatest(F.ceil(F.count_if(side) * one_in / tile_rows), F.lit(1)).alias(name)
-        for side, name in ((probing, "across"), (~probing, "down"))
-    ]
-    crowded = sample.mapInArrow(keyed, schema).groupBy("cell").agg(*tiles)
-    crowded = written(crowded.where(F.col("across") * F.col("down") > 1), "crowded-keys")
-
-    across, down, other = F.col("across"), F.col("down"), F.col("other")
-    tile = F.when(probing, F.pmod(draw, across) * down + other).otherwise(
-        other * down + F.pmod(draw, down)
-    )
-    cell = F.when(other.isNull(), F.col("cell")).otherwise(F.xxhash64("cell", tile))
-    others = F.sequence(F.lit(0), F.when(probing, down).otherwise(across) - 1)
-    # A fingerprint has about 220 keys, so tasks are sized by count and not by input bytes.
+    needed = F.ceil(F.count("*") * one_in / tile_rows).alias("blocks")
+    crowded = sample.mapInArrow(keyed, schema).groupBy("cell").agg(needed)
+    crowded = written(crowded.where(F.col("blocks") > 1), "crowded-keys")
+
+    # Each block meets every other in one tile, where the pairs inside it are compared as well.
+    blocks, step = F.col("blocks"), F.col("step")
+    own = F.pmod(F.xxhash64("fingerprint"), blocks)
+    other = (own + step) % blocks
+    tile = F.xxhash64("cell", F.least(own, other), F.greatest(own, other))
+    # A fingerprint has about 100 keys, so tasks are sized by count and not by input bytes.
     cores = fingerprints.sparkSession.sparkContext.defaultParallelism
     cells = (
         fingerprints.repartition(max(cores, fingerprints.count() // _FINGERPRINTS_PER_TASK))
         .mapInArrow(keyed, schema)
         .join(crowded, "cell", "left")
-        .withColumn("other", F.explode_outer(others))
-        .select(cell.alias("cell"), "probing", "fingerprint")
+        .withColumn("step", F.explode_outer(F.sequence(F.lit(1), blocks - 1)))
+        .select(F.when(step.isNull(), F.col("cell")).otherwise(tile).alias("cell"), "fingerprint")
     )
     verify = partial(_verified_links, max_distance=max_distance)
     ordered = cells.repartition("cell").sortWithinPartitions("cell")
@@ -142,18 +137,19 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows:
     """Each distinct document with its ``fingerprint`` and the ``first`` document of its group."""
     value = per_row(partial(fingerprint, shingle_words=shingle_words), "BIGINT", text_bytes())
     marked = spread(docs).select(*named(identity()), value.alias("fingerprint"))
-    marked = written(marked.distinct(), "fingerprints")
+    marked = written(marked, "fingerprints")
     least = F.min(F.struct("doc", "tag")).alias("first")
     distinct = written(marked.groupBy("fingerprint").agg(least), "distinct-fingerprints")
 
     links = written(fingerprint_links(distinct, max_distance, tile_rows), "links")
     roots = connected_components(links.select(*[F.col(end).cast("string") for end in "ab"]))
     roots = roots.select(F.col("id").cast("bigint").alias("fingerprint"), "root")
-    linked = written(distinct.join(roots, "fingerprint"), "linked-fingerprints")
-    firsts = written(linked.groupBy("root").agg(F.min("first").alias("first")), "group-firsts")
-    groups = linked.drop("first").join(firsts, "root").drop("root")
-    groups = groups.unionByName(distinct.join(linked, "fingerprint", "left_anti"))
-    return marked.join(written(groups, "groups"), "fingerprint")
+    firsts = distinct.join(roots, "fingerprint").groupBy("root").agg(F.min("first").alias("least"))
+    linked = roots.join(written(firsts, "group-firsts"), "root")
+    groups = distinct.join(linked, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("least", "first").alias("first")
+    )
+    return marked.distinct().join(written(groups, "groups"), "fingerprint")
 
 
 def _keyed(
@@ -162,28 +158,28 @@ def _keyed(
     for batch in batches:
         for start in range(0, len(batch), _FINGERPRINTS_AT_ONCE):
             values = batch["fingerprint"].slice(start, _FINGERPRINTS_AT_ONCE).to_numpy()
-            for probing in (False, True):
-                keys, rows = fuzzy_keys(values, tables, probing)
-                sides = np.full(len(keys), probing)
-                yield pa.record_batch({"cell": keys, "probing": sides, "fingerprint": values[rows]})
+            keys, rows = fuzzy_keys(values, tables)
+            yield pa.record_batch({"cell": keys, "fingerprint": values[rows]})
 
 
 def _verified_links(
     batches: Iterator[pa.RecordBatch], max_distance: int
 ) -> Iterator[pa.RecordBatch]:
     for block in whole_groups(batches, "cell", _ROWS_AT_ONCE):
-        cells, probing, values = (column.to_numpy() for column in block.columns)
-        names = np.unique(values)
+        cells, values = (column.to_numpy() for column in block.columns)
+        # Most fingerprints are alone in their cell.
+        follows = cells[1:] == cells[:-1]
+        has_company = np.append(follows, False) | np.append(False, follows)
+        cells, values = cells[has_company], values[has_company].view(np.uint64)
+        names, nodes = np.unique(values.view(np.int64), return_inverse=True)
         parent = np.arange(len(names))
-        stored, probes = values[~probing], values[probing]
-        starts = np.searchsorted(cells[~probing], cells[probing], "left")
-        counts = np.searchsorted(cells[~probing], cells[probing], "right") - starts
-        rounds = np.flatnonzero(np.diff(np.cumsum(counts) // _COMPARISONS_AT_ONCE)) + 1
-        for part in np.split(np.arange(len(probes)), rounds):
-            a = np.repeat(probes[part], counts[part])
-            b = stored[ragged_range(starts[part], counts[part])]
-            close = (np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance) & (a < b)
-            _unite(parent, np.searchsorted(names, a[close]), np.searchsorted(names, b[close]))
+        rows = np.arange(len(cells))
+        later = np.searchsorted(cells, cells, "right") - rows - 1
+        rounds = np.flatnonzero(np.diff(np.cumsum(later) // _COMPARISONS_AT_ONCE)) + 1
+        for part in np.split(rows, rounds):
+            a, b = np.repeat(part, later[part]), ragged_range(part + 1, later[part])
+            close = np.bitwise_count(values[a] ^ values[b]) <= max_distance
+            _unite(parent, nodes[a[close]], nodes[b[close]])
         linked = parent != np.arange(len(names))
         yield pa.record_batch({"a": names[parent[linked]], "b": names[linked]})
 
