@@ -4,7 +4,8 @@ Training time runs from 0 to 1. A source's *schedule* gives its weight at evenly
 straight lines between. The integral of the weight decides how much of the source is taken, and its
 running integral is the demand: the share of that amount used up by each time. The source's
 documents queue in a random order, epoch after epoch, and each is placed at the time when the
-demand reaches it.
+demand reaches it. The few documents that are large beside their source stand at either end of the
+queue, so that the target is reached among small ones.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ from lulltrack.llm.steps import with_sum_before, written
 BUDGET = 1.5
 MAX_EPOCHS = 2
 
+# A document is large above one part in this many of its source, so fewer than this many are.
+_LARGE_ONE_IN = 100
+_DRAWS = 2**20
+
 
 def schedule_documents(
     docs: DataFrame,
@@ -37,8 +42,9 @@ def schedule_documents(
 
     The sources share ``budget`` times the size of all rows by their mean weights. No target exceeds
     ``max_epochs`` times its source's size; the excess is shared again until none does. Documents
-    are taken whole, so a source misses its target by at most half a document. Those of size zero
-    add nothing and are not taken. Repeated rows queue one behind the other.
+    are taken whole, so a source misses its target by at most half a document, and by at most 0.5%
+    of its size where it has enough small ones to fill up with. Those of size zero add nothing and
+    are not taken. Repeated rows queue one behind the other.
     """
     keys = identity("source", F.lit(seed))
     size = word_count() if size is None else F.zeroifnull(size).cast("bigint")
@@ -48,7 +54,9 @@ def schedule_documents(
     )
     sized = written(sized, "sizes")
     sources = _with_targets(_sources(sized, schedules), budget, max_epochs)
-    queued = written(with_sum_before(sized, "source", ["tag", "doc"], "total", "before"), "queue")
+    sized = sized.join(_queue_ends(sized, sources), list(keys), "left").fillna(0, "end")
+    queued = with_sum_before(sized, "source", ["end", "tag", "doc"], "total", "before")
+    queued = written(queued.drop("end"), "queue")
     queued = queued.withColumn("source", F.struct("source")).join(sources, "source")
 
     joined, found = attach(docs, keys, queued.drop("source", "total"), number_repeats=True)
@@ -118,6 +126,42 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataF
         level, capped_before = (budget * total - used) / free_weight, capped
 
 
+def _queue_ends(sized: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each large document's ``end`` of the queue: -1 if the last, partial epoch takes it, else 1.
+
+    They are decided largest first. One is left out if it would overshoot the target, and taken if
+    the rest could not reach it. Otherwise a draw gives it the same chance as any small document.
+    """
+    source_size = F.col("source_size")
+    last_epoch = F.col("target") % source_size
+
+    def decide(state: Column, row: Column) -> Column:
+        gap, rest = state["gap"], state["rest"] - row["total"]
+        over, short = F.greatest(row["total"] - gap, F.lit(0)), F.greatest(gap - rest, F.lit(0))
+        drawn = F.pmod(row["tag"], F.lit(_DRAWS)) / _DRAWS < last_epoch / source_size
+        taken = F.when(over == short, drawn).otherwise(over < short)
+        placed = row.dropFields("total").withField("end", F.when(taken, -1).otherwise(1))
+        return F.struct(
+            F.when(taken, gap - row["total"]).otherwise(gap).alias("gap"),
+            rest.alias("rest"),
+            F.array_append(state["ends"], placed).alias("ends"),
+        )
+
+    start = F.struct(
+        last_epoch.alias("gap"),
+        source_size.alias("rest"),
+        F.array().cast("ARRAY<STRUCT<doc: BIGINT, tag: BIGINT, end: INT>>").alias("ends"),
+    )
+    large = (
+        sized.withColumn("source", F.struct("source"))
+        .join(sources, "source")
+        .where(F.col("total") * _LARGE_ONE_IN > source_size)
+        .groupBy("source", "source_size", "target")
+        .agg(F.sort_array(F.collect_list(F.struct("total", "doc", "tag")), asc=False).alias("rows"))
+    )
+    return written(large.select(F.inline(F.aggregate("rows", start, decide)["ends"])), "queue-ends")
+
+
 def _time_of(share: Column, weights: Column, areas: Column) -> Column:
     """The time at which a schedule's running integral reaches a share, under 1, of its total."""
     steps = F.size(weights) - 1

@@ -42,6 +42,19 @@ def test_a_budget_beyond_all_caps_takes_the_caps(spark):
     assert per_source(scheduled) == {"a": (100, 100), "b": (150, 150)}
 
 
+@pytest.mark.parametrize("budget", [0.3, 1.5, 1.8])
+def test_a_few_long_documents_do_not_pull_a_source_off_its_target(spark, budget):
+    lengths = [2_000, 700, 300] + [10] * 200
+    names = [None, *"abcdefg"]
+    texts = [("word " * length, name) for name in names for length in lengths]
+    docs = documents(spark, [(n, *row) for n, row in enumerate(texts)], SOURCED)
+    schedules = frame(spark, [(name, [1.0]) for name in names], SCHEDULE)
+    wanted = budget * sum(lengths)
+    assert per_source(schedule_documents(docs, schedules, budget)) == {
+        name: (wanted, round(wanted)) for name in names
+    }
+
+
 def test_the_order_follows_the_integrals_of_the_schedules(spark):
     weights = {"fading": [2.0, 2.0, 0.0, 0.0], "late": [0.0, 0.0, 2.0, 2.0], "even": [1.0] * 4}
     docs = corpus(spark, fading=200, late=200, even=200)
