@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lulltrack.functions.shipping import ship_by_value
 from lulltrack.llm.documents import identity, spread, text_bytes
-from lulltrack.llm.steps import ragged_range
+from lulltrack.llm.steps import ragged_range, sized_batches
 from lulltrack.llm.tokenizing import Vocabulary
 
 ship_by_value(__name__)
@@ -119,7 +119,7 @@ def pack_documents(
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = vocabulary.open()[0]
-        for texts in _blocks(batches, _TEXT_BYTES_AT_ONCE):
+        for texts in sized_batches(batches, _TEXT_BYTES_AT_ONCE):
             ids, starts = encode(texts["bytes"])
             ended = np.insert(ids.astype(id_type), starts[1:], end)
             yield _pieces(texts, ended, np.diff(starts) + 1, length)
@@ -129,7 +129,7 @@ def pack_documents(
     ) -> Iterator[pa.RecordBatch]:
         # Only masses of repeated rows make a pack so large that it takes several blocks.
         done = 0
-        for pieces in _blocks(batches, 4 * max(pack_bytes, _TEXT_BYTES_AT_ONCE)):
+        for pieces in sized_batches(batches, 4 * max(pack_bytes, _TEXT_BYTES_AT_ONCE)):
             sequences = _sequences(pieces, key[0].as_py(), done, length, id_type, end)
             done += len(sequences)
             yield sequences
@@ -166,22 +166,6 @@ def read_matrices(file: str) -> Iterator[Matrices]:
                 )
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes."""
-    held: list[pa.RecordBatch] = []
-    room = size
-    for batch in batches:
-        step = max(1, len(batch) * size // (8 * max(1, batch.nbytes)))
-        for start in range(0, len(batch), step):
-            held.append(batch.slice(start, step))
-            room -= held[-1].nbytes
-            if room <= 0:
-                yield pa.concat_batches(held)
-                held, room = [], size
-    if held:
-        yield pa.concat_batches(held)
-
-
 def _pieces(
     texts: pa.RecordBatch, ids: np.ndarray, sizes: np.ndarray, length: int
 ) -> pa.RecordBatch:

@@ -15,6 +15,7 @@ from lulltrack.sources.workspace import scratch_folder
 ship_by_value(__name__)
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SALTS = 256
 
 
 def written(rows: DataFrame, purpose: str) -> DataFrame:
@@ -78,6 +79,33 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iter
         yield pa.Table.from_batches(held)
 
 
+def sized_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes."""
+    held: list[pa.RecordBatch] = []
+    room = size
+    for batch in batches:
+        step = max(1, len(batch) * size // (8 * max(1, batch.nbytes)))
+        for start in range(0, len(batch), step):
+            held.append(batch.slice(start, step))
+            room -= held[-1].nbytes
+            if room <= 0:
+                yield pa.concat_batches(held)
+                held, room = [], size
+    if held:
+        yield pa.concat_batches(held)
+
+
 def ragged_range(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges that begin at ``starts`` and have these ``lengths``, one after the other."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join a table of one row per ``key``, however many of ``rows`` share one key.
+
+    The rows are salted by ``spread_by``, and a row of the table is copied only to the salts that
+    ask for it. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
+    wanted = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(wanted, [key, "_salt"], "left").drop("_salt")
