@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lulltrack.llm.clustering import assign_clusters, describe_clusters, fit_centroids, quantize
 from lulltrack.llm.decontamination import find_contamination
 from lulltrack.llm.documents import text_bytes
 from lulltrack.llm.language import fit_language_model, identify_languages
@@ -19,11 +20,14 @@ from lulltrack.llm.quality import fit_quality_model, score_quality
 from lulltrack.llm.sharding import assign_shards, stored_size
 from lulltrack.llm.simhash import near_duplicate_groups
 from lulltrack.llm.steps import with_sum_before, written
+from lulltrack.llm.swap_packing import SEQUENCE_TOKENS, pack_pieces
+from lulltrack.llm.token_pieces import token_pieces
 from lulltrack.sources.datasets import table_path
-from lulltrack.sources.workspace import scratch_folder
+from lulltrack.sources.workspace import new_folder
 
 SHARDS = 24
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
 # Weights at the start, middle and end of training. Their means are 3, 1 and 2, and they add up to
 # 6 at all times: the first kind of source gives way to the other two.
@@ -44,15 +48,16 @@ def rotating_schedules(docs: DataFrame) -> DataFrame:
 
 
 def packed_sequences(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, output: str | None = None
 ) -> DataFrame:
     """All documents as packed sequences of 2,048 token ids, written out and read back.
 
     The vocabulary lies in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
+    The files stay in ``output``, by default a new folder under ``spark.checkpoint.dir``.
     """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokenizer = _tokenizer(tokenizer_dir, TOKENIZER_FILE)
     sequences = pack_documents(read(spark, data_dir, "documents"), tokenizer)
-    return write_packed(sequences, f"{scratch_folder(spark, 'packed')}/sequences")
+    return write_packed(sequences, output or new_folder(spark, "packed"))
 
 
 def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +157,38 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in few sequences of 4,096 tokens, and its checksum."""
+    tokenizer = _tokenizer(tokenizer_dir, WORD_TOKENIZER_FILE)
+    pieces = token_pieces(read(spark, data_dir, "documents"), tokenizer, SEQUENCE_TOKENS, end_id=1)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster, of 16 after 3 rounds, with inertias and its centroid's digest."""
+    vectors = quantize(read(spark, data_dir, "embeddings"), dimensions=64, scale=64)
+    vectors = written(vectors, "vectors")
+    centroids = fit_centroids(vectors, clusters=16, rounds=3, seed=1)
+    assigned = written(assign_clusters(vectors, centroids).drop("vector"), "assignments")
+    clusters = written(describe_clusters(assigned, centroids), "clusters")
+    spelled = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    figures = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        assigned.agg(F.try_sum("distance")).scalar().alias("inertia"),
+        F.sha2(spelled, 256).alias("centroid_sha256"),
+    )
+    # One row per centroid.
+    joined = assigned.join(F.broadcast(figures), "cluster")
+    return joined.select(*assigned.columns, *figures.columns[1:])
+
+
+def _tokenizer(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the id's checksum leaves this remainder; a null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
