@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import chain
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-MAX_LABELS = 1_000
-
-_DRAWS = 2**40
+_DRAWS = 2**62
+# A pass looks at this many times the rows that it expects to need.
+_MARGIN = 1.5
 
 
 class LabelledSample(NamedTuple):
@@ -24,30 +25,48 @@ class LabelledSample(NamedTuple):
 def labelled_sample(docs: DataFrame, label: str, max_rows: int, max_chars: int) -> LabelledSample:
     """At most ``max_rows`` labelled texts, with an equal allowance for every label.
 
-    Rows are drawn by a hash of their text, so neither ids nor the table's layout matter, and
-    copies count once. A text over ``max_chars`` is represented by a passage of that length from a
-    random place. Rows with a null label are left out.
+    A label gets its distinct texts of least hash, so neither ids nor the table's layout matter,
+    copies count once, and no label goes without a text. There may not be more labels than
+    ``max_rows``. A text over ``max_chars`` is represented by a passage of that length from a random
+    place. Rows with a null label are left out.
     """
     rows = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.col(label).alias("label"))
     rows = rows.where(F.col("label").isNotNull())
-    counts = dict(rows.groupBy("label").count().limit(MAX_LABELS + 1).collect())
-    if len(counts) > MAX_LABELS:
-        raise ValueError(f"{label} has more than {MAX_LABELS} different values")
-    if not counts:
-        return LabelledSample([], [], counts)
-
-    allowance = max_rows / len(counts)
-    ceilings = {value: int(_DRAWS * min(1, allowance / count)) for value, count in counts.items()}
+    counts = dict(rows.groupBy("label").count().limit(max_rows + 1).collect())
+    if len(counts) > max_rows:
+        raise ValueError(f"{label} has more different values than a sample of {max_rows} can hold")
+
+    # Only texts of low hash are looked at. A label that is mostly copies needs a wider look.
+    allowance = max_rows // max(1, len(counts))
+    shares = {value: _MARGIN * allowance / count for value, count in counts.items()}
+    chosen = []
+    while shares:
+        drawn = _least_hashed(rows, shares, allowance, max_chars)
+        found = Counter(row.label for row in drawn)
+        shares = {
+            value: 2 * _MARGIN * share * allowance / max(1, found[value])
+            for value, share in shares.items()
+            if found[value] < allowance and share < 1
+        }
+        chosen += [row for row in drawn if row.label not in shares]
+    chosen.sort()
+    return LabelledSample([row.text for row in chosen], [row.label for row in chosen], counts)
+
+
+def _least_hashed(
+    rows: DataFrame, shares: dict[Any, float], allowance: int, max_chars: int
+) -> list[Row]:
+    """Per label, up to ``allowance`` distinct texts from the lowest share of all hashes."""
+    ceilings = {value: int(_DRAWS * min(1, share)) for value, share in shares.items()}
     own_ceiling = F.create_map(*map(F.lit, chain(*ceilings.items())))[F.col("label")]
     draw = F.pmod(F.xxhash64("text"), F.lit(_DRAWS))
     start = F.pmod(F.hash("text"), F.greatest(F.length("text") - max_chars + 1, F.lit(1))) + 1
     # The first filter needs no label, so it runs before any join that brings the labels.
-    drawn = (
+    return (
         rows.where((draw < max(ceilings.values())) & (draw < own_ceiling))
-        .select(F.substring("text", start, max_chars).alias("text"), "label")
+        .select(draw.alias("draw"), F.substring("text", start, max_chars).alias("text"), "label")
         .distinct()
-        .orderBy(F.hash("text"), "text", "label")
-        .limit(max_rows)
+        .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("draw")))
+        .where(F.col("place") <= allowance)
         .collect()
     )
-    return LabelledSample([row.text for row in drawn], [row.label for row in drawn], counts)

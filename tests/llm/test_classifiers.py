@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -118,3 +120,66 @@ def test_held_out_quality_is_right_for_both_classes(spark, sample_dir):
     found = jobs.document_quality(spark, sample_dir)
     held = found.where("held_out").join(jobs.read(spark, sample_dir, "labels"), "doc_id").toPandas()
     assert ((held.predicted == held.quality).groupby(held.quality).mean() > 0.9).all()
+
+
+def test_held_out_labels_change_no_quality_score(spark, tmp_path):
+    rows = [(n, junk(n, 20) if n % 2 else prose(n, 20)) for n in range(40)]
+    held_out = [n for n, _ in rows if zlib.crc32(str(n).encode()) % 3 == 1]
+    results = []
+    for name, flipped in (("true", []), ("false", held_out)):
+        documents(spark, rows).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        labels = [(n, (n + 1 + (n in flipped)) % 2) for n, _ in rows]
+        labelled = documents(spark, labels, "doc_id BIGINT, quality INT")
+        labelled.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        results.append(sorted(jobs.document_quality(spark, f"{tmp_path}/{name}").collect()))
+    assert results[0] == results[1]
+    assert [row.doc_id for row in results[0] if row.held_out] == held_out
+
+
+def test_a_class_made_of_copies_of_few_texts_is_learned(spark):
+    few = F.lit([prose(n, 30, "xb") for n in range(20)])[F.col("id") % 20]
+    copies = spark.range(400_000).select("id", few, F.lit("xb"))
+    rare = documents(spark, [(n, prose(n, 30), "xa") for n in range(300)], WITH_LANGUAGE)
+    docs = rare.union(copies).withColumn("quality", (F.col("lang") == "xa").cast("int"))
+    languages, network = fit_language_model(docs), fit_quality_model(docs)
+    good, bad = prose(999, 30), prose(999, 30, "xb")
+    assert [languages.identify(text)[0] for text in (good, bad)] == ["xa", "xb"]
+    assert network.score(good.encode()) > 0.5 > network.score(bad.encode())
+
+
+@pytest.mark.parametrize("words", [0, 3, 1_200])
+def test_a_score_equals_the_network_written_out_in_loops(network, words):
+    text = f"{prose(7, words)} {junk(7, words // 100)}".strip().encode()
+    symbols = [*text, *[256] * (192 - len(text))]
+    units = []
+    for start in {*range(0, len(symbols) - 192, 176), len(symbols) - 192}:
+        responses = [
+            sum(network.filters[tap, symbols[place + tap]] for tap in range(4))
+            for place in range(start, start + 189)
+        ]
+        pooled = np.max(responses, axis=0) + network.filter_bias
+        units.append(np.maximum(pooled @ network.hidden + network.hidden_bias, 0))
+    logit = np.mean(units, 0) @ network.output[0] + np.max(units, 0) @ network.output[1]
+    chance = 1 / (1 + np.exp(-float(logit + network.output_bias[0])))
+    assert network.score(text) == pytest.approx(chance, rel=1e-4)
+
+
+def test_the_logits_are_those_of_the_mean_over_all_subwords(languages):
+    def bucket(subword: str) -> int:
+        first, *rest = map(ord, subword)
+        state = (first + 1) * 0x9E3779B1 % 2**32
+        for point in rest:
+            state = (state >> 15 ^ state ^ point) * 0x9E3779B1 % 2**32
+        return state >> 14
+
+    words = prose(7, 7_000, "xc").split()
+    buckets = [
+        bucket(f"\0{word}\0"[start : start + size])
+        for word in words
+        for size in range(1, 5)
+        for start in range(size == 1, len(word) + 3 - max(2, size))
+    ]
+    letters = np.array([ord(letter) for letter in "\0".join(["", *words, ""])], np.uint32)
+    logits, count = languages.logits(letters)
+    expected = languages.embeddings[buckets].mean(axis=0, dtype=float) @ languages.output
+    assert count == len(buckets) and logits == pytest.approx(expected, rel=1e-3)
