@@ -6,6 +6,9 @@ documents are cut into windows of its upper size ``u``. If a document holds a sh
 with ``q`` shingles, anywhere, then under one hash function the item's minimum is also that of a
 window with a probability of at least ``t q / (q + u)``. Each partition takes as many one-row bands
 as that bound calls for. Every candidate is verified against all shingles of the whole document.
+
+A small benchmark travels to the documents as an index. The signatures of a large one are joined to
+those of the windows instead, behind a Bloom filter.
 """
 
 from __future__ import annotations
@@ -15,139 +18,180 @@ import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lulltrack.functions.shipping import ship_by_value
+from lulltrack.llm.bloom import BloomFilter
 from lulltrack.llm.documents import attach, identity, named, per_row, spread, text_bytes
-from lulltrack.llm.steps import ragged_range, with_sum_before, written
+from lulltrack.llm.steps import ragged_range, written
 
 ship_by_value(__name__)
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 MISS_CHANCE = 1e-6
-# Items are indexed and broadcast in blocks of this many bytes, counting each item's signature.
-BLOCK_BYTES = 32 * 2**20
+# The most that is broadcast: the items with their signatures if they fit, or else their filter.
+BROADCAST_BYTES = 32 * 2**20
 
 _SIGNATURE_BYTES = 512
 _SHINGLES_AT_ONCE = 4_096
 _FILTER_BITS = 22
+_NO_VALUES = np.empty(0, np.uint64)
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 # Punctuation separates words as white space does: that of ASCII, Latin-1 and general and CJK use.
 _ASCII_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-_OTHER_PUNCTUATION = re.compile(r"[\u00a0-\u00bf\u2000-\u206f\u3000-\u3003]")
+_OTHER_PUNCTUATION = re.compile(
+    r"[\u00a0-\u00bf\u2000-\u206f\u3000-\u3003\uff01-\uff0f\uff1a-\uff1f]"
+)
+# Each character counts as a word in scripts without spaces: Thai, Lao, Myanmar, Khmer, kana, Han.
+_UNSPACED = re.compile(
+    r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]"
+)
 
 _MATCHES = "ARRAY<STRUCT<item_id: BIGINT, containment: DOUBLE>>"
 
 
-def shingle_hashes(text: bytes, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
-    """A 64-bit hash of each shingle in order, whatever the case, spacing and punctuation.
-
-    A text with fewer words than a shingle is one shingle, and one without words has none.
-    """
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word in order, whatever the case, spacing and punctuation."""
     if not text.isascii():
-        text = _OTHER_PUNCTUATION.sub(" ", text.decode(errors="replace").lower()).encode()
+        lowered = _OTHER_PUNCTUATION.sub(" ", text.decode(errors="replace").lower())
+        text = _UNSPACED.sub(r" \g<0> ", lowered).encode()
     words = text.lower().translate(_ASCII_PUNCTUATION).split()
-    of_words = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    hashes = of_words
-    for skip in range(1, min(shingle_words, len(words))):
-        hashes = hashes[:-1] * _MIXER + of_words[skip:]
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each run of ``width`` words in order; none if there are fewer."""
+    hashes = words
+    for skip in range(1, width):
+        hashes = hashes[:-1] * _MIXER + words[skip:]
     return hashes ^ (hashes >> np.uint64(32))
 
 
-class _Partition(NamedTuple):
-    """The signatures of the items with more than half of ``window`` shingles, up to ``window``."""
+class _Item(NamedTuple):
+    """An item's distinct shingles. One with fewer words than a shingle is one of its own width."""
+
+    width: int
+    shingles: np.ndarray
+
+    @classmethod
+    def of(cls, text: bytes, shingle_words: int) -> _Item:
+        words = word_hashes(text)
+        width = min(shingle_words, len(words))
+        return cls(width, np.unique(shingle_hashes(words, width)))
+
+    @property
+    def partition(self) -> tuple[int, int]:
+        """Its width and its window: the least power of two that holds its shingles."""
+        return self.width, 1 << (len(self.shingles) - 1).bit_length()
+
 
-    window: int
-    bands: int
-    minima: np.ndarray
-    items: np.ndarray
+class _Text:
+    """A document's words, and its distinct shingles of each width that is asked for."""
+
+    def __init__(self, text: bytes) -> None:
+        self.words = word_hashes(text)
+        self._present: dict[int, np.ndarray] = {}
+
+    def containment(self, item: _Item) -> float:
+        if item.width > len(self.words):
+            return 0.0
+        if item.width not in self._present:
+            self._present[item.width] = np.unique(shingle_hashes(self.words, item.width))
+        present = self._present[item.width]
+        held = present.take(np.searchsorted(present, item.shingles), mode="clip") == item.shingles
+        return int(held.sum()) / len(held)
 
 
 @dataclass(frozen=True)
-class ContainmentIndex:
-    """One block of test items. Build it with ``of``."""
+class _Sketcher:
+    """Gives items and the windows of texts their signatures, with so many bands per partition."""
 
-    ids: list[int | None]
-    shingles: list[np.ndarray]
-    partitions: list[_Partition]
+    bands: dict[tuple[int, int], int]
     multipliers: np.ndarray
+
+    @classmethod
+    def of(
+        cls, least: dict[tuple[int, int], int], threshold: float, miss_chance: float
+    ) -> _Sketcher:
+        """``least`` is the number of shingles of each partition's smallest item."""
+        bands = {}
+        for (width, window), size in sorted(least.items()):
+            needed = math.log(miss_chance) / math.log1p(-threshold * size / (size + window))
+            # A lone shingle is the minimum of its window under every hash function.
+            bands[width, window] = math.ceil(needed) if window > 1 else 1
+        draws = np.random.default_rng(0).integers(2**63, size=max(bands.values(), default=0))
+        return cls(bands, 2 * draws.astype(np.uint64) + np.uint64(1))
+
+    def of_item(self, item: _Item) -> np.ndarray:
+        return (item.shingles[:, None] * self.multipliers[: self.bands[item.partition]]).min(axis=0)
+
+    def of_windows(self, words: np.ndarray) -> Iterator[np.ndarray]:
+        for width, partitions in groupby(self.bands, lambda partition: partition[0]):
+            bands = {window: self.bands[width, window] for _, window in partitions}
+            hashes, step = shingle_hashes(words, width), max(_SHINGLES_AT_ONCE, *bands)
+            for low in range(0, len(hashes), step):
+                minima = hashes[low : low + step, None] * self.multipliers[: max(bands.values())]
+                covered = 1
+                for window, count in bands.items():
+                    minima, covered = _merged(minima, window // covered), window
+                    yield minima[:, :count].ravel()
+
+
+@dataclass(frozen=True)
+class ContainmentIndex:
+    """Test items with their sorted signature values, in memory. Build it with ``of``."""
+
+    items: list[tuple[int | None, _Item]]
+    sketcher: _Sketcher
+    values: np.ndarray
+    owners: np.ndarray
     # Whether any signature value ends in these bits; spares most searches.
     occupied: np.ndarray
-    shingle_words: int
     threshold: float
 
     @classmethod
     def of(
         cls,
-        items: list[tuple[int | None, bytes]],
+        texts: list[tuple[int | None, bytes]],
         shingle_words: int = SHINGLE_WORDS,
         threshold: float = MIN_CONTAINMENT,
         miss_chance: float = MISS_CHANCE,
     ) -> ContainmentIndex:
-        shingles = [np.unique(shingle_hashes(text, shingle_words)) for _, text in items]
-        by_window: dict[int, list[int]] = {}
-        for item, own in enumerate(shingles):
-            if len(own):
-                by_window.setdefault(1 << (len(own) - 1).bit_length(), []).append(item)
-
-        bands = {}
-        for window, members in by_window.items():
-            least = min(len(shingles[item]) for item in members)
-            hit_chance = threshold * least / (least + window)
-            bands[window] = math.ceil(math.log(miss_chance) / math.log1p(-hit_chance))
-        draws = np.random.default_rng(0).integers(2**63, size=max(bands.values(), default=0))
-        multipliers = 2 * draws.astype(np.uint64) + np.uint64(1)
-
-        partitions, occupied = [], np.zeros(1 << _FILTER_BITS, bool)
-        for window, members in sorted(by_window.items()):
-            own = multipliers[: bands[window]]
-            minima = np.concatenate([_window_minima(shingles[i], own, window)[0] for i in members])
-            order = np.argsort(minima)
-            owners = np.repeat(members, len(own))[order]
-            partitions.append(_Partition(window, len(own), minima[order], owners))
-            occupied[_low_bits(minima)] = True
-        ids = [item_id for item_id, _ in items]
-        return cls(ids, shingles, partitions, multipliers, occupied, shingle_words, threshold)
-
-    def matches(self, text: bytes) -> list[dict]:
+        items = [(item_id, _Item.of(text, shingle_words)) for item_id, text in texts]
+        items = [(item_id, item) for item_id, item in items if item.width]
+        sizes = sorted(((item.partition, len(item.shingles)) for _, item in items), reverse=True)
+        sketcher = _Sketcher.of(dict(sizes), threshold, miss_chance)
+
+        signatures = [sketcher.of_item(item) for _, item in items]
+        values = np.concatenate([_NO_VALUES, *signatures])
+        owners = np.repeat(np.arange(len(items)), [len(own) for own in signatures])
+        order, occupied = np.argsort(values), np.zeros(1 << _FILTER_BITS, bool)
+        occupied[_low_bits(values)] = True
+        return cls(items, sketcher, values[order], owners[order], occupied, threshold)
+
+    def matches(self, data: bytes) -> list[dict]:
         """The items that a text contains, each with the exact share of its shingles found."""
-        hashes = shingle_hashes(text, self.shingle_words)
-        candidates = {item for items in self._candidates(hashes) for item in items.tolist()}
-        if not candidates:
-            return []
-        present = np.unique(hashes)
-        found = []
-        for item in candidates:
-            own = self.shingles[item]
-            held = present.take(np.searchsorted(present, own), mode="clip") == own
-            if (share := int(held.sum()) / len(own)) >= self.threshold:
-                found.append({"item_id": self.ids[item], "containment": share})
-        return found
-
-    def _candidates(self, hashes: np.ndarray) -> Iterator[np.ndarray]:
-        if not self.partitions or not len(hashes):
-            return
-        step = max(_SHINGLES_AT_ONCE, self.partitions[-1].window)
-        for low in range(0, len(hashes), step):
-            window = self.partitions[0].window
-            minima = _window_minima(hashes[low : low + step], self.multipliers, window)
-            for partition in self.partitions:
-                minima = _merged(minima, partition.window // window)
-                window = partition.window
-                values = minima[:, : partition.bands].ravel()
-                values = np.unique(values[self.occupied.take(_low_bits(values))])
-                starts = np.searchsorted(partition.minima, values, "left")
-                counts = np.searchsorted(partition.minima, values, "right") - starts
-                if counts.any():
-                    yield partition.items[ragged_range(starts, counts)]
+        text, candidates = _Text(data), set()
+        for values in self.sketcher.of_windows(text.words):
+            values = np.unique(values[self.occupied.take(_low_bits(values))])
+            starts = np.searchsorted(self.values, values, "left")
+            counts = np.searchsorted(self.values, values, "right") - starts
+            if counts.any():
+                candidates.update(self.owners[ragged_range(starts, counts)].tolist())
+        return [
+            {"item_id": item_id, "containment": share}
+            for item_id, item in map(self.items.__getitem__, candidates)
+            if (share := text.containment(item)) >= self.threshold
+        ]
 
 
 def find_contamination(
@@ -156,60 +200,94 @@ def find_contamination(
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = MIN_CONTAINMENT,
     miss_chance: float = MISS_CHANCE,
-    block_bytes: int = BLOCK_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Add ``contaminated`` and ``matches``, the ``item_id`` and ``containment`` of each item found.
 
     ``items`` has a whole-number ``item_id`` and a ``text``. A document contains an item if it holds
     at least ``threshold`` of the item's distinct shingles. Such a pair is missed with a probability
-    under ``miss_chance``, and no other is reported. An item without words matches nothing; one with
-    fewer words than a shingle matches only a document of just those words. Repeated items count
+    under ``miss_chance``, and no other is reported. An item with fewer words than a shingle is
+    found wherever its words stand in a row, and one without words nowhere. Repeated items count
     once, and a null ``item_id`` is reported as null.
 
-    The documents are read once per block of items. With one block, they are never shuffled.
+    If the items fit in ``broadcast_bytes``, the documents are read once and never shuffled.
+    Otherwise they are read three times, however many items there are, with the same result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-
-    def search(block: DataFrame) -> Column:
-        rows = [(row.item_id, bytes(row.bytes)) for row in block.collect()]
-        index = ContainmentIndex.of(rows, shingle_words, threshold, miss_chance)
-        return per_row(index.matches, _MATCHES, text_bytes())
-
     docs = spread(docs)
-    *first_blocks, last_block = _item_blocks(items, block_bytes)
-    if first_blocks:
-        keys = identity()
-        passes = (docs.select(*named(keys), search(block).alias("found")) for block in first_blocks)
-        hits = [written(rows.where(F.size("found") > 0), "matches") for rows in passes]
-        listed = F.flatten(F.collect_set("found")).alias("matches")
-        joined, found = attach(docs, keys, reduce(DataFrame.union, hits).groupBy(*keys).agg(listed))
-        earlier = F.coalesce(F.col(found)["matches"], F.array())
-        docs = joined.withColumn("matches", F.concat(earlier, search(last_block))).drop(found)
+    items = items.select(F.col("item_id").cast("bigint"), text_bytes().alias("item"))
+    if (items.agg(F.sum(F.length("item") + _SIGNATURE_BYTES)).first()[0] or 0) <= broadcast_bytes:
+        texts = [(row.item_id, bytes(row.item)) for row in items.collect()]
+        index = ContainmentIndex.of(texts, shingle_words, threshold, miss_chance)
+        docs = docs.withColumn("matches", per_row(index.matches, _MATCHES, text_bytes()))
     else:
-        docs = docs.withColumn("matches", search(last_block))
+        keys = identity()
+        texts = docs.select(*named(keys), text_bytes().alias("bytes"))
+        items, sketcher = _sketched(items, shingle_words, threshold, miss_chance)
+        pairs = _candidate_pairs(texts, items, sketcher, broadcast_bytes)
+        verified = _measured(pairs, shingle_words).where(F.col("containment") >= threshold)
+        listed = F.collect_set(F.struct("item_id", "containment")).alias("matches")
+        joined, found = attach(docs, keys, written(verified.groupBy(*keys).agg(listed), "matches"))
+        docs = joined.withColumn("matches", F.coalesce(F.col(found).matches, F.array())).drop(found)
     distinct = F.array_sort(F.array_distinct("matches"))
     return docs.withColumns({"matches": distinct, "contaminated": F.size("matches") > 0})
 
 
-def _item_blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
-    """At least one block. None exceeds ``block_bytes`` by more than its last item."""
-    items = items.select(F.col("item_id").cast("bigint"), text_bytes().alias("bytes"))
-    items = items.withColumn("cost", F.length("bytes") + _SIGNATURE_BYTES)
-    total = items.agg(F.sum("cost")).first()[0] or 0
-    if total <= block_bytes:
-        return [items]
-    items = items.withColumns({"all": F.lit(0), "draw": F.xxhash64("item_id", "bytes")})
-    items = written(with_sum_before(items, "all", ["draw"], "cost", "before"), "items")
-    return [
-        items.where(F.col("before").between(start, start + block_bytes - 1))
-        for start in range(0, total, block_bytes)
-    ]
-
-
-def _window_minima(hashes: np.ndarray, multipliers: np.ndarray, window: int) -> np.ndarray:
-    """The MinHash signature of each run of ``window`` shingles."""
-    return _merged(hashes[:, None] * multipliers, window)
+def _sketched(
+    items: DataFrame, shingle_words: int, threshold: float, miss_chance: float
+) -> tuple[DataFrame, _Sketcher]:
+    """The distinct items that have words, each with a ``number`` and its signature ``values``."""
+
+    def shape(text: bytes) -> dict:
+        item = _Item.of(text, shingle_words)
+        return {"partition": item.partition, "size": len(item.shingles)}
+
+    def signature(text: bytes) -> np.ndarray:
+        return sketcher.of_item(_Item.of(text, shingle_words)).view(np.int64)
+
+    shaped = per_row(shape, "STRUCT<partition: ARRAY<INT>, size: INT>", F.col("item"))
+    items = items.distinct().withColumn("shape", shaped).where("shape.size > 0")
+    items = written(items.withColumn("number", F.monotonically_increasing_id()), "items")
+    least = items.groupBy("shape.partition").agg(F.min("shape.size")).collect()
+    sketcher = _Sketcher.of({tuple(own): size for own, size in least}, threshold, miss_chance)
+    values = per_row(signature, "ARRAY<BIGINT>", F.col("item"))
+    return written(items.withColumn("values", values), "signatures"), sketcher
+
+
+def _candidate_pairs(
+    texts: DataFrame, items: DataFrame, sketcher: _Sketcher, filter_bytes: int
+) -> DataFrame:
+    """Each text beside each item with which one of its windows shares a signature value."""
+    wanted = items.select("number", F.explode("values").alias("value"))
+    bloom = BloomFilter.of(wanted.select("value"), filter_bytes)
+    bloom = texts.sparkSession.sparkContext.broadcast(bloom)
+
+    def promising(text: bytes) -> np.ndarray:
+        passed = map(bloom.value.passing, sketcher.of_windows(word_hashes(text)))
+        return np.unique(np.concatenate([_NO_VALUES, *passed])).view(np.int64)
+
+    values = per_row(promising, "ARRAY<BIGINT>", F.col("bytes")).alias("values")
+    offered = texts.select("doc", "tag", values).withColumn("value", F.explode("values"))
+    pairs = offered.join(wanted, "value").select("doc", "tag", "number").distinct()
+    with_items = written(pairs, "candidates").join(items, "number")
+    return with_items.join(texts, ["doc", "tag"]).select("doc", "tag", "item_id", "item", "bytes")
+
+
+def _measured(pairs: DataFrame, shingle_words: int) -> DataFrame:
+    """The exact ``containment`` of each pair. A text is cut once for a run of its pairs."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = text = None
+        for batch in batches:
+            shares = np.empty(len(batch))
+            for row, (item, data) in enumerate(zip(batch["item"], batch["bytes"])):
+                if last is None or not data.equals(last):
+                    last, text = data, _Text(data.as_py())
+                shares[row] = text.containment(_Item.of(item.as_py(), shingle_words))
+            yield batch.select(["doc", "tag", "item_id"]).append_column("containment", shares)
+
+    return pairs.mapInArrow(measure, "doc BIGINT, tag BIGINT, item_id BIGINT, containment DOUBLE")
 
 
 def _merged(minima: np.ndarray, run: int) -> np.ndarray:

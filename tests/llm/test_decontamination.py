@@ -3,33 +3,39 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from lulltrack.llm import jobs
-from lulltrack.llm.decontamination import BLOCK_BYTES, ContainmentIndex, find_contamination
+from lulltrack.llm.bloom import BloomFilter
+from lulltrack.llm.decontamination import BROADCAST_BYTES, ContainmentIndex, find_contamination
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose
-from tests.support import frame, plan_of
+from tests.support import bag, frame, plan_of
 
 ITEM = "item_id BIGINT, text STRING"
 
 
-def shingles(text):
-    words = re.findall(r"[^\s!-/:-@\[-`{-~]+", (text or "").lower())
-    return {tuple(words[start : start + 5]) for start in range(max(1, len(words) - 4)) if words}
+def words_of(text):
+    return re.findall(r"[^\s!-/:-@\[-`{-~]+", (text or "").lower())
+
+
+def shingles(words, width):
+    return {tuple(words[start : start + width]) for start in range(len(words) - width + 1)}
 
 
 def brute_force(rows, items):
-    items = [(item_id, own) for item_id, text in sorted(items) if (own := shingles(text))]
+    cut = [(item_id, words) for item_id, text in sorted(items) if (words := words_of(text))]
+    items = [(n, min(5, len(words)), shingles(words, min(5, len(words)))) for n, words in cut]
     found = {}
     for doc_id, text in rows:
-        held = shingles(text)
-        shares = [(item_id, len(own & held) / len(own)) for item_id, own in items]
+        held = {width: shingles(words_of(text), width) for width in {item[1] for item in items}}
+        shares = [(item_id, len(own & held[width]) / len(own)) for item_id, width, own in items]
         found[doc_id] = [(item_id, share) for item_id, share in shares if share >= 0.8]
     return found
 
 
-@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 8_000])
-def test_search_equals_brute_force(spark, block_bytes):
+@pytest.mark.parametrize("limit", [BROADCAST_BYTES, 8_000])
+def test_search_equals_brute_force(spark, limit):
     draw = random.Random(0)
     lengths = [2, 5, 6, 9, 14, 21, 36, 37, 60, 130, 700]
     items = numbered([None, "", "?!", *[prose(n, n, "xb") for n in lengths], "la " * 40])
@@ -44,7 +50,7 @@ def test_search_equals_brute_force(spark, block_bytes):
     rows = numbered(texts)
 
     found = find_contamination(
-        documents(spark, rows), frame(spark, items + items[5:7], ITEM), block_bytes=block_bytes
+        documents(spark, rows), frame(spark, items + items[5:7], ITEM), broadcast_bytes=limit
     )
     expected = brute_force(rows, items)
     assert 30 < sum(map(bool, expected.values())) < 100
@@ -58,12 +64,33 @@ def test_case_spacing_and_punctuation_hide_nothing():
     assert index.matches(disguised.encode()) == [{"item_id": None, "containment": 1.0}]
 
 
+@pytest.mark.parametrize("limit", [BROADCAST_BYTES, 64])
+def test_short_and_unspaced_items_are_found_inside_long_texts(spark, limit):
+    short = [prose(n, n, "xb") for n in range(1, 5)]
+    items = numbered([*short, "今天的天气很好，我们去散步", "天气预报"])
+    texts = [f"{prose(n, 5_000)} {text} {prose(-n, 9)}" for n, text in enumerate(short)]
+    backwards = " ".join(short[3].split()[::-1])
+    rows = numbered([*texts, "他说今天的天气很好 我们去散步吧", backwards, None])
+    docs = documents(spark, [*rows, rows[0]])
+    found = find_contamination(docs, frame(spark, items, ITEM), broadcast_bytes=limit)
+    assert bag(found.select("doc_id", "matches.item_id")) == bag(
+        [(0, [0]), *[(n, [n]) for n in range(5)], (5, []), (6, [])]
+    )
+
+
+def test_the_filter_passes_all_its_hashes_and_few_others(spark):
+    hashes = np.random.default_rng(0).integers(2**64, size=50_000, dtype=np.uint64)
+    own = frame(spark, zip(hashes[:1_000].view(np.int64).tolist()), "value BIGINT")
+    passed = BloomFilter.of(own, size_bytes=4_000).passing(hashes)
+    assert (passed[:1_000] == hashes[:1_000]).all() and len(passed) < 1_200
+
+
 def test_no_items_flag_nothing(spark):
     found = find_contamination(documents(spark, [(1, prose(0, 50))]), frame(spark, [], ITEM))
     assert by_id(found, "contaminated", "matches") == {1: (False, [])}
 
 
-def test_one_block_of_items_is_one_pass_without_a_shuffle(spark):
+def test_a_small_benchmark_takes_one_pass_without_a_shuffle(spark):
     docs = spark.range(10**9).selectExpr("id AS doc_id", "'some words' AS text")
     plan = plan_of(find_contamination(docs, frame(spark, [(1, "a")], ITEM)).where("contaminated"))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
