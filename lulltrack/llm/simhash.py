@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lulltrack.functions.shipping import ship_by_value
 from lulltrack.llm import golay
+from lulltrack.llm.components import component_roots
 from lulltrack.llm.documents import (
     attach,
     identity,
@@ -25,7 +26,6 @@ from lulltrack.llm.documents import (
 )
 from lulltrack.llm.golay import fuzzy_keys
 from lulltrack.llm.steps import ragged_range, whole_groups, written
-from lulltrack.operators.linking import connected_components
 
 ship_by_value(__name__)
 
@@ -142,8 +142,7 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows:
     distinct = written(marked.groupBy("fingerprint").agg(least), "distinct-fingerprints")
 
     links = written(fingerprint_links(distinct, max_distance, tile_rows), "links")
-    roots = connected_components(links.select(*[F.col(end).cast("string") for end in "ab"]))
-    roots = roots.select(F.col("id").cast("bigint").alias("fingerprint"), "root")
+    roots = component_roots(links).withColumnRenamed("node", "fingerprint")
     firsts = distinct.join(roots, "fingerprint").groupBy("root").agg(F.min("first").alias("least"))
     linked = roots.join(written(firsts, "group-firsts"), "root")
     groups = distinct.join(linked, "fingerprint", "left").select(

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pyarrow as pa
@@ -7,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from lulltrack.llm.components import component_roots
 from lulltrack.llm.sampling import labelled_sample
 from lulltrack.llm.steps import whole_groups, with_sum_before
 from tests.llm.corpus import documents
@@ -44,3 +46,12 @@ def test_a_sample_is_bounded_repeatable_and_keeps_a_rare_label(spark):
     assert {len(text) for text in sample.texts} == {50}
     without_ids = docs.repartition(5).withColumn("doc_id", F.lit(0))
     assert sample == labelled_sample(without_ids, "y", max_rows=100, max_chars=50)
+
+
+def test_components_are_found_however_long_their_chains(spark):
+    nodes = random.Random(0).sample(range(-999, 999), 160)
+    chain, star = nodes[:100], nodes[100:]
+    links = [*zip(chain, chain[1:]), *[(star[0], node) for node in star]]
+    groups = component_roots(frame(spark, links, "a BIGINT, b BIGINT")).groupBy("root")
+    found = groups.agg(F.sort_array(F.collect_list("node"))).drop("root")
+    assert bag(found) == bag([(sorted(chain),), (sorted(star),)])
