@@ -25,6 +25,8 @@ from lulltrack.llm.steps import written
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_PART_FILE = r"^part-(\d+)-.*[-.]c(\d+)\."
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn the languages from ``lang`` and drop the texts that the model rejects.
@@ -66,9 +68,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add each row's ``shard`` and ``slot``, replacing columns of those names.
 
-    Slots follow the order in which the rows are stored, so every shard keeps the curriculum. Rows
-    that do not come from files are shuffled.
+    Slots follow the order of the rows, so every shard keeps the curriculum. Rows that do not come
+    straight from Parquet files are first written down in the order that they have.
     """
+    if not _is_stored(docs):
+        docs = written(docs, "ordered")
     place = spare_name(docs, "_place")
     placed = docs.withColumn(place, _stored_place(docs))
     return assign_shards(placed, SHARDS, order=F.col(place)).drop(place)
@@ -100,16 +104,22 @@ def main(argv: Sequence[str] | None = None) -> None:
     write_shards(run(builder.getOrCreate(), arguments.data_dir), arguments.output)
 
 
-def _stored_place(docs: DataFrame) -> Column:
-    """A row's part file and its place in it; a constant for rows not read from Parquet."""
+def _is_stored(docs: DataFrame) -> bool:
     try:
-        stored = docs.metadataColumn("_metadata")
-        part = F.regexp_extract(stored["file_name"], r"^part-(\d+)", 1).try_cast("bigint")
-        place = F.struct(part.alias("part"), stored["row_index"].alias("row"))
-        docs.select(place)
+        docs.select(_stored_place(docs))
     except AnalysisException:
-        return F.lit(0)
-    return place
+        return False
+    return True
+
+
+def _stored_place(docs: DataFrame) -> Column:
+    """Where Spark wrote a row: its task, that task's file, and its place in the file."""
+    stored = docs.metadataColumn("_metadata")
+    task, file = (
+        F.regexp_extract(stored["file_name"], _PART_FILE, group).try_cast("bigint")
+        for group in (1, 2)
+    )
+    return F.struct(task.alias("task"), file.alias("file"), stored["row_index"].alias("row"))
 
 
 def _same_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
