@@ -49,7 +49,7 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, the row's gapless place within it, from 0.
 
-    Rows with an equal ``group`` (by default, equal texts; null is a value) share a shard, even if
+    Rows with an equal ``group`` (by default, equal texts, null as empty) share a shard, even if
     they overfill it. ``tokens`` defaults to the words. Slots follow ``order``, and are shuffled
     where it ties or is not given. Repeated rows all count, and each has a slot of its own. Shards
     stay empty where there are fewer groups than shards. The result does not depend on the input's

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -45,12 +46,17 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, tmp_p
     assert bag(docs.select("shard", "slot")) == bag(slots)
 
 
-def test_shards_keep_the_order_in_which_rows_are_stored(spark, tmp_path):
-    rows = documents(spark, numbered(prose(n, 9) for n in range(200)))
-    stored = written(rows.repartitionByRange(3, "doc_id").sortWithinPartitions("doc_id"), "sorted")
-    sharded = corpus_pipeline.shard(spark, stored, str(tmp_path)).orderBy("slot").toPandas()
+@pytest.mark.parametrize("stored", [True, False])
+def test_shards_keep_the_order_of_the_rows_and_replace_old_places(spark, stored):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "6")
+    rows = documents(session, numbered(prose(n, 9) for n in range(200)))
+    rows = rows.withColumns({"shard": F.lit("old"), "slot": F.lit(-1)})
+    rows = rows.repartitionByRange(3, "doc_id").sortWithinPartitions("doc_id")
+    sharded = corpus_pipeline.shard(session, written(rows, "sorted") if stored else rows, "")
+    sharded = sharded.orderBy("slot").toPandas()
     assert sharded.groupby("shard").doc_id.is_monotonic_increasing.all()
-    assert corpus_pipeline.shard(spark, rows, str(tmp_path)).count() == len(sharded) == 200
+    assert sharded.shape == (200, 4) and sharded.shard.nunique() == 24 and sharded.slot.min() == 0
 
 
 def test_empty_tables_pass_through(spark, tmp_path):

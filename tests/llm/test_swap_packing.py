@@ -23,7 +23,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose
 from tests.support import bag, frame
 
 # Made-up scraps that tempt a tokenizer to look across the edge of a word.
-SCRAPS = [*" \t\n\r\x0b\x0c\x1c\x85\xa0 ", *"aJ'sΣİ1.<̌́\x00"]
+SCRAPS = [*" \t\n\r\x0b\x0c\x1c\x85\xa0\u2003", *"aJ's\u03a3\u01301.<\u0301\u030c\x00"]
 SCRAPS += ["the", "<|endoftext|>"]
 
 
