@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lulltrack.defaults import IDLE_MS, LATENESS_MS
-from lulltrack.functions.clock import MINUTE_MS, interval, period
+from lulltrack.functions.clock import DAY_MS, MINUTE_MS, interval, period
 from lulltrack.operators.events import is_on_time
 from lulltrack.operators.sessions import SESSION_COLUMNS, duration, span_totals
 from lulltrack.sources.stored_table import Batch, StoredTable
@@ -32,9 +32,13 @@ _MERGE_BEFORE_SHUFFLE = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
 }
 
+# Spark's watermark starts in 1970 and would drop every earlier event. It is therefore shown times
+# 2,000 years on, which keeps their month, day and hour, and reaches back before the year 1.
+_SHIFT_MS = 5 * 146_097 * DAY_MS
+
 
 def _watermarked(events: DataFrame, lateness_ms: int) -> DataFrame:
-    timed = events.withColumn("time", F.timestamp_millis("event_ms"))
+    timed = events.withColumn("time", F.timestamp_millis(F.col("event_ms") + _SHIFT_MS))
     return timed.withWatermark("time", interval(lateness_ms))
 
 
@@ -107,7 +111,7 @@ def active_keys(
     """
     if length_ms % slide_ms:
         raise ValueError("a window's length must be a multiple of its slide")
-    window = F.window("time", interval(length_ms), interval(slide_ms))
+    window = F.window("time", *map(interval, (length_ms, slide_ms, _SHIFT_MS % slide_ms)))
     per_slide = combine_in_task(
         events.withColumn("slide", period("event_ms", slide_ms)), ["id", "slide"], event_ms="max"
     )
@@ -125,7 +129,8 @@ def active_keys(
         .groupBy("window")
         .agg(F.sum("events").alias("num_events"), F.sum("keys").alias("num_keys"))
     )
-    return totals.select(F.unix_millis("window.start").alias("window_ms"), "num_events", "num_keys")
+    window_ms = F.unix_millis("window.start") - _SHIFT_MS
+    return totals.select(window_ms.alias("window_ms"), "num_events", "num_keys")
 
 
 def active_keys_table(spark: SparkSession, path: str) -> StoredTable:

@@ -165,3 +165,17 @@ def test_hot_keys_are_found_among_more_keys_than_the_summary_holds(spark, inbox_
     assert {row.id for row in found} == {"", "rare at first"}
     assert all(abs(row.est_events - counts[row.id]) <= 100 for row in found)
     assert {row.total_events for row in found} == {100_000} and state_rows(running) == [1]
+
+
+def test_events_from_before_1970_count_like_any_other(spark, inbox_of, path):
+    inbox, year_1_ms = inbox_of(DELIVERED_EVENT), -62_135_596_800_000
+    stream = inbox.deliver(
+        on_time(("a", year_1_ms)), on_time(("a", -70_000)), on_time(("a", -1), ("b", 600_000))
+    )
+    job, table = event_time.EventTimeJob(spark, path), event_time.active_keys_table(spark, path)
+    await_all(*job.start(stream, CATCH_UP), event_time.start_active_keys(stream, table, CATCH_UP))
+    assert bag(job.sessions()) == bag([("a", year_1_ms, 0, 1), ("a", -70_000, 69_999, 2)])
+    assert bag(table.read().where("window_ms < 0")) == bag(
+        [(year_1_ms - minutes * 60_000, 1, 1) for minutes in range(3)]
+        + [(-240_000, 1, 1), (-180_000, 2, 1), (-120_000, 2, 1), (-60_000, 1, 1)]
+    )
