@@ -30,6 +30,9 @@ _MANIFEST_RETENTION_S = 30
 
 _VERSION, _DELETED = "_version", "_deleted"
 
+# Per table, the files and folders that this process has made, and since when each is out of use.
+_MADE_HERE: dict[str, dict[str, float | None]] = {}
+
 
 class Batch(NamedTuple):
     """Names one write of one writer. A writer's numbers rise, so a replay can be recognized."""
@@ -57,8 +60,8 @@ class StoredTable:
     A write takes the table's columns from its rows by name, and ignores any others. It does
     nothing if its optional ``batch`` was applied before.
 
-    Rows that this object wrote and then superseded are removed after ``retention_s``, which should
-    exceed the longest read. It never removes what it did not write.
+    Rows that this process wrote and then superseded are removed after ``retention_s``, which should
+    exceed the longest read. It never removes what another process wrote.
     """
 
     def __init__(self, spark: SparkSession, path: str, retention_s: float = 3_600) -> None:
@@ -66,7 +69,7 @@ class StoredTable:
         self.path = path.rstrip("/")
         self._files = Files(spark, self.path)
         self._retention_s = retention_s
-        self._superseded_at: dict[str, float | None] = {}
+        self._superseded_at = _MADE_HERE.setdefault(self._files.qualified(self.path), {})
         self._last_seen: _Manifest | None = None
 
     @classmethod
@@ -179,7 +182,7 @@ class StoredTable:
             self._rewrite_last(manifest, len(manifest.folders))
 
     def purge(self) -> list[str]:
-        """Remove at once the superseded rows that this object wrote, even if they are being read.
+        """Remove at once the superseded rows that this process wrote, even if they are in use.
 
         Returns the folders of superseded rows that others wrote, which it leaves alone.
         """

@@ -121,8 +121,10 @@ def test_a_long_log_keeps_few_folders_and_rewrites_each_row_seldom():
     assert rewritten <= writes * math.log2(writes)
 
 
-def test_only_what_the_same_object_wrote_is_ever_removed(spark, rows, table):
+def test_only_what_the_same_process_wrote_is_ever_removed(spark, rows, table, monkeypatch):
     (inherited,) = data_folders(table)
+    # A new process has made nothing yet.
+    monkeypatch.setattr("lulltrack.sources.stored_table._MADE_HERE", {})
     eager = StoredTable(spark, table.path, retention_s=0)
     eager.overwrite(rows(UPDATES))
     eager.overwrite(rows(TARGET))
