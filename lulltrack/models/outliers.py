@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lulltrack.defaults import IDLE_MS
 from lulltrack.functions.clock import DAY_MS, HOUR_MS
 from lulltrack.models.behaviour import log_pace, log_seconds
+from lulltrack.operators.ordered import KeyOrder, running_sum
 from lulltrack.operators.sessions import (
     SESSION_COLUMNS,
     number_sessions,
@@ -74,13 +75,17 @@ def score_unusual(sessions: DataFrame) -> DataFrame:
     return compared.withColumns({"score": score, "reason": F.greatest(*sizes)["name"]})
 
 
-def most_unusual(sessions: DataFrame, places: int) -> DataFrame:
-    """The highest-scoring sessions, with ``place`` counting from 1."""
-    order = [F.desc("score"), "id", "start_ms"]
+def most_unusual(sessions: DataFrame, places: int | None = None) -> DataFrame:
+    """All sessions, or the first ``places``, with their ``place`` by falling score, from 1."""
     scored = score_unusual(sessions).withColumn("score", F.round("score", 6))
-    top = scored.orderBy(*order).limit(places)
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).alias("place"),
+    scored = scored.withColumns({"ranking": F.lit(0), "falling": -F.col("score")})
+    order = ["falling", "id", "start_ms"]
+    if places is not None:
+        scored = scored.orderBy(*order).limit(places)
+    # The whole ranking is one hot key, and so is numbered in parallel ranges.
+    ranking = KeyOrder.of(materialize(scored, "scores"), order, key="ranking", hot=[0])
+    return ranking.scan(place=running_sum(F.lit(1))).rows.select(
+        "place",
         *SESSION_COLUMNS,
         "feed_id",
         "score",

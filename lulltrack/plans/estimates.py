@@ -68,7 +68,7 @@ def session_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_sessions(sessionize(inputs.events(spark, data_dir)).select(*SESSION_COLUMNS))
 
 
-def unusual_sessions(spark: SparkSession, data_dir: str, places: int = 1_000) -> DataFrame:
-    """The sessions furthest from their key's and feed's usual length, pace and time of day."""
+def unusual_sessions(spark: SparkSession, data_dir: str, places: int | None = None) -> DataFrame:
+    """All sessions, ranked by distance from their key's and feed's usual length, pace and hour."""
     sessions = outliers.sessions_with_feed(inputs.events(spark, data_dir, keep=["feed_id"]))
     return outliers.most_unusual(sessions, places)
