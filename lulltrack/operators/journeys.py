@@ -3,16 +3,28 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
+from itertools import islice, pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lulltrack.defaults import IDLE_MS
+from lulltrack.functions.shipping import ship_by_value
 from lulltrack.operators.sessions import cell_of, number_sessions, to_cells, total_sessions
 from lulltrack.sources.workspace import materialize
 
+ship_by_value(__name__)
+
+# A path whose sessions have no more events than this is grown to its end by one task.
+STEPS_PER_TASK = 500_000
+
+_PATHS_AT_ONCE = 10_000
+
 
 def attribute_purchases(
     events: DataFrame, value: Column, lookback_ms: int, gap_ms: int = IDLE_MS
@@ -57,7 +69,12 @@ def attribute_purchases(
 
 
 def frequent_paths(
-    events: DataFrame, kind: str, min_share: float, min_sessions: int, gap_ms: int = IDLE_MS
+    events: DataFrame,
+    kind: str,
+    min_share: float,
+    min_sessions: int,
+    gap_ms: int = IDLE_MS,
+    steps_per_task: int = STEPS_PER_TASK,
 ) -> DataFrame:
     """Every ``path`` of kinds, of any length, that enough sessions follow.
 
@@ -65,34 +82,87 @@ def frequent_paths(
     others between; a null kind matches nothing. Returns ``num_sessions``, ``num_keys`` and the
     ``share`` of all sessions, for paths with at least ``min_sessions`` and ``min_share``.
 
-    Paths grow a step per pass, as in PrefixSpan. A session holds one row per frequent path, with
-    the earliest time at which it completes it, and is never gathered in one task.
+    Paths grow as in PrefixSpan. While a path's sessions have over ``steps_per_task`` events, a pass
+    of joins splits it into its longer paths. Each smaller one is handed, with the rest of its
+    sessions, to a task that finds all its continuations. The bound changes no result.
     """
+    session = ["id", "session_no"]
     cells = number_sessions(to_cells(events, gap_ms), F.col("end_ms") + gap_ms)
-    cells = materialize(cells.select("id", "cell", "session_no", "opens"), "cells")
+    length = F.sum("num_events").over(Window.partitionBy(*session)).alias("length")
+    cells = materialize(cells.select(*session, "cell", "opens", length), "cells")
     total = cells.where("opens").count()
     needed = max(1, min_sessions, math.ceil(total * Fraction(str(min_share))))
 
-    session = ["id", "session_no"]
     steps = events.select("id", F.col(kind).alias("kind"), "event_ms").dropna().distinct()
     steps = steps.withColumn("cell", cell_of("event_ms", gap_ms)).join(cells, ["id", "cell"])
-    steps = materialize(steps.select(*session, "kind", "event_ms"), "steps")
+    steps = materialize(steps.select(*session, "kind", "event_ms", "length"), "steps")
 
     found = []
     longer = steps.withColumn("path", F.array("kind"))
-    while not found or not found[-1].isEmpty():
-        reached = longer.groupBy(*session, "path").agg(F.min("event_ms").alias("reached_ms"))
+    while True:
+        reached = longer.groupBy(*session, "path").agg(
+            F.min("event_ms").alias("reached_ms"), F.max("length").alias("length")
+        )
         reached = materialize(reached, "paths")
         counts = reached.groupBy("path").agg(
-            F.count("*").alias("num_sessions"), F.count_distinct("id").alias("num_keys")
+            F.count("*").alias("num_sessions"),
+            F.count_distinct("id").alias("num_keys"),
+            (F.sum("length") > steps_per_task).alias("large"),
         )
-        found.append(materialize(counts.where(F.col("num_sessions") >= needed), "frequent-paths"))
-        # Only a kind that ends a frequent path of this length can end a longer one.
-        last_kinds = found[-1].select(F.element_at("path", -1).alias("kind"))
-        longer = (
-            reached.join(found[-1], "path", "left_semi")
-            .join(steps.join(last_kinds, "kind", "left_semi"), session)
-            .where(F.col("event_ms") > F.col("reached_ms"))
-            .withColumn("path", F.array_append("path", F.col("kind")))
-        )
-    return reduce(DataFrame.union, found).withColumn("share", F.col("num_sessions") / max(1, total))
+        frequent = materialize(counts.where(F.col("num_sessions") >= needed), "frequent-paths")
+        # Only a kind that ends a frequent path of this length can be part of what follows.
+        last_kinds = frequent.select(F.element_at("path", -1).alias("kind"))
+        useful = steps.join(last_kinds, "kind", "left_semi")
+        small, large = frequent.where("NOT large"), frequent.where("large")
+        found += [frequent.drop("large"), _continuations(_rests(reached, small, useful), needed)]
+        if large.isEmpty():
+            share = F.col("num_sessions") / max(1, total)
+            return reduce(DataFrame.union, found).withColumn("share", share)
+        longer = _rests(reached, large, useful)
+        longer = longer.withColumn("path", F.array_append("path", F.col("kind")))
+
+
+def _rests(reached: DataFrame, paths: DataFrame, steps: DataFrame) -> DataFrame:
+    """For each of the paths, the steps that its sessions take after completing it."""
+    followed = reached.drop("length").join(paths, "path", "left_semi")
+    return followed.join(steps, ["id", "session_no"]).where(F.col("event_ms") > F.col("reached_ms"))
+
+
+def _continuations(rests: DataFrame, needed: int) -> DataFrame:
+    def mine(
+        key: tuple[pa.Scalar, ...], rest: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        steps = pa.Table.from_batches(rest)
+        paths = _grown_paths(key[0].as_py(), steps.drop_columns("path"), needed)
+        counts = [(name, pa.int64()) for name in ("num_sessions", "num_keys")]
+        while some := list(islice(paths, _PATHS_AT_ONCE)):
+            yield pa.record_batch(list(zip(*some)), pa.schema([("path", key[0].type), *counts]))
+
+    schema = rests.select("path").schema.add("num_sessions", "long").add("num_keys", "long")
+    return rests.drop("length", "reached_ms").groupBy("path").applyInArrow(mine, schema)
+
+
+def _grown_paths(prefix: list, steps: pa.Table, needed: int) -> Iterator[tuple[list, int, int]]:
+    """Depth first, each frequent path that continues a prefix, with its sessions and keys."""
+    steps = steps.sort_by([(name, "ascending") for name in ("id", "session_no", "event_ms")])
+    ids, named = (steps[name].combine_chunks().dictionary_encode() for name in ("id", "kind"))
+    keys, kinds = ids.indices.to_numpy(), named.indices.to_numpy().astype(np.int64)
+    names = named.dictionary.to_pylist()
+    opens = (np.diff(keys, prepend=-1) != 0) | (np.diff(steps["session_no"], prepend=0) != 0)
+    sessions = np.cumsum(opens)
+    moments = np.cumsum(opens | (np.diff(steps["event_ms"], prepend=0) != 0))
+    # The steps that come strictly after a step in its session are the next so many from ``onward``.
+    onward = np.searchsorted(moments, moments, "right")
+    remaining = np.searchsorted(sessions, sessions, "right") - onward
+
+    waiting = [(prefix, np.array([0]), np.array([len(steps)]))]
+    while waiting:
+        path, starts, counts = waiting.pop()
+        rows = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        firsts = rows[np.unique(kinds[rows] * len(steps) + sessions[rows], return_index=True)[1]]
+        bounds = np.flatnonzero(np.diff(kinds[firsts], prepend=-1, append=-1))
+        for low, high in pairwise(bounds.tolist()):
+            if high - low >= needed:
+                own, longer = firsts[low:high], [*path, names[kinds[firsts[low]]]]
+                yield longer, high - low, 1 + int(np.count_nonzero(np.diff(keys[own])))
+                waiting.append((longer, onward[own], remaining[own]))
