@@ -8,3 +8,6 @@ TICK_MS = 10_000
 
 # How long after it happened an event may arrive and still count as on time.
 LATENESS_MS = 10_000
+
+# The most bytes of files that one micro-batch takes, so that a backlog is worked off in steps.
+BATCH_BYTES = 4 * 2**30

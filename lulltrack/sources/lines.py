@@ -5,19 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lulltrack.defaults import BATCH_BYTES
 from lulltrack.functions.text import without_final_line_end
 
 LINE_SCHEMA = "line STRING, arrived_at TIMESTAMP"
 
+# Spark's increasing ids begin each partition at a multiple of this.
+_ROWS_PER_PARTITION = 2**33
 
-def stamped_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines from Parquet files that carry their own arrival times."""
-    return spark.readStream.schema(LINE_SCHEMA).parquet(folder)
 
+def stamped_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Lines from Parquet files that carry their own arrival times.
 
-def text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines from UTF-8 text files, stamped with the time of the micro-batch that reads them."""
-    return spark.readStream.text(folder).select(
+    A micro-batch takes the oldest files that fit in ``batch_bytes``, and at least one.
+    """
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return reader.schema(LINE_SCHEMA).parquet(folder)
+
+
+def text_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Lines from finished UTF-8 text files, stamped with the time of their micro-batch.
+
+    That takes the oldest files that fit in ``batch_bytes``, and at least one. A file's first
+    U+FEFF is its byte order mark and no text. ``followed_lines`` keeps it, and stamps line by line.
+    """
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return reader.text(folder).select(
         F.col("value").alias("line"), F.current_timestamp().alias("arrived_at")
     )
 
@@ -36,7 +49,13 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 def land_text(blocks: DataFrame, folder: str) -> None:
-    """Write each block's ``payload`` into text files that hold exactly its lines."""
-    payloads = blocks.where(F.col("payload") != "").select(without_final_line_end("payload"))
+    """Write each block's ``payload`` into text files that hold exactly its lines.
+
+    Every file begins with a byte order mark, so that no reader takes a payload's U+FEFF for one.
+    """
+    payloads = blocks.where(F.col("payload") != "")
+    begins_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
+    mark = F.when(begins_file, "\N{BYTE ORDER MARK}").otherwise("")
+    texts = payloads.select(F.concat(mark, without_final_line_end("payload")))
     # An LF would fuse with a CR at the end of a payload and swallow an empty line; CRLF cannot.
-    payloads.write.mode("append").option("lineSep", "\r\n").text(folder)
+    texts.write.mode("append").options(lineSep="\r\n", maxRecordsPerFile=0).text(folder)
