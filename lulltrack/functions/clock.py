@@ -60,10 +60,9 @@ def instant_ms(moment: datetime | date) -> int:
     return (moment - EPOCH) // timedelta(milliseconds=1)
 
 
-def is_on_date(timestamp: Column | str, day: date) -> Column:
-    """Whether a timestamp falls on a UTC date, in a form that a Parquet scan can filter by."""
-    begin, end = (F.timestamp_millis(F.lit(instant_ms(day) + ms)) for ms in (0, DAY_MS))
-    return (as_column(timestamp) >= begin) & (as_column(timestamp) < end)
+def date_of_day(number: int) -> date:
+    """The UTC date of a ``period`` of a day's width."""
+    return EPOCH.date() + timedelta(days=number)
 
 
 def interval(length_ms: int) -> str:

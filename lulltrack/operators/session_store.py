@@ -22,6 +22,9 @@ _SCHEMA = (
 # that cross midnight are filed under this value and read by every load.
 _SEVERAL_DAYS = 2**31
 
+# A load that can touch more days than this reads them all.
+_MOST_LISTED_DAYS = 1_000
+
 _DAILY_WRITER = "daily-load"
 
 
@@ -44,8 +47,7 @@ class SessionStore:
         cells = to_cells(events, self.gap_ms, first_load=F.min(arrival), last_load=F.max(arrival))
         with held(cells.drop("cell")) as (cells, count):
             if count:
-                days = self._days_in_reach(cells)
-                nearby = self.table.read().where(F.col("day").isin(*days, _SEVERAL_DAYS))
+                nearby = self.table.read().where(self._is_in_reach(cells))
                 changes = self._changes(nearby.join(cells, "id", "left_semi"), cells)
                 self.table.upsert(changes, batch, delete_where=F.col("replaced"), check_keys=False)
 
@@ -55,11 +57,14 @@ class SessionStore:
         of_day = events.where(period("arrived_ms", DAY_MS) == number)
         self.load(of_day, Batch(_DAILY_WRITER, number))
 
-    def _days_in_reach(self, cells: DataFrame) -> list[int]:
+    def _is_in_reach(self, cells: DataFrame) -> Column:
         first = period(F.col("start_ms") - self.gap_ms, DAY_MS)
         last = period(F.col("end_ms") + self.gap_ms, DAY_MS)
         days = cells.select(F.explode(F.sequence(first, last))).distinct()
-        return [day for (day,) in days.collect()]
+        listed = days.toDF("day").orderBy("day").take(_MOST_LISTED_DAYS + 1)
+        if len(listed) > _MOST_LISTED_DAYS:
+            return F.lit(True)
+        return F.col("day").isin(*[day for (day,) in listed], _SEVERAL_DAYS)
 
     def _changes(self, stored: DataFrame, cells: DataFrame) -> DataFrame:
         """The sessions that the cells make, and the stored rows that these have ``replaced``."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lulltrack.functions.clock import MINUTE_MS, is_on_date, utc_date
+from lulltrack.functions.clock import DAY_MS, MINUTE_MS, date_of_day, period
 from lulltrack.functions.text import clean_key
 from lulltrack.operators import event_order, ticks
 from lulltrack.operators.capped import sessionize_capped
@@ -22,6 +22,7 @@ from lulltrack.operators.sessions import (
 from lulltrack.plans import inputs
 from lulltrack.plans.inputs import VISIT_IDLE_MS
 from lulltrack.sources.datasets import read_table
+from lulltrack.sources.replay import parts_by
 from lulltrack.sources.workspace import new_folder
 
 
@@ -129,10 +130,7 @@ def daily_session_load(
     date is loaded once, so the input should hold only dates that are over.
     """
     store = SessionStore(spark, table_path or new_folder(spark, "daily-sessions"))
-    records = read_table(spark, data_dir, "session_events")
-    days = inputs.as_events(records).select(utc_date("arrived_ms")).distinct().collect()
-    for (day,) in sorted(days):
-        # A filter on the stored column itself lets the scan skip the files of other days.
-        of_day = records.where(is_on_date("arrived_at", day))
-        store.load_day(inputs.as_events(of_day), day)
+    events = inputs.delivered_events(spark, data_dir)
+    for number, of_day in parts_by(events, period("arrived_ms", DAY_MS)):
+        store.load_day(of_day, date_of_day(number))
     return store.sessions().select(*SESSION_COLUMNS, "first_load", "last_load")

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lulltrack.sources.files import Files
+from lulltrack.sources.growing import absolute, file_sizes, open_folder
 from lulltrack.sources.workspace import scratch_folder
 
 MAX_DELIVERIES = 1_000
@@ -16,6 +20,8 @@ MAX_DELIVERIES = 1_000
 # A task of an unordered table writes one file per delivery. Beyond this many, a shuffle is cheaper.
 _DELIVERIES_PER_TASK = 8
 
+_APPEND_BUFFER_BYTES = 2**20
+
 
 def deliveries(
     rows: DataFrame,
@@ -30,31 +36,86 @@ def deliveries(
     this is what keeps the ranges in order on every file system. The table is copied once. Rows
     whose ``order`` is null go with the first range.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "replay")
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-
     cuts = _cuts(rows, order, rows_per_delivery, at_least)
-    delivery = F.when(order.isNull(), 0)
-    for number, cut in enumerate(cuts):
-        delivery = delivery.when(order <= cut, number)
-    numbered = rows.withColumn("delivery", delivery.otherwise(len(cuts)))
-    if len(cuts) >= _DELIVERIES_PER_TASK:
-        numbered = numbered.hint("rebalance", "delivery")
-    numbered.write.partitionBy("delivery").parquet(waiting)
+    return deliveries_by(rows, _range_of(order, cuts), many=len(cuts) >= _DELIVERIES_PER_TASK)
+
+
+def deliveries_by(
+    rows: DataFrame, number: Column, even_if_empty: Iterable[int] = (), many: bool = True
+) -> Iterator[DataFrame]:
+    """Like ``deliveries``, with one release for each value of a non-null whole ``number``.
 
-    files = Files(spark, folder)
-    files.make_folder(inbox)
+    The stream is also yielded for the numbers in ``even_if_empty``, and at least once.
+    """
+    spark = rows.sparkSession
+    waiting, inbox = _staged(rows, number, many), scratch_folder(spark, "inbox")
     stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox)
-    numbers = [name.partition("=")[2] for name in files.names(waiting) if "=" in name]
-    for number in sorted(numbers, key=int):
-        files.move(f"{waiting}/delivery={number}", f"{inbox}/{number}")
-        yield stream
-    if not numbers:
+    files = Files(spark, inbox)
+    for value in sorted({*waiting, *even_if_empty}) or [None]:
+        if value in waiting:
+            files.move(waiting[value], f"{inbox}/{value}")
         yield stream
 
 
-def _cuts(rows: DataFrame, order: Column, rows_per_delivery: int, at_least: int) -> list[int]:
+def parts_by(rows: DataFrame, number: Column) -> Iterator[tuple[int, DataFrame]]:
+    """Each value of a non-null whole ``number`` in ascending order, with its rows.
+
+    The table is copied once, so reading one part never scans the others.
+    """
+    for value, folder in sorted(_staged(rows, number, many=True).items()):
+        yield value, rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def ranges_of(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:
+    """The rows in up to ``count`` consecutive ranges of ``order``, of about equal size."""
+    cuts = _cuts(rows, order, math.inf, count)
+    return [part for _, part in parts_by(rows, _range_of(order, cuts))]
+
+
+def append_text(blocks: DataFrame, folder: str, file: Column, order: Sequence[str]) -> None:
+    """Append each block's non-null ``payload`` to its ``file`` in a folder, as a sender would.
+
+    A file has one writer at a time, so its blocks stream through one task. A task that is run again
+    goes on after the bytes that its first attempt wrote.
+    """
+    folder = absolute(folder)
+    sizes = file_sizes(open_folder(folder))
+
+    def append(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = open_folder(folder)
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for name, own in groupby(rows, itemgetter(0)):
+            written = (files.get_file_info(name).size or 0) - sizes.get(name, 0)
+            with files.open_append_stream(name, None, _APPEND_BUFFER_BYTES) as stream:
+                for _, payload in own:
+                    stream.write(payload[max(0, written) :])
+                    written -= len(payload)
+            yield pa.record_batch({"file": [name]})
+
+    named = blocks.select(file.alias("file"), *order, F.col("payload").cast("binary"))
+    ordered = named.repartition("file").sortWithinPartitions("file", *order)
+    ordered.select("file", "payload").mapInArrow(append, "file STRING").count()
+
+
+def _staged(rows: DataFrame, number: Column, many: bool) -> dict[int, str]:
+    """Copy rows into one folder per value of ``number``; gives each value's folder."""
+    folder = f"{scratch_folder(rows.sparkSession, 'replay')}/waiting"
+    numbered = rows.withColumn("delivery", number)
+    if many:
+        numbered = numbered.hint("rebalance", "delivery")
+    numbered.write.partitionBy("delivery").parquet(folder)
+    names = [name for name in Files(rows.sparkSession, folder).names(folder) if "=" in name]
+    return {int(name.partition("=")[2]): f"{folder}/{name}" for name in names}
+
+
+def _range_of(order: Column, cuts: list[int]) -> Column:
+    number = F.when(order.isNull(), 0)
+    for value, cut in enumerate(cuts):
+        number = number.when(order <= cut, value)
+    return number.otherwise(len(cuts))
+
+
+def _cuts(rows: DataFrame, order: Column, rows_per_delivery: float, at_least: int) -> list[int]:
     """The values of ``order`` that cut the rows into ranges of about equal size."""
     shares = ", ".join(f"{n / MAX_DELIVERIES}D" for n in range(1, MAX_DELIVERIES + 1))
     quantiles = F.percentile_approx(order, F.expr(f"array({shares})"), MAX_DELIVERIES)
