@@ -48,6 +48,18 @@ def keyed_events(
     )
 
 
+def events_or_blanks(
+    records: DataFrame, key: Column | str, time: Column | str, arrival: Column | str
+) -> DataFrame:
+    """Like ``keyed_events``, but a record that is no event stays, with only its arrival."""
+    is_event = F.isnotnull(key) & F.isnotnull(time) & F.isnotnull(arrival)
+    return records.select(
+        F.when(is_event, as_column(key).cast("string")).alias("id"),
+        F.when(is_event, epoch_ms(records, time)).alias("event_ms"),
+        epoch_ms(records, arrival).alias("arrived_ms"),
+    )
+
+
 def word_events(
     lines: DataFrame, keep: Sequence[str] = (), *, keep_wordless: bool = False
 ) -> DataFrame:

@@ -84,7 +84,8 @@ def session_progress(
 
     ``carried`` sessions come before the events, and events stamped before ``first_tick`` count as
     arriving in it. Three flags are added: ``fresh`` if the row has any of ``events``, ``final``
-    on a session's last row, and ``latest`` on a key's last row.
+    on a session's last row, and ``latest`` on a key's last row. ``openings`` counts the key's
+    sessions up to the row that were not carried.
 
     Without ``every_tick`` only each key's latest row is returned, with ``tick_events`` 0. Ticks
     too close together to split a session are then merged before the shuffle.
@@ -93,8 +94,11 @@ def session_progress(
     blocks = _total_blocks(_tick_rows(events, clock, carried, first_tick), block_ticks)
 
     in_order = Window.partitionBy("id").orderBy("first_tick")
-    numbered = number_sessions(blocks, F.col("expiry_tick"), at="first_tick").withColumn(
-        "next_opens", F.lead("opens").over(in_order)
+    numbered = number_sessions(blocks, F.col("expiry_tick"), at="first_tick").withColumns(
+        {
+            "next_opens": F.lead("opens").over(in_order),
+            "openings": F.count_if(F.col("opens") & F.col("all_fresh")).over(in_order),
+        }
     )
     so_far = (
         Window.partitionBy("id", "session_no")
@@ -116,6 +120,7 @@ def session_progress(
         "fresh",
         F.coalesce("next_opens", F.lit(True)).alias("final"),
         F.col("next_opens").isNull().alias("latest"),
+        "openings",
     )
     return progress if every_tick else progress.where("latest")
 
@@ -142,7 +147,8 @@ def _tick_rows(
         return rows
     fixed_start = F.when(~F.col("opened"), F.col("start_ms"))
     carried = carried.withColumns({"fixed_start_ms": fixed_start, "fresh": F.lit(False)})
-    return carried.drop("opened").unionByName(rows)
+    # The events come first, so that the result runs in their session, where they may be observed.
+    return rows.unionByName(carried.drop("opened"))
 
 
 def _total_blocks(rows: DataFrame, block_ticks: int) -> DataFrame:
@@ -157,6 +163,7 @@ def _total_blocks(rows: DataFrame, block_ticks: int) -> DataFrame:
         F.min("tick").alias("first_tick"),
         earliest.alias("first_tick_start_ms"),
         F.sum("tick_events").alias("tick_events"),
+        F.min("fresh").alias("all_fresh"),
         *[F.max(name).alias(name) for name in ("tick", "expiry_tick", "fixed_start_ms", "fresh")],
     )
 

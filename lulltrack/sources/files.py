@@ -19,6 +19,10 @@ class Files:
             spark._jsparkSession.sessionState().newHadoopConf()
         )
 
+    def qualified(self, path: str) -> str:
+        """A path with its scheme and from the root, which means the same to every reader."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -63,6 +67,12 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a small file or folder to a path that does not exist yet."""
+        system = self._system
+        source, target = self._path(source), self._path(target)
+        self._util.copy(system, source, system, target, False, False, system.getConf())
+
     def remove(self, path: str) -> None:
         """Remove a file or folder. Only for paths that this process has made itself."""
         self._system.delete(self._path(path), True)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,6 +30,7 @@ from lulltrack.operators.ticks import (
 from lulltrack.operators.upsert import upsert
 from lulltrack.sources.stored_table import Batch, StoredTable
 from lulltrack.sources.workspace import held
+from lulltrack.streaming.progress import Meter, ProgressLog
 from lulltrack.streaming.runner import LIVE, RunOptions, each_batch, start_query
 from lulltrack.streaming.sinks import SESSION_TABLE_SCHEMA, optional_log, session_table
 
@@ -59,7 +60,8 @@ class ArrivalClockJob:
     """Keeps each key's latest session in the table at ``table_path``.
 
     With a ``log_path`` or ``metrics_path`` it also appends every tick's updates or counts there.
-    A tick is appended once it is complete: when a later one has arrived, or on ``finish``.
+    A tick is appended once it is complete: when a later one has arrived, or on ``finish``. With a
+    ``progress_path`` it logs the figures of every micro-batch there.
     """
 
     def __init__(
@@ -69,10 +71,12 @@ class ArrivalClockJob:
         clock: TickClock = TickClock(),
         log_path: str | None = None,
         metrics_path: str | None = None,
+        progress_path: str | None = None,
     ) -> None:
         self.table = session_table(spark, table_path)
         self.log = optional_log(spark, log_path, LOG_SCHEMA)
         self.metrics = optional_log(spark, metrics_path, METRICS_SCHEMA)
+        self.progress = ProgressLog(spark, progress_path) if progress_path else None
         self.state = StoredTable.ensure(
             spark, self.table.companion("open"), OPEN_SESSION_SCHEMA, retention_s=STATE_RETENTION_S
         )
@@ -98,23 +102,25 @@ class ArrivalClockJob:
 
         A second call changes nothing.
         """
-        self._advance(events, _BACKFILL)
+        self.advance(events, _BACKFILL)
 
     def start(self, events: DataFrame, options: RunOptions = LIVE) -> StreamingQuery:
         """Start the job on a stream of events in arrival order, from where it last stopped.
 
         An event stamped before the clock counts as arriving now. A row with a null id is no
-        event, but moves the clock.
+        event, but moves the clock unless its event time is null too.
         """
-        writer = each_batch(events.select("id", "event_ms", "arrived_ms"), self._advance)
-        return start_query(events.sparkSession, writer, "sessions", self._checkpoint, options)
+        writer = each_batch(events.select("id", "event_ms", "arrived_ms"), self.advance)
+        spark, checkpoint = events.sparkSession, self._checkpoint
+        return start_query(spark, writer, "sessions", checkpoint, options, progress=self.progress)
 
     def finish(self) -> None:
         """Declare the clock's own tick complete, after the stream has ended and been stopped."""
         now = self.state.notes.get("now")
         if now is not None:
             saved = self.state.read().withColumns({"final": F.lit(True), "latest": F.lit(True)})
-            self._complete_ticks(saved, None, now, through=now)
+            self._append_ticks(saved, through=now)
+            self._save_open(saved, None, now, through=now)
 
     def open_sessions(self) -> DataFrame:
         """The saved sessions that have not expired."""
@@ -131,10 +137,19 @@ class ArrivalClockJob:
         if reported not in (None, held):
             raise RuntimeError(f"the metrics report {reported} open sessions, the state has {held}")
 
-    def _advance(self, events: DataFrame, batch: Batch) -> None:
+    def advance(self, events: DataFrame, batch: Batch) -> None:
         """Apply one micro-batch. The state is written last, so a replay sees what this run saw."""
         if self.state.has_applied(batch):
             return
+        meter = Meter()
+        if self.progress:
+            events = meter.observe(
+                events,
+                last_arrival_ms=F.max("arrived_ms"),
+                input_rows=F.count("*"),
+                skipped_rows=F.count_if(F.isnull("id")),
+            )
+        events = events.withColumn("arrived_ms", F.when(F.isnotnull("event_ms"), events.arrived_ms))
         complete = self.state.notes.get("complete")
         first_tick = None if complete is None else complete + 1
         every_tick = bool(self.log or self.metrics)
@@ -142,24 +157,46 @@ class ArrivalClockJob:
             events, self._clock, self.state.read(), first_tick, every_tick=every_tick
         )
         with held(progress) as (progress, _):
-            now = progress.where("fresh").agg(F.max("tick")).first()[0]
+            now, has_input = progress.where("fresh").agg(F.max("tick"), F.count("*") > 0).first()
+            sessions = progress.where(F.col("id").isNotNull())
             if now is not None:
-                sessions = progress.where(F.col("id").isNotNull())
                 self._upsert_changes(sessions, batch, now)
-                self._complete_ticks(sessions, batch, now, through=now - 1)
+                self._append_ticks(sessions, through=now - 1)
+            if self.progress:
+                read = meter.figures() if has_input else {"input_rows": 0, "skipped_rows": 0}
+                figures = read | self._session_counts(sessions, now)
+                self.progress.record(batch, **figures, elapsed_ms=meter.elapsed_ms())
+            if now is not None:
+                self._save_open(sessions, batch, now, through=now - 1)
 
     def _upsert_changes(self, sessions: DataFrame, batch: Batch, now: int) -> None:
         """Show the table as of ``now``. More data in that very tick can still undo an expiry."""
-        before, expiry = self.state.notes.get("now"), F.col("expiry_tick")
-        just_expired = expiry <= now if before is None else expiry.between(before + 1, now)
-        changed = sessions.where(F.col("fresh") | just_expired)
+        changed = sessions.where(self._has_changed(now))
         if not changed.isEmpty():
             self.table.upsert(latest_sessions(changed, now), batch, check_keys=False)
 
-    def _complete_ticks(
-        self, sessions: DataFrame, batch: Batch | None, now: int, through: int
-    ) -> None:
-        """Append the newly complete ticks, and save only the sessions that outlive them."""
+    def _has_changed(self, now: int | None) -> Column:
+        before, expiry = self.state.notes.get("now"), F.col("expiry_tick")
+        is_due = expiry <= F.lit(now)
+        return F.col("fresh") | (is_due if before is None else is_due & (expiry > before))
+
+    def _session_counts(self, sessions: DataFrame, now: int | None) -> dict[str, int | None]:
+        """A micro-batch's figures, from the row that it has left for each key."""
+        before = self.state.notes.get("now")
+        now = before if now is None else now
+        counts = sessions.where("latest").agg(
+            F.zeroifnull(F.sum("openings")).alias("sessions_opened"),
+            F.count_if(self._has_changed(now)).alias("upserted_rows"),
+            F.count_if(F.col("expiry_tick") > F.lit(now)).alias("open_sessions"),
+        )
+        open_before = self.open_sessions().agg(F.count("*")).scalar()
+        expired = open_before + F.col("sessions_opened") - F.col("open_sessions")
+        clock_ms = F.lit(now).cast("bigint") * self._clock.tick_ms
+        figures = counts.withColumns({"sessions_expired": expired, "clock_ms": clock_ms})
+        return figures.first().asDict()
+
+    def _append_ticks(self, sessions: DataFrame, through: int) -> None:
+        """Append the updates and the counts of the newly complete ticks."""
         complete = self.state.notes.get("complete")
         updates = tick_updates(sessions, through, after=complete)
         ticks = Batch(self.table.generation, through)
@@ -169,6 +206,9 @@ class ArrivalClockJob:
             not_yet_counted = F.col("opened") & (F.col("tick") > complete)
             open_before = self.state.read().agg(F.count("*") - F.count_if(not_yet_counted))
             self.metrics.append(tick_metrics(updates, open_before.scalar()), ticks)
+
+    def _save_open(self, sessions: DataFrame, batch: Batch | None, now: int, through: int) -> None:
+        """Save only the sessions that outlive the complete ticks."""
         still_open = sessions.where(F.col("latest") & (F.col("expiry_tick") > through))
         self._save(still_open, batch, now=now, complete=through)
 

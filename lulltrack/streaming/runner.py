@@ -17,9 +17,12 @@ from lulltrack.defaults import TICK_MS
 from lulltrack.functions.clock import interval
 from lulltrack.sources.stored_table import Batch
 from lulltrack.sources.workspace import held
+from lulltrack.streaming.progress import ProgressLog
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 # For state that grows with the keys: kept off the heap, and saved as a log of its changes.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,11 +37,12 @@ _STARTING = threading.Lock()
 
 @dataclass(frozen=True)
 class RunOptions:
-    """How a query runs: every ``trigger_ms`` until stopped, or only until it has caught up."""
+    """How a query runs: every ``trigger_ms`` until stopped, until caught up, or for one batch."""
 
     name: str | None = None
     trigger_ms: int = TICK_MS
     until_caught_up: bool = False
+    one_batch: bool = False
 
     def for_part(self, part: str) -> RunOptions:
         """These options for one of several queries of a job, which need names of their own."""
@@ -56,16 +60,42 @@ def start_query(
     checkpoint: str,
     options: RunOptions,
     settings: Mapping[str, str] | None = None,
+    *,
+    partitions: int | None = None,
+    progress: ProgressLog | None = None,
 ) -> StreamingQuery:
-    """Start a named query, with ``settings`` wherever the session has not made its own."""
+    """Start a named query, with ``settings`` wherever the session has not made its own.
+
+    A new checkpoint gets so many state ``partitions``, and ``progress`` gets Spark's reports.
+    """
     name = options.name or f"{job}-{zlib.crc32(checkpoint.encode()):08x}"
     writer = writer.queryName(name).option("checkpointLocation", checkpoint)
-    if options.until_caught_up:
+    if options.one_batch:
+        writer = writer.trigger(once=True)
+    elif options.until_caught_up:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval(options.trigger_ms))
-    with _STARTING, _default_settings(spark, {**_local_settings(spark), **(settings or {})}):
-        return writer.start()
+    with _STARTING:
+        own = {n: value for n, value in (settings or {}).items() if not spark.conf.get(n, None)}
+        with _settings(spark, own | {PARTITIONS_SETTING: partitions or default_partitions(spark)}):
+            return progress.watch(writer.start) if progress else writer.start()
+
+
+def default_partitions(spark: SparkSession) -> int:
+    """State partitions are never coalesced, and Spark's default of 200 swamps a single machine."""
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        return context.defaultParallelism
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
+
+def timer_settings(options: RunOptions) -> dict[str, str]:
+    """The settings of a query with a session per key, and perhaps with timers."""
+    if not options.until_caught_up:
+        return dict(LARGE_STATE)
+    # Pending timers would keep the query running on empty micro-batches for ever.
+    return LARGE_STATE | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 def each_batch(stream: DataFrame, handle: BatchHandler, mode: str = "append") -> DataStreamWriter:
@@ -104,47 +134,52 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def stop_when_drained(query: StreamingQuery, timeout_s: float | None = None) -> None:
-    """Stop a query with timers once a trigger has found no input and left no state.
+def stop_when_idle(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Stop a query once a trigger has found no input.
 
-    After a restart Spark runs timers only from the first new input on, so a query that finds none
-    is stopped with its saved state as it was.
+    This is how to catch up on followed files, which cannot tell Spark where their input ends.
     """
+    _stop_when(_is_idle, query, timeout_s)
+
+
+def stop_when_drained(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Stop a query with timers once a trigger has found no input and left no state."""
+    _stop_when(_is_drained, query, timeout_s)
+
+
+def _stop_when(
+    done: Callable[[StreamingQueryProgress], bool], query: StreamingQuery, timeout_s: float | None
+) -> None:
     give_up_at = None if timeout_s is None else time.monotonic() + timeout_s
     try:
         while not query.awaitTermination(0.05):
-            if _is_drained(query.lastProgress):
+            if (progress := query.lastProgress) is not None and done(progress):
                 return
             if give_up_at is not None and time.monotonic() > give_up_at:
-                raise TimeoutError(f"{query.name} still has input or state after {timeout_s} s")
+                raise TimeoutError(f"{query.name} still has work after {timeout_s} s")
     finally:
         query.stop()
 
 
-def _is_drained(progress: StreamingQueryProgress | None) -> bool:
-    return (
-        progress is not None
-        and all(source.startOffset == source.endOffset for source in progress.sources)
-        and not any(operator.numRowsTotal for operator in progress.stateOperators)
-    )
+def _is_idle(progress: StreamingQueryProgress) -> bool:
+    return all(source.startOffset == source.endOffset for source in progress.sources)
 
 
-def _local_settings(spark: SparkSession) -> dict[str, str]:
-    """State partitions are never coalesced, and Spark's default of 200 swamps a single machine."""
-    context = spark.sparkContext
-    if not context.master.startswith("local"):
-        return {}
-    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+def _is_drained(progress: StreamingQueryProgress) -> bool:
+    return _is_idle(progress) and not any(state.numRowsTotal for state in progress.stateOperators)
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need to hold only till then."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

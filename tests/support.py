@@ -125,6 +125,11 @@ def lose_cached_rows_before_writes(spark: SparkSession, monkeypatch) -> None:
     monkeypatch.setattr(StoredTable, "_write", write_after_loss)
 
 
+def crash(*_, **__) -> None:
+    """Stands in for a step, so that a job stops just before it."""
+    raise InterruptedError("stopped by the test")
+
+
 def forget_last_commit(checkpoint: str) -> None:
     """Put a test's checkpoint in the state that a crash just before the last commit leaves."""
     commits = Path(checkpoint) / "commits"
