@@ -23,12 +23,14 @@ _CHUNK_BYTES = 64 * 2**20
 def combine_in_task(rows: DataFrame, by: Sequence[str], **how: str) -> DataFrame:
     """Merge a task's rows that are equal in ``by``; other columns by 'sum', 'min' or 'max'."""
     rows = rows.select(*by, *how)
-    return rows.mapInArrow(partial(_combine, by=list(by), how=how), rows.schema.toNullable())
+    combine = partial(combine_batches, by=list(by), how=how)
+    return rows.mapInArrow(combine, rows.schema.toNullable())
 
 
-def _combine(
+def combine_batches(
     batches: Iterator[pa.RecordBatch], by: list[str], how: dict[str, str]
 ) -> Iterator[pa.RecordBatch]:
+    """What ``combine_in_task`` does to one task's batches, in bounded memory."""
     for chunk in _chunks(batches):
         combined = chunk.group_by(by, use_threads=False).aggregate(list(how.items()))
         names = [*by, *[f"{name}_{function}" for name, function in how.items()]]

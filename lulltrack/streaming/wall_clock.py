@@ -3,6 +3,9 @@
 A key's session lasts until the key has had no data for the idle limit, whether or not any other
 input arrives. Gaps between event times split nothing and no event is too late. Results depend on
 when the job runs; ``arrival_clock`` gives repeatable ones.
+
+``WallClockJob`` folds whole buckets of keys at once. ``session_updates`` has a state row and a
+timer per key instead: it saves only what changes, but costs a Python call for every active key.
 """
 
 from __future__ import annotations
@@ -20,22 +23,21 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from lulltrack.defaults import IDLE_MS, LATENESS_MS
 from lulltrack.functions.clock import interval
 from lulltrack.functions.shipping import ship_by_value
-from lulltrack.sources.stored_table import Batch
+from lulltrack.streaming.bucketed_job import ARCHIVE_SCHEMA, BucketedJob
+from lulltrack.streaming.buckets import wall_clock_updates
 from lulltrack.streaming.combine import combine_in_task
 from lulltrack.streaming.runner import (
-    LARGE_STATE,
     LIVE,
     BatchHandler,
     RunOptions,
     each_batch,
     evaluated_once,
     start_query,
+    timer_settings,
 )
-from lulltrack.streaming.sinks import optional_log, session_table
 
 ship_by_value(__name__)
 
-ARCHIVE_SCHEMA = "id STRING, start_ms BIGINT, duration_ms BIGINT, num_events BIGINT"
 UPDATE_SCHEMA = f"{ARCHIVE_SCHEMA}, expired BOOLEAN"
 STATE_SCHEMA = "num_events BIGINT, start_ms BIGINT, end_ms BIGINT"
 
@@ -101,19 +103,13 @@ def start_updates(
     updates: DataFrame, handle: BatchHandler, checkpoint: str, options: RunOptions = LIVE
 ) -> StreamingQuery:
     """Run a stream of ``session_updates`` into any sink, evaluating each micro-batch once."""
-    settings = dict(LARGE_STATE)
-    if options.until_caught_up:
-        # Pending timers would keep the query running on empty micro-batches for ever.
-        settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+    settings = timer_settings(options)
     writer = each_batch(updates, evaluated_once(handle), "update")
     return start_query(updates.sparkSession, writer, "sessions", checkpoint, options, settings)
 
 
-class WallClockJob:
-    """Keeps each key's latest session in the table at ``table_path``.
-
-    With an ``archive_path`` every closed session is also appended there, once.
-    """
+class WallClockJob(BucketedJob):
+    """Expires a session once its key has had no data for ``idle_ms`` by the time of day."""
 
     def __init__(
         self,
@@ -121,25 +117,11 @@ class WallClockJob:
         table_path: str,
         idle_ms: int = IDLE_MS,
         archive_path: str | None = None,
+        moving_start: bool = False,
+        **options,
     ) -> None:
-        self.table = session_table(spark, table_path)
-        self.archive = optional_log(spark, archive_path, ARCHIVE_SCHEMA)
-        self._idle_ms = idle_ms
-
-    def start(self, events: DataFrame, options: RunOptions = LIVE) -> StreamingQuery:
-        """Start the job on a stream of events, from where it last stopped."""
-        updates = session_updates(events, self._idle_ms)
-        return start_updates(updates, self._store, self.table.companion("checkpoint"), options)
-
-    def open_sessions(self) -> DataFrame:
-        """The sessions in the state store, with the ``deadline_ms`` of their timers."""
-        state = self.table.spark.read.format("statestore").load(self.table.companion("checkpoint"))
-        return state.select(
-            "key.id", "value.groupState.*", F.col("value.timeoutTimestamp").alias("deadline_ms")
-        )
-
-    def _store(self, updates: DataFrame, batch: Batch) -> None:
-        closed = updates.where("expired")
-        if self.archive and not closed.isEmpty():
-            self.archive.append(closed, batch)
-        self.table.upsert(updates, batch, check_keys=False)
+        super().__init__(spark, table_path, archive_path=archive_path, **options)
+        self._idle_ms, self._moving_start = idle_ms, moving_start
+
+    def _updates(self, events: DataFrame, handed: DataFrame, buckets: int) -> DataFrame:
+        return wall_clock_updates(events, buckets, self._idle_ms, self._moving_start, handed)
