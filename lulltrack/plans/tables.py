@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
 import warnings
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lulltrack.functions.clock import DAY_MS, instant_ms
+from lulltrack.functions.clock import DAY_MS, date_of_day, instant_ms, period
 from lulltrack.operators import update_log, upkeep
 from lulltrack.operators.sessions import duration
 from lulltrack.operators.update_log import TOTALS
 from lulltrack.operators.upsert import upsert
 from lulltrack.plans import inputs
 from lulltrack.sources.datasets import SCHEMAS, read_table
+from lulltrack.sources.editions import Editions
+from lulltrack.sources.replay import parts_by
 from lulltrack.sources.stored_table import Batch, StoredTable
 from lulltrack.sources.workspace import new_folder
 from lulltrack.streaming.sinks import SESSION_TABLE_SCHEMA
@@ -32,6 +35,23 @@ def upsert_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return StoredTable(spark, table.path).read()
 
 
+def publish_session_table(
+    spark: SparkSession, data_dir: str, name: str | None = None, path: str | None = None
+) -> DataFrame:
+    """An edition of the session table for each date with updates, open to any tool.
+
+    Given the ``name`` and ``path`` of an earlier run, it goes on with the first unpublished date.
+    """
+    name = name or f"sessions_{uuid.uuid4().hex}"
+    editions = Editions(spark, name, path or new_folder(spark, "editions"))
+    editions.begin_with(read_table(spark, data_dir, "session_table"))
+    log = update_log.keyed_updates(read_table(spark, data_dir, "session_updates"))
+    dated = update_log.with_fired_ms(log, inputs.fired(spark, data_dir))
+    for number, updates in parts_by(dated, period("fired_ms", DAY_MS)):
+        editions.publish(date_of_day(number), updates)
+    return editions.read_all()
+
+
 def rebuild_table_from_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty the session table and fill it again from the update log alone."""
     stored = read_table(spark, data_dir, "session_table").select(

@@ -1,6 +1,6 @@
 """What the jobs in ``tables`` return, in DuckDB's SQL."""
 
-from lulltrack.plans.shared_sql import ARRIVALS, FIRED, STORED, UPDATES
+from lulltrack.plans.shared_sql import ARRIVALS, FIRED, STORED, UPDATES, date_of
 
 _LAST_PER_ID = "QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_id DESC NULLS LAST) = 1"
 
@@ -121,3 +121,11 @@ FROM (
     UNION ALL SELECT 'table', id, NULL, duration_ms, num_events, expired FROM session_table
     UNION ALL SELECT 'state', id, NULL, end_ms - start_ms, num_events, false FROM session_state
 ) ANTI JOIN (SELECT id FROM key_labels WHERE automated) USING (id)"""
+
+PUBLISH_SESSION_TABLE = f"""
+WITH {UPDATES}, {FIRED}, {STORED},
+dated AS (SELECT *, {date_of("fired_ms")} AS day FROM updates JOIN fired USING (batch_id)),
+editions AS (SELECT DISTINCT day AS edition_date FROM dated)
+SELECT edition_date, id, batch_id, duration_ms, num_events, expired
+FROM editions JOIN (FROM dated UNION ALL BY NAME FROM stored) ON day ISNULL OR day <= edition_date
+QUALIFY row_number() OVER (PARTITION BY edition_date, id ORDER BY batch_id DESC NULLS LAST) = 1"""
