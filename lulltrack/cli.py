@@ -1,20 +1,30 @@
-"""The command line: track a live stream of lines, or run a ready-made job."""
+"""The command line: track a live stream of lines, look after its table, or run a ready-made job."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lulltrack.defaults import IDLE_MS, TICK_MS
+from lulltrack.defaults import BATCH_BYTES, IDLE_MS, TICK_MS
 from lulltrack.functions.clock import SECOND_MS
 from lulltrack.plans.catalog import JOBS
+from lulltrack.sources.editions import Editions
+from lulltrack.sources.growing import followed_lines
 from lulltrack.sources.lines import socket_lines, stamped_lines, text_lines
 from lulltrack.sources.stored_table import StoredTable
-from lulltrack.streaming.runner import RunOptions, await_all
-from lulltrack.streaming.tracking import CLOCKS, track_lines
+from lulltrack.streaming.handover import Checkpoints
+from lulltrack.streaming.progress import ProgressLog
+from lulltrack.streaming.runner import RunOptions, await_all, stop_when_idle
+from lulltrack.streaming.sinks import session_table
+from lulltrack.streaming.state_history import state_changes
+from lulltrack.streaming.tracking import CLOCKS, require_clock, track_lines
+from lulltrack.streaming.wall_clock import WallClockJob
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -34,10 +44,50 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    track = commands.add_parser("track", help="keep each word's latest session in a table")
+    _add_track(commands.add_parser("track", help="keep each word's latest session in a table"))
+
+    show = commands.add_parser("show", help="print rows of a stored table")
+    show.set_defaults(command=_show)
+    show.add_argument("path")
+
+    progress = commands.add_parser("progress", help="print the latest rows of a progress log")
+    progress.set_defaults(command=_progress)
+    progress.add_argument("path")
+
+    move = commands.add_parser("move", help="divide the state of a stopped wall-clock job anew")
+    move.set_defaults(command=_move)
+    move.add_argument("table", metavar="PATH")
+    move.add_argument("--partitions", type=int, required=True)
+
+    changes = commands.add_parser("changes", help="print how a wall-clock job's state has changed")
+    changes.set_defaults(command=_changes)
+    changes.add_argument("table", metavar="PATH")
+    changes.add_argument("--first", metavar="BATCH", type=int)
+    changes.add_argument("--last", metavar="BATCH", type=int)
+    changes.add_argument("--log", metavar="PATH", help="fail unless they match these updates")
+
+    publish = commands.add_parser("publish", help="merge a session table into a day's edition")
+    publish.set_defaults(command=_publish)
+    publish.add_argument("table", metavar="PATH")
+    publish.add_argument("--name", required=True, help="the editions' name in the catalog")
+    publish.add_argument("--to", metavar="PATH", required=True, help="the editions' folder")
+    publish.add_argument("--date", type=date.fromisoformat, help="default: today, in UTC")
+
+    run = commands.add_parser("run", help="run a ready-made job over a folder of tables")
+    run.set_defaults(command=_run)
+    run.add_argument("job", metavar="JOB", choices=JOBS)
+    run.add_argument("data_dir", metavar="FOLDER")
+    run.add_argument("--output", metavar="PATH", help="a new Parquet folder; default: print rows")
+
+    commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
+    return parser
+
+
+def _add_track(track: argparse.ArgumentParser) -> None:
     track.set_defaults(command=_track)
     source = track.add_mutually_exclusive_group(required=True)
-    source.add_argument("--text", metavar="FOLDER", help="UTF-8 text files, stamped when read")
+    source.add_argument("--text", metavar="FOLDER", help="finished UTF-8 text files")
+    source.add_argument("--follow", metavar="FOLDER", help="UTF-8 text files that grow")
     source.add_argument("--lines", metavar="FOLDER", help="Parquet files of line, arrived_at")
     source.add_argument("--socket", metavar="HOST:PORT", type=_endpoint, help="a TCP endpoint")
     track.add_argument("--table", metavar="PATH", required=True, help="the session table")
@@ -48,23 +98,21 @@ def _parser() -> argparse.ArgumentParser:
     )
     track.add_argument("--idle", metavar="SECONDS", type=_milliseconds, default=IDLE_MS)
     track.add_argument("--trigger", metavar="SECONDS", type=_milliseconds, default=TICK_MS)
+    track.add_argument(
+        "--delay",
+        metavar="SECONDS",
+        type=_milliseconds,
+        help="how long the arrival clock waits for lines that are out of order",
+    )
+    track.add_argument(
+        "--batch-bytes", type=int, default=BATCH_BYTES, help="the most input of one micro-batch"
+    )
+    track.add_argument("--log", metavar="PATH", help="a table to append all updates to")
+    track.add_argument("--progress", metavar="PATH", help="log and print each batch's figures")
     track.add_argument("--name", help="the name of the streaming query")
     track.add_argument("--reset", action="store_true", help="empty the table and start afresh")
     track.add_argument("--until-caught-up", action="store_true", help="stop when input is used up")
 
-    show = commands.add_parser("show", help="print rows of a stored table")
-    show.set_defaults(command=_show)
-    show.add_argument("path")
-
-    run = commands.add_parser("run", help="run a ready-made job over a folder of tables")
-    run.set_defaults(command=_run)
-    run.add_argument("job", metavar="JOB", choices=JOBS)
-    run.add_argument("data_dir", metavar="FOLDER")
-    run.add_argument("--output", metavar="PATH", help="a new Parquet folder; default: print rows")
-
-    commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
-    return parser
-
 
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
@@ -92,30 +140,87 @@ def _spark(arguments: argparse.Namespace) -> SparkSession:
     return SparkSession.builder.appName("lulltrack").config(map=settings).getOrCreate()
 
 
-def _line_source(arguments: argparse.Namespace) -> DataFrame:
+def _line_source(arguments: argparse.Namespace, table: StoredTable) -> DataFrame:
+    spark, bound = table.spark, {"batch_bytes": arguments.batch_bytes}
     if arguments.socket:
-        return socket_lines(_spark(arguments), *arguments.socket)
+        return socket_lines(spark, *arguments.socket)
+    if arguments.follow:
+        return followed_lines(spark, arguments.follow, table.companion("bookmarks"), **bound)
     if arguments.text:
-        return text_lines(_spark(arguments), arguments.text)
-    return stamped_lines(_spark(arguments), arguments.lines)
+        return text_lines(spark, arguments.text, **bound)
+    return stamped_lines(spark, arguments.lines, **bound)
 
 
 def _track(arguments: argparse.Namespace) -> None:
+    clock = arguments.clock or ("arrival" if arguments.lines else "wall")
+    require_clock(clock, arguments.delay)
+    if arguments.progress:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger(ProgressLog.__module__).setLevel(logging.INFO)
+    table = session_table(_spark(arguments), arguments.table)
+    lines = _line_source(arguments, table)
+    if arguments.reset:
+        # The source is known to open, and is opened again because its bookmarks start afresh too.
+        table.reset()
+        lines = _line_source(arguments, table)
+
+    name, catches_up = arguments.name, arguments.until_caught_up
+    if arguments.follow and catches_up:
+        options, wait = RunOptions(name, trigger_ms=0), stop_when_idle
+    else:
+        options, wait = RunOptions(name, arguments.trigger, catches_up), await_all
     query = track_lines(
-        _line_source(arguments),
+        lines,
         arguments.table,
-        clock=arguments.clock or ("arrival" if arguments.lines else "wall"),
+        clock=clock,
         idle_ms=arguments.idle,
-        reset=arguments.reset,
-        options=RunOptions(arguments.name, arguments.trigger, arguments.until_caught_up),
+        delay_ms=arguments.delay,
+        log_path=arguments.log,
+        progress_path=arguments.progress,
+        options=options,
     )
-    await_all(query)
+    wait(query)
 
 
 def _show(arguments: argparse.Namespace) -> None:
     StoredTable(_spark(arguments), arguments.path).read().show()
 
 
+def _progress(arguments: argparse.Namespace) -> None:
+    rows = ProgressLog(_spark(arguments), arguments.path).read()
+    rows.orderBy(F.desc("fired_at"), F.desc("batch_id")).drop("query_id").show()
+
+
+def _wall_clock_job(arguments: argparse.Namespace, log_path: str | None = None) -> WallClockJob:
+    table = StoredTable(_spark(arguments), arguments.table)
+    if not Checkpoints(table).has_run:
+        raise SystemExit(f"no wall-clock job has run on {table.path}")
+    return WallClockJob(table.spark, table.path, log_path=log_path)
+
+
+def _move(arguments: argparse.Namespace) -> None:
+    _wall_clock_job(arguments).move(arguments.partitions)
+
+
+def _changes(arguments: argparse.Namespace) -> None:
+    job, batches = _wall_clock_job(arguments, arguments.log), (arguments.first, arguments.last)
+    if job.log:
+        changes = job.audited_changes(*batches)
+    else:
+        changes = state_changes(job.table.spark, job.checkpoints.path, *batches)
+    changes.orderBy(F.desc("batch_id"), "id").show()
+
+
+def _publish(arguments: argparse.Namespace) -> None:
+    table = StoredTable(_spark(arguments), arguments.table)
+    day = arguments.date or datetime.now(UTC).date()
+    # The whole table counts as one batch of updates, numbered by its date.
+    updates = table.read().withColumn("batch_id", F.lit(int(f"{day:%Y%m%d}")))
+    editions = Editions(table.spark, arguments.name, arguments.to)
+    editions.publish(day, updates)
+    print(editions.table_name(day), editions.folder(day))
+
+
 def _run(arguments: argparse.Namespace) -> None:
     result = JOBS[arguments.job](_spark(arguments), arguments.data_dir)
     if arguments.output:

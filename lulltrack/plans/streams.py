@@ -12,28 +12,34 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lulltrack.functions.clock import DAY_MS, instant_ms
-from lulltrack.operators.events import word_events
+from lulltrack.defaults import BATCH_BYTES, LATENESS_MS
+from lulltrack.functions.clock import DAY_MS, instant_ms, period, utc_date
+from lulltrack.operators.events import events_or_blanks, word_events
 from lulltrack.operators.session_store import SessionStore
 from lulltrack.operators.sessions import SESSION_COLUMNS
 from lulltrack.operators.upkeep import require_agreement
 from lulltrack.plans import inputs
 from lulltrack.sources.datasets import read_table, stream_table
 from lulltrack.sources.lines import land_text, text_lines
-from lulltrack.sources.replay import deliveries
+from lulltrack.sources.replay import append_text, deliveries, deliveries_by, ranges_of
 from lulltrack.sources.stored_table import StoredTable
 from lulltrack.sources.workspace import new_folder, scratch_folder
 from lulltrack.streaming import event_time, repeats, silence
 from lulltrack.streaming.alerts import AlertJob
 from lulltrack.streaming.arrival_clock import ArrivalClockJob
+from lulltrack.streaming.bucketed_job import TickStateJob
+from lulltrack.streaming.reorder import ReorderingJob
 from lulltrack.streaming.rollups import HourlyRollupJob
 from lulltrack.streaming.runner import CATCH_UP, RunOptions, await_all, stop_when_drained
 from lulltrack.streaming.sinks import session_table, start_upserts
+from lulltrack.streaming.spool import LineSpool
 from lulltrack.streaming.tracking import track_lines
 from lulltrack.streaming.wall_clock import WallClockJob
 
 LONGER_THAN_A_RUN_MS = 365 * DAY_MS
 
+_WHOLE_STATE_HISTORY = {"spark.sql.streaming.minBatchesToRetain": str(2**31 - 1)}
+
 
 def stream_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines in, and out a table of each word's latest session and whether it has expired."""
@@ -131,8 +137,8 @@ def stream_drain_sessions(spark: SparkSession, data_dir: str, idle_ms: int = 100
     """Per key, its closed sessions once the wall clock has expired every one of them."""
     folder = new_folder(spark, "drain")
     job = WallClockJob(spark, f"{folder}/sessions", idle_ms, archive_path=f"{folder}/archive")
-    events = inputs.as_events(stream_table(spark, data_dir, "session_events"))
-    stop_when_drained(job.start(events, RunOptions(trigger_ms=idle_ms)))
+    for records in _replay_events(spark, data_dir, "session_id", "event_time"):
+        stop_when_drained(job.start(inputs.as_events(records), RunOptions(trigger_ms=idle_ms)))
     closed = job.archive.read().groupBy("id").agg(
         F.sum("num_events").alias("num_events"), F.count("*").alias("num_sessions")
     )
@@ -151,6 +157,111 @@ def stream_timer_state(
     return job.open_sessions().select("id", "num_events", "end_ms")
 
 
+def stream_state_handover(
+    spark: SparkSession,
+    data_dir: str,
+    move_at: datetime = datetime(2025, 3, 7, tzinfo=UTC),
+    idle_ms: int = LONGER_THAN_A_RUN_MS,
+) -> DataFrame:
+    """The wall-clock job restored from saved sessions, and later moved to more state partitions.
+
+    ``carried_events`` is the count with which a key's open session went through the move.
+    """
+    job = WallClockJob(spark, new_folder(spark, "sessions"), idle_ms)
+    job.restore(
+        read_table(spark, data_dir, "session_table"), read_table(spark, data_dir, "session_state")
+    )
+    # The first run has no input, and only lets the overdue timers fire.
+    run = F.when(F.col("event_ms") < instant_ms(move_at), 1).otherwise(2)
+    arrivals = inputs.arrivals(spark, data_dir).select("id", "event_ms")
+    for number, events in enumerate(deliveries_by(arrivals, run, range(3), many=False)):
+        if number == 2:
+            job.move(job.checkpoints.layout.partitions * 3 // 2 + 1)
+            carried = job.open_sessions().select("id", F.col("num_events").alias("carried_events"))
+        await_all(job.start(events, CATCH_UP))
+    return job.table.read().join(carried, "id", "left").fillna(0, "carried_events")
+
+
+def stream_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions that each day's micro-batch added to the state, changed or removed.
+
+    They are read from the state store's history, and must match the updates that the job logged.
+    """
+    folder = new_folder(spark, "state-changes")
+    job = TickStateJob(
+        spark, f"{folder}/sessions", log_path=f"{folder}/log", settings=_WHOLE_STATE_HISTORY
+    )
+    lines = read_table(spark, data_dir, "raw_lines").select("line", "arrived_at").dropna()
+    for of_day in _replay_days(lines):
+        await_all(job.start(word_events(of_day, keep_wordless=True), CATCH_UP))
+    arrival_date = utc_date(F.max("clock_ms")).alias("arrival_date")
+    dates = job.log.read().groupBy("batch_id").agg(arrival_date)
+    return dates.join(job.audited_changes(), "batch_id").drop("batch_id")
+
+
+def stream_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day's micro-batch read, skipped, opened, wrote and held, as the job logged it."""
+    folder = new_folder(spark, "progress")
+    job = ArrivalClockJob(spark, f"{folder}/sessions", progress_path=f"{folder}/progress")
+    columns = ["session_id", "event_time", "arrived_at"]
+    for of_day in _replay_days(read_table(spark, data_dir, "session_events").select(columns)):
+        await_all(job.start(events_or_blanks(of_day, *columns), CATCH_UP))
+    return job.progress.read().select(
+        utc_date("last_arrival_ms").alias("arrival_date"),
+        "batch_id",
+        "input_rows",
+        "skipped_rows",
+        "sessions_opened",
+        "upserted_rows",
+        "open_sessions",
+        "elapsed_ms",
+    )
+
+
+def stream_reordered_session_table(
+    spark: SparkSession, data_dir: str, delay_ms: int = LATENESS_MS
+) -> DataFrame:
+    """Each key's latest session by event time, from events held back until they are in order."""
+    job = ReorderingJob(spark, new_folder(spark, "sessions"), delay_ms)
+    for records in _replay_events(spark, data_dir, "session_id", "event_time", at_least=3):
+        await_all(job.start(inputs.as_events(records), CATCH_UP))
+    return job.table.read()
+
+
+def stream_growing_files(
+    spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Every line of one growing file per feed, with its place there and the time it was read.
+
+    The blocks are appended in four parts, the third while the job is stopped.
+    """
+    files, spool = scratch_folder(spark, "feeds"), LineSpool(spark, new_folder(spark, "spool"))
+    blocks = read_table(spark, data_dir, "text_blocks").dropna(subset="payload").distinct()
+    parts = ranges_of(blocks, F.unix_micros("arrived_at"), 4)
+
+    def grow(part: DataFrame) -> None:
+        name = F.format_string("feed.%s.log", "feed_id")
+        append_text(part, files, name, ["arrived_at", "block_id"])
+
+    for while_stopped, while_running in (([], parts[:2]), (parts[2:3], parts[3:])):
+        for part in while_stopped:
+            grow(part)
+        query = spool.start(files, RunOptions(trigger_ms=100), batch_bytes=batch_bytes)
+        try:
+            for part in while_running:
+                query.processAllAvailable()
+                grow(part)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    return spool.read().select(
+        F.split_part("file", F.lit("."), F.lit(2)).try_cast("bigint").alias("feed_id"),
+        "byte_offset",
+        "line",
+        F.unix_millis("arrived_at").alias("read_ms"),
+    )
+
+
 def stream_upsert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session table after the stream of update batches has been upserted into it."""
     stored = read_table(spark, data_dir, "session_table")
@@ -230,6 +341,12 @@ def _replay_lines(lines: DataFrame) -> Iterator[DataFrame]:
     return deliveries(lines.select("line", "arrived_at"), F.unix_micros("arrived_at"))
 
 
-def _replay_events(spark: SparkSession, data_dir: str, *columns: str) -> Iterator[DataFrame]:
+def _replay_days(rows: DataFrame) -> Iterator[DataFrame]:
+    return deliveries_by(rows, period(F.unix_millis("arrived_at"), DAY_MS))
+
+
+def _replay_events(
+    spark: SparkSession, data_dir: str, *columns: str, at_least: int = 2
+) -> Iterator[DataFrame]:
     records = read_table(spark, data_dir, "session_events").select(*columns, "arrived_at")
-    return deliveries(records, F.unix_micros("arrived_at"))
+    return deliveries(records, F.unix_micros("arrived_at"), at_least=at_least)

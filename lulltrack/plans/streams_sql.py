@@ -1,4 +1,7 @@
-"""What the jobs in ``streams`` return, in DuckDB's SQL, where timing does not decide it."""
+"""What the jobs in ``streams`` return, in DuckDB's SQL, where timing does not decide it.
+
+A statement named ``UNTIMED_`` gives all of its job's columns but the one that a clock decides.
+"""
 
 from lulltrack.plans.shared_sql import (
     ARRIVALS,
@@ -10,6 +13,7 @@ from lulltrack.plans.shared_sql import (
     TICK_UPDATES,
     UPDATES,
     WORDS,
+    date_of,
     floor_div,
     gap_sessions,
     ms,
@@ -162,3 +166,91 @@ SELECT feed_id, endpoint, last_ms,
        lead(last_ms) OVER (PARTITION BY feed_id ORDER BY last_ms) AS resumed_ms
 FROM signs JOIN feeds USING (feed_id)
 QUALIFY coalesce(resumed_ms, (SELECT max(last_ms) FROM signs)) - last_ms > 180000"""
+
+STREAM_REORDERED_SESSION_TABLE = f"""
+WITH {_ACCEPTED},
+watermark AS (SELECT {floor_div("max(event_ms) - 10000", 10_000)} - 1 AS tick FROM accepted),
+released AS (
+    SELECT id, event_ms, event_ms AS arrived_ms FROM accepted
+    WHERE {floor_div("event_ms", 10_000)} <= (SELECT tick FROM watermark)
+),
+{tick_history("released", "SELECT tick FROM watermark")}
+{LATEST_SESSIONS}"""
+
+STREAM_STATE_HANDOVER = f"""
+WITH {ARRIVALS}, {STORED},
+saved AS (SELECT *, deadline_ms < epoch_ms(now()) AS overdue FROM session_state),
+spans AS (
+    SELECT id, num_events, start_ms, end_ms, true AS carried FROM saved WHERE NOT overdue
+    UNION ALL
+    SELECT id, 1, arrived_ms, arrived_ms, arrived_ms < epoch_ms(TIMESTAMP '2025-03-07')
+    FROM arrivals
+),
+candidates AS (
+    SELECT id, max(end_ms) - min(start_ms) AS duration_ms,
+           CAST(sum(num_events) AS BIGINT) AS num_events, false AS expired,
+           CAST(coalesce(sum(num_events) FILTER (carried), 0) AS BIGINT) AS carried_events,
+           0 AS age
+    FROM spans GROUP BY id
+    UNION ALL SELECT id, end_ms - start_ms, num_events, true, 0, 1 FROM saved WHERE overdue
+    UNION ALL SELECT *, 0, 2 FROM stored
+)
+SELECT * EXCLUDE (age) FROM candidates QUALIFY age = min(age) OVER (PARTITION BY id)"""
+
+STREAM_STATE_CHANGES = f"""
+WITH {_WORD_TICKS},
+days AS (
+    SELECT *, lead(arrival_date) OVER (ORDER BY arrival_date) AS next_date FROM (
+        SELECT {date_of(ms("arrived_at"))} AS arrival_date,
+               max({floor_div(ms("arrived_at"), 10_000)}) AS now
+        FROM raw_lines WHERE line IS NOT NULL AND arrived_at IS NOT NULL GROUP BY 1
+    )
+),
+open AS (
+    SELECT arrival_date, next_date, id, struct_pack(num_events, start_ms, end_ms) AS session
+    FROM days JOIN running ON tick <= now AND tick + 19 > now
+    QUALIFY tick = max(tick) OVER (PARTITION BY arrival_date, id)
+),
+earlier AS (SELECT next_date AS arrival_date, id, session AS was FROM open WHERE next_date NOTNULL)
+SELECT arrival_date, id,
+       CASE WHEN was ISNULL THEN 'added' WHEN session ISNULL THEN 'removed' ELSE 'changed' END
+           AS change,
+       unnest(coalesce(session, was))
+FROM open FULL JOIN earlier USING (arrival_date, id) WHERE session IS DISTINCT FROM was"""
+
+UNTIMED_PROGRESS_LOG = f"""
+WITH {EVENT_TICKS},
+dated AS (
+    SELECT {date_of(ms("arrived_at"))} AS arrival_date,
+           {floor_div(ms("arrived_at"), 10_000)} AS tick,
+           session_id ISNULL OR event_time ISNULL AS skipped
+    FROM session_events
+),
+days AS (
+    SELECT arrival_date, row_number() OVER w - 1 AS batch_id, count(*) AS input_rows,
+           count(*) FILTER (skipped) AS skipped_rows,
+           max(max(tick) FILTER (NOT skipped)) OVER w AS now
+    FROM dated GROUP BY 1 WINDOW w AS (ORDER BY arrival_date)
+),
+steps AS (SELECT *, coalesce(lag(now) OVER (ORDER BY arrival_date), -1e18) AS since FROM days),
+changes AS (SELECT id, tick FROM running UNION SELECT id, tick + 19 FROM tick_sessions)
+SELECT arrival_date, batch_id, input_rows, skipped_rows,
+       (SELECT count(*) FROM running WHERE opened AND tick > since AND tick <= now)
+           AS sessions_opened,
+       (SELECT count(DISTINCT id) FROM changes WHERE tick > since AND tick <= now) AS upserted_rows,
+       (SELECT count(DISTINCT id) FROM running WHERE tick <= now AND tick + 19 > now)
+           AS open_sessions
+FROM steps"""
+
+UNTIMED_GROWING_FILES = r"""
+WITH files AS (
+    SELECT feed_id, regexp_extract_all(string_agg(payload, '' ORDER BY arrived_at, block_id),
+                                       '[^\r\n]*(?:\r\n|\n|\r)') AS lines
+    FROM (SELECT DISTINCT * FROM text_blocks) GROUP BY feed_id
+),
+ended AS (SELECT feed_id, unnest(lines) AS text, generate_subscripts(lines, 1) AS place FROM files)
+SELECT feed_id,
+       CAST(sum(strlen(text)) OVER (PARTITION BY feed_id ORDER BY place) - strlen(text) AS BIGINT)
+           AS byte_offset,
+       rtrim(text, chr(13) || chr(10)) AS line
+FROM ended"""

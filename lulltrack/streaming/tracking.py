@@ -10,6 +10,7 @@ from lulltrack.operators.events import require_columns, word_events
 from lulltrack.operators.ticks import TickClock
 from lulltrack.sources.lines import LINE_SCHEMA
 from lulltrack.streaming.arrival_clock import ArrivalClockJob, with_heartbeat
+from lulltrack.streaming.reorder import ReorderingJob
 from lulltrack.streaming.runner import LIVE, RunOptions
 from lulltrack.streaming.sinks import session_table
 from lulltrack.streaming.wall_clock import WallClockJob
@@ -23,7 +24,10 @@ def track_lines(
     *,
     clock: str = "arrival",
     idle_ms: int = IDLE_MS,
+    delay_ms: int | None = None,
     reset: bool = False,
+    log_path: str | None = None,
+    progress_path: str | None = None,
     options: RunOptions = LIVE,
 ) -> StreamingQuery:
     """Start tracking the words of ``lines`` (``line, arrived_at``) in the table at ``table_path``.
@@ -31,19 +35,33 @@ def track_lines(
     The table is created empty if there is none, and otherwise the job goes on where it stopped.
     ``reset`` empties the table and forgets the open sessions and the progress instead.
 
-    The 'arrival' clock expires sessions by the lines' own arrival times. The other two go by the
-    time of day: 'wall' with a timer per key, and 'heartbeat' in ticks, for very many keys.
+    The 'arrival' clock expires sessions by the lines' own arrival times; with ``delay_ms`` it waits
+    that long for lines that are out of order. The other two go by the time of day: 'wall' with
+    timers in Spark's state store, and 'heartbeat' in ticks, without Python on the executors.
+
+    The updates are also appended to ``log_path`` and each micro-batch's figures to
+    ``progress_path``, if given.
     """
     if lines is None or not lines.isStreaming:
         raise ValueError("tracking needs a stream of lines")
-    if clock not in CLOCKS:
-        raise ValueError(f"the clock is one of {CLOCKS}, not {clock!r}")
+    require_clock(clock, delay_ms)
     require_columns(lines, LINE_SCHEMA)
     spark = lines.sparkSession
     if reset:
         session_table(spark, table_path).reset()
+    outputs = {"log_path": log_path, "progress_path": progress_path}
     if clock == "wall":
-        return WallClockJob(spark, table_path, idle_ms).start(word_events(lines), options)
-    job = ArrivalClockJob(spark, table_path, TickClock(idle_ms=idle_ms))
-    events = word_events(lines, keep_wordless=True)
+        job = WallClockJob(spark, table_path, idle_ms, **outputs)
+        return job.start(word_events(lines), options)
+    events, ticks = word_events(lines, keep_wordless=True), TickClock(idle_ms=idle_ms)
+    if delay_ms is not None:
+        return ReorderingJob(spark, table_path, delay_ms, ticks, **outputs).start(events, options)
+    job = ArrivalClockJob(spark, table_path, ticks, **outputs)
     return job.start(with_heartbeat(events) if clock == "heartbeat" else events, options)
+
+
+def require_clock(clock: str, delay_ms: int | None) -> None:
+    if clock not in CLOCKS:
+        raise ValueError(f"the clock is one of {CLOCKS}, not {clock!r}")
+    if delay_ms is not None and clock != "arrival":
+        raise ValueError("only the arrival clock waits for lines that are out of order")

@@ -43,6 +43,32 @@ def test_tracking_goes_on_where_it_stopped(spark, tmp_path, capsys):
     assert "num_events" in capsys.readouterr().out
 
 
+def test_a_followed_file_is_tracked_through_a_move_then_audited_and_published(
+    spark, tmp_path, capsys
+):
+    table, log, progress = (str(tmp_path / name) for name in ("table", "log", "progress"))
+    (tmp_path / "logs").mkdir()
+
+    def track_after(text: str) -> None:
+        with open(tmp_path / "logs" / "feed", "a", encoding="utf-8") as file:
+            file.write(text)
+        outputs = ["--table", table, "--log", log, "--progress", progress]
+        main(["track", "--follow", str(tmp_path / "logs"), *outputs, "--until-caught-up"])
+
+    track_after("a b a\nspl")
+    main(["move", table, "--partitions", "3"])
+    track_after("it b\n")
+    counts = bag([("a", 2), ("b", 2), ("split", 1)])
+    assert bag(StoredTable(spark, table).read().select("id", "num_events")) == counts
+
+    main(["changes", table, "--log", log])
+    main(["progress", progress])
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|split|added|" in printed and "open_sessions" in printed
+    main(["publish", table, "--name", "followed", "--to", f"{tmp_path}/editions"])
+    assert bag(spark.table("followed").select("id", "num_events")) == counts
+
+
 def test_a_job_writes_its_result(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "totals")
     main(["run", "session_totals", awkward_dir, "--output", output])

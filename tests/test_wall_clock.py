@@ -138,6 +138,7 @@ def test_draining_loses_no_event(spark, request, tables):
                   WHERE session_id IS NOT NULL AND event_time IS NOT NULL GROUP BY 1"""
     assert bag(drained.drop("num_sessions")) == bag(query(data_dir, expected))
     assert drained.where("num_sessions NOT BETWEEN 1 AND num_events").isEmpty()
+    assert drained.where("num_sessions > 1").isEmpty() == (tables == "empty_dir")
 
 
 def test_the_socket_source_has_the_line_schema(spark):
