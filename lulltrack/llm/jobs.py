@@ -125,15 +125,21 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, what goes if every copy of a repeated 400-byte string does, and a digest."""
+    """Per document, what goes if every copy of a repeated 400-byte string does, and a digest.
+
+    Documents that repeat a passage of over 50 words are flagged too, even if it is shorter.
+    """
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     docs = docs.withColumn("n_bytes", F.length(text_bytes()).cast("bigint"))
-    return remove_repeated_passages(docs, length=400, keep_first=False).select(
+    return remove_repeated_passages(docs, length=400, keep_first=False, report_words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         _digest(F.col("kept_bytes")),
+        (F.col("n_repeated_words") > 0).alias("has_repeated_passage"),
+        "n_repeated_words",
+        "removed_spans",
     )
 
 

@@ -22,19 +22,12 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lulltrack.functions.shipping import ship_by_value
-from lulltrack.llm.documents import (
-    attach,
-    identity,
-    named,
-    per_row,
-    spread,
-    text_bytes,
-    with_fields,
-)
+from lulltrack.llm.documents import attach, identity, named, per_row, spread, text_bytes
 from lulltrack.llm.steps import ragged_range, whole_groups, written
 from lulltrack.llm.suffix_array import longest_next_factors, longest_previous_factors, sort_suffixes
 
@@ -42,16 +35,18 @@ ship_by_value(__name__)
 
 PASSAGE_BYTES = 400
 # The most variants that are sorted as one bucket.
-BUCKET_VARIANTS = 256
+BUCKET_VARIANTS = 64
 
 # The lengths of the anchoring strings in each pass, as shares of a window.
 _ANCHOR_SHARES = (0.16, 0.92, 1.0)
 _WINDOWS_AT_ONCE = 2**18
 _VARIANTS_AT_ONCE = 64
+_SYMBOL = np.dtype("<u4")
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 _PIECE = ["doc", "tag", "origin"]
 _RANGE = "doc BIGINT, tag BIGINT, start BIGINT, windows BIGINT"
+_SPANS = "ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>"
 
 
 def remove_repeated_passages(
@@ -59,6 +54,7 @@ def remove_repeated_passages(
     length: int = PASSAGE_BYTES,
     keep_first: bool = True,
     bucket_variants: int = BUCKET_VARIANTS,
+    report_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte covered by a window of ``length`` UTF-8 bytes that also starts earlier.
 
@@ -69,29 +65,42 @@ def remove_repeated_passages(
     Adds ``removed_spans``, the maximal removed runs as byte offsets ``start`` and ``stop``, and
     ``kept_bytes``. ``text`` becomes those bytes, with U+FFFD for a character that a cut has split;
     a null text stays null. Repeats of a row are all the first copy, and copies of each other.
+
+    A window of bytes misses passages of many short words. With ``report_words`` the same search
+    also runs over the words, each as a 32-bit hash, and ``n_repeated_words`` counts those covered
+    by a repeated window of that many words. That removes nothing.
     """
     keys = identity()
-    pieces = spread(docs).select(
-        *named(keys),
-        F.lit(0).cast("bigint").alias("origin"),
-        F.lit(1).cast("bigint").alias("copies"),
-        text_bytes().alias("bytes"),
-    )
-    grams = sorted({max(1, round(share * length)) for share in _ANCHOR_SHARES})
-    marks = reduce(DataFrame.union, _marks(pieces, length, grams, keep_first, bucket_variants))
-    marks = marks.groupBy(*keys).agg(
-        F.collect_list(F.array("start", "windows", "sign")).alias("marks")
-    )
+    search = partial(_repeated_spans, keep_first=keep_first, bucket_variants=bucket_variants)
+    texts = spread(docs).select(*named(keys), text_bytes().alias("bytes"))
+    findings = search(texts, length)
+    if report_words:
+        symbols = texts.withColumn("bytes", per_row(_word_symbols, "BINARY", F.col("bytes")))
+        covered = F.aggregate("spans", F.expr("0L"), lambda total, span: total + _whole_words(span))
+        words = search(written(symbols, "words"), report_words * _SYMBOL.itemsize).select(
+            *keys, covered.alias("words")
+        )
+        findings = written(findings.join(words, list(keys), "full_outer"), "findings")
 
-    joined, found = attach(docs, keys, written(marks, "marks"))
-    cut = per_row(
-        partial(_cut, length=length),
-        "STRUCT<kept_bytes: BINARY, removed_spans: ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>>",
-        text_bytes(),
-        F.col(found)["marks"],
-    )
+    joined, found = attach(docs, keys, findings)
+    spans = F.coalesce(F.col(found)["spans"], F.array())
+    joined = joined.withColumns({"kept_bytes": _without(spans), "removed_spans": spans})
+    if report_words:
+        joined = joined.withColumn("n_repeated_words", F.zeroifnull(F.col(found)["words"]))
     kept_text = F.when(F.isnotnull("text"), F.make_valid_utf8(F.col("kept_bytes").cast("string")))
-    return with_fields(joined, cut).withColumn("text", kept_text).drop(found)
+    return joined.withColumn("text", kept_text).drop(found)
+
+
+def _repeated_spans(
+    texts: DataFrame, length: int, keep_first: bool, bucket_variants: int
+) -> DataFrame:
+    """The maximal ``spans`` that repeated windows cover, for the texts that may have any."""
+    pieces = texts.withColumns({"origin": F.expr("0L"), "copies": F.expr("1L")})
+    grams = sorted({max(1, round(share * length)) for share in _ANCHOR_SHARES})
+    marks = reduce(DataFrame.union, _marks(pieces, length, grams, keep_first, bucket_variants))
+    listed = F.collect_list(F.array("start", "windows", "sign")).alias("marks")
+    spans = per_row(partial(_covered, length=length), _SPANS, F.col("marks")).alias("spans")
+    return written(marks.groupBy("doc", "tag").agg(listed).select("doc", "tag", spans), "spans")
 
 
 def _marks(
@@ -260,11 +269,9 @@ def _cleared_windows(
         )
 
 
-def _cut(data: bytes, marks: list[list[int]] | None, length: int) -> dict:
+def _covered(marks: list[list[int]], length: int) -> list[dict[str, int]]:
     edges = sorted(
-        edge
-        for start, count, sign in marks or ()
-        for edge in ((start, sign), (start + count, -sign))
+        edge for start, count, sign in marks for edge in ((start, sign), (start + count, -sign))
     )
     spans: list[dict[str, int]] = []
     level = 0
@@ -274,6 +281,26 @@ def _cut(data: bytes, marks: list[list[int]] | None, length: int) -> dict:
             if not spans or place > spans[-1]["stop"]:
                 spans.append({"start": place})
             spans[-1]["stop"] = onward + length - 1
-    bounds = [0, *(span[end] for span in spans for end in ("start", "stop")), len(data)]
-    kept = b"".join(data[start:stop] for start, stop in zip(bounds[::2], bounds[1::2]))
-    return {"kept_bytes": kept, "removed_spans": spans}
+    return spans
+
+
+def _word_symbols(text: bytes) -> bytes:
+    return np.fromiter(map(xxhash.xxh32_intdigest, text.split()), _SYMBOL).tobytes()
+
+
+def _whole_words(span: Column) -> Column:
+    """The symbols inside a span, which by chance may reach a byte into their neighbours."""
+    return F.floor(span["stop"] / _SYMBOL.itemsize) - F.ceil(span["start"] / _SYMBOL.itemsize)
+
+
+def _without(spans: Column) -> Column:
+    """The bytes of the text that lie outside some ordered spans."""
+
+    def kept(data: Column) -> Column:
+        starts = F.array_prepend(spans["stop"], 0)
+        stops = F.array_append(spans["start"], F.length(data))
+        parts = F.zip_with(starts, stops, lambda low, high: F.substring(data, low + 1, high - low))
+        return F.array_join(parts.cast("array<string>"), "").cast("binary")
+
+    # As an argument of a function, the text is turned into bytes once and not once per span.
+    return F.transform(F.array(text_bytes()), kept)[0]

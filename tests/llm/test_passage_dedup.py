@@ -90,6 +90,38 @@ def test_removal_equals_brute_force(spark, keep_first, length, bucket_variants):
     assert outcome(cleaned) == brute_force(rows, length, keep_first)
 
 
+def repeated_words(rows, width):
+    """For each id, the words covered by a window of words that occurs more than once."""
+    texts = {doc_id: (text or "").encode().split() for doc_id, text in rows}
+    windows = {
+        doc_id: [hash(tuple(words[at : at + width])) for at in range(len(words) - width + 1)]
+        for doc_id, words in texts.items()
+    }
+    counts = Counter(window for own in windows.values() for window in own)
+    return {
+        doc_id: len({at + k for at, one in enumerate(own) if counts[one] > 1 for k in range(width)})
+        for doc_id, own in windows.items()
+    }
+
+
+def test_passages_of_short_words_are_reported_but_stay(spark):
+    enough, too_few = (" ".join(f"{mark}{n}" for n in range(51)) for mark in "ab")
+    too_few = too_few.partition(" ")[2]
+    texts = [enough, enough.replace(" ", "\n"), too_few, too_few]
+    rows = numbered([*[f"x{n} {text} y{n}" for n, text in enumerate(texts)], *ODD_TEXTS])
+    cleaned = remove_repeated_passages(documents(spark, rows), keep_first=False, report_words=51)
+    assert by_id(cleaned, "text", "n_repeated_words") == {
+        doc_id: (text, 51 if doc_id < 2 else 0) for doc_id, text in rows
+    }
+
+
+@pytest.mark.parametrize("keep_first, kept", [(True, "the same row twice"), (False, "")])
+def test_repeats_of_a_row_are_all_the_first_copy(spark, keep_first, kept):
+    docs = documents(spark, [(1, "the same row twice")] * 2)
+    cleaned = remove_repeated_passages(docs, length=9, keep_first=keep_first)
+    assert [row.text for row in cleaned.collect()] == [kept] * 2
+
+
 def test_a_cut_through_a_character_leaves_valid_text(spark):
     docs = documents(spark, [(1, "0123456789\xe9"), (2, "0123456789\xe8!"), (3, None)])
     cleaned = remove_repeated_passages(docs, length=8)
@@ -105,3 +137,6 @@ def test_the_job_equals_brute_force_on_the_sample(spark, sample_dir):
     }
     result = jobs.repeated_passage_removal(spark, sample_dir)
     assert by_id(result, "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+    assert by_id(result, "n_repeated_words", "has_repeated_passage") == {
+        doc_id: (count, count > 0) for doc_id, count in repeated_words(rows, 51).items()
+    }
