@@ -2,11 +2,29 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
+from typing import Any, TypeVar
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
+
+Value = TypeVar("Value")
 
 
 def ship_by_value(module_name: str) -> None:
     """Have a module's functions travel with the tasks that use them instead of being imported."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def broadcast_by_value(spark: SparkSession, value: Value) -> Broadcast[Value]:
+    """Broadcast an object of such a module with its class, which a plain broadcast would import."""
+    return spark.sparkContext.broadcast(_Pickled(value))
+
+
+class _Pickled:
+    def __init__(self, value: Any) -> None:
+        self._content = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._content,)

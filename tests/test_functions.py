@@ -1,12 +1,16 @@
 from __future__ import annotations
 
+import subprocess
+import sys
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from lulltrack.functions import clock, text
+from lulltrack.functions.shipping import broadcast_by_value
 from lulltrack.operators.events import keyed_events, require_columns, word_events
+from lulltrack.streaming.combine import combine_batches
 from tests.support import bag, frame
 
 
@@ -93,3 +97,11 @@ def test_a_line_of_spaces_is_no_event_but_can_move_a_clock(spark):
 def test_require_columns_names_every_problem(spark):
     with pytest.raises(ValueError, match="line is missing; column at is string, not timestamp"):
         require_columns(frame(spark, [], "at STRING"), "line STRING, at TIMESTAMP")
+
+
+def test_a_broadcast_loads_where_the_package_is_not_installed(spark, tmp_path):
+    shared = broadcast_by_value(spark, combine_batches)
+    load = "import pickle, sys; sys.modules['lulltrack'] = None; pickle.load(sys.stdin.buffer)"
+    with open(shared._path, "rb") as pickled:
+        subprocess.run([sys.executable, "-c", load], stdin=pickled, cwd=tmp_path, check=True)
+    assert shared.value.__name__ == "combine_batches"
