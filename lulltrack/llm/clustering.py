@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lulltrack.functions.shipping import ship_by_value
+from lulltrack.functions.shipping import broadcast_by_value, ship_by_value
 from lulltrack.llm.documents import with_fields
 from lulltrack.llm.vantage_tree import VantageTree
 
@@ -139,7 +139,7 @@ def _moved(vectors: DataFrame, centroids: np.ndarray) -> np.ndarray:
 def _broadcast_tree(vectors: DataFrame, centroids: np.ndarray) -> Broadcast[VantageTree]:
     if centroids.size > MAX_COMPONENTS:
         raise ValueError(f"the centroids have more than {MAX_COMPONENTS} components in all")
-    return vectors.sparkSession.sparkContext.broadcast(VantageTree.of(centroids))
+    return broadcast_by_value(vectors.sparkSession, VantageTree.of(centroids))
 
 
 def _matrix(lists: pa.Array, dimensions: int) -> np.ndarray:

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lulltrack.functions.shipping import ship_by_value
+from lulltrack.functions.shipping import broadcast_by_value, ship_by_value
 from lulltrack.llm.bloom import BloomFilter
 from lulltrack.llm.documents import attach, identity, named, per_row, spread, text_bytes
 from lulltrack.llm.steps import ragged_range, written
@@ -260,8 +260,7 @@ def _candidate_pairs(
 ) -> DataFrame:
     """Each text beside each item with which one of its windows shares a signature value."""
     wanted = items.select("number", F.explode("values").alias("value"))
-    bloom = BloomFilter.of(wanted.select("value"), filter_bytes)
-    bloom = texts.sparkSession.sparkContext.broadcast(bloom)
+    bloom = broadcast_by_value(texts.sparkSession, BloomFilter.of(wanted, filter_bytes))
 
     def promising(text: bytes) -> np.ndarray:
         passed = map(bloom.value.passing, sketcher.of_windows(word_hashes(text)))
