@@ -14,10 +14,9 @@ from __future__ import annotations
 import heapq
 import math
 from bisect import bisect_right, insort
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Sequence
 from functools import reduce
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -105,10 +104,10 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 def improve(sizes: list[int], bins: list[list[int]], capacity: int) -> list[list[int]]:
     """The bins of indices into ``sizes``, some now empty, once no step is left between any two."""
-    search = _Search(sizes, bins, capacity)
-    while search.sweep():
+    bins = [list(items) for items in bins]
+    while _Sweep(sizes, bins, capacity).run():
         pass
-    return search.bins
+    return bins
 
 
 def _searched(items: DataFrame, capacity: int, lanes: int, deal: int) -> DataFrame:
@@ -175,30 +174,29 @@ class _Offers:
         return None
 
 
-class _Search:
-    """The bins of one lane. In a sweep each, fullest first, buys from those that still wait."""
+class _Sweep:
+    """A pass over the bins of a lane, in which each, fullest first, buys from those that wait."""
 
     def __init__(self, sizes: list[int], bins: list[list[int]], capacity: int) -> None:
-        self.bins = [list(items) for items in bins]
-        self._sizes, self._capacity = sizes, capacity
+        self._sizes, self._bins, self._capacity = sizes, bins, capacity
         self._fills = [self._size(items) for items in bins]
         # The waiting bin that holds each piece.
         self._sellers: list[int | None] = [None] * len(sizes)
         self._singles, self._pairs = _Offers(self._sellers), _Offers(self._sellers)
 
-    def sweep(self) -> int:
+    def run(self) -> int:
         """Give every underfull bin its turn; returns the number of steps made."""
         fills, steps = self._fills, 0
         waiting = [(-fill, own) for own, fill in enumerate(fills) if 0 < fill < self._capacity]
         heapq.heapify(waiting)
         # Of equal bundles the last offered goes first, which drains the poorest bins.
         for _, seller in sorted(waiting):
-            self._offer(seller)
+            self._offer(seller, self._bins[seller])
         while waiting:
             key, buyer = heapq.heappop(waiting)
-            if -key != fills[buyer] or self._sellers[self.bins[buyer][0]] is None:
+            if -key != fills[buyer] or self._sellers[self._bins[buyer][0]] is None:
                 continue
-            for item in self.bins[buyer]:
+            for item in self._bins[buyer]:
                 self._sellers[item] = None
             while step := self._best_step(buyer):
                 given, taken = step
@@ -207,7 +205,7 @@ class _Search:
                 self._shift(given, buyer, seller)
                 steps += 1
                 if fills[seller]:
-                    self._offer(seller)
+                    self._offer(seller, given)
                     heapq.heappush(waiting, (-fills[seller], seller))
         return steps
 
@@ -219,7 +217,8 @@ class _Search:
         if found := self._singles.largest(0, room):
             return (), found[1]
         gain, step = 0, None
-        for given in self._bundles(buyer):
+        own = self._examples(buyer)
+        for given in chain(zip(own), combinations(own, 2)):
             size = self._size(given)
             for offers in (self._singles, self._pairs) if len(given) == 1 else (self._singles,):
                 if found := offers.largest(size + gain, size + room):
@@ -228,30 +227,30 @@ class _Search:
                 break
         return step
 
-    def _offer(self, seller: int) -> None:
-        for item in self.bins[seller]:
+    def _offer(self, seller: int, items: Sequence[int]) -> None:
+        """Put some of a bin's pieces on the market, alone and paired with its others."""
+        for item in items:
             self._sellers[item] = seller
-        for bundle in self._bundles(seller):
-            (self._singles if len(bundle) == 1 else self._pairs).add(self._size(bundle), bundle)
-
-    def _bundles(self, number: int) -> Iterator[_Bundle]:
-        """A bin's pieces alone and in twos. Two pieces of each size stand for all of that size."""
-        seen: Counter[int] = Counter()
-        items = []
-        for item in self.bins[number]:
-            seen[self._sizes[item]] += 1
-            if seen[self._sizes[item]] <= 2:
-                items.append(item)
-                yield (item,)
-        yield from combinations(items, 2)
+            self._singles.add(self._sizes[item], (item,))
+        if new := set(items):
+            for pair in combinations(self._examples(seller), 2):
+                if not new.isdisjoint(pair):
+                    self._pairs.add(self._size(pair), pair)
+
+    def _examples(self, number: int) -> list[int]:
+        """Up to two of a bin's pieces of each size, which can stand for all in an exchange."""
+        by_size: dict[int, list[int]] = {}
+        for item in self._bins[number]:
+            by_size.setdefault(self._sizes[item], []).append(item)
+        return [item for items in by_size.values() for item in items[-2:]]
 
     def _shift(self, bundle: _Bundle, source: int, target: int) -> None:
         for item in bundle:
-            self.bins[source].remove(item)
-            self.bins[target].append(item)
+            self._bins[source].remove(item)
+            self._bins[target].append(item)
             self._fills[source] -= self._sizes[item]
             self._fills[target] += self._sizes[item]
             self._sellers[item] = None
 
-    def _size(self, items: _Bundle | list[int]) -> int:
+    def _size(self, items: Sequence[int]) -> int:
         return sum(map(self._sizes.__getitem__, items))
