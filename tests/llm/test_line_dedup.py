@@ -1,13 +1,15 @@
 from __future__ import annotations
 
+import hashlib
 import random
+import string
 
 import duckdb
 import pytest
 
 from lulltrack.llm import jobs, jobs_sql
 from lulltrack.llm.line_dedup import drop_shared_lines
-from tests.llm.corpus import DOCUMENT, ODD_TEXTS, by_id, documents, numbered
+from tests.llm.corpus import DOCUMENT, ODD_TEXTS, by_id, documents, numbered, prose
 from tests.support import arrow_table, bag, plan_of
 
 NOTICE = "All rights kept"
@@ -60,3 +62,22 @@ def test_the_job_returns_the_rows_of_its_sql(spark, sample_dir, tmp_path, tables
         database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
         expected = database.sql(jobs_sql.SHARED_LINE_REMOVAL).to_arrow_table()
     assert bag(jobs.shared_line_removal(spark, folder)) == bag(expected)
+
+
+def test_the_job_equals_a_plain_count_of_every_line(spark, tmp_path):
+    draw = random.Random(1)
+    pool = ["", "short", "ten chars!", " Ten Chars!\r", "\xc9" * 10, "\xe9" * 10, "nine only"]
+    pool += [prose(n, 5) for n in range(150)]
+    rows = numbered([*ODD_TEXTS, *["\n".join(draw.choices(pool, k=n % 7)) for n in range(99)]])
+    lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+    holders, expected = {}, []
+    for doc_id, text in rows:
+        lines, kept = (text or "").split("\n"), []
+        for line in lines:
+            key = line.strip(string.whitespace).translate(lower)
+            if len(key) < 10 or holders.setdefault(key, doc_id) == doc_id:
+                kept.append(line)
+        digest = hashlib.sha256("\n".join(kept).encode()).hexdigest()
+        expected.append((doc_id, len(lines), len(lines) - len(kept), digest))
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    assert bag(jobs.shared_line_removal(spark, str(tmp_path))) == bag(expected)

@@ -96,3 +96,30 @@ def test_the_job_meets_its_targets_and_reruns_agree(spark, sample_dir):
     sources = mix.groupby("source").agg({"taken": "sum", "target": "max", "size": "max"})
     assert ((sources.taken - sources.target).abs() <= sources["size"] / 2).all()
     assert sources.target.sum() == pytest.approx(1.5 * mix["size"].sum())
+
+
+def test_the_job_has_the_targets_of_plain_resharing_and_takes_them(spark, tmp_path):
+    counts = {"B": 15, "a": 300, "b": 40, "\xe9": 200, None: 120}
+    names = [name for name, count in counts.items() for _ in range(count)]
+    rows = [(n, "word\t" * (n % 13) or None, name) for n, name in enumerate(names)]
+    sizes = {name: sum(n % 13 for n, _, source in rows if source == name) for name in counts}
+    weights, targets = dict(zip(counts, [3, 1, 2, 3, 1])), {}
+    while weights:
+        level = (1.5 * sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        over = [name for name, weight in weights.items() if weight * level > 2 * sizes[name]]
+        for name in over or list(weights):
+            targets[name] = min(weights.pop(name) * level, 2 * sizes[name])
+
+    documents(spark, rows, SOURCED).write.parquet(f"{tmp_path}/documents.parquet")
+    mix = by_id(jobs.curriculum_mix(spark, str(tmp_path)), "size", "source_size", "target", "taken")
+    for n, _, name in rows:
+        assert mix[n][:3] == (n % 13, sizes[name], pytest.approx(targets[name]))
+        assert mix[n][3] in (0, n % 13, 2 * (n % 13))
+    for name, target in targets.items():
+        assert abs(sum(mix[n][3] for n, _, source in rows if source == name) - target) <= 6
+
+
+def test_equal_positions_go_by_id(spark):
+    rows = [(9, [0.5, 0.1]), (2, [0.5]), (4, [])]
+    ordered = in_training_order(documents(spark, rows, "doc_id BIGINT, positions ARRAY<DOUBLE>"))
+    assert ordered.collect() == [(9, 0.1), (2, 0.5), (9, 0.5)]

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lulltrack.llm import jobs
-from lulltrack.llm.sharding import assign_shards, place_by_dot_product, write_shards
-from tests.llm.corpus import by_id, documents, numbered
+from lulltrack.llm.sharding import PRIORITIES, assign_shards, place_by_dot_product, write_shards
+from tests.llm.corpus import by_id, documents, numbered, prose
 from tests.support import bag
 
 
@@ -77,3 +77,29 @@ def test_the_job_fills_24_shards_evenly(spark, sample_dir):
     assert by_id(shards, "size", "text_crc32") == expected
     sizes = shards.toPandas().groupby("shard")["size"].sum()
     assert list(sizes.index) == list(range(24)) and sizes.max() < 1.02 * sizes.min()
+
+
+def test_shards_have_the_loads_of_a_plain_greedy_placement(spark):
+    draw, shards = random.Random(2), 4
+    groups = {prose(n, draw.randint(80, 400)): draw.randint(1, 3) for n in range(30)}
+    measures = [(n * (len(text) + 8), n * len(text.split()), n) for text, n in groups.items()]
+    totals = [sum(column) / shards for column in zip(*measures)]
+    held = [(0, 0, 0)] * shards
+
+    def dot_product(group, load):
+        parts = zip(PRIORITIES, group, load, totals)
+        return sum(weight * own / total * (1 - used / total) for weight, own, used, total in parts)
+
+    for group in sorted(measures, key=lambda group: -dot_product(group, (0, 0, 0))):
+        best = max(range(shards), key=lambda shard: dot_product(group, held[shard]))
+        held[best] = tuple(map(sum, zip(held[best], group)))
+
+    rows = numbered(text for text, copies in groups.items() for _ in range(copies))
+    sums = [F.sum(F.length("text") + 8), F.sum(F.size(F.split("text", " "))), F.count("*")]
+    found = assign_shards(documents(spark, rows), shards).groupBy("shard").agg(*sums)
+    assert bag(found.drop("shard")) == bag(held)
+
+
+def test_an_empty_table_is_written_as_no_shard(spark, tmp_path):
+    write_shards(assign_shards(documents(spark, []), 3), f"{tmp_path}/shards")
+    assert (tmp_path / "shards").is_dir() and not list(tmp_path.glob("shards/shard=*"))
