@@ -38,6 +38,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    path = table_path(data_dir, name)
+    return Files(spark, path).size(path)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 256 * 2**30
 ) -> DataFrame:

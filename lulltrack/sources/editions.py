@@ -23,6 +23,9 @@ EDITION_SCHEMA = (
     "id STRING, batch_id BIGINT, duration_ms BIGINT, num_events BIGINT, expired BOOLEAN"
 )
 
+# A bucket is one task's work, and should not outgrow this.
+BUCKET_BYTES = 256 * 2**20
+
 _DATED = "edition_date="
 
 
@@ -34,8 +37,8 @@ class Editions:
     written elsewhere and renamed, then given its name, and never changes. So readers by name see
     all of it or none, and so do readers by path wherever renaming a folder is atomic.
 
-    ``buckets``, by default the session's shuffle partitions, is fixed when the path is first used.
-    A bucket is one task's work, so allow about one per 256 MB that the table will reach.
+    ``buckets``, by default the session's shuffle partitions, counts only when the path is new.
+    Allow one for every ``BUCKET_BYTES`` that the table will reach.
     """
 
     def __init__(
@@ -50,8 +53,6 @@ class Editions:
             wanted = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
             self._files.publish_text(layout, json.dumps({"buckets": wanted}))
         self.buckets = json.loads(self._files.read_text(layout))["buckets"]
-        if buckets not in (None, self.buckets):
-            raise ValueError(f"the editions at {path} have {self.buckets} buckets")
         self.path = self._files.qualified(self.path)
 
     def days(self) -> list[date]:

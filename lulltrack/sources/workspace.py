@@ -7,8 +7,10 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lulltrack.sources.files import Files
 
@@ -66,9 +68,17 @@ def held(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
     their shuffle partitions however few they are, so they are packed into as many as their count
     calls for. Otherwise each small write would leave a file per partition.
     """
+    with summarized(rows) as (cached, figures):
+        yield cached, figures["count"]
+
+
+@contextmanager
+def summarized(rows: DataFrame, **aggregates: Column) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
+    """Like ``held``; the pass that computes the rows gives a ``count`` and these aggregates."""
     rows.persist()
     try:
-        count = rows.count()
-        yield rows.coalesce(max(1, math.ceil(count / _ROWS_PER_TASK))), count
+        wanted = [column.alias(name) for name, column in aggregates.items()]
+        (figures,) = rows.agg(F.count("*").alias("count"), *wanted).collect()
+        yield rows.coalesce(max(1, math.ceil(figures["count"] / _ROWS_PER_TASK))), figures.asDict()
     finally:
         rows.unpersist()

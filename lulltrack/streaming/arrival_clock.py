@@ -29,7 +29,7 @@ from lulltrack.operators.ticks import (
 )
 from lulltrack.operators.upsert import upsert
 from lulltrack.sources.stored_table import Batch, StoredTable
-from lulltrack.sources.workspace import held
+from lulltrack.sources.workspace import summarized
 from lulltrack.streaming.progress import Meter, ProgressLog
 from lulltrack.streaming.runner import LIVE, RunOptions, each_batch, start_query
 from lulltrack.streaming.sinks import SESSION_TABLE_SCHEMA, optional_log, session_table
@@ -44,6 +44,7 @@ METRICS_SCHEMA = (
 STATE_RETENTION_S = 300
 
 _RESTORE, _BACKFILL = Batch("restore", 0), Batch("backfill", 0)
+_NO_INPUT = {"input_rows": 0, "skipped_rows": 0}
 
 
 def with_heartbeat(events: DataFrame) -> DataFrame:
@@ -119,8 +120,7 @@ class ArrivalClockJob:
         now = self.state.notes.get("now")
         if now is not None:
             saved = self.state.read().withColumns({"final": F.lit(True), "latest": F.lit(True)})
-            self._append_ticks(saved, through=now)
-            self._save_open(saved, None, now, through=now)
+            self._complete_ticks(saved, None, now, through=now)
 
     def open_sessions(self) -> DataFrame:
         """The saved sessions that have not expired."""
@@ -141,44 +141,48 @@ class ArrivalClockJob:
         """Apply one micro-batch. The state is written last, so a replay sees what this run saw."""
         if self.state.has_applied(batch):
             return
-        meter = Meter()
+        meter, is_skipped = Meter(), F.isnull("event_ms")
         if self.progress:
             events = meter.observe(
                 events,
                 last_arrival_ms=F.max("arrived_ms"),
-                input_rows=F.count("*"),
-                skipped_rows=F.count_if(F.isnull("id")),
+                input_rows=F.count_if(F.isnotnull("id") | is_skipped),
+                skipped_rows=F.count_if(is_skipped),
             )
-        events = events.withColumn("arrived_ms", F.when(F.isnotnull("event_ms"), events.arrived_ms))
+        events = events.withColumn("arrived_ms", F.when(~is_skipped, F.col("arrived_ms")))
         complete = self.state.notes.get("complete")
         first_tick = None if complete is None else complete + 1
         every_tick = bool(self.log or self.metrics)
         progress = session_progress(
             events, self._clock, self.state.read(), first_tick, every_tick=every_tick
         )
-        with held(progress) as (progress, _):
-            now, has_input = progress.where("fresh").agg(F.max("tick"), F.count("*") > 0).first()
-            sessions = progress.where(F.col("id").isNotNull())
-            if now is not None:
+        is_fresh, has_key = F.col("fresh"), F.isnotnull("id")
+        with summarized(
+            progress,
+            has_input=F.bool_or(is_fresh),
+            now=F.max(F.when(is_fresh, F.col("tick"))),
+            first_change=F.min(F.when(has_key, self._change_tick())),
+        ) as (progress, found):
+            sessions, now = progress.where(has_key), found["now"]
+            if None not in (now, found["first_change"]) and found["first_change"] <= now:
                 self._upsert_changes(sessions, batch, now)
-                self._append_ticks(sessions, through=now - 1)
             if self.progress:
-                read = meter.figures() if has_input else {"input_rows": 0, "skipped_rows": 0}
+                read = meter.figures() if found["has_input"] else _NO_INPUT
                 figures = read | self._session_counts(sessions, now)
                 self.progress.record(batch, **figures, elapsed_ms=meter.elapsed_ms())
             if now is not None:
-                self._save_open(sessions, batch, now, through=now - 1)
+                self._complete_ticks(sessions, batch, now, through=now - 1)
 
     def _upsert_changes(self, sessions: DataFrame, batch: Batch, now: int) -> None:
         """Show the table as of ``now``. More data in that very tick can still undo an expiry."""
-        changed = sessions.where(self._has_changed(now))
-        if not changed.isEmpty():
-            self.table.upsert(latest_sessions(changed, now), batch, check_keys=False)
+        changed = sessions.where(self._change_tick() <= now)
+        self.table.upsert(latest_sessions(changed, now), batch, check_keys=False)
 
-    def _has_changed(self, now: int | None) -> Column:
+    def _change_tick(self) -> Column:
+        """When a session next differs from its row in the table; null if it is shown as expired."""
         before, expiry = self.state.notes.get("now"), F.col("expiry_tick")
-        is_due = expiry <= F.lit(now)
-        return F.col("fresh") | (is_due if before is None else is_due & (expiry > before))
+        is_shown_open = F.lit(True) if before is None else expiry > before
+        return F.when(F.col("fresh"), F.col("tick")).when(is_shown_open, expiry)
 
     def _session_counts(self, sessions: DataFrame, now: int | None) -> dict[str, int | None]:
         """A micro-batch's figures, from the row that it has left for each key."""
@@ -186,7 +190,7 @@ class ArrivalClockJob:
         now = before if now is None else now
         counts = sessions.where("latest").agg(
             F.zeroifnull(F.sum("openings")).alias("sessions_opened"),
-            F.count_if(self._has_changed(now)).alias("upserted_rows"),
+            F.count_if(self._change_tick() <= F.lit(now)).alias("upserted_rows"),
             F.count_if(F.col("expiry_tick") > F.lit(now)).alias("open_sessions"),
         )
         open_before = self.open_sessions().agg(F.count("*")).scalar()
@@ -195,8 +199,10 @@ class ArrivalClockJob:
         figures = counts.withColumns({"sessions_expired": expired, "clock_ms": clock_ms})
         return figures.first().asDict()
 
-    def _append_ticks(self, sessions: DataFrame, through: int) -> None:
-        """Append the updates and the counts of the newly complete ticks."""
+    def _complete_ticks(
+        self, sessions: DataFrame, batch: Batch | None, now: int, through: int
+    ) -> None:
+        """Append the newly complete ticks, and save only the sessions that outlive them."""
         complete = self.state.notes.get("complete")
         updates = tick_updates(sessions, through, after=complete)
         ticks = Batch(self.table.generation, through)
@@ -206,9 +212,6 @@ class ArrivalClockJob:
             not_yet_counted = F.col("opened") & (F.col("tick") > complete)
             open_before = self.state.read().agg(F.count("*") - F.count_if(not_yet_counted))
             self.metrics.append(tick_metrics(updates, open_before.scalar()), ticks)
-
-    def _save_open(self, sessions: DataFrame, batch: Batch | None, now: int, through: int) -> None:
-        """Save only the sessions that outlive the complete ticks."""
         still_open = sessions.where(F.col("latest") & (F.col("expiry_tick") > through))
         self._save(still_open, batch, now=now, complete=through)
 

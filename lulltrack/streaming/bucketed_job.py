@@ -5,15 +5,15 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lulltrack.operators.ticks import TickClock
 from lulltrack.sources.stored_table import Batch
-from lulltrack.sources.workspace import held, materialize
+from lulltrack.sources.workspace import materialize, summarized
 from lulltrack.streaming import state_history
-from lulltrack.streaming.buckets import UPDATE_SCHEMA, tick_clock_updates
+from lulltrack.streaming.buckets import CHANGE_SCHEMA, UPDATE_SCHEMA, tick_clock_updates
 from lulltrack.streaming.handover import Checkpoints
 from lulltrack.streaming.progress import Meter, ProgressLog
 from lulltrack.streaming.runner import (
@@ -31,10 +31,6 @@ ARCHIVE_SCHEMA = "id STRING, start_ms BIGINT, duration_ms BIGINT, num_events BIG
 # Every checkpoint numbers its micro-batches from 0.
 LOG_SCHEMA = f"checkpoint STRING, batch_id BIGINT, {UPDATE_SCHEMA}"
 
-_CHANGE_SCHEMA = (
-    "batch_id BIGINT, id STRING, change STRING, num_events BIGINT, start_ms BIGINT, end_ms BIGINT"
-)
-
 
 class BucketedJob(ABC):
     """Keeps each key's latest session in the table at ``table_path``.
@@ -105,7 +101,7 @@ class BucketedJob(ABC):
         if self.log is None:
             raise ValueError("this job keeps no log of its updates")
         if self.checkpoints.last_batch is None:
-            return self._spark.createDataFrame([], _CHANGE_SCHEMA)
+            return self._spark.createDataFrame([], CHANGE_SCHEMA)
         path = self.checkpoints.path
         kept = state_history.history(self._spark, path)
         batches = state_history.covered_batches(kept, first, last)
@@ -140,28 +136,22 @@ class BucketedJob(ABC):
     def _store(self, updates: DataFrame, batch: Batch) -> None:
         """Compute a micro-batch once. Every write recognizes a replay, so their order is free."""
         meter = Meter()
-        counted = meter.observe(
-            updates,
-            clock_ms=F.max("clock_ms"),
-            input_rows=F.zeroifnull(F.sum("new_events")),
-            sessions_opened=F.count_if("opened"),
-            sessions_expired=F.count_if("expired"),
-            upserted_rows=F.count_if("latest"),
-            growth=F.count_if(~F.col("was_held")) - F.count_if("expired"),
-        )
-        with held(counted) as (updates, count):
-            figures = meter.figures()
+        with summarized(updates, **_figures()) as (updates, figures):
             if self.archive and figures["sessions_expired"]:
                 self.archive.append(updates.where("expired"), batch)
-            if self.log and count:
-                place = {"checkpoint": self.checkpoints.layout.checkpoint, "batch_id": batch.number}
-                self.log.append(updates.withColumns({n: F.lit(v) for n, v in place.items()}), batch)
-            if count:
+            if figures.pop("count"):
+                self._append_to_log(updates, batch)
                 self.table.upsert(updates.where("latest"), batch, check_keys=False)
         if self.progress:
             figures["open_sessions"] = self._open_before(batch) + figures.pop("growth")
             self.progress.record(batch, skipped_rows=0, elapsed_ms=meter.elapsed_ms(), **figures)
 
+    def _append_to_log(self, updates: DataFrame, batch: Batch) -> None:
+        if self.log:
+            checkpoint, number = F.lit(self.checkpoints.layout.checkpoint), F.lit(batch.number)
+            placed = updates.withColumns({"checkpoint": checkpoint, "batch_id": number})
+            self.log.append(placed, batch)
+
     def _open_before(self, batch: Batch) -> int:
         if batch.number == 0:
             return 0
@@ -186,3 +176,14 @@ class TickStateJob(BucketedJob):
 
     def _updates(self, events: DataFrame, handed: DataFrame, buckets: int) -> DataFrame:
         return tick_clock_updates(events, buckets, self._clock, handed)
+
+
+def _figures() -> dict[str, Column]:
+    return {
+        "clock_ms": F.max("clock_ms"),
+        "input_rows": F.zeroifnull(F.sum("new_events")),
+        "sessions_opened": F.count_if("opened"),
+        "sessions_expired": F.count_if("expired"),
+        "upserted_rows": F.count_if("latest"),
+        "growth": F.count_if(~F.col("was_held")) - F.count_if("expired"),
+    }

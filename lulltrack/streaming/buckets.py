@@ -30,6 +30,9 @@ from lulltrack.streaming.combine import combine_batches, combine_in_task
 ship_by_value(__name__)
 
 SAVED_SCHEMA = "id STRING, num_events BIGINT, start_ms BIGINT, end_ms BIGINT, deadline_ms BIGINT"
+CHANGE_SCHEMA = (
+    "batch_id BIGINT, id STRING, change STRING, num_events BIGINT, start_ms BIGINT, end_ms BIGINT"
+)
 
 # One row per session that a micro-batch touched, at the time ``clock_ms``. The batch brought its
 # ``new_events``, and either ``opened`` it, found that it ``was_held`` in the state, or was handed
@@ -95,19 +98,29 @@ def tick_clock_updates(
 
 
 def unpack_sessions(buckets: DataFrame) -> DataFrame:
-    """One row of ``SAVED_SCHEMA`` per session in a row's ``sessions``, with its other columns."""
+    """One row of ``SAVED_SCHEMA`` per session in each bucket's saved ``sessions``."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            tables = [_unpacked(packed.as_buffer()) for packed in batch["sessions"]]
-            owners = np.repeat(np.arange(len(batch)), [len(table) for table in tables])
-            others, sessions = batch.drop_columns("sessions").take(owners), pa.concat_tables(tables)
-            names = others.column_names + sessions.column_names
-            yield from pa.table(others.columns + sessions.columns, names).to_batches()
+        for batch in batches:
+            for packed in batch["sessions"]:
+                yield from _unpacked(packed.as_py()).to_batches()
+
+    return buckets.select("sessions").mapInArrow(unpack, SAVED_SCHEMA)
+
+
+def compare_versions(buckets: DataFrame) -> DataFrame:
+    """Rows of ``CHANGE_SCHEMA`` from each bucket as saved ``before`` and ``after`` a batch."""
 
-    carried = [f"{name} {kind}" for name, kind in buckets.drop("sessions").dtypes]
-    filled = buckets.where(F.col("sessions").isNotNull())
-    return filled.mapInArrow(unpack, ", ".join([*carried, SAVED_SCHEMA]))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, *versions in zip(*batch.columns):
+                before, after = (_unpacked(packed.as_py()) for packed in versions)
+                for change, sessions in _differences(before, after).items():
+                    sessions = sessions.add_column(0, "batch_id", pa.repeat(number, len(sessions)))
+                    sessions = sessions.add_column(2, "change", pa.repeat(change, len(sessions)))
+                    yield from sessions.drop_columns("deadline_ms").to_batches()
+
+    return buckets.select("batch_id", "before", "after").mapInArrow(compare, CHANGE_SCHEMA)
 
 
 def advance_on_wall_clock(
@@ -234,11 +247,23 @@ def _received(chunks: Iterable[pd.DataFrame]) -> tuple[pa.Table, pa.Table]:
 
 
 def _held(state: GroupState) -> pa.Table:
-    return _unpacked(state.get[0]) if state.exists else _SAVED.empty_table()
+    return _unpacked(state.get[0] if state.exists else None)
+
+
+def _unpacked(packed: bytes | None) -> pa.Table:
+    return pa.ipc.open_stream(packed).read_all() if packed else _SAVED.empty_table()
 
 
-def _unpacked(packed: bytes | pa.Buffer) -> pa.Table:
-    return pa.ipc.open_stream(packed).read_all()
+def _differences(before: pa.Table, after: pa.Table) -> dict[str, pa.Table]:
+    was_open = _among(after, before)
+    stayed = after.filter(was_open)
+    earlier = before.take(pc.index_in(stayed["id"], before["id"]))
+    differs = [earlier[name].to_numpy() != stayed[name].to_numpy() for name in _SUMS]
+    return {
+        "added": after.filter(~was_open),
+        "changed": stayed.filter(np.any(differs, axis=0)),
+        "removed": before.filter(~_among(before, after)),
+    }
 
 
 def _save(state: GroupState, untouched: pa.Table, still_open: pa.Table) -> pa.Table:
@@ -253,8 +278,8 @@ def _save(state: GroupState, untouched: pa.Table, still_open: pa.Table) -> pa.Ta
     return kept
 
 
-def _among(sessions: pa.Table, spans: pa.Table) -> np.ndarray:
-    return pc.is_in(sessions["id"], spans["id"]).to_numpy() if len(sessions) else np.zeros(0, bool)
+def _among(sessions: pa.Table, others: pa.Table) -> np.ndarray:
+    return pc.is_in(sessions["id"], others["id"]).to_numpy() if len(sessions) else np.zeros(0, bool)
 
 
 def _deadlines(sessions: pa.Table) -> np.ndarray:

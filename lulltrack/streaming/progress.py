@@ -46,23 +46,33 @@ REPORTED_SCHEMA = (
 )
 
 _BATCHES_PER_FOLDER = 10_000
-_LAST_REPORT_WAIT_S = 60
+_REPORT_WAIT_S = 60
 
 _logger = logging.getLogger(__name__)
 
 
 class Meter:
-    """Times a micro-batch, and counts its rows while they are being computed for other ends."""
+    """Times a micro-batch, and counts its rows while they are being read for other ends."""
 
     def __init__(self) -> None:
         self._began, self._observation = time.monotonic(), Observation()
+        self._recount: DataFrame | None = None
 
     def observe(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        self._recount = rows.agg(*named(aggregates))
         return rows.observe(self._observation, *named(aggregates))
 
     def figures(self) -> dict[str, int | None]:
-        """The aggregates, as of the first action on the observed rows."""
-        return self._observation.get
+        """The aggregates, as of the first action on the observed rows.
+
+        They come by a queue from which a busy Spark may drop them. Rather than wait for ever, this
+        then reads the rows again.
+        """
+        seen: list[dict] = []
+        waiter = threading.Thread(target=lambda: seen.append(self._observation.get), daemon=True)
+        waiter.start()
+        waiter.join(_REPORT_WAIT_S)
+        return seen[0] if seen else self._recount.first().asDict()
 
     def elapsed_ms(self) -> int:
         return round((time.monotonic() - self._began) * SECOND_MS)
@@ -156,7 +166,7 @@ class _Listener(StreamingQueryListener):
     def await_reports(self) -> None:
         """Reports travel apart from their query, so the last may come after it has stopped."""
         if not self._query.result().isActive:
-            self._ended.wait(_LAST_REPORT_WAIT_S)
+            self._ended.wait(_REPORT_WAIT_S)
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         """The run is known from the query that ``follow`` starts."""

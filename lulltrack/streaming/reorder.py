@@ -16,9 +16,8 @@ from lulltrack.defaults import LATENESS_MS
 from lulltrack.operators.events import is_on_time
 from lulltrack.operators.ticks import TickClock
 from lulltrack.sources.stored_table import Batch, StoredTable
-from lulltrack.sources.workspace import held
+from lulltrack.sources.workspace import summarized
 from lulltrack.streaming.arrival_clock import STATE_RETENTION_S, ArrivalClockJob
-from lulltrack.streaming.progress import Meter
 from lulltrack.streaming.runner import LIVE, RunOptions, each_batch, start_query
 
 BUFFER_SCHEMA = "id STRING, event_ms BIGINT"
@@ -47,7 +46,7 @@ class ReorderingJob:
         if delay_ms < 0:
             raise ValueError(f"the delay cannot be negative: {delay_ms}")
         self.sessions = ArrivalClockJob(spark, table_path, clock, **outputs)
-        self.table = self.sessions.table
+        self.table, self.progress = self.sessions.table, self.sessions.progress
         self.set_aside = StoredTable.ensure(
             spark, set_aside_path or f"{self.table.path}/set-aside", SET_ASIDE_SCHEMA
         )
@@ -59,32 +58,23 @@ class ReorderingJob:
     def start(self, events: DataFrame, options: RunOptions = LIVE) -> StreamingQuery:
         """Start the job from where it last stopped. A row with a null id only moves the clock."""
         writer = each_batch(events.select("id", "event_ms", "arrived_ms"), self._advance)
-        checkpoint, progress = self.table.companion("reorder-checkpoint"), self.sessions.progress
-        return start_query(
-            events.sparkSession, writer, "sessions", checkpoint, options, progress=progress
-        )
+        spark, checkpoint = events.sparkSession, self.table.companion("reorder-checkpoint")
+        return start_query(spark, writer, "sessions", checkpoint, options, progress=self.progress)
 
     def _advance(self, events: DataFrame, batch: Batch) -> None:
         """Apply one micro-batch. The buffer is written last, so a replay sees what this run saw."""
         if self.buffer.has_applied(batch):
             return
-        released, meter = self.buffer.notes.get("released"), Meter()
-        is_accepted = F.col("reason").isNull()
-        judged = meter.observe(
+        released, is_accepted = self.buffer.notes.get("released"), F.col("reason").isNull()
+        watermark = F.max(F.when(is_accepted, F.col("event_ms"))) - self._delay_ms
+        with summarized(
             events.withColumn("reason", self._reason(released)),
-            watermark_tick=self._clock.tick(F.max(F.when(is_accepted, self._watermark()))),
+            through=F.greatest(self._clock.tick(watermark) - 1, F.lit(released)),
             set_aside=F.count("reason"),
-        )
-        with held(judged) as (judged, count):
-            figures = meter.figures() if count else {}
-            if figures.get("set_aside"):
+        ) as (judged, figures):
+            if figures["set_aside"]:
                 self.set_aside.append(judged.where(~is_accepted), batch)
-            if (tick := figures.get("watermark_tick")) is not None:
-                through = tick - 1 if released is None else max(tick - 1, released)
-                self._release(judged.where(is_accepted).select("id", "event_ms"), through, batch)
-
-    def _watermark(self) -> Column:
-        return F.col("event_ms") - self._delay_ms
+            self._release(judged.where(is_accepted), figures["through"], batch)
 
     def _reason(self, released: int | None) -> Column:
         return (
@@ -93,13 +83,14 @@ class ReorderingJob:
             .when(self._clock.tick("event_ms") <= F.lit(released), "overtaken")
         )
 
-    def _release(self, accepted: DataFrame, through: int, batch: Batch) -> None:
-        waiting = accepted.union(self.buffer.read())
-        is_due = self._clock.tick("event_ms") <= through
+    def _release(self, accepted: DataFrame, through: int | None, batch: Batch) -> None:
+        """Apply the waiting events up to a tick, which is unknown until one has been accepted."""
+        waiting = accepted.select("id", "event_ms").union(self.buffer.read())
+        is_due = self._clock.tick("event_ms") <= F.lit(through)
         # The clock runs through the released ticks even if the last of them has no event.
         beat = waiting.sparkSession.range(1, numPartitions=1).select(
-            F.lit(None), F.lit(through * self._clock.tick_ms)
+            F.lit(None), F.lit(through).cast("bigint") * self._clock.tick_ms
         )
-        due = waiting.where(is_due).union(beat)
+        due = waiting.union(beat).where(is_due)
         self.sessions.advance(due.withColumn("arrived_ms", F.col("event_ms")), batch)
         self.buffer.overwrite(waiting.where(~is_due), batch, {"released": through})

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lulltrack.streaming.buckets import unpack_sessions
+from lulltrack.streaming.buckets import compare_versions, unpack_sessions
 
 _TOTALS = ("num_events", "start_ms", "end_ms")
 
@@ -32,7 +32,7 @@ def history(spark: SparkSession, checkpoint: str) -> History:
 
 def saved_sessions(spark: SparkSession, checkpoint: str, batch: int) -> DataFrame:
     """The sessions that were open after a micro-batch, each with its ``deadline_ms``."""
-    return unpack_sessions(_state(spark, checkpoint, batchId=batch).select("sessions"))
+    return unpack_sessions(_state(spark, checkpoint, batchId=batch))
 
 
 def state_changes(
@@ -50,25 +50,10 @@ def state_changes(
         before = _state(spark, checkpoint, batchId=first - 1)
         versions = versions.union(before.select("bucket", "sessions", F.lit(first - 1)))
 
-    # A bucket's version is what its own batch left, and what the next batch to write it found.
-    replaced_in = F.lead("batch_id").over(Window.partitionBy("bucket").orderBy("batch_id"))
-    versions = versions.select(F.array(replaced_in, "batch_id").alias("batches"), "sessions")
-    sides = unpack_sessions(versions).select(
-        F.posexplode("batches").alias("side", "batch_id"), "id", *_TOTALS
-    )
-    was_found = F.col("side") == 0
-    compared = (
-        sides.where(F.col("batch_id").between(first, last))
-        .groupBy("batch_id", "id")
-        .agg(_totals_where(was_found, "before"), _totals_where(~was_found, "after"))
-        .where(~F.col("before").eqNullSafe(F.col("after")))
-    )
-    return compared.select(
-        "batch_id",
-        "id",
-        _change(F.isnotnull("before"), F.isnotnull("after")).alias("change"),
-        *[F.coalesce("after", "before")[name].alias(name) for name in _TOTALS],
-    )
+    # Sessions are compared inside their bucket, so those that did not change never become rows.
+    previous = F.lag("sessions").over(Window.partitionBy("bucket").orderBy("batch_id"))
+    pairs = versions.withColumns({"before": previous, "after": F.col("sessions")})
+    return compare_versions(pairs.where(F.col("batch_id") >= first))
 
 
 def covered_batches(kept: History, first: int | None, last: int | None) -> tuple[int, int]:
@@ -89,7 +74,8 @@ def mismatches(changes: DataFrame, updates: DataFrame) -> DataFrame:
     announced = ended.groupBy("batch_id", "id").agg(
         _totals_where(F.col("was_held"), "resumed"), _totals_where(~F.col("expired"), "left_open")
     )
-    expected = _change(F.isnotnull("resumed"), F.isnotnull("left_open"))
+    before, after = F.isnotnull("resumed"), F.isnotnull("left_open")
+    expected = F.when(before & after, "changed").when(after, "added").when(before, "removed")
     # A session can gain events and expire in one batch, so its closing row may count more.
     agrees = F.when(expected == "removed", F.col("num_events") <= F.col("resumed.num_events"))
     agrees = agrees.otherwise(F.struct(*_TOTALS) == F.col("left_open"))
@@ -112,8 +98,3 @@ def _totals_where(condition: Column, name: str) -> Column:
     """The totals of a group's one row that meets a condition; null if there is none."""
     totals = [F.max(F.when(condition, F.col(total))).alias(total) for total in _TOTALS]
     return F.when(F.bool_or(condition), F.struct(*totals)).alias(name)
-
-
-def _change(open_before: Column, open_after: Column) -> Column:
-    stayed_open = F.when(open_before & open_after, "changed")
-    return stayed_open.when(open_after, "added").when(open_before, "removed")

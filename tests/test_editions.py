@@ -65,11 +65,9 @@ def test_a_stopped_publication_shows_all_or_nothing(spark, editions, monkeypatch
 
 def test_another_catalog_can_name_the_editions_but_not_mistake_them(spark, editions, tmp_path):
     editions.publish(MONDAY, frame(spark, FIRST, EDITION_SCHEMA))
-    again = Editions(spark, f"{editions.name}_again", editions.path)
+    again = Editions(spark, f"{editions.name}_again", editions.path, buckets=4)
     again.register()
     assert again.buckets == 3 and bag(spark.table(again.name)) == AFTER_FIRST
-    with pytest.raises(ValueError, match="have 3 buckets"):
-        Editions(spark, "other", editions.path, buckets=4)
     with pytest.raises(ValueError, match="another table"):
         Editions(spark, editions.name, f"{tmp_path}/elsewhere").merged(spark.table(again.name))
 

@@ -2,11 +2,13 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from lulltrack.operators.events import events_or_blanks
 from lulltrack.operators.ticks import TickClock
 from lulltrack.plans import streams, streams_sql
 from lulltrack.streaming.arrival_clock import ArrivalClockJob
+from lulltrack.streaming.progress import Meter
 from lulltrack.streaming.runner import CATCH_UP, RunOptions, await_all
 from lulltrack.streaming.wall_clock import WallClockJob
 from tests.support import EVENT, Inbox, bag, crash, forget_last_commit, query, wait_for
@@ -74,6 +76,14 @@ def test_no_crash_loses_or_repeats_a_row(job, inbox, monkeypatch):
     assert bag(job.progress.read().select(COUNTS)) == bag([*LOGGED, (4, 0, 0, 0, 0, 0, 1)])
 
 
+def test_figures_that_never_come_are_counted_again(spark, monkeypatch):
+    monkeypatch.setattr("lulltrack.streaming.progress._REPORT_WAIT_S", 0.1)
+    meter = Meter()
+    observed = meter.observe(spark.range(5), input_rows=F.count("*"))
+    assert meter.figures() == {"input_rows": 5}
+    assert observed.count() == 5
+
+
 def test_a_log_begun_later_counts_the_sessions_already_open(spark, tmp_path):
     inbox, table = Inbox(spark, tmp_path / "events", EVENT), f"{tmp_path}/table"
     await_all(WallClockJob(spark, table).start(inbox.deliver([("a", 1), ("b", 1)]), CATCH_UP))

@@ -16,6 +16,8 @@ from tests.support import bag, lose_cached_rows_before_writes, query, sql_of
         "stream_dedup_sessions",
         "stream_active_keys",
         "stream_feed_silence",
+        "stream_state_changes",
+        "stream_reordered_session_table",
     ],
 )
 def test_losing_cached_rows_changes_no_result(spark, awkward_dir, monkeypatch, name):

@@ -62,7 +62,7 @@ def test_files_out_of_order_give_the_ordered_table_across_crashes(
 
 
 def test_rows_that_cannot_be_applied_are_set_aside_with_their_reason(spark, inbox, tmp_path):
-    job = ReorderingJob(spark, f"{tmp_path}/table", delay_ms=10, clock=CLOCK)
+    job = ReorderingJob(spark, f"{tmp_path}/table", 10, CLOCK, progress_path=f"{tmp_path}/progress")
     stream = inbox.deliver(
         [("future", 9_000, 5), ("late", 4, 15)],
         [("a", 5, 15), ("a", 39, 39), ("held", 40, 40), (None, 50, 50)],
@@ -74,3 +74,5 @@ def test_rows_that_cannot_be_applied_are_set_aside_with_their_reason(spark, inbo
         (reason, reason) for reason in ("future", "late", "overtaken")
     )
     assert bag(job.table.read()) == bag([("a", 34, 2, False)])
+    released = job.progress.read().select("batch_id", "input_rows")
+    assert bag(released) == bag(enumerate([0, 2, 0, 0]))

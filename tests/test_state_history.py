@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lulltrack.operators.ticks import TickClock
 from lulltrack.streaming.bucketed_job import TickStateJob
+from lulltrack.streaming.buckets import CHANGE_SCHEMA
 from lulltrack.streaming.runner import CATCH_UP, await_all
 from lulltrack.streaming.state_history import (
     History,
@@ -36,7 +37,6 @@ CHANGES = [
     (3, "stays", "removed", 2, 1, 30),
     (3, "returns", "removed", 1, 41, 41),
 ]
-CHANGE = "batch_id LONG, id STRING, change STRING, num_events LONG, start_ms LONG, end_ms LONG"
 
 
 @pytest.fixture(scope="module")
@@ -83,7 +83,7 @@ def test_each_kind_of_mismatch_is_named(spark, job):
         (0, "returns", "added", 2, 3, 3),
         (2, "stranger", "added", 1, 0, 0),
     ]
-    found = mismatches(frame(spark, forged + CHANGES[3:], CHANGE), job.log.read())
+    found = mismatches(frame(spark, forged + CHANGES[3:], CHANGE_SCHEMA), job.log.read())
     assert bag(found) == bag(
         [
             (0, "stays", "no_change"),

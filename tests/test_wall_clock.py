@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import re
 import subprocess
 import sys
@@ -13,6 +14,7 @@ from pyspark import cloudpickle
 from lulltrack.functions.clock import DAY_MS
 from lulltrack.plans import streams
 from lulltrack.sources.lines import LINE_SCHEMA, socket_lines
+from lulltrack.streaming.buckets import wall_clock_updates
 from lulltrack.streaming.combine import combine_in_task
 from lulltrack.streaming.runner import CATCH_UP, RunOptions, await_all, stop_when_drained
 from lulltrack.streaming.sinks import merge_into_catalog
@@ -94,6 +96,22 @@ def test_data_beats_an_overdue_timer_and_no_row_is_late(inbox, tmp_path):
     ]
 
 
+def test_buckets_of_keys_give_the_updates_of_one_timer_per_key(inbox, tmp_path):
+    draw = random.Random(0)
+    sizes = (900, 50, 0, 600)
+    batches = [[(str(draw.randrange(500)), draw.randint(-99, 99)) for _ in range(n)] for n in sizes]
+    stream = inbox.deliver(*batches)
+
+    def run(updates, name):
+        seen, folder = [], str(tmp_path / name)
+        await_all(start_updates(updates, lambda rows, _: seen.append(bag(rows)), folder, CATCH_UP))
+        return seen
+
+    per_key = session_updates(stream, idle_ms=1)
+    per_bucket = wall_clock_updates(stream, buckets=7, idle_ms=1).select(per_key.columns)
+    assert run(per_bucket, "buckets") == run(per_key, "keys") != []
+
+
 def test_the_merge_does_not_double_the_state_and_a_replay_counts_nothing(spark, inbox, tmp_path):
     job = WallClockJob(spark, str(tmp_path / "table"), DAY_MS, str(tmp_path / "archive"))
     running = job.start(inbox.deliver([("a", 1), ("b", 2), ("a", 4)]), CATCH_UP)
