@@ -157,6 +157,21 @@ def stream_timer_state(
     return job.open_sessions().select("id", "num_events", "end_ms")
 
 
+def stream_expiry_after_restart(spark: SparkSession, data_dir: str, idle_ms: int = 1) -> DataFrame:
+    """Per key, what the archive holds once a job that came back to no input has closed it all."""
+    folder = new_folder(spark, "restart")
+    job = WallClockJob(spark, f"{folder}/sessions", idle_ms, f"{folder}/archive", moving_start=True)
+    events = inputs.as_events(stream_table(spark, data_dir, "session_events"))
+    await_all(job.start(events, CATCH_UP))
+    stop_when_drained(job.start(events, RunOptions(trigger_ms=100)))
+    closed = job.archive.read().groupBy("id").agg(
+        F.sum("num_events").alias("num_events"),
+        F.min("start_ms").alias("start_ms"),
+        F.max(F.col("start_ms") + F.col("duration_ms")).alias("end_ms"),
+    )
+    return closed.join(job.table.read().select("id", "expired"), "id", "full_outer")
+
+
 def stream_state_handover(
     spark: SparkSession,
     data_dir: str,

@@ -177,6 +177,12 @@ released AS (
 {tick_history("released", "SELECT tick FROM watermark")}
 {LATEST_SESSIONS}"""
 
+STREAM_EXPIRY_AFTER_RESTART = f"""
+WITH {EVENTS}
+SELECT id, count(*) AS num_events, min(event_ms) AS start_ms, max(event_ms) AS end_ms,
+       true AS expired
+FROM kept GROUP BY id"""
+
 STREAM_STATE_HANDOVER = f"""
 WITH {ARRIVALS}, {STORED},
 saved AS (SELECT *, deadline_ms < epoch_ms(now()) AS overdue FROM session_state),

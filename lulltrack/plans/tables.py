@@ -15,8 +15,8 @@ from lulltrack.operators.sessions import duration
 from lulltrack.operators.update_log import TOTALS
 from lulltrack.operators.upsert import upsert
 from lulltrack.plans import inputs
-from lulltrack.sources.datasets import SCHEMAS, read_table
-from lulltrack.sources.editions import Editions
+from lulltrack.sources.datasets import SCHEMAS, read_table, table_bytes
+from lulltrack.sources.editions import BUCKET_BYTES, Editions
 from lulltrack.sources.replay import parts_by
 from lulltrack.sources.stored_table import Batch, StoredTable
 from lulltrack.sources.workspace import new_folder
@@ -43,7 +43,9 @@ def publish_session_table(
     Given the ``name`` and ``path`` of an earlier run, it goes on with the first unpublished date.
     """
     name = name or f"sessions_{uuid.uuid4().hex}"
-    editions = Editions(spark, name, path or new_folder(spark, "editions"))
+    size = sum(table_bytes(spark, data_dir, one) for one in ("session_table", "session_updates"))
+    buckets = max(spark.sparkContext.defaultParallelism, size // BUCKET_BYTES)
+    editions = Editions(spark, name, path or new_folder(spark, "editions"), buckets)
     editions.begin_with(read_table(spark, data_dir, "session_table"))
     log = update_log.keyed_updates(read_table(spark, data_dir, "session_updates"))
     dated = update_log.with_fired_ms(log, inputs.fired(spark, data_dir))
