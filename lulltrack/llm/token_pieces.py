@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -21,12 +21,15 @@ ship_by_value(__name__)
 
 ID_TYPE = np.dtype("<u4")
 
-_TEXT_BYTES_AT_ONCE = 16 * 2**20
+_TEXT_BYTES_AT_ONCE = 8 * 2**20
 _WORDS_AT_ONCE = 512
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 _IDS = pa.list_(pa.uint32())
 # Words whose ids show whether a tokenizer treats each word on its own.
-_PROBES = ["Tracking", "it's", "12.5", "(caf\xe9)", "the", "sessions", string.ascii_lowercase]
+_PROBES = ["Tracking", "it's", "12.5", "(caf\xe9)", "sessions"]
+# The Latin letters, none of which composes with another, and the marks that most often end a word.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+_STOPS = ".,"
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -58,8 +61,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 class TextEncoder:
     """Gives texts the ids of a ``tokenizers`` definition, with two shortcuts where it allows them.
 
-    If white space only separates words, each distinct word of a batch is encoded once. If words of
-    the letters a to z reach the model unchanged, they skip the normalizer and the pre-tokenizer.
+    If white space only separates words, each distinct word of a batch is encoded once. If a word of
+    Latin letters reaches the model letter by letter and apart from a final stop, it is spelled for
+    the model from a table, which spares it the slow normalizer and pre-tokenizer.
     """
 
     def __init__(self, definition: bytes) -> None:
@@ -68,43 +72,75 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
+        self._model, self._spelling = self._tokenizer.model, self._spelled_letters()
+        self._letters = "".join(map(chr, self._spelling))
+
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         apart = list(chain.from_iterable(map(self._of_text, _PROBES)))
         self.by_word = all(token.split() == [token] for token in added) and all(
             self._of_text(gap.join(["", *_PROBES, ""])) == apart for gap in string.whitespace
         )
-        self._has_plain_words = not any(map(str.isalpha, added)) and all(
-            self._of_plain_word(word) == self._of_text(word) for word in _PROBES[-3:]
+        self.by_letter = (
+            bool(self._letters)
+            and all(token.strip(_LETTERS + _STOPS) for token in added)
+            and all(
+                self._of_text(word + stop) == self._of_letters(word) + self._of_text(stop)
+                for word in (self._letters, self._letters[::-1])
+                for stop in ("", *_STOPS)
+            )
         )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and where each text's begin and the last one's end."""
-        if not self.by_word:
+        if self.by_word:
+            lists = _word_by_word(texts, self._of_stopped if self.by_letter else self._of_words)
+        else:
             lists = pa.array((self._of_text(text.as_py()) for text in texts), _IDS, size=len(texts))
-            return lists.values.to_numpy(), lists.offsets.to_numpy()
-        split = pc.ascii_split_whitespace(texts)
-        words = split.values.dictionary_encode()
-        lists = self._of_words(words.dictionary).take(words.indices)
-        return lists.values.to_numpy(), lists.offsets.to_numpy()[split.offsets.to_numpy()]
+        return lists.values.to_numpy(), lists.offsets.to_numpy()
+
+    def _spelled_letters(self) -> dict[int, str]:
+        """What the model is shown for each letter that reaches it in one piece."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        spelling = {}
+        for letter in _LETTERS if splitter else "":
+            normal = normalizer.normalize_str(letter) if normalizer else letter
+            if len(pieces := splitter.pre_tokenize_str(normal)) == 1:
+                spelling[ord(letter)] = pieces[0][0]
+        return spelling
+
+    def _of_stopped(self, words: pa.Array) -> pa.Array:
+        parted = pc.replace_substring_regex(words, f"^([{self._letters}]+)([{_STOPS}])$", r"\1 \2")
+        return _word_by_word(parted, self._of_parts)
+
+    def _of_parts(self, parts: pa.Array) -> pa.Array:
+        is_plain = np.array(pc.match_substring_regex(parts, f"^[{self._letters}]+$"))
+        plain = np.array(parts.filter(is_plain))
+        spelled = pa.array(map(self._of_letters, plain), _IDS, size=len(plain))
+        lists = pa.concat_arrays([spelled, self._of_words(parts.filter(~is_plain))])
+        return lists.take(np.argsort(np.argsort(~is_plain, kind="stable")))
 
     def _of_words(self, words: pa.Array) -> pa.Array:
-        is_plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words))
-        is_plain = is_plain.to_numpy(zero_copy_only=False) & self._has_plain_words
-        plain, others = words.filter(is_plain), words.filter(~is_plain)
-        parts = [pa.array(map(self._of_plain_word, plain.to_pylist()), _IDS, size=len(plain))]
-        for low in range(0, len(others), _WORDS_AT_ONCE):
-            some = others.slice(low, _WORDS_AT_ONCE).to_pylist()
+        lists = [pa.array([], _IDS)]
+        for low in range(0, len(words), _WORDS_AT_ONCE):
+            some = words.slice(low, _WORDS_AT_ONCE).to_pylist()
             found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             starts = np.searchsorted(found.word_ids, np.arange(len(some) + 1)).astype(np.int32)
-            parts.append(pa.ListArray.from_arrays(starts, pa.array(found.ids, pa.uint32())))
-        return pa.concat_arrays(parts).take(np.argsort(np.argsort(~is_plain, kind="stable")))
+            lists.append(pa.ListArray.from_arrays(starts, pa.array(found.ids, pa.uint32())))
+        return pa.concat_arrays(lists)
 
     def _of_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _of_plain_word(self, word: str) -> list[int]:
-        return [token.id for token in self._model.tokenize(word)]
+    def _of_letters(self, word: str) -> list[int]:
+        return [token.id for token in self._model.tokenize(word.translate(self._spelling))]
+
+
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Each text's list of ids, from those that ``encode`` gives the distinct words of all."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.values.dictionary_encode()
+    lists = encode(words.dictionary).take(words.indices)
+    return pa.ListArray.from_arrays(lists.offsets.take(split.offsets), lists.values)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:

@@ -24,7 +24,7 @@ from tests.support import bag, frame
 
 # Made-up scraps that tempt a tokenizer to look across the edge of a word.
 SCRAPS = [*" \t\n\r\x0b\x0c\x1c\x85\xa0\u2003", *"aJ's\u03a3\u01301.<\u0301\u030c\x00"]
-SCRAPS += ["the", "<|endoftext|>"]
+SCRAPS += ["the", "The", "\xc9t\xe9", ",", "<|endoftext|>"]
 
 
 def plain_pieces(rows: list[tuple], file: str, capacity: int) -> list[tuple]:
@@ -97,9 +97,10 @@ def test_the_search_ends_only_where_no_step_is_left(before):
 def test_the_shortcuts_give_the_tokenizers_own_ids(tokenizer_dir, name, by_word):
     draw = random.Random(0)
     texts = ["".join(draw.choices(SCRAPS, k=draw.randint(0, 12))) for _ in range(5_000)]
+    texts += [f"{letter} a{letter}, {letter}{letter}b." for letter in map(chr, range(0x400))]
     tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/{name}.json")
     encoder = TextEncoder(tokenizer.to_str().encode())
-    assert encoder.by_word == by_word
+    assert encoder.by_word == by_word and encoder.by_letter
     for batch in (pa.array(texts)[7:], pa.array([""]), pa.array(["plain"])):
         ids, starts = encoder.encode(batch)
         assert [own.tolist() for own in np.split(ids, starts[1:-1])] == [
