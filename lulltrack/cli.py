@@ -21,9 +21,8 @@ from lulltrack.sources.stored_table import StoredTable
 from lulltrack.streaming.handover import Checkpoints
 from lulltrack.streaming.progress import ProgressLog
 from lulltrack.streaming.runner import RunOptions, await_all, stop_when_idle
-from lulltrack.streaming.sinks import session_table
 from lulltrack.streaming.state_history import state_changes
-from lulltrack.streaming.tracking import CLOCKS, require_clock, track_lines
+from lulltrack.streaming.tracking import CLOCKS, track_lines
 from lulltrack.streaming.wall_clock import WallClockJob
 
 
@@ -140,41 +139,33 @@ def _spark(arguments: argparse.Namespace) -> SparkSession:
     return SparkSession.builder.appName("lulltrack").config(map=settings).getOrCreate()
 
 
-def _line_source(arguments: argparse.Namespace, table: StoredTable) -> DataFrame:
-    spark, bound = table.spark, {"batch_bytes": arguments.batch_bytes}
+def _line_source(arguments: argparse.Namespace) -> DataFrame:
+    spark, bound = _spark(arguments), {"batch_bytes": arguments.batch_bytes}
     if arguments.socket:
         return socket_lines(spark, *arguments.socket)
     if arguments.follow:
-        return followed_lines(spark, arguments.follow, table.companion("bookmarks"), **bound)
+        return followed_lines(spark, arguments.follow, **bound)
     if arguments.text:
         return text_lines(spark, arguments.text, **bound)
     return stamped_lines(spark, arguments.lines, **bound)
 
 
 def _track(arguments: argparse.Namespace) -> None:
-    clock = arguments.clock or ("arrival" if arguments.lines else "wall")
-    require_clock(clock, arguments.delay)
     if arguments.progress:
         logging.basicConfig(format="%(asctime)s %(message)s")
         logging.getLogger(ProgressLog.__module__).setLevel(logging.INFO)
-    table = session_table(_spark(arguments), arguments.table)
-    lines = _line_source(arguments, table)
-    if arguments.reset:
-        # The source is known to open, and is opened again because its bookmarks start afresh too.
-        table.reset()
-        lines = _line_source(arguments, table)
-
     name, catches_up = arguments.name, arguments.until_caught_up
     if arguments.follow and catches_up:
         options, wait = RunOptions(name, trigger_ms=0), stop_when_idle
     else:
         options, wait = RunOptions(name, arguments.trigger, catches_up), await_all
     query = track_lines(
-        lines,
+        _line_source(arguments),
         arguments.table,
-        clock=clock,
+        clock=arguments.clock or ("arrival" if arguments.lines else "wall"),
         idle_ms=arguments.idle,
         delay_ms=arguments.delay,
+        reset=arguments.reset,
         log_path=arguments.log,
         progress_path=arguments.progress,
         options=options,

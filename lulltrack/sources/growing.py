@@ -1,22 +1,21 @@
 """A streaming source for text files that are still being written, such as logs.
 
-The source's offset is how far each file has been scanned. A line belongs to the range of bytes in
-which its line end begins, and that range's task looks back for the line's beginning. So planning
-takes only the files' sizes, a file can be cut anywhere among micro-batches and tasks, and an
-unfinished line simply waits. Files are opened through PyArrow, by the driver and the executors.
+The source's offset says how far each file has been scanned. A file is known by its first bytes and
+not by its name alone, so it is followed through a renaming, and another that takes its name begins
+at 0. Files are opened through PyArrow, by the driver and by the executors.
 """
 
 from __future__ import annotations
 
-import json
 import os
-import time
+import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
+from typing import NamedTuple
 from urllib.parse import urlsplit
 
-import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -26,24 +25,86 @@ from pyspark.sql.types import StructType
 
 from lulltrack.defaults import BATCH_BYTES
 from lulltrack.functions.shipping import ship_by_value
+from lulltrack.sources.line_ranges import lines_ending_in
 
 ship_by_value(__name__)
 
 FOLLOWED_SCHEMA = "file STRING, byte_offset BIGINT, line STRING, arrived_at TIMESTAMP"
 TASK_BYTES = 32 * 2**20
 
-_FETCH_BYTES = 4 * 2**20
-# The lines of this many bytes are cut in well under a millisecond, and share one look at the clock.
-_STAMP_BYTES = 32 * 2**10
-_CR, _LF = b"\r\n"
+_HEAD_BYTES = 1_024
 
-Positions = dict[str, int]
+
+class Head(NamedTuple):
+    """A file's size and its first bytes."""
+
+    size: int
+    content: bytes
+
+    @classmethod
+    def of(cls, file: pa.NativeFile) -> Head:
+        size = file.size()
+        return cls(size, file.read_at(min(size, _HEAD_BYTES), 0))
+
+    def checksum(self, position: int) -> int:
+        return zlib.crc32(self.content[:position])
+
+
+class Scanned(NamedTuple):
+    """How far a file has been scanned, under which name, and the checksum of its head so far."""
+
+    name: str
+    position: int
+    checksum: int
+
+    def could_be(self, head: Head) -> bool:
+        return head.size >= self.position and head.checksum(self.position) == self.checksum
+
+
+class Offset(NamedTuple):
+    """The files after so many micro-batches, each under a key that it keeps for good."""
+
+    step: int
+    files: dict[str, Scanned]
+
+    @classmethod
+    def of(cls, saved: dict) -> Offset:
+        return cls(saved["step"], {key: Scanned(*file) for key, file in saved["files"].items()})
+
+    def position(self, key: str) -> int:
+        return self.files[key].position if key in self.files else 0
+
+    def advanced(self, heads: dict[str, Head], budget: int) -> Offset:
+        """The next offset. What a short backlog leaves of its share goes to the longer ones."""
+        names = self.located(heads)
+        names |= {f"{self.step}/{name}": name for name in heads.keys() - names.values()}
+        backlogs = sorted((heads[names[key]].size - self.position(key), key) for key in names)
+        files = {}
+        for served, (backlog, key) in enumerate(backlogs):
+            share = min(backlog, -(-budget // (len(backlogs) - served)))
+            budget -= share
+            if position := self.position(key) + share:
+                files[key] = Scanned(names[key], position, heads[names[key]].checksum(position))
+        return self if files == self.files else Offset(self.step + 1, files)
+
+    def located(self, heads: dict[str, Head]) -> dict[str, str]:
+        """The present name of each file that is still there."""
+        names = {
+            key: file.name
+            for key, file in self.files.items()
+            if file.name in heads and file.could_be(heads[file.name])
+        }
+        unclaimed = heads.keys() - names.values()
+        for key in sorted(self.files.keys() - names.keys(), key=self.position, reverse=True):
+            if renamed := [name for name in unclaimed if self.files[key].could_be(heads[name])]:
+                names[key] = min(renamed)
+                unclaimed.remove(names[key])
+        return names
 
 
 def followed_lines(
     spark: SparkSession,
     folder: str,
-    bookmarks: str,
     pattern: str = "*",
     batch_bytes: int = BATCH_BYTES,
     task_bytes: int = TASK_BYTES,
@@ -55,18 +116,15 @@ def followed_lines(
     ``arrived_at`` is when it was read. No micro-batch advances by more than ``batch_bytes``, which
     all files with a backlog share evenly.
 
-    Files must match ``pattern`` and not begin with a dot or an underscore. They may only grow: one
-    that shrinks fails the query, one that is gone is forgotten, and a new name is a new file.
-
-    Spark does not tell a source where a restarted query stands before asking how far to go, so the
-    source notes that in the folder ``bookmarks``, which belongs to one query.
+    Files must match ``pattern`` and not begin with a dot or an underscore. A log may be rotated to
+    another such name: its rest is read there, and its successor from the start. So is a file that
+    was emptied and written anew, unless it is already as long and has the same first kilobyte.
     """
     if min(batch_bytes, task_bytes) < 1:
         raise ValueError("a micro-batch and a task must be allowed at least one byte")
     spark.dataSource.register(FollowedFiles)
-    sizes = {"batch_bytes": batch_bytes, "task_bytes": task_bytes}
     reader = spark.readStream.format(FollowedFiles.name()).options(
-        folder=absolute(folder), bookmarks=absolute(bookmarks), pattern=pattern, **sizes
+        folder=absolute(folder), pattern=pattern, batch_bytes=batch_bytes, task_bytes=task_bytes
     )
     return reader.load().select(
         "file",
@@ -86,48 +144,11 @@ def open_folder(path: str) -> fs.FileSystem:
     return fs.SubTreeFileSystem(root, system)
 
 
-def file_sizes(folder: fs.FileSystem, pattern: str = "*") -> Positions:
-    """The size of each visible file in a folder, which need not exist yet."""
+def visible_files(folder: fs.FileSystem, pattern: str = "*") -> dict[str, fs.FileInfo]:
+    """The files in a folder, which need not exist yet, by name."""
     entries = folder.get_file_info(fs.FileSelector("", allow_not_found=True))
     visible = [entry for entry in entries if entry.is_file and entry.base_name[0] not in "._"]
-    return {file.base_name: file.size for file in visible if fnmatchcase(file.base_name, pattern)}
-
-
-def next_positions(reached: Positions, sizes: Positions, budget: int) -> Positions:
-    """How far to go in each file. What a short backlog leaves of its share goes to the longer."""
-    backlogs = sorted((size - reached.get(name, 0), name) for name, size in sizes.items())
-    positions = {}
-    for served, (backlog, name) in enumerate(backlogs):
-        if backlog < 0:
-            raise OSError(f"{name} has shrunk below the {reached[name]} bytes already read")
-        share = min(backlog, -(-budget // (len(backlogs) - served)))
-        positions[name] = reached.get(name, 0) + share
-        budget -= share
-    return dict(sorted(positions.items()))
-
-
-def lines_ending_in(file: pa.NativeFile, start: int, stop: int) -> Iterator[pa.RecordBatch]:
-    """``byte_offset``, ``line`` and ``read_us`` of the lines whose line end begins in a range."""
-    after_cr = start > 0 and file.read_at(1, start - 1) == b"\r"
-    # The pieces of the line in progress; unknown until the first line end calls for them.
-    unfinished: list[bytes] | None = None
-    for low in range(start, stop, _FETCH_BYTES):
-        fetched, found = file.read_at(min(_FETCH_BYTES, stop - low), low), []
-        if low + len(fetched) < min(low + _FETCH_BYTES, stop):
-            raise OSError(f"a followed file has shrunk below {stop} bytes")
-        for skip in range(0, len(fetched), _STAMP_BYTES):
-            text, at = fetched[skip : skip + _STAMP_BYTES], low + skip
-            if after_cr and text[0] == _LF:
-                text, at = text[1:], at + 1
-            after_cr = text.endswith(b"\r")
-            if whole := _through_last_line_end(text):
-                head = b"".join(_line_so_far(file, at) if unfinished is None else unfinished)
-                found.append(_stamped_lines(head + text[:whole], at - len(head)))
-                unfinished = []
-            if unfinished is not None:
-                unfinished.append(text[whole:])
-        if found:
-            yield pa.concat_batches(found)
+    return {file.base_name: file for file in visible if fnmatchcase(file.base_name, pattern)}
 
 
 class FollowedFiles(DataSource):
@@ -146,9 +167,9 @@ class FollowedFiles(DataSource):
 
 @dataclass
 class _Ranges(InputPartition):
-    """One task's work: the name, start and stop of each of its ranges."""
+    """One task's work: the file, start and stop of each of its ranges."""
 
-    value: list[tuple[str, int, int]]
+    value: list[tuple[Scanned, int, int]]
 
 
 class _Reader(DataSourceStreamReader):
@@ -156,104 +177,66 @@ class _Reader(DataSourceStreamReader):
         self._folder, self._pattern = options["folder"], options["pattern"]
         self._batch_bytes = int(options["batch_bytes"])
         self._task_bytes = int(options["task_bytes"])
-        self._bookmark = _Bookmark(options["bookmarks"])
-
-    def initialOffset(self) -> Positions:
-        return {}
-
-    def latestOffset(self) -> Positions:
-        sizes = file_sizes(open_folder(self._folder), self._pattern)
-        return next_positions(self._bookmark.positions(), sizes, self._batch_bytes)
-
-    def partitions(self, start: Positions, end: Positions) -> list[_Ranges]:
-        """Tasks of equal size, each with part of a large file or with several small ones."""
+        self._reached = Offset(0, {})
+        # By name, size and time of change, so that a file at rest is not opened at every trigger.
+        self._heads: dict[tuple[str, int, int], Head] = {}
+
+    def initialOffset(self) -> dict:
+        return Offset(0, {})._asdict()
+
+    def latestOffset(self) -> dict:
+        reached, heads = self._reached, self._look()
+        if len(reached.located(heads)) < len(reached.files):
+            # A file that seems gone may only have been renamed in the middle of that look.
+            heads = self._look()
+        return reached.advanced(heads, self._batch_bytes)._asdict()
+
+    def partitions(self, start: dict, end: dict) -> list[_Ranges]:
+        """Tasks of equal size, each with part of a large file or with several small ones.
+
+        A restarted query calls this before it asks how far to go, and so tells where it stands.
+        """
+        before, self._reached = Offset.of(start), Offset.of(end)
         tasks, room = [_Ranges([])], self._task_bytes
-        for name, stop in end.items():
-            low = start.get(name, 0)
-            if low > stop:
-                raise OSError(f"the bookmarks are behind the checkpoint in {name}")
-            while low < stop:
+        for key, file in self._reached.files.items():
+            low = before.position(key)
+            while low < file.position:
                 if not room:
                     tasks.append(_Ranges([]))
                     room = self._task_bytes
-                high = min(stop, low + room)
-                tasks[-1].value.append((name, low, high))
+                high = min(file.position, low + room)
+                tasks[-1].value.append((file, low, high))
                 low, room = high, room - (high - low)
-        self._bookmark.move_to(end)
         return tasks
 
     def read(self, partition: _Ranges) -> Iterator[pa.RecordBatch]:
         folder = open_folder(self._folder)
-        for name, start, stop in partition.value:
-            with folder.open_input_file(name) as file:
+        for scanned, start, stop in partition.value:
+            with self._open(folder, scanned) as file:
                 for lines in lines_ending_in(file, start, stop):
-                    yield lines.add_column(0, "file", pa.repeat(name, len(lines)))
-
-
-class _Bookmark:
-    """The end of the last micro-batch that Spark has planned, kept in numbered files."""
-
-    def __init__(self, folder: str) -> None:
-        self._folder = folder
-        self._positions: Positions | None = None
-        self._own_file: str | None = None
-
-    def positions(self) -> Positions:
-        if self._positions is None:
-            folder = open_folder(self._folder)
-            self._positions = {}
-            if number := self._last_number(folder):
-                with folder.open_input_stream(str(number)) as saved:
-                    self._positions = json.loads(saved.read())
-        return self._positions
-
-    def move_to(self, positions: Positions) -> None:
-        if positions == self.positions():
-            return
-        folder = open_folder(self._folder)
-        folder.base_fs.create_dir(folder.base_path)
-        name = str(self._last_number(folder) + 1)
-        with folder.open_output_stream(f".{name}") as draft:
-            draft.write(json.dumps(positions).encode())
-        folder.move(f".{name}", name)
-        if self._own_file:
-            folder.delete_file(self._own_file)
-        self._positions, self._own_file = positions, name
-
-    @staticmethod
-    def _last_number(folder: fs.FileSystem) -> int:
-        return max(map(int, filter(str.isdigit, file_sizes(folder))), default=0)
-
-
-def _through_last_line_end(text: bytes) -> int:
-    return max(text.rfind(_CR), text.rfind(_LF)) + 1
-
-
-def _line_so_far(file: pa.NativeFile, position: int) -> list[bytes]:
-    """The bytes between a position and the last line end before it, in pieces."""
-    pieces = []
-    for high in range(position, 0, -_STAMP_BYTES):
-        low = max(0, high - _STAMP_BYTES)
-        text = file.read_at(high - low, low)
-        pieces.append(text[_through_last_line_end(text) :])
-        if len(pieces[-1]) < len(text):
-            break
-    return pieces[::-1]
-
-
-def _stamped_lines(text: bytes, position: int) -> pa.RecordBatch:
-    """Cut whole lines, which begin at a position in their file."""
-    data = np.frombuffer(text, np.uint8)
-    is_break = (data == _CR) | (data == _LF)
-    breaks = np.flatnonzero(is_break)
-    is_last_byte = (data[breaks] == _LF) | (data.take(breaks + 1, mode="clip") != _LF)
-    starts = np.append(0, breaks[is_last_byte] + 1)
-    bounds = np.append(0, (breaks - np.arange(len(breaks)))[is_last_byte]).astype(np.int32)
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data[~is_break])]
-    return pa.record_batch(
-        {
-            "byte_offset": position + starts[:-1],
-            "line": pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers),
-            "read_us": np.full(len(starts) - 1, time.time_ns() // 1_000),
-        }
-    )
+                    yield lines.add_column(0, "file", pa.repeat(scanned.name, len(lines)))
+
+    def _look(self) -> dict[str, Head]:
+        folder, earlier, self._heads = open_folder(self._folder), self._heads, {}
+        for name, entry in visible_files(folder, self._pattern).items():
+            if (version := (name, entry.size, entry.mtime_ns)) in earlier:
+                self._heads[version] = earlier[version]
+            else:
+                with suppress(FileNotFoundError), folder.open_input_file(name) as file:
+                    self._heads[version] = Head.of(file)
+        return {name: head for (name, *_), head in self._heads.items()}
+
+    def _open(self, folder: fs.FileSystem, scanned: Scanned) -> pa.NativeFile:
+        """Open a file, also if it has been renamed since its micro-batch was planned."""
+
+        def names() -> Iterator[str]:
+            yield scanned.name
+            yield from visible_files(folder, self._pattern)
+
+        for name in names():
+            with suppress(FileNotFoundError):
+                file = folder.open_input_file(name)
+                if scanned.could_be(Head.of(file)):
+                    return file
+                file.close()
+        raise FileNotFoundError(f"{scanned.name} was removed or rewritten before it could be read")

@@ -53,7 +53,8 @@ def land_text(blocks: DataFrame, folder: str) -> None:
 
     Every file begins with a byte order mark, so that no reader takes a payload's U+FEFF for one.
     """
-    payloads = blocks.where(F.col("payload") != "")
+    # This merges no partitions, but keeps Spark from numbering local rows before it divides them.
+    payloads = blocks.where(F.col("payload") != "").coalesce(2**31 - 1)
     begins_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
     mark = F.when(begins_file, "\N{BYTE ORDER MARK}").otherwise("")
     texts = payloads.select(F.concat(mark, without_final_line_end("payload")))

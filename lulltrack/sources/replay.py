@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lulltrack.sources.files import Files
-from lulltrack.sources.growing import absolute, file_sizes, open_folder
+from lulltrack.sources.growing import absolute, open_folder, visible_files
 from lulltrack.sources.workspace import scratch_folder
 
 MAX_DELIVERIES = 1_000
@@ -79,7 +79,7 @@ def append_text(blocks: DataFrame, folder: str, file: Column, order: Sequence[st
     goes on after the bytes that its first attempt wrote.
     """
     folder = absolute(folder)
-    sizes = file_sizes(open_folder(folder))
+    sizes = {name: entry.size for name, entry in visible_files(open_folder(folder)).items()}
 
     def append(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = open_folder(folder)

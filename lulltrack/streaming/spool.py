@@ -20,7 +20,7 @@ class LineSpool:
 
     def start(self, folder: str, options: RunOptions = LIVE, **source: str | int) -> StreamingQuery:
         """Follow a folder from where the last run stopped, with options of ``followed_lines``."""
-        lines = followed_lines(self._spark, folder, f"{self._path}/bookmarks", **source)
+        lines = followed_lines(self._spark, folder, **source)
         writer = lines.writeStream.format("parquet").option("path", f"{self._path}/lines")
         return start_query(self._spark, writer, "spool", f"{self._path}/checkpoint", options)
 

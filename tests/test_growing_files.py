@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import re
 import time
 from itertools import pairwise
@@ -10,7 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lulltrack.plans import streams, streams_sql
-from lulltrack.sources import growing
+from lulltrack.sources import line_ranges
+from lulltrack.sources.growing import Head, Offset
+from lulltrack.sources.line_ranges import lines_ending_in
 from lulltrack.sources.lines import land_text, text_lines
 from lulltrack.streaming.runner import CATCH_UP, RunOptions, await_all, each_batch, start_query
 from lulltrack.streaming.spool import LineSpool
@@ -33,10 +36,10 @@ def plain_lines(text: bytes) -> list[tuple[int, bytes]]:
 def test_a_file_may_be_cut_at_any_byte(text, cuts, fetch_bytes, stamp_bytes):
     found = []
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(growing, "_FETCH_BYTES", fetch_bytes)
-        patch.setattr(growing, "_STAMP_BYTES", stamp_bytes)
+        patch.setattr(line_ranges, "_FETCH_BYTES", fetch_bytes)
+        patch.setattr(line_ranges, "_STAMP_BYTES", stamp_bytes)
         for start, stop in pairwise(sorted({0, *(min(cut, len(text)) for cut in cuts), len(text)})):
-            for lines in growing.lines_ending_in(pa.BufferReader(text[:stop]), start, stop):
+            for lines in lines_ending_in(pa.BufferReader(text[:stop]), start, stop):
                 found += zip(lines["byte_offset"].to_pylist(), lines["line"].to_pylist())
     assert found == plain_lines(text)
 
@@ -44,21 +47,36 @@ def test_a_file_may_be_cut_at_any_byte(text, cuts, fetch_bytes, stamp_bytes):
 def test_lines_of_one_task_are_stamped_as_they_are_read():
     began_us = time.time_ns() // 1_000
     text = b"a line\n" * 500_000
-    lines = pa.Table.from_batches(growing.lines_ending_in(pa.BufferReader(text), 0, len(text)))
+    lines = pa.Table.from_batches(lines_ending_in(pa.BufferReader(text), 0, len(text)))
     stamps = lines["read_us"].to_pylist()
     assert began_us <= stamps[0] and stamps == sorted(stamps) and len(set(stamps)) > 100
 
 
+def advanced(offset: Offset, budget: int = 1_000, **files: bytes) -> Offset:
+    return offset.advanced({name: Head(len(text), text) for name, text in files.items()}, budget)
+
+
+def ranges(before: Offset, after: Offset) -> dict[str, tuple[int, int]]:
+    return {file.name: (before.position(key), file.position) for key, file in after.files.items()}
+
+
 def test_files_share_a_micro_batch_evenly():
-    sizes = {"done": 5, "short": 12, "long": 900, "new": 500}
-    reached = {"done": 5, "short": 10, "long": 100, "gone": 7}
-    assert growing.next_positions(reached, sizes, 102) == sizes | {"long": 150, "new": 50}
-    with pytest.raises(OSError, match="long has shrunk"):
-        growing.next_positions(reached, {"long": 99}, 102)
+    before = advanced(Offset(0, {}), done=b"d" * 5, short=b"s" * 10, long=b"l" * 100, gone=b"g")
+    after = advanced(before, 102, done=b"d" * 5, short=b"s" * 12, long=b"l" * 900, new=b"n" * 500)
+    expected = {"done": (5, 5), "short": (10, 12), "long": (100, 150), "new": (0, 50)}
+    assert ranges(before, after) == expected
+
+
+def test_a_file_is_known_by_its_first_bytes():
+    files = {"log": b"monday", "old": b"sunday", "twin": b"monday", "cut": b"long text", "new": b""}
+    before = advanced(Offset(0, {}), **files)
+    assert advanced(before, **files) == before
+    after = advanced(before, log=b"tuesday", old=b"monday 2", twin=b"monday", cut=b"long")
+    assert ranges(before, after) == {"log": (0, 7), "old": (6, 8), "twin": (6, 6), "cut": (0, 4)}
 
 
 def test_appended_lines_are_stored_once_in_bounded_batches_across_restarts(spark, tmp_path):
-    folder, spool, ends = tmp_path / "logs", LineSpool(spark, f"{tmp_path}/spool"), []
+    folder, spool = tmp_path / "logs", LineSpool(spark, f"{tmp_path}/spool")
     folder.mkdir()
 
     def run_after(**appended: bytes) -> None:
@@ -71,19 +89,22 @@ def test_appended_lines_are_stored_once_in_bounded_batches_across_restarts(spark
             running.processAllAvailable()
         finally:
             running.stop()
-        offsets = [progress.sources[0].endOffset for progress in running.recentProgress]
-        ends.extend(sum(map(int, re.findall(r"\d+", offset))) for offset in offsets)
 
     # The byte 0xFF is deliberately not UTF-8.
     run_after(a=f"{MARK}one\n\n{'long ' * 6}\r".encode(), other=b"no\n", _a=b"no\n")
-    forget_last_commit(f"{tmp_path}/spool/checkpoint")
     run_after(a=b"\ncaf\xc3", b=b" new \xff\r\n")
-    run_after(a=b"\xa9\nunfinished and longer than a batch")
+    # The job crashes, and a log is rotated before the lost micro-batch is read again.
+    forget_last_commit(f"{tmp_path}/spool/checkpoint")
+    (folder / "b").rename(folder / "b1")
+    run_after(a=b"\xa9\nunfinished and longer than a batch", b1=b"rest\n", b=b"successor\n")
 
     assert bag(spool.read().drop("arrived_at")) == bag(
         [("a", 0, f"{MARK}one"), ("a", 7, ""), ("a", 8, "long " * 6), ("a", 40, "caf\xe9")]
-        + [("b", 0, " new \N{REPLACEMENT CHARACTER}")]
+        + [("b", 0, " new \N{REPLACEMENT CHARACTER}"), ("b1", 8, "rest"), ("b", 0, "successor")]
     )
+    planned = (tmp_path / "spool" / "checkpoint" / "offsets").glob("[0-9]*")
+    offsets = [Offset.of(json.loads(file.read_text().splitlines()[-1])) for file in planned]
+    ends = sorted(sum(map(offset.position, offset.files)) for offset in offsets)
     assert max(after - before for before, after in pairwise([0, *ends])) == 16
 
 
@@ -96,8 +117,7 @@ def test_the_files_of_the_feeds_give_the_lines_of_the_sql(spark, request, tables
 
 def test_landed_text_keeps_a_leading_mark_and_is_read_in_bounded_batches(spark, tmp_path):
     payloads = [f"{MARK}a\n{MARK}a", "\nb", f"{MARK}{MARK}"]
-    for payload in payloads:
-        land_text(frame(spark, [(payload,)], "payload STRING"), f"{tmp_path}/inbox")
+    land_text(frame(spark, zip(payloads), "payload STRING"), f"{tmp_path}/inbox")
     seen = []
     lines = text_lines(spark, f"{tmp_path}/inbox", batch_bytes=1).select("line")
     writer = each_batch(lines, lambda rows, _: seen.append([row.line for row in rows.collect()]))
