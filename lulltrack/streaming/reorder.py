@@ -61,6 +61,15 @@ class ReorderingJob:
         spark, checkpoint = events.sparkSession, self.table.companion("reorder-checkpoint")
         return start_query(spark, writer, "sessions", checkpoint, options, progress=self.progress)
 
+    def flush(self) -> None:
+        """Release all held events of the stopped job, once no earlier one can come any more.
+
+        The table is then that of a backfill of all accepted events.
+        """
+        last = self.buffer.read().agg(F.max(self._clock.tick("event_ms"))).first()[0]
+        if last is not None:
+            self._release(self.buffer.read().limit(0), last, Batch("flush", last))
+
     def _advance(self, events: DataFrame, batch: Batch) -> None:
         """Apply one micro-batch. The buffer is written last, so a replay sees what this run saw."""
         if self.buffer.has_applied(batch):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lulltrack.operators.ticks import TickClock
+from lulltrack.streaming.arrival_clock import ArrivalClockJob
 from lulltrack.streaming.reorder import ReorderingJob
 from lulltrack.streaming.runner import CATCH_UP, await_all
 from tests.support import (
@@ -14,6 +15,7 @@ from tests.support import (
     bag,
     crash,
     forget_last_commit,
+    frame,
     gap_sessions,
     times_by_key,
 )
@@ -60,6 +62,12 @@ def test_files_out_of_order_give_the_ordered_table_across_crashes(
     assert bag(job.buffer.read()) == bag(row[:2] for row in events + files[4] if row[1] >= 190)
     assert job.set_aside.read().isEmpty()
 
+    backfilled = ArrivalClockJob(spark, f"{tmp_path}/backfilled", CLOCK)
+    backfilled.backfill(frame(spark, events + files[4], DELIVERED_EVENT))
+    for _ in range(2):
+        job.flush()
+        assert bag(job.table.read()) == bag(backfilled.table.read()) and job.buffer.read().isEmpty()
+
 
 def test_rows_that_cannot_be_applied_are_set_aside_with_their_reason(spark, inbox, tmp_path):
     job = ReorderingJob(spark, f"{tmp_path}/table", 10, CLOCK, progress_path=f"{tmp_path}/progress")
