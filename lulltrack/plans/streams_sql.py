@@ -189,11 +189,10 @@ saved AS (SELECT *, deadline_ms < epoch_ms(now()) AS overdue FROM session_state)
 spans AS (
     SELECT id, num_events, start_ms, end_ms, true AS carried FROM saved WHERE NOT overdue
     UNION ALL
-    SELECT id, 1, arrived_ms, arrived_ms, arrived_ms < epoch_ms(TIMESTAMP '2025-03-07')
-    FROM arrivals
+    SELECT id, 1, NULL, arrived_ms, arrived_ms < epoch_ms(TIMESTAMP '2025-03-07') FROM arrivals
 ),
 candidates AS (
-    SELECT id, max(end_ms) - min(start_ms) AS duration_ms,
+    SELECT id, max(end_ms) - coalesce(min(start_ms), min(end_ms)) AS duration_ms,
            CAST(sum(num_events) AS BIGINT) AS num_events, false AS expired,
            CAST(coalesce(sum(num_events) FILTER (carried), 0) AS BIGINT) AS carried_events,
            0 AS age

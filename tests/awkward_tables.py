@@ -150,7 +150,9 @@ class _Maker(random.Random):
         for key in [*self.sample(KEYS, 9), "idle", "unseen"]:
             end_ms = self.choice([self.moment_ms(), self.moment_ms(20) - HOUR_MS, MIDNIGHT_MS * 2])
             length_ms, count, _ = self.totals()
-            rows.append((key, count, end_ms - length_ms, end_ms, self.moment_ms(1) - HOUR_MS))
+            due_ms = self.moment_ms(1) - HOUR_MS
+            deadline_ms = end_ms if end_ms == MIDNIGHT_MS * 2 else due_ms
+            rows.append((key, count, end_ms - length_ms, end_ms, deadline_ms))
         return rows
 
     def session_updates(self) -> list[tuple]:
