@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from lulltrack.sources.lines import socket_lines, stamped_lines, text_lines
 from lulltrack.sources.stored_table import StoredTable
 from lulltrack.streaming.handover import Checkpoints
 from lulltrack.streaming.progress import ProgressLog
-from lulltrack.streaming.runner import RunOptions, await_all, stop_when_idle
+from lulltrack.streaming.runner import RunOptions, await_all, found_nothing
 from lulltrack.streaming.state_history import state_changes
 from lulltrack.streaming.tracking import CLOCKS, track_lines
 from lulltrack.streaming.wall_clock import WallClockJob
@@ -154,23 +155,22 @@ def _track(arguments: argparse.Namespace) -> None:
     if arguments.progress:
         logging.basicConfig(format="%(asctime)s %(message)s")
         logging.getLogger(ProgressLog.__module__).setLevel(logging.INFO)
-    name, catches_up = arguments.name, arguments.until_caught_up
-    if arguments.follow and catches_up:
-        options, wait = RunOptions(name, trigger_ms=0), stop_when_idle
-    else:
-        options, wait = RunOptions(name, arguments.trigger, catches_up), await_all
-    query = track_lines(
+    # Followed files cannot tell Spark where their input ends, so they are caught up batch by batch.
+    stepwise = bool(arguments.follow) and arguments.until_caught_up
+    start = partial(
+        track_lines,
         _line_source(arguments),
         arguments.table,
         clock=arguments.clock or ("arrival" if arguments.lines else "wall"),
         idle_ms=arguments.idle,
         delay_ms=arguments.delay,
-        reset=arguments.reset,
         log_path=arguments.log,
         progress_path=arguments.progress,
-        options=options,
+        options=RunOptions(arguments.name, arguments.trigger, arguments.until_caught_up, stepwise),
     )
-    wait(query)
+    await_all(query := start(reset=arguments.reset))
+    while stepwise and not found_nothing(query.lastProgress):
+        await_all(query := start())
 
 
 def _show(arguments: argparse.Namespace) -> None:

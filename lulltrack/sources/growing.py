@@ -113,8 +113,10 @@ def followed_lines(
 
     LF, CRLF or a lone CR ends a line, and text after a file's last line end waits for its own. A
     line keeps all else, also a leading U+FEFF; only bytes that are not UTF-8 become U+FFFD.
-    ``arrived_at`` is when it was read. No micro-batch advances by more than ``batch_bytes``, which
-    all files with a backlog share evenly.
+    ``arrived_at`` is when it was read, so a line that is read again after a failure gets a new one.
+
+    No micro-batch advances by more than ``batch_bytes``, which all files with a backlog share
+    evenly. Spark cannot learn where this input ends: told to catch up, it runs one micro-batch.
 
     Files must match ``pattern`` and not begin with a dot or an underscore. A log may be rotated to
     another such name: its rest is read there, and its successor from the start. So is a file that

@@ -137,6 +137,7 @@ def advance_on_wall_clock(
 
     has_data = _among(held, spans)
     touched = has_data | (_deadlines(held) < now)
+    # A deadline of now lets the new data continue a session, and then sets its timer afresh.
     resumed = _with(held, deadline_ms=np.where(has_data, now, _deadlines(held))).filter(touched)
     restarts = _among(handed, spans) & (_deadlines(handed) > now)
     handed = _with(handed, deadline_ms=np.where(restarts, now, _deadlines(handed)))

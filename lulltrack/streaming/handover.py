@@ -73,7 +73,7 @@ class Checkpoints:
 
     @property
     def has_run(self) -> bool:
-        return self._last_number(f"{self.path}/offsets") is not None
+        return self._last_planned() is not None
 
     @property
     def must_skip(self) -> bool:
@@ -113,23 +113,22 @@ class Checkpoints:
 
         The change takes effect in one step at the end, and the old checkpoint stays as it is.
         """
-        layout = self._divided(_new_name(), partitions, buckets)
-        if self.has_run:
-            layout = replace(layout, took_over=True)
-            self._copy_progress(layout)
-        self._switch(layout, self.open_sessions())
+        finished = 0 if self.must_skip else self.last_batch
+        layout = replace(self._divided(_new_name(), partitions, buckets), took_over=self.has_run)
+        sessions = self.open_sessions()
+        if self._last_planned() != finished:
+            raise RuntimeError("a micro-batch is unfinished; run the job until it has caught up")
+        if layout.took_over:
+            self._copy_progress(finished, layout)
+        self._switch(layout, sessions)
 
-    def _copy_progress(self, layout: Layout) -> None:
+    def _copy_progress(self, batch: int, layout: Layout) -> None:
         """Plan the new checkpoint's first micro-batch to end where the old one has come to.
 
         Spark finds it unfinished and runs it first, and the job then leaves out its events.
         """
         old, new = self.path, self._table.companion(layout.checkpoint)
-        planned = self._last_number(f"{old}/offsets")
-        only_taken_over = planned == 0 and self.layout.took_over
-        if planned != self.last_batch and not only_taken_over:
-            raise RuntimeError("a micro-batch is unfinished; run the job until it has caught up")
-        version, details, *offsets = self._files.read_text(f"{old}/offsets/{planned}").split("\n")
+        version, details, *offsets = self._files.read_text(f"{old}/offsets/{batch}").split("\n")
         if version != "v1":
             raise RuntimeError(f"cannot take over from offsets in the format {version}")
         details = json.loads(details)
@@ -160,6 +159,9 @@ class Checkpoints:
         self._files.make_folder(folder)
         return folder
 
+    def _last_planned(self) -> int | None:
+        return self._last_number(f"{self.path}/offsets")
+
     def _last_number(self, folder: str) -> int | None:
         return max(map(int, filter(str.isdigit, self._files.names(folder))), default=None)
 

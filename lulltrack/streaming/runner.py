@@ -134,39 +134,31 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def stop_when_idle(query: StreamingQuery, timeout_s: float | None = None) -> None:
-    """Stop a query once a trigger has found no input.
-
-    This is how to catch up on followed files, which cannot tell Spark where their input ends.
-    """
-    _stop_when(_is_idle, query, timeout_s)
-
-
 def stop_when_drained(query: StreamingQuery, timeout_s: float | None = None) -> None:
     """Stop a query with timers once a trigger has found no input and left no state."""
-    _stop_when(_is_drained, query, timeout_s)
-
-
-def _stop_when(
-    done: Callable[[StreamingQueryProgress], bool], query: StreamingQuery, timeout_s: float | None
-) -> None:
     give_up_at = None if timeout_s is None else time.monotonic() + timeout_s
     try:
         while not query.awaitTermination(0.05):
-            if (progress := query.lastProgress) is not None and done(progress):
+            if _is_drained(query.lastProgress):
                 return
             if give_up_at is not None and time.monotonic() > give_up_at:
-                raise TimeoutError(f"{query.name} still has work after {timeout_s} s")
+                raise TimeoutError(f"{query.name} still has input or state after {timeout_s} s")
     finally:
         query.stop()
 
 
-def _is_idle(progress: StreamingQueryProgress) -> bool:
-    return all(source.startOffset == source.endOffset for source in progress.sources)
+def found_nothing(progress: StreamingQueryProgress, source: int = 0) -> bool:
+    """Whether a trigger asked a source for input and got none. A replayed batch does not ask."""
+    offsets = progress.sources[source]
+    return "latestOffset" in progress.durationMs and offsets.startOffset == offsets.endOffset
 
 
-def _is_drained(progress: StreamingQueryProgress) -> bool:
-    return _is_idle(progress) and not any(state.numRowsTotal for state in progress.stateOperators)
+def _is_drained(progress: StreamingQueryProgress | None) -> bool:
+    return (
+        progress is not None
+        and all(found_nothing(progress, source) for source in range(len(progress.sources)))
+        and not any(operator.numRowsTotal for operator in progress.stateOperators)
+    )
 
 
 @contextmanager

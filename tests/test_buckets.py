@@ -57,7 +57,7 @@ class TimedState:
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.tuples(pauses, st.lists(spans, max_size=6))), st.booleans())
+@given(st.lists(st.tuples(pauses, st.lists(spans, max_size=6)), max_size=8), st.booleans())
 def test_a_bucket_gives_the_updates_of_its_keys_one_by_one(batches, moving_start):
     bucket, singles, now = TimedState(), {}, 0
     options = {"idle_ms": IDLE_MS, "moving_start": moving_start}

@@ -52,7 +52,7 @@ def test_a_followed_file_is_tracked_through_a_move_then_audited_and_published(
     def track_after(text: str) -> None:
         with open(tmp_path / "logs" / "feed", "a", encoding="utf-8") as file:
             file.write(text)
-        outputs = ["--table", table, "--log", log, "--progress", progress]
+        outputs = ["--table", table, "--log", log, "--progress", progress, "--batch-bytes", "6"]
         main(["track", "--follow", str(tmp_path / "logs"), *outputs, "--until-caught-up"])
 
     track_after("a b a\nspl")

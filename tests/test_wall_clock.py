@@ -5,6 +5,7 @@ import re
 import subprocess
 import sys
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -133,6 +134,18 @@ def test_timers_fire_without_input_and_each_session_is_archived_once(spark, inbo
     assert job.open_sessions().count() == 0
 
 
+def test_a_replayed_empty_batch_does_not_pass_for_a_drained_job(spark, inbox, tmp_path):
+    job = WallClockJob(spark, str(tmp_path / "table"), 1, partitions=1)
+    await_all(job.start(inbox.deliver([("a", 1)]), CATCH_UP))
+    await_all(job.start(inbox.stream, CATCH_UP))
+    # A crash during a micro-batch without input leaves the last offsets planned once more.
+    offsets, last = Path(job.checkpoints.path) / "offsets", job.checkpoints.last_batch
+    (offsets / str(last + 1)).write_text((offsets / str(last)).read_text())
+
+    stop_when_drained(job.start(inbox.deliver([("b", 2)]), RunOptions(trigger_ms=50)), 120)
+    assert bag(job.table.read()) == bag([("a", 0, 1, True), ("b", 0, 1, True)])
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_text_files_give_each_word_its_count(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
