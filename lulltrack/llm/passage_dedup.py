@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from lulltrack.functions.shipping import ship_by_value
 from lulltrack.llm.documents import attach, identity, named, per_row, spread, text_bytes
-from lulltrack.llm.steps import ragged_range, whole_groups, written
+from lulltrack.llm.steps import only_result, ragged_range, whole_groups, written
 from lulltrack.llm.suffix_array import longest_next_factors, longest_previous_factors, sort_suffixes
 
 ship_by_value(__name__)
@@ -73,13 +73,13 @@ def remove_repeated_passages(
     keys = identity()
     search = partial(_repeated_spans, keep_first=keep_first, bucket_variants=bucket_variants)
     texts = spread(docs).select(*named(keys), text_bytes().alias("bytes"))
-    findings = search(texts, length)
+    findings = only_result(lambda: search(texts, length), "spans")
     if report_words:
         symbols = texts.withColumn("bytes", per_row(_word_symbols, "BINARY", F.col("bytes")))
+        window = report_words * _SYMBOL.itemsize
+        repeats = only_result(lambda: search(written(symbols, "words"), window), "word-spans")
         covered = F.aggregate("spans", F.expr("0L"), lambda total, span: total + _whole_words(span))
-        words = search(written(symbols, "words"), report_words * _SYMBOL.itemsize).select(
-            *keys, covered.alias("words")
-        )
+        words = repeats.select(*keys, covered.alias("words"))
         findings = written(findings.join(words, list(keys), "full_outer"), "findings")
 
     joined, found = attach(docs, keys, findings)
@@ -100,7 +100,7 @@ def _repeated_spans(
     marks = reduce(DataFrame.union, _marks(pieces, length, grams, keep_first, bucket_variants))
     listed = F.collect_list(F.array("start", "windows", "sign")).alias("marks")
     spans = per_row(partial(_covered, length=length), _SPANS, F.col("marks")).alias("spans")
-    return written(marks.groupBy("doc", "tag").agg(listed).select("doc", "tag", spans), "spans")
+    return marks.groupBy("doc", "tag").agg(listed).select("doc", "tag", spans)
 
 
 def _marks(

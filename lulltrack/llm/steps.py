@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lulltrack.functions.shipping import ship_by_value
+from lulltrack.sources.files import Files
 from lulltrack.sources.workspace import scratch_folder
 
 ship_by_value(__name__)
@@ -17,6 +19,8 @@ ship_by_value(__name__)
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SALTS = 256
 
+_WRITTEN_ON_THE_WAY: ContextVar[list[str]] = ContextVar("written_on_the_way")
+
 
 def written(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared folder and read them back, so that they survive lost executors.
@@ -25,14 +29,37 @@ def written(rows: DataFrame, purpose: str) -> DataFrame:
     chain of steps needs the disk of its largest step and not that of all together.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
+    folder = scratch_folder(spark, purpose)
+    _WRITTEN_ON_THE_WAY.get([]).append(folder)
     setting = spark.conf.get(_FREE_SHUFFLE_FILES)
     spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        rows.write.parquet(f"{folder}/rows", compression="zstd")
     finally:
         spark.conf.set(_FREE_SHUFFLE_FILES, setting)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def only_result(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Write the result of a computation, and remove the tables that it wrote on the way."""
+    folders: list[str] = []
+    outer = _WRITTEN_ON_THE_WAY.set(folders)
+    try:
+        rows = compute()
+    finally:
+        _WRITTEN_ON_THE_WAY.reset(outer)
+    result = written(rows, purpose)
+    for folder in folders:
+        Files(rows.sparkSession, folder).remove(folder)
+    return result
+
+
+def chained(rows: DataFrame, steps: Mapping[str, Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply named steps in turn. Each result is written, and removed once the next one is."""
+    if not steps:
+        return rows
+    *earlier, (name, last) = steps.items()
+    return only_result(lambda: last(chained(rows, dict(earlier))), name)
 
 
 def with_sum_before(

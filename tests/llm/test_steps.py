@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 from hypothesis import given
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from lulltrack.llm.components import component_roots
 from lulltrack.llm.sampling import labelled_sample
-from lulltrack.llm.steps import whole_groups, with_sum_before
+from lulltrack.llm.steps import chained, whole_groups, with_sum_before, written
+from lulltrack.sources.workspace import shared_folder
 from tests.llm.corpus import documents
 from tests.support import bag, frame
 
@@ -55,3 +57,16 @@ def test_components_are_found_however_long_their_chains(spark):
     groups = component_roots(frame(spark, links, "a BIGINT, b BIGINT")).groupBy("root")
     found = groups.agg(F.sort_array(F.collect_list("node"))).drop("root")
     assert bag(found) == bag([(sorted(chain),), (sorted(star),)])
+
+
+def test_a_chain_keeps_only_its_last_table_and_those_it_was_given(spark):
+    def folders():
+        return set(Path(shared_folder(spark)).iterdir())
+
+    def step(rows):
+        return written(rows.selectExpr("id + 1 AS id"), "on-the-way")
+
+    start = written(spark.range(2), "given")
+    before = folders()
+    assert bag(chained(start, {"first": step, "second": step, "last": step})) == bag([(3,), (4,)])
+    assert [folder.name[:5] for folder in folders() ^ before] == ["last-"]
