@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from lulltrack.llm.language import fit_language_model, identify_languages
 from lulltrack.llm.mixing import in_training_order, schedule_documents
 from lulltrack.llm.sharding import assign_shards, write_shards
 from lulltrack.llm.simhash import drop_near_duplicates
-from lulltrack.llm.steps import written
+from lulltrack.llm.steps import chained, written
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -89,10 +90,8 @@ STAGES: list[tuple[str, Stage]] = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder."""
-    docs = read(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = written(stage(spark, docs, data_dir), name)
-    return docs
+    steps = {name: partial(stage, spark, data_dir=data_dir) for name, stage in STAGES}
+    return chained(read(spark, data_dir, "documents"), steps)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
