@@ -81,7 +81,7 @@ class ArrivalClockJob:
         self.state = StoredTable.ensure(
             spark, self.table.companion("open"), OPEN_SESSION_SCHEMA, retention_s=STATE_RETENTION_S
         )
-        self._checkpoint = self.table.companion("arrival-checkpoint")
+        self.checkpoint = self.table.companion("arrival-checkpoint")
         self._clock = clock
         saved_clock = TickClock(**self.state.notes.get("clock", asdict(clock)))
         if saved_clock != clock:
@@ -112,7 +112,7 @@ class ArrivalClockJob:
         event, but moves the clock unless its event time is null too.
         """
         writer = each_batch(events.select("id", "event_ms", "arrived_ms"), self.advance)
-        spark, checkpoint = events.sparkSession, self._checkpoint
+        spark, checkpoint = events.sparkSession, self.checkpoint
         return start_query(spark, writer, "sessions", checkpoint, options, progress=self.progress)
 
     def finish(self) -> None:

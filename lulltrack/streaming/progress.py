@@ -29,7 +29,7 @@ from lulltrack.operators.sessions import named
 from lulltrack.sources.files import Files
 from lulltrack.sources.stored_table import Batch
 
-# The job's own figures: its clock after the batch, the latest arrival if it reads arrivals, the
+# The job's own figures: its clock and the latest arrival, where the batch has shown them, the
 # rows it was given and those it skipped, the sessions it opened and closed, the rows it upserted,
 # the sessions it held afterwards, and how long it took.
 COUNTED_SCHEMA = (

@@ -32,6 +32,7 @@ class ReorderingJob:
     the delay, and 'overtaken' if their tick was released before they were read.
 
     ``outputs`` are the further paths of an ``ArrivalClockJob``, which sees the released events.
+    The two share a checkpoint, so a delay can be added later, or dropped after ``flush``.
     """
 
     def __init__(
@@ -58,7 +59,7 @@ class ReorderingJob:
     def start(self, events: DataFrame, options: RunOptions = LIVE) -> StreamingQuery:
         """Start the job from where it last stopped. A row with a null id only moves the clock."""
         writer = each_batch(events.select("id", "event_ms", "arrived_ms"), self._advance)
-        spark, checkpoint = events.sparkSession, self.table.companion("reorder-checkpoint")
+        spark, checkpoint = events.sparkSession, self.sessions.checkpoint
         return start_query(spark, writer, "sessions", checkpoint, options, progress=self.progress)
 
     def flush(self) -> None:

@@ -7,12 +7,23 @@ import time
 import pytest
 
 from lulltrack.functions.clock import DAY_MS
+from lulltrack.operators.ticks import TickClock
+from lulltrack.streaming.bucketed_job import TickStateJob
 from lulltrack.streaming.buckets import SAVED_SCHEMA
 from lulltrack.streaming.handover import Checkpoints
 from lulltrack.streaming.runner import CATCH_UP, RunOptions, await_all, stop_when_drained
 from lulltrack.streaming.state_history import history
 from lulltrack.streaming.wall_clock import WallClockJob
-from tests.support import EVENT, SESSION_ROW, Inbox, bag, crash, forget_last_commit, frame
+from tests.support import (
+    DELIVERED_EVENT,
+    EVENT,
+    SESSION_ROW,
+    Inbox,
+    bag,
+    crash,
+    forget_last_commit,
+    frame,
+)
 
 
 @pytest.fixture
@@ -106,3 +117,14 @@ def test_only_a_stopped_job_with_no_unfinished_batch_moves(reopen, inbox):
             job.move(3)
     finally:
         running.stop()
+
+
+def test_a_job_on_ticks_goes_on_after_a_move(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "arrivals", DELIVERED_EVENT)
+    job = TickStateJob(spark, f"{tmp_path}/table", TickClock(10, 20), partitions=1)
+    await_all(job.start(inbox.deliver([("a", 1, 1), ("b", 2, 2)]), CATCH_UP))
+    job.move(3)
+    await_all(job.start(inbox.stream, CATCH_UP))
+    assert bag(job.open_sessions()) == bag([("a", 1, 1, 1, 30), ("b", 1, 2, 2, 30)])
+    await_all(job.start(inbox.deliver([("a", 39, 39)]), CATCH_UP))
+    assert bag(job.table.read()) == bag([("a", 38, 2, False), ("b", 0, 1, True)])

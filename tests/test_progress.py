@@ -71,7 +71,7 @@ def test_no_crash_loses_or_repeats_a_row(job, inbox, monkeypatch):
             patch.setattr(target, step, crash)
             await_all(start(job, inbox.stream))
     await_all(start(job, inbox.stream))
-    forget_last_commit(job.table.companion("arrival-checkpoint"))
+    forget_last_commit(job.checkpoint)
     await_all(start(job, inbox.deliver(*BATCHES[2:], [])))
     assert bag(job.progress.read().select(COUNTS)) == bag([*LOGGED, (4, 0, 0, 0, 0, 0, 1)])
 

@@ -6,9 +6,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lulltrack.operators.ticks import TickClock
+from lulltrack.sources.lines import LINE_SCHEMA
+from lulltrack.sources.stored_table import StoredTable
 from lulltrack.streaming.arrival_clock import ArrivalClockJob
 from lulltrack.streaming.reorder import ReorderingJob
 from lulltrack.streaming.runner import CATCH_UP, await_all
+from lulltrack.streaming.tracking import track_lines
 from tests.support import (
     DELIVERED_EVENT,
     Inbox,
@@ -56,7 +59,7 @@ def test_files_out_of_order_give_the_ordered_table_across_crashes(
     await_all(job.start(inbox.deliver(files[3]), CATCH_UP))
     assert bag(job.table.read()) == bag(plain_table(events, through=-2))
 
-    forget_last_commit(job.table.companion("reorder-checkpoint"))
+    forget_last_commit(job.sessions.checkpoint)
     await_all(job.start(inbox.deliver(files[4]), CATCH_UP))
     assert bag(job.table.read()) == bag(plain_table(events, through=18))
     assert bag(job.buffer.read()) == bag(row[:2] for row in events + files[4] if row[1] >= 190)
@@ -84,3 +87,11 @@ def test_rows_that_cannot_be_applied_are_set_aside_with_their_reason(spark, inbo
     assert bag(job.table.read()) == bag([("a", 34, 2, False)])
     released = job.progress.read().select("batch_id", "input_rows")
     assert bag(released) == bag(enumerate([0, 2, 0, 0]))
+
+
+def test_a_delay_can_be_added_to_tracked_lines_without_counting_any_again(spark, tmp_path):
+    inbox, table = Inbox(spark, tmp_path / "lines", LINE_SCHEMA), f"{tmp_path}/table"
+    await_all(track_lines(inbox.deliver([("a a", 0)]), table, options=CATCH_UP))
+    later = inbox.deliver(*[[("a", seconds * 10**6)] for seconds in (300, 150, 999)])
+    await_all(track_lines(later, table, delay_ms=200_000, options=CATCH_UP))
+    assert bag(StoredTable(spark, table).read()) == bag([("a", 300_000, 4, True)])
