@@ -23,6 +23,9 @@ ship_by_value(__name__)
 # A path whose sessions have no more events than this is grown to its end by one task.
 STEPS_PER_TASK = 500_000
 
+# A longer session is joined to its paths in slices of about this many steps.
+STEPS_PER_SLICE = 10_000
+
 _PATHS_AT_ONCE = 10_000
 
 
@@ -84,7 +87,8 @@ def frequent_paths(
 
     Paths grow as in PrefixSpan. While a path's sessions have over ``steps_per_task`` events, a pass
     of joins splits it into its longer paths. Each smaller one is handed, with the rest of its
-    sessions, to a task that finds all its continuations. The bound changes no result.
+    sessions, to a task that finds all its continuations. The bound changes no result. The joins cut
+    a long session into slices, so one that holds much of the input is the work of many tasks.
     """
     session = ["id", "session_no"]
     cells = number_sessions(to_cells(events, gap_ms), F.col("end_ms") + gap_ms)
@@ -124,8 +128,16 @@ def frequent_paths(
 
 def _rests(reached: DataFrame, paths: DataFrame, steps: DataFrame) -> DataFrame:
     """For each of the paths, the steps that its sessions take after completing it."""
-    followed = reached.drop("length").join(paths, "path", "left_semi")
-    return followed.join(steps, ["id", "session_no"]).where(F.col("event_ms") > F.col("reached_ms"))
+    slices = F.ceil(F.col("length") / STEPS_PER_SLICE)
+    sliced = steps.withColumn("slice", F.pmod(F.xxhash64("kind", "event_ms"), slices))
+    return (
+        reached.join(paths, "path", "left_semi")
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+        .drop("length")
+        .join(sliced, ["id", "session_no", "slice"])
+        .where(F.col("event_ms") > F.col("reached_ms"))
+        .drop("slice")
+    )
 
 
 def _continuations(rests: DataFrame, needed: int) -> DataFrame:

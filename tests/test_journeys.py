@@ -5,13 +5,20 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from lulltrack.operators import journeys
 from lulltrack.operators.journeys import frequent_paths
 from tests.support import EVENT, bag, frame
 
 
-@pytest.mark.parametrize("steps_per_task", [0, 110, 10_000])
-def test_paths_are_those_of_all_subsequences_wherever_joins_end(spark, steps_per_task):
+@pytest.mark.parametrize(
+    ("steps_per_task", "steps_per_slice"), [(0, 100), (110, 100), (110, 2), (10_000, 100)]
+)
+def test_paths_are_those_of_all_subsequences_however_the_work_is_cut(
+    spark, monkeypatch, steps_per_task, steps_per_slice
+):
+    monkeypatch.setattr(journeys, "STEPS_PER_SLICE", steps_per_slice)
     draw, events, followers = random.Random(0), [], defaultdict(list)
     for number in range(24):
         key = str(number % 9)
@@ -28,3 +35,18 @@ def test_paths_are_those_of_all_subsequences_wherever_joins_end(spark, steps_per
         for path, keys in followers.items()
         if len(keys) >= 3
     )
+
+
+def test_the_rest_of_one_huge_session_is_found_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    huge = ["'hot' AS id", "1 AS session_no", "400000 AS length"]
+    steps = session.range(400_000).selectExpr("id % 3 AS kind", "id AS event_ms", *huge)
+    reached = session.range(1).selectExpr("array(id) AS path", "9 AS reached_ms", *huge)
+    steps, reached = steps.checkpoint(), reached.checkpoint()
+    rests = journeys._rests(reached, reached.select("path"), steps)
+    tasks = rests.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 399_990 and max(sizes) < 80_000
