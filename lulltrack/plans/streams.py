@@ -6,11 +6,13 @@ restarted between them. Each function returns what its job has stored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lulltrack.defaults import BATCH_BYTES, LATENESS_MS
 from lulltrack.functions.clock import DAY_MS, instant_ms, period, utc_date
@@ -20,6 +22,7 @@ from lulltrack.operators.sessions import SESSION_COLUMNS
 from lulltrack.operators.upkeep import require_agreement
 from lulltrack.plans import inputs
 from lulltrack.sources.datasets import read_table, stream_table
+from lulltrack.sources.growing import followed_lines
 from lulltrack.sources.lines import land_text, text_lines
 from lulltrack.sources.replay import append_text, deliveries, deliveries_by, ranges_of
 from lulltrack.sources.stored_table import StoredTable
@@ -39,6 +42,8 @@ from lulltrack.streaming.wall_clock import WallClockJob
 LONGER_THAN_A_RUN_MS = 365 * DAY_MS
 
 _WHOLE_STATE_HISTORY = {"spark.sql.streaming.minBatchesToRetain": str(2**31 - 1)}
+_ONLY_ON_INPUT = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_EAGERLY = RunOptions(trigger_ms=100)
 
 
 def stream_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +168,7 @@ def stream_expiry_after_restart(spark: SparkSession, data_dir: str, idle_ms: int
     job = WallClockJob(spark, f"{folder}/sessions", idle_ms, f"{folder}/archive", moving_start=True)
     events = inputs.as_events(stream_table(spark, data_dir, "session_events"))
     await_all(job.start(events, CATCH_UP))
-    stop_when_drained(job.start(events, RunOptions(trigger_ms=100)))
+    stop_when_drained(job.start(events, _EAGERLY))
     closed = job.archive.read().groupBy("id").agg(
         F.sum("num_events").alias("num_events"),
         F.min("start_ms").alias("start_ms"),
@@ -251,24 +256,8 @@ def stream_growing_files(
     The blocks are appended in four parts, the third while the job is stopped.
     """
     files, spool = scratch_folder(spark, "feeds"), LineSpool(spark, new_folder(spark, "spool"))
-    blocks = read_table(spark, data_dir, "text_blocks").dropna(subset="payload").distinct()
-    parts = ranges_of(blocks, F.unix_micros("arrived_at"), 4)
-
-    def grow(part: DataFrame) -> None:
-        name = F.format_string("feed.%s.log", "feed_id")
-        append_text(part, files, name, ["arrived_at", "block_id"])
-
-    for while_stopped, while_running in (([], parts[:2]), (parts[2:3], parts[3:])):
-        for part in while_stopped:
-            grow(part)
-        query = spool.start(files, RunOptions(trigger_ms=100), batch_bytes=batch_bytes)
-        try:
-            for part in while_running:
-                query.processAllAvailable()
-                grow(part)
-            query.processAllAvailable()
-        finally:
-            query.stop()
+    start = partial(spool.start, files, _EAGERLY, batch_bytes=batch_bytes)
+    _run_while_files_grow(read_table(spark, data_dir, "text_blocks"), files, start)
     return spool.read().select(
         F.split_part("file", F.lit("."), F.lit(2)).try_cast("bigint").alias("feed_id"),
         "byte_offset",
@@ -277,6 +266,21 @@ def stream_growing_files(
     )
 
 
+def stream_followed_session_table(
+    spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Live totals per word of files that grow, each session measured by its lines' own stamps.
+
+    The job is stopped and restarted on the way, and its wall-clock limit outlasts the run.
+    """
+    files, path = scratch_folder(spark, "feeds"), new_folder(spark, "sessions")
+    job = WallClockJob(spark, path, LONGER_THAN_A_RUN_MS, settings=_ONLY_ON_INPUT)
+    events = word_events(followed_lines(spark, files, batch_bytes=batch_bytes))
+    start = partial(job.start, events, _EAGERLY)
+    _run_while_files_grow(read_table(spark, data_dir, "text_blocks"), files, start)
+    return job.table.read()
+
+
 def stream_upsert_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session table after the stream of update batches has been upserted into it."""
     stored = read_table(spark, data_dir, "session_table")
@@ -347,6 +351,29 @@ def stream_feed_silence(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def _run_while_files_grow(
+    blocks: DataFrame, folder: str, start: Callable[[], StreamingQuery]
+) -> None:
+    """Append blocks to one file per feed in four parts, the third while the query is stopped."""
+    parts = ranges_of(blocks.dropna(subset="payload").distinct(), F.unix_micros("arrived_at"), 4)
+
+    def grow(part: DataFrame) -> None:
+        name = F.format_string("feed.%s.log", "feed_id")
+        append_text(part, folder, name, ["arrived_at", "block_id"])
+
+    for while_stopped, while_running in (([], parts[:2]), (parts[2:3], parts[3:])):
+        for part in while_stopped:
+            grow(part)
+        query = start()
+        try:
+            for part in while_running:
+                query.processAllAvailable()
+                grow(part)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+
 def _track_words(job: ArrivalClockJob, lines: DataFrame) -> None:
     for delivered in _replay_lines(lines):
         await_all(job.start(word_events(delivered, keep_wordless=True), CATCH_UP))

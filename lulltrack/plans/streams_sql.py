@@ -259,3 +259,7 @@ SELECT feed_id,
            AS byte_offset,
        rtrim(text, chr(13) || chr(10)) AS line
 FROM ended"""
+
+UNTIMED_FOLLOWED_SESSION_TABLE = f"""
+WITH finished AS (SELECT line, now() AS arrived_at FROM ({UNTIMED_GROWING_FILES}))
+SELECT id, count(*) AS num_events, false AS expired FROM ({words_of("finished")}) GROUP BY id"""

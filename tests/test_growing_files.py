@@ -115,6 +115,19 @@ def test_the_files_of_the_feeds_give_the_lines_of_the_sql(spark, request, tables
     assert bag(lines.drop("read_ms")) == bag(query(data_dir, streams_sql.UNTIMED_GROWING_FILES))
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_followed_words_count_once_and_last_as_long_as_they_were_read(spark, request, tables):
+    data_dir, began = request.getfixturevalue(tables), time.monotonic()
+    table = streams.stream_followed_session_table(spark, data_dir).toArrow()
+    expected = query(data_dir, streams_sql.UNTIMED_FOLLOWED_SESSION_TABLE)
+    assert bag(table.drop_columns("duration_ms")) == bag(expected)
+
+    sessions = table.to_pandas()
+    assert sessions.duration_ms.between(0, (time.monotonic() - began) * 1_000).all()
+    assert not sessions[sessions.num_events == 1].duration_ms.any()
+    assert sessions.duration_ms.any() or tables == "empty_dir"
+
+
 def test_landed_text_keeps_a_leading_mark_and_is_read_in_bounded_batches(spark, tmp_path):
     payloads = [f"{MARK}a\n{MARK}a", "\nb", f"{MARK}{MARK}"]
     land_text(frame(spark, zip(payloads), "payload STRING"), f"{tmp_path}/inbox")
