@@ -109,6 +109,9 @@ def _add_track(track: argparse.ArgumentParser) -> None:
     )
     track.add_argument("--log", metavar="PATH", help="a table to append all updates to")
     track.add_argument("--progress", metavar="PATH", help="log and print each batch's figures")
+    track.add_argument(
+        "--merge-into", metavar="NAME", help="a catalog table to keep equal, in a format with MERGE"
+    )
     track.add_argument("--name", help="the name of the streaming query")
     track.add_argument("--reset", action="store_true", help="empty the table and start afresh")
     track.add_argument("--until-caught-up", action="store_true", help="stop when input is used up")
@@ -166,6 +169,7 @@ def _track(arguments: argparse.Namespace) -> None:
         delay_ms=arguments.delay,
         log_path=arguments.log,
         progress_path=arguments.progress,
+        catalog_table=arguments.merge_into,
         options=RunOptions(arguments.name, arguments.trigger, arguments.until_caught_up, stepwise),
     )
     await_all(query := start(reset=arguments.reset))

@@ -31,8 +31,13 @@ from lulltrack.operators.upsert import upsert
 from lulltrack.sources.stored_table import Batch, StoredTable
 from lulltrack.sources.workspace import summarized
 from lulltrack.streaming.progress import Meter, ProgressLog
-from lulltrack.streaming.runner import LIVE, RunOptions, each_batch, start_query
-from lulltrack.streaming.sinks import SESSION_TABLE_SCHEMA, optional_log, session_table
+from lulltrack.streaming.runner import LIVE, BatchHandler, RunOptions, each_batch, start_query
+from lulltrack.streaming.sinks import (
+    SESSION_TABLE_SCHEMA,
+    optional_log,
+    session_table,
+    upsert_mirrored,
+)
 
 LOG_SCHEMA = f"tick BIGINT, {SESSION_TABLE_SCHEMA}"
 METRICS_SCHEMA = (
@@ -62,7 +67,8 @@ class ArrivalClockJob:
 
     With a ``log_path`` or ``metrics_path`` it also appends every tick's updates or counts there.
     A tick is appended once it is complete: when a later one has arrived, or on ``finish``. With a
-    ``progress_path`` it logs the figures of every micro-batch there.
+    ``progress_path`` it logs the figures of every micro-batch there. A ``mirror`` is given the rows
+    of every upsert, as in ``upsert_mirrored``.
     """
 
     def __init__(
@@ -73,6 +79,7 @@ class ArrivalClockJob:
         log_path: str | None = None,
         metrics_path: str | None = None,
         progress_path: str | None = None,
+        mirror: BatchHandler | None = None,
     ) -> None:
         self.table = session_table(spark, table_path)
         self.log = optional_log(spark, log_path, LOG_SCHEMA)
@@ -82,7 +89,7 @@ class ArrivalClockJob:
             spark, self.table.companion("open"), OPEN_SESSION_SCHEMA, retention_s=STATE_RETENTION_S
         )
         self.checkpoint = self.table.companion("arrival-checkpoint")
-        self._clock = clock
+        self._clock, self._mirror = clock, mirror
         saved_clock = TickClock(**self.state.notes.get("clock", asdict(clock)))
         if saved_clock != clock:
             raise ValueError(f"the saved state was made with {saved_clock}; reset the table first")
@@ -176,7 +183,7 @@ class ArrivalClockJob:
     def _upsert_changes(self, sessions: DataFrame, batch: Batch, now: int) -> None:
         """Show the table as of ``now``. More data in that very tick can still undo an expiry."""
         changed = sessions.where(self._change_tick() <= now)
-        self.table.upsert(latest_sessions(changed, now), batch, check_keys=False)
+        upsert_mirrored(self.table, latest_sessions(changed, now), batch, self._mirror)
 
     def _change_tick(self) -> Column:
         """When a session next differs from its row in the table; null if it is shown as expired."""

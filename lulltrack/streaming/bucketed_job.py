@@ -18,13 +18,14 @@ from lulltrack.streaming.handover import Checkpoints
 from lulltrack.streaming.progress import Meter, ProgressLog
 from lulltrack.streaming.runner import (
     LIVE,
+    BatchHandler,
     RunOptions,
     await_all,
     each_batch,
     start_query,
     timer_settings,
 )
-from lulltrack.streaming.sinks import optional_log, session_table
+from lulltrack.streaming.sinks import optional_log, session_table, upsert_mirrored
 
 ARCHIVE_SCHEMA = "id STRING, start_ms BIGINT, duration_ms BIGINT, num_events BIGINT"
 
@@ -36,7 +37,8 @@ class BucketedJob(ABC):
     """Keeps each key's latest session in the table at ``table_path``.
 
     With an ``archive_path`` every closed session is also appended there, once; with a ``log_path``
-    every update; and with a ``progress_path`` the figures of every micro-batch.
+    every update; and with a ``progress_path`` the figures of every micro-batch. A ``mirror`` is
+    given the rows of every upsert, as in ``upsert_mirrored``.
 
     ``partitions`` and ``buckets`` divide the state from the first start on, until a ``move``. A
     bucket is saved whole whenever it changes and a task holds all of its buckets, so allow about
@@ -51,6 +53,7 @@ class BucketedJob(ABC):
         archive_path: str | None = None,
         log_path: str | None = None,
         progress_path: str | None = None,
+        mirror: BatchHandler | None = None,
         partitions: int | None = None,
         buckets: int | None = None,
         settings: Mapping[str, str] | None = None,
@@ -60,7 +63,7 @@ class BucketedJob(ABC):
         self.log = optional_log(spark, log_path, LOG_SCHEMA)
         self.progress = ProgressLog(spark, progress_path) if progress_path else None
         self.checkpoints = Checkpoints(self.table, partitions, buckets)
-        self._spark, self._settings = spark, dict(settings or {})
+        self._spark, self._mirror, self._settings = spark, mirror, dict(settings or {})
         self._query: StreamingQuery | None = None
 
     def start(self, events: DataFrame, options: RunOptions = LIVE) -> StreamingQuery:
@@ -141,7 +144,7 @@ class BucketedJob(ABC):
                 self.archive.append(updates.where("expired"), batch)
             if figures.pop("count"):
                 self._append_to_log(updates, batch)
-                self.table.upsert(updates.where("latest"), batch, check_keys=False)
+                upsert_mirrored(self.table, updates.where("latest"), batch, self._mirror)
         if self.progress:
             figures["open_sessions"] = self._open_before(batch) + figures.pop("growth")
             self.progress.record(batch, skipped_rows=0, elapsed_ms=meter.elapsed_ms(), **figures)

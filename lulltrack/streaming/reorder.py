@@ -18,7 +18,7 @@ from lulltrack.operators.ticks import TickClock
 from lulltrack.sources.stored_table import Batch, StoredTable
 from lulltrack.sources.workspace import summarized
 from lulltrack.streaming.arrival_clock import STATE_RETENTION_S, ArrivalClockJob
-from lulltrack.streaming.runner import LIVE, RunOptions, each_batch, start_query
+from lulltrack.streaming.runner import LIVE, BatchHandler, RunOptions, each_batch, start_query
 
 BUFFER_SCHEMA = "id STRING, event_ms BIGINT"
 SET_ASIDE_SCHEMA = f"{BUFFER_SCHEMA}, arrived_ms BIGINT, reason STRING"
@@ -31,7 +31,7 @@ class ReorderingJob:
     with their ``reason``: 'future' if dated after their arrival, 'late' if they took longer than
     the delay, and 'overtaken' if their tick was released before they were read.
 
-    ``outputs`` are the further paths of an ``ArrivalClockJob``, which sees the released events.
+    ``outputs`` are the further ones of an ``ArrivalClockJob``, which sees the released events.
     The two share a checkpoint, so a delay can be added later, or dropped after ``flush``.
     """
 
@@ -42,7 +42,7 @@ class ReorderingJob:
         delay_ms: int = LATENESS_MS,
         clock: TickClock = TickClock(),
         set_aside_path: str | None = None,
-        **outputs: str | None,
+        **outputs: str | BatchHandler | None,
     ) -> None:
         if delay_ms < 0:
             raise ValueError(f"the delay cannot be negative: {delay_ms}")

@@ -35,6 +35,32 @@ def optional_log(spark: SparkSession, path: str | None, schema: str) -> StoredTa
     return StoredTable.ensure(spark, path, schema) if path else None
 
 
+def upsert_mirrored(
+    table: StoredTable, sessions: DataFrame, batch: Batch, mirror: BatchHandler | None = None
+) -> None:
+    """Upsert a micro-batch's sessions, one per ``id``, and give the same rows to a ``mirror``.
+
+    The batch commits only after both. If either fails it is replayed, so the mirror misses nothing
+    but may get its last rows twice.
+    """
+    table.upsert(sessions, batch, check_keys=False)
+    if mirror:
+        mirror(sessions.select("id", *TOTALS), batch)
+
+
+def catalog_mirror(table: StoredTable, name: str, refill: bool = False) -> BatchHandler:
+    """A mirror that keeps a catalog table, whose format supports MERGE, equal to a stored one.
+
+    A missing catalog table is created with the stored rows, in the session's default format. With
+    ``refill`` they replace those of an existing one.
+    """
+    if not table.spark.catalog.tableExists(name):
+        table.read().write.saveAsTable(name)
+    elif refill:
+        table.read().select(table.spark.table(name).columns).write.insertInto(name, overwrite=True)
+    return merge_into_catalog(name)
+
+
 def merge_into_catalog(name: str) -> BatchHandler:
     """Upsert each micro-batch by ``id`` into a catalog table whose format supports MERGE."""
 

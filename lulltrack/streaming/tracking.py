@@ -12,7 +12,7 @@ from lulltrack.sources.lines import LINE_SCHEMA
 from lulltrack.streaming.arrival_clock import ArrivalClockJob, with_heartbeat
 from lulltrack.streaming.reorder import ReorderingJob
 from lulltrack.streaming.runner import LIVE, RunOptions
-from lulltrack.streaming.sinks import session_table
+from lulltrack.streaming.sinks import catalog_mirror, session_table
 from lulltrack.streaming.wall_clock import WallClockJob
 
 CLOCKS = ("arrival", "heartbeat", "wall")
@@ -28,6 +28,7 @@ def track_lines(
     reset: bool = False,
     log_path: str | None = None,
     progress_path: str | None = None,
+    catalog_table: str | None = None,
     options: RunOptions = LIVE,
 ) -> StreamingQuery:
     """Start tracking the words of ``lines`` (``line, arrived_at``) in the table at ``table_path``.
@@ -40,7 +41,8 @@ def track_lines(
     timers in Spark's state store, and 'heartbeat' in ticks, without Python on the executors.
 
     The updates are also appended to ``log_path`` and each micro-batch's figures to
-    ``progress_path``, if given.
+    ``progress_path``, if given. A ``catalog_table`` is kept equal to the table by a MERGE in every
+    micro-batch, so that other tools can read the sessions by name; ``reset`` empties it too.
     """
     if lines is None or not lines.isStreaming:
         raise ValueError("tracking needs a stream of lines")
@@ -53,6 +55,8 @@ def track_lines(
     if reset:
         session_table(spark, table_path).reset()
     outputs = {"log_path": log_path, "progress_path": progress_path}
+    if catalog_table:
+        outputs["mirror"] = catalog_mirror(session_table(spark, table_path), catalog_table, reset)
     if clock == "wall":
         job = WallClockJob(spark, table_path, idle_ms, **outputs)
         return job.start(word_events(lines), options)
