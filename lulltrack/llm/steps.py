@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lulltrack.functions.shipping import ship_by_value
 from lulltrack.sources.files import Files
-from lulltrack.sources.workspace import scratch_folder
+from lulltrack.sources.workspace import scratch_folder, shared_folder
 
 ship_by_value(__name__)
 
@@ -21,6 +23,10 @@ _SALTS = 256
 
 _WRITTEN_ON_THE_WAY: ContextVar[list[str]] = ContextVar("written_on_the_way")
 
+# For each session that is writing, how many writes are under way and its setting before the first.
+_WRITING: dict[SparkSession, tuple[int, str]] = {}
+_WRITING_LOCK = threading.Lock()
+
 
 def written(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared folder and read them back, so that they survive lost executors.
@@ -31,15 +37,19 @@ def written(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
     _WRITTEN_ON_THE_WAY.get([]).append(folder)
-    setting = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with _freeing_shuffle_files(spark):
         rows.write.parquet(f"{folder}/rows", compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, setting)
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like ``written``, for a caller's columns, whose types Parquet may not have."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def only_result(compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
     """Write the result of a computation, and remove the tables that it wrote on the way."""
     folders: list[str] = []
@@ -136,3 +146,21 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> Data
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
     wanted = salted.select(key, "_salt").distinct().join(table, key)
     return salted.join(wanted, [key, "_salt"], "left").drop("_salt")
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """The setting is the whole session's, so the last of overlapping writes puts it back."""
+    with _WRITING_LOCK:
+        writes, before = _WRITING.get(spark) or (0, spark.conf.get(_FREE_SHUFFLE_FILES))
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+        _WRITING[spark] = writes + 1, before
+    try:
+        yield
+    finally:
+        with _WRITING_LOCK:
+            writes, before = _WRITING.pop(spark)
+            if writes > 1:
+                _WRITING[spark] = writes - 1, before
+            else:
+                spark.conf.set(_FREE_SHUFFLE_FILES, before)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from contextlib import ExitStack
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from lulltrack.llm import steps
 from lulltrack.llm.components import component_roots
 from lulltrack.llm.sampling import labelled_sample
 from lulltrack.llm.steps import chained, whole_groups, with_sum_before, written
@@ -70,3 +72,13 @@ def test_a_chain_keeps_only_its_last_table_and_those_it_was_given(spark):
     before = folders()
     assert bag(chained(start, {"first": step, "second": step, "last": step})) == bag([(3,), (4,)])
     assert [folder.name[:5] for folder in folders() ^ before] == ["last-"]
+
+
+def test_the_last_of_overlapping_writes_puts_the_sessions_setting_back(spark):
+    session = spark.newSession()
+    session.conf.set(steps._FREE_SHUFFLE_FILES, "false")
+    with ExitStack() as second:
+        with steps._freeing_shuffle_files(session):
+            second.enter_context(steps._freeing_shuffle_files(session))
+        assert session.conf.get(steps._FREE_SHUFFLE_FILES) == "true"
+    assert session.conf.get(steps._FREE_SHUFFLE_FILES) == "false"
