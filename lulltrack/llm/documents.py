@@ -66,7 +66,8 @@ def attach(
     """Left-join ``results`` to the documents as one struct column; gives the rows and its name.
 
     ``keys`` computes the key columns of ``results`` from a document. No column of the documents
-    can clash. With ``number_repeats``, a field ``repeat`` numbers rows of equal keys from 0.
+    can clash. With ``number_repeats``, a field ``repeat`` numbers rows of equal keys from 0, in one
+    task; ``repeats.attach_numbered`` is for keys that may have any number of rows.
     """
     names = {key: spare_name(docs, f"_{key}") for key in keys}
     found = spare_name(docs, "_found")
@@ -77,7 +78,7 @@ def attach(
     on = list(names.values())
     joined = docs.withColumns({names[key]: keys[key] for key in keys}).join(packed, on, "left")
     if number_repeats:
-        repeat = F.row_number().over(Window.partitionBy(*on).orderBy(on[0])) - 1
+        repeat = F.row_number().over(Window.partitionBy(*on).orderBy(on[0])).cast("bigint") - 1
         joined = joined.withColumn(found, F.col(found).withField("repeat", repeat))
     return joined.drop(*on), found
 

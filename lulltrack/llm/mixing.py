@@ -15,7 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lulltrack.llm.documents import attach, identity, named, spread, word_count
+from lulltrack.llm.documents import identity, named, spread, word_count
+from lulltrack.llm.repeats import attach_numbered
 from lulltrack.llm.steps import with_sum_before, written
 
 BUDGET = 1.5
@@ -50,7 +51,7 @@ def schedule_documents(
     size = word_count() if size is None else F.zeroifnull(size).cast("bigint")
     sized = spread(docs).select(*named(keys), "source", size.alias("size"))
     sized = sized.groupBy(*keys, "source").agg(
-        F.max("size").alias("size"), F.sum("size").alias("total")
+        F.max("size").alias("size"), F.sum("size").alias("total"), F.count("*").alias("rows")
     )
     sized = written(sized, "sizes")
     sources = _with_targets(_sources(sized, schedules), budget, max_epochs)
@@ -59,7 +60,7 @@ def schedule_documents(
     queued = written(queued.drop("end"), "queue")
     queued = queued.withColumn("source", F.struct("source")).join(sources, "source")
 
-    joined, found = attach(docs, keys, queued.drop("source", "total"), number_repeats=True)
+    joined, found = attach_numbered(docs, keys, queued.drop("source", "total"))
     row = F.col(found)
     middle = row["before"] + row["size"] * (row["repeat"] + 0.5)
     epochs = F.sequence(F.lit(0), F.lit(math.ceil(max_epochs) - 1))

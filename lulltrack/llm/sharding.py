@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lulltrack.functions.shipping import ship_by_value
-from lulltrack.llm.documents import attach, identity, named, spread, text_bytes, word_count
+from lulltrack.llm.documents import identity, named, spread, text_bytes, word_count
+from lulltrack.llm.repeats import attach_numbered
 from lulltrack.llm.steps import with_sum_before, written
 
 ship_by_value(__name__)
@@ -71,7 +72,7 @@ def assign_shards(
     placed = _place_groups(groups, shards, np.array(priorities), groups_per_lane)
     rows = written(measured.join(placed, "group").drop("group", "bytes", "tokens"), "placed-rows")
     slots = with_sum_before(rows, "shard", ["order", "tag", "doc"], "rows", "slot")
-    joined, found = attach(docs, keys, slots.drop("order", "rows"), number_repeats=True)
+    joined, found = attach_numbered(docs, keys, slots.drop("order"))
     row = F.col(found)
     place = {"shard": row["shard"], "slot": row["slot"] + row["repeat"]}
     return joined.withColumns(place).drop(found)

@@ -25,6 +25,7 @@ from lulltrack.llm.documents import (
     text_bytes,
 )
 from lulltrack.llm.golay import fuzzy_keys
+from lulltrack.llm.repeats import attach_numbered
 from lulltrack.llm.steps import ragged_range, whole_groups, written
 
 ship_by_value(__name__)
@@ -73,7 +74,7 @@ def near_duplicate_groups(
     ``component_id`` is null only if all ids of the group are.
     """
     members = _members(docs, shingle_words, max_distance, tile_rows)
-    joined, found = attach(docs, identity(), members)
+    joined, found = attach(docs, identity(), members.drop("rows"))
     return joined.withColumns(
         {
             "fingerprint": F.lower(F.lpad(F.hex(F.col(found)["fingerprint"]), 16, "0")),
@@ -91,7 +92,7 @@ def drop_near_duplicates(
     """
     members = _members(docs, shingle_words, max_distance, TILE_ROWS)
     firsts = members.where(F.struct("doc", "tag") == F.col("first"))
-    joined, found = attach(docs, identity(), firsts.drop("first"), number_repeats=True)
+    joined, found = attach_numbered(docs, identity(), firsts.select("doc", "tag", "rows"))
     return joined.where(F.col(found)["repeat"] == 0).drop(found)
 
 
@@ -134,7 +135,7 @@ def fingerprint_links(
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: int) -> DataFrame:
-    """Each distinct document with its ``fingerprint`` and the ``first`` document of its group."""
+    """Each distinct document with its ``rows``, its ``fingerprint`` and its group's ``first``."""
     value = per_row(partial(fingerprint, shingle_words=shingle_words), "BIGINT", text_bytes())
     marked = spread(docs).select(*named(identity()), value.alias("fingerprint"))
     marked = written(marked, "fingerprints")
@@ -148,7 +149,8 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows:
     groups = distinct.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("least", "first").alias("first")
     )
-    return marked.distinct().join(written(groups, "groups"), "fingerprint")
+    counted = marked.groupBy(*marked.columns).agg(F.count("*").alias("rows"))
+    return counted.join(written(groups, "groups"), "fingerprint")
 
 
 def _keyed(
