@@ -2,7 +2,7 @@
 
 Spark shuffles every input row of a custom stateful function or a streaming de-duplication to the
 task that owns its key, and does not allow an aggregation in front of them. Combining rows inside
-each input task first leaves a hot key with about one row per task.
+each input task first leaves a hot key with one row for every few megabytes of input at most.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from lulltrack.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-_CHUNK_BYTES = 64 * 2**20
+# Grouping distinct rows takes several times their size, in every Python worker of an executor.
+_CHUNK_BYTES = 2 * 2**20
 
 
 def combine_in_task(rows: DataFrame, by: Sequence[str], **how: str) -> DataFrame:
@@ -30,20 +31,27 @@ def combine_in_task(rows: DataFrame, by: Sequence[str], **how: str) -> DataFrame
 def combine_batches(
     batches: Iterator[pa.RecordBatch], by: list[str], how: dict[str, str]
 ) -> Iterator[pa.RecordBatch]:
-    """What ``combine_in_task`` does to one task's batches, in bounded memory."""
-    for chunk in _chunks(batches):
-        combined = chunk.group_by(by, use_threads=False).aggregate(list(how.items()))
-        names = [*by, *[f"{name}_{function}" for name, function in how.items()]]
-        yield from combined.select(names).rename_columns([*by, *how]).to_batches()
+    """What ``combine_in_task`` does to one task's batches, in bounded memory.
 
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    Merged rows stay for the next chunk while they are few, so a task with few keys gives each once.
+    """
     held, size = [], 0
     for batch in batches:
-        held.append(batch)
+        held.append(pa.Table.from_batches([batch]))
         size += batch.nbytes
         if size >= _CHUNK_BYTES:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
+            held = [combine_tables(held, by, how)]
+            size = held[0].nbytes
+            if size > _CHUNK_BYTES // 2:
+                yield from held.pop().to_batches()
+                size = 0
     if held:
-        yield pa.Table.from_batches(held)
+        yield from combine_tables(held, by, how).to_batches()
+
+
+def combine_tables(tables: list[pa.Table], by: list[str], how: dict[str, str]) -> pa.Table:
+    """One row for all rows of these tables that are equal in ``by``."""
+    rows = pa.concat_tables(tables, promote_options="default")
+    combined = rows.group_by(by, use_threads=False).aggregate(list(how.items()))
+    names = [*by, *[f"{name}_{function}" for name, function in how.items()]]
+    return combined.select(names).rename_columns([*by, *how])
