@@ -115,6 +115,8 @@ def compare_clocks(events: DataFrame, gap_ms: int = IDLE_MS) -> DataFrame:
     ``split_sessions`` counts the event-time sessions that arrived in several arrival sessions,
     and ``mixed_sessions`` the arrival sessions that hold several event-time sessions.
     """
+    # One task sorts a key's cells under both clocks and then its sessions, so it takes few keys.
+    count = events.count()
 
     def marks(clock: str, other: str) -> DataFrame:
         """Each session's start on its own clock, and the stretch it covers on the other."""
@@ -122,6 +124,7 @@ def compare_clocks(events: DataFrame, gap_ms: int = IDLE_MS) -> DataFrame:
             events,
             gap_ms,
             clock,
+            expected_events=count,
             from_ms=Measure(F.min(other), F.min),
             to_ms=Measure(F.max(other), F.max),
         )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lulltrack.defaults import IDLE_MS
 from lulltrack.functions.clock import SECOND_MS, period
+from lulltrack.operators.task_size import gathered
 
 SESSION_COLUMNS = ("id", "start_ms", "duration_ms", "num_events")
 
@@ -98,15 +99,20 @@ def total_sessions(numbered: DataFrame, **extras: Column) -> DataFrame:
 
 
 def sessionize(
-    events: DataFrame, gap_ms: int = IDLE_MS, time: str = "event_ms", **measures: Measure
+    events: DataFrame,
+    gap_ms: int = IDLE_MS,
+    time: str = "event_ms",
+    *,
+    expected_events: int = 0,
+    **measures: Measure,
 ) -> DataFrame:
     """One row per session. Events exactly ``gap_ms`` apart still share one.
 
     Returns ``id``, ``session_no``, ``start_ms``, ``end_ms``, ``num_events``, ``duration_ms`` and
-    one column per measure.
+    one column per measure. With ``expected_events``, keys go to as many tasks as those call for.
     """
     cells = to_cells(events, gap_ms, time, **{n: m.of_events for n, m in measures.items()})
-    numbered = number_sessions(cells, F.col("end_ms") + gap_ms)
+    numbered = number_sessions(gathered(cells, expected_events, "id"), F.col("end_ms") + gap_ms)
     return total_sessions(numbered, **{n: m.combine(n) for n, m in measures.items()})
 
 
