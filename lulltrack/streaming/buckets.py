@@ -5,7 +5,7 @@ once per bucket and micro-batch, and folds all of the bucket's keys at once. A b
 timer, set to the earliest deadline of its sessions.
 
 What reaches the function are *spans*: a key's events already counted within their input task, so a
-hot key brings about one row per task. ``heard_ms`` is the clock's time when a span was received.
+hot key brings few rows. ``heard_ms`` is the clock's time when a span was received.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from lulltrack.defaults import IDLE_MS, LATENESS_MS
 from lulltrack.functions.clock import interval, period_start
 from lulltrack.functions.shipping import ship_by_value
 from lulltrack.operators.ticks import TickClock
-from lulltrack.streaming.combine import combine_batches, combine_in_task
+from lulltrack.streaming.combine import combine_batches, combine_in_task, combine_tables
 
 ship_by_value(__name__)
 
@@ -51,6 +51,9 @@ _SUMS = {"num_events": "sum", "start_ms": "min", "end_ms": "max"}
 # In place of ``heard_ms``, these put a session from the state, or one handed over, before events.
 _HELD, _HANDED = -(2**63), 1 - 2**63
 
+# So many spans may wait to be merged.
+_ROWS_AT_ONCE = 10_000
+
 
 def wall_clock_updates(
     events: DataFrame,
@@ -238,11 +241,18 @@ def _updates(sessions: pa.Table, expired: np.ndarray, now: int | None) -> pd.Dat
 
 
 def _received(chunks: Iterable[pd.DataFrame]) -> tuple[pa.Table, pa.Table]:
-    """A bucket's input, as the sessions handed over and the spans of events."""
-    batches = [
-        pa.record_batch([chunk[name].to_numpy() for name in _SPAN.names], _SPAN) for chunk in chunks
-    ]
-    rows = pa.Table.from_batches(batches, _SPAN)
+    """A bucket's input, as the sessions handed over and the spans of events.
+
+    Spans of one key and time are merged as they come, so memory goes by keys and not by events.
+    """
+    tables, waiting = [_SPAN.empty_table()], 0
+    for chunk in chunks:
+        tables.append(pa.table([chunk[name].to_numpy() for name in _SPAN.names], schema=_SPAN))
+        waiting += len(chunk)
+        if waiting > max(_ROWS_AT_ONCE, len(tables[0])):
+            merged = combine_tables(tables, ["id", "heard_ms"], _SUMS | {"deadline_ms": "max"})
+            tables, waiting = [merged.select(_SPAN.names)], 0
+    rows = pa.concat_tables(tables)
     is_handed = rows["heard_ms"].to_numpy() == _HANDED
     return rows.filter(is_handed), rows.filter(~is_handed)
 
