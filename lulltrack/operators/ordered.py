@@ -2,7 +2,8 @@
 
 A plain window sends all rows of a key to one task. Here the rows of a hot key are cut into
 consecutive slices instead. Each slice is windowed on its own, and what it needs from the slices
-around it is handed over in a table of one row per slice. Other keys take the plain window.
+around it is handed over in a table of one row per slice. Other keys take the plain window. The
+number of tasks grows with the rows, so their size does not.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lulltrack.functions.clock import as_column, period
 from lulltrack.operators.sessions import earlier_rows
+from lulltrack.operators.task_size import gathered, partitions_for
 from lulltrack.sources.workspace import materialize
 
 # A key with fewer rows than this is no burden to a task, whatever its share.
@@ -66,12 +68,7 @@ def hot_keys(rows: DataFrame, key: str = "id") -> list:
 
     They are estimated from a sample. A wrong guess costs time but changes no result.
     """
-    partitions = _shuffle_partitions(rows)
-    share = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / MIN_HOT_ROWS)
-    sampled = rows.select(key).dropna().sample(share, seed=0)
-    counts = sampled.rollup(key).count().orderBy(F.desc("count")).take(partitions + 1)
-    limit = max(counts[0]["count"] / partitions, MIN_HOT_ROWS * share) if counts else 0
-    return [value for value, count in counts if value is not None and count > limit]
+    return _estimate(rows, key)[1]
 
 
 @dataclass(frozen=True)
@@ -82,29 +79,37 @@ class KeyOrder:
     _key: str
     _order: Sequence[str]
     _sliced: bool
+    _count: float
 
     @classmethod
     def of(
-        cls, rows: DataFrame, order: Sequence[str], key: str = "id", hot: list | None = None
+        cls,
+        rows: DataFrame,
+        order: Sequence[str],
+        key: str = "id",
+        hot: list | None = None,
+        sized_by: DataFrame | None = None,
     ) -> KeyOrder:
         """Order ``rows`` by columns in which only interchangeable rows tie.
 
-        Pass ``hot`` where the hot keys are cheaper to find before the step that made the rows.
+        Pass ``sized_by`` where the keys are cheaper to sample before the step that made the rows,
+        and ``hot`` to name the keys that are sliced.
         """
-        hot = hot_keys(rows, key) if hot is None else hot
+        count, found = _estimate(rows if sized_by is None else sized_by, key)
+        hot = found if hot is None else hot
         if not hot:
-            return cls(rows.withColumn(_SLICE, F.lit(0)), key, order, False)
+            return cls(rows.withColumn(_SLICE, F.lit(0)), key, order, False, count)
         is_hot = F.col(key).isin(hot)
         # The partition a row came from breaks ties, so that even exact copies are spread out.
         # Range bounds come from a sample, so the slices are written down before they are used.
         sliced = (
             rows.where(is_hot)
             .withColumn(_SLICE, F.spark_partition_id())
-            .repartitionByRange(_shuffle_partitions(rows), key, *order, _SLICE)
+            .repartitionByRange(partitions_for(rows.sparkSession, count), key, *order, _SLICE)
             .withColumn(_SLICE, F.spark_partition_id() + 1)
         )
         others = rows.where(~is_hot).withColumn(_SLICE, F.lit(0))
-        return cls(others.unionByName(materialize(sliced, "slices")), key, order, True)
+        return cls(others.unionByName(materialize(sliced, "slices")), key, order, True, count)
 
     @property
     def rows(self) -> DataFrame:
@@ -117,10 +122,14 @@ class KeyOrder:
             name: scan.within(scan.value, _ordered(in_slice, self._order, scan.backwards))
             for name, scan in scans.items()
         }
+        rows = self._rows
         # Tied rows may differ from now on, so later scans must keep the order they have here.
         if _PLACE not in self._order:
             columns[_PLACE] = F.row_number().over(in_slice.orderBy(*self._order))
-        rows = self._rows.withColumns(columns)
+            # Spark drops a constant slice from the window's key, and would then shuffle again.
+            by = [self._key, _SLICE] if self._sliced else [self._key]
+            rows = gathered(rows, self._count, *by)
+        rows = rows.withColumns(columns)
         if self._sliced:
             rows = self._with_handovers(rows, scans)
         return replace(self, _rows=rows, _order=[_PLACE])
@@ -144,7 +153,7 @@ class KeyOrder:
                 for name, scan in scans.items()
             ],
         )
-        # One row per slice and one more per hot key: at most twice the shuffle partitions.
+        # One row per slice and one more per hot key: at most twice the partitions.
         joined = rows.join(F.broadcast(handovers), [self._key, _SLICE], "left")
         return joined.withColumns(
             {name: scan.combine(F.col(name), F.col(handed[name])) for name, scan in scans.items()}
@@ -197,5 +206,17 @@ def _ordered(window: WindowSpec, order: Sequence[str], backwards: bool) -> Windo
     return window.orderBy(*[F.desc(name) if backwards else F.asc(name) for name in order])
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _estimate(rows: DataFrame, key: str) -> tuple[float, list]:
+    """The number of rows and the hot keys, from one sample."""
+    spark, share = rows.sparkSession, min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / MIN_HOT_ROWS)
+    sampled = rows.select(key).dropna().sample(share, seed=0)
+    ranked = sampled.rollup(key).count().orderBy(F.desc("count"))
+    counts = ranked.take(partitions_for(spark, 0) + 1)
+    if not counts:
+        return 0, []
+    total = counts[0]["count"]
+    partitions = partitions_for(spark, total / share)
+    limit = max(total / partitions, MIN_HOT_ROWS * share)
+    if partitions > partitions_for(spark, 0) and counts[-1]["count"] > limit:
+        counts = ranked.take(partitions + 1)
+    return total / share, [value for value, count in counts if value is not None and count > limit]

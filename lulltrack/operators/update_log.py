@@ -14,7 +14,6 @@ from lulltrack.functions.clock import HOUR_MS, period_start
 from lulltrack.operators.ordered import (
     KeyOrder,
     following,
-    hot_keys,
     previous,
     remaining_min,
     running_max,
@@ -56,7 +55,7 @@ def table_as_of(
 def change_feed(table: DataFrame, log: DataFrame) -> DataFrame:
     """One row per update, with the ``old_`` values it replaced and its ``kind``."""
     rows = keyed_updates(log).distinct().unionByName(table, allowMissingColumns=True)
-    changes = KeyOrder.of(rows, ["batch_id"], hot=hot_keys(log)).scan(old=previous(*TOTALS)).rows
+    changes = KeyOrder.of(rows, ["batch_id"], sized_by=log).scan(old=previous(*TOTALS)).rows
     return changes.where(F.col("batch_id").isNotNull()).select(
         "batch_id",
         "id",
@@ -75,7 +74,7 @@ def session_history(log: DataFrame) -> DataFrame:
     begins = F.coalesce(_begins_session(this, F.col("before")), F.lit(True))
     ends = F.coalesce(_begins_session(F.col("after"), this), F.lit(True))
     rows = (
-        KeyOrder.of(keyed_updates(log).distinct(), ["batch_id"], hot=hot_keys(log))
+        KeyOrder.of(keyed_updates(log).distinct(), ["batch_id"], sized_by=log)
         .scan(before=previous("num_events", "expired"), after=following("num_events", "expired"))
         .scan(first_batch_id=running_max(F.when(begins, F.col("batch_id"))))
         .rows
@@ -102,7 +101,7 @@ def _begins_session(update: Column, before: Column) -> Column:
 def lifecycle_problems(log: DataFrame) -> DataFrame:
     """The updates that break the life cycle of a session, each with its first ``problem``."""
     counted = log.groupBy("batch_id", "id", *TOTALS).agg(F.count("*").alias("copies"))
-    order = KeyOrder.of(keyed_updates(counted), ["batch_id"], hot=hot_keys(log))
+    order = KeyOrder.of(keyed_updates(counted), ["batch_id"], sized_by=log)
     rows = order.scan(before=previous(*TOTALS)).rows.unionByName(
         counted.where(F.col("id").isNull()), allowMissingColumns=True
     )
@@ -150,7 +149,7 @@ def expiry_lags(log: DataFrame, fired: DataFrame, idle_ms: int = IDLE_MS) -> Dat
     no open session are left out; ``lifecycle_problems`` reports those.
     """
     updates = with_fired_ms(keyed_updates(log).distinct(), fired)
-    order = KeyOrder.of(updates, ["batch_id"], hot=hot_keys(log))
+    order = KeyOrder.of(updates, ["batch_id"], sized_by=log)
     rows = order.scan(before=previous("fired_ms", "expired")).rows
     lag = F.col("fired_ms") - F.col("before.fired_ms") - idle_ms
     return (
@@ -173,7 +172,7 @@ def hourly_increments(updates: DataFrame, applied: DataFrame) -> DataFrame:
     """
     rows = updates.distinct().unionByName(applied, allowMissingColumns=True)
     rows = rows.withColumn("is_applied", F.col("fired_ms").isNull())
-    scanned = KeyOrder.of(rows, ["batch_id", "is_applied"], hot=hot_keys(updates)).scan(
+    scanned = KeyOrder.of(rows, ["batch_id", "is_applied"], sized_by=updates).scan(
         before=previous("num_events", "expired"),
         counted_through=remaining_min(F.when(F.col("is_applied"), F.col("batch_id"))),
     )

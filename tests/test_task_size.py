@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from lulltrack.operators import task_size
+from lulltrack.operators import ordered, task_size
+from lulltrack.operators.event_order import label_events
 from lulltrack.operators.lateness import compare_clocks
 from tests.support import bag
 
@@ -35,3 +36,18 @@ def test_clocks_are_compared_in_tasks_of_bounded_size(spark, count):
     compared = compare_clocks(events_of(spark, count))
     assert bag(compared.drop("id")) == {(2, 1, 8_000, 9_000, 1, 0): count // 10}
     assert largest_task(compared) <= 750
+
+
+@pytest.mark.parametrize("count", [40_000, 120_000])
+def test_events_are_labelled_in_tasks_of_bounded_size(spark, count):
+    labelled = label_events(events_of(spark, count))
+    places = labelled.select("session_no", "event_no", "start_ms", "end_ms", "gap_ms")
+    assert bag(places) == {
+        (1, number, 0, 9_000, 1_000 if number > 1 else None): count // 10 for number in range(1, 11)
+    }
+    assert largest_task(labelled) <= 7_500
+
+
+def test_more_keys_can_be_hot_than_the_session_has_partitions(spark):
+    rows = spark.range(400_000).selectExpr("string(id % 8) AS id")
+    assert sorted(ordered.hot_keys(rows)) == list("01234567")
