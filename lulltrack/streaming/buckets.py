@@ -51,7 +51,7 @@ _SUMS = {"num_events": "sum", "start_ms": "min", "end_ms": "max"}
 # In place of ``heard_ms``, these put a session from the state, or one handed over, before events.
 _HELD, _HANDED = -(2**63), 1 - 2**63
 
-# So many spans may wait to be merged.
+# So many spans may wait to be merged, and so many updates become Python objects at a time.
 _ROWS_AT_ONCE = 10_000
 
 
@@ -149,7 +149,7 @@ def advance_on_wall_clock(
     expired = _deadlines(sessions) < now
     if len(kept := _save(state, held.filter(~touched), sessions.filter(~expired))):
         state.setTimeoutDuration(max(1, int(_deadlines(kept).min()) - now))
-    yield _updates(sessions, expired, now)
+    yield from _updates(sessions, expired, now)
 
 
 def advance_on_ticks(
@@ -170,7 +170,7 @@ def advance_on_ticks(
     if len(sessions):
         expired = _deadlines(sessions) <= now
         _save(state, held.filter(~touched), sessions.filter(~expired))
-        yield _updates(sessions, expired, None if now == _HELD else now)
+        yield from _updates(sessions, expired, None if now == _HELD else now)
 
 
 def _as_spans(events: DataFrame, heard_ms: Column) -> DataFrame:
@@ -233,11 +233,13 @@ def _folded(parts: list[pa.Table], moving_start: bool) -> pa.Table:
     )
 
 
-def _updates(sessions: pa.Table, expired: np.ndarray, now: int | None) -> pd.DataFrame:
-    columns = {name: sessions[name].to_numpy() for name in sessions.column_names}
-    columns["duration_ms"] = columns.pop("end_ms") - columns["start_ms"]
-    del columns["deadline_ms"]
-    return pd.DataFrame(columns | {"expired": expired, "clock_ms": now}, copy=False)
+def _updates(sessions: pa.Table, expired: np.ndarray, now: int | None) -> Iterator[pd.DataFrame]:
+    for first in range(0, len(sessions), _ROWS_AT_ONCE):
+        part = slice(first, first + _ROWS_AT_ONCE)
+        columns = {name: sessions[name][part].to_numpy() for name in sessions.column_names}
+        columns["duration_ms"] = columns.pop("end_ms") - columns["start_ms"]
+        del columns["deadline_ms"]
+        yield pd.DataFrame(columns | {"expired": expired[part], "clock_ms": now}, copy=False)
 
 
 def _received(chunks: Iterable[pd.DataFrame]) -> tuple[pa.Table, pa.Table]:

@@ -35,3 +35,12 @@ def test_the_spans_of_a_key_are_merged_as_they_come():
     assert held < 2**20
     closed = state.run(buckets.advance_on_wall_clock, (0,), [], 51, idle_ms=50)
     assert bag(closed) == bag((key, 0, 299, 300, True) for key in KEYS)
+
+
+def test_the_updates_of_a_large_bucket_come_in_small_frames():
+    rows = [(str(number), 1, number, number, 0, 0) for number in range(25_000)]
+    chunks = [pd.DataFrame(rows, columns=SPAN)]
+    frames = list(buckets.advance_on_wall_clock((0,), chunks, TimedState()))
+    assert max(map(len, frames)) <= 10_000
+    updates = pd.concat(frames)
+    assert bag(zip(updates.id, updates.start_ms)) == bag((row[0], row[2]) for row in rows)
