@@ -21,7 +21,7 @@ from lulltrack.operators.session_store import SessionStore
 from lulltrack.operators.sessions import SESSION_COLUMNS
 from lulltrack.operators.upkeep import require_agreement
 from lulltrack.plans import inputs
-from lulltrack.sources.datasets import read_table, stream_table
+from lulltrack.sources.datasets import read_table, stream_table, table_bytes
 from lulltrack.sources.growing import followed_lines
 from lulltrack.sources.lines import land_text, text_lines
 from lulltrack.sources.replay import append_text, deliveries, deliveries_by, ranges_of
@@ -33,7 +33,13 @@ from lulltrack.streaming.arrival_clock import ArrivalClockJob
 from lulltrack.streaming.bucketed_job import TickStateJob
 from lulltrack.streaming.reorder import ReorderingJob
 from lulltrack.streaming.rollups import HourlyRollupJob
-from lulltrack.streaming.runner import CATCH_UP, RunOptions, await_all, stop_when_drained
+from lulltrack.streaming.runner import (
+    CATCH_UP,
+    RunOptions,
+    await_all,
+    state_partitions,
+    stop_when_drained,
+)
 from lulltrack.streaming.sinks import session_table, start_upserts
 from lulltrack.streaming.spool import LineSpool
 from lulltrack.streaming.tracking import track_lines
@@ -274,7 +280,10 @@ def stream_followed_session_table(
     The job is stopped and restarted on the way, and its wall-clock limit outlasts the run.
     """
     files, path = scratch_folder(spark, "feeds"), new_folder(spark, "sessions")
-    job = WallClockJob(spark, path, LONGER_THAN_A_RUN_MS, settings=_ONLY_ON_INPUT)
+    partitions = state_partitions(spark, table_bytes(spark, data_dir, "text_blocks"))
+    job = WallClockJob(
+        spark, path, LONGER_THAN_A_RUN_MS, partitions=partitions, settings=_ONLY_ON_INPUT
+    )
     events = word_events(followed_lines(spark, files, batch_bytes=batch_bytes))
     start = partial(job.start, events, _EAGERLY)
     _run_while_files_grow(read_table(spark, data_dir, "text_blocks"), files, start)
@@ -355,11 +364,12 @@ def _run_while_files_grow(
     blocks: DataFrame, folder: str, start: Callable[[], StreamingQuery]
 ) -> None:
     """Append blocks to one file per feed in four parts, the third while the query is stopped."""
-    parts = ranges_of(blocks.dropna(subset="payload").distinct(), F.unix_micros("arrived_at"), 4)
+    parts = ranges_of(blocks.dropna(subset="payload"), F.unix_micros("arrived_at"), 4)
 
     def grow(part: DataFrame) -> None:
         name = F.format_string("feed.%s.log", "feed_id")
-        append_text(part, folder, name, ["arrived_at", "block_id"])
+        # Copies of a block share their time of arrival, and so their part.
+        append_text(part.distinct(), folder, name, ["arrived_at", "block_id"])
 
     for while_stopped, while_running in (([], parts[:2]), (parts[2:3], parts[3:])):
         for part in while_stopped:

@@ -32,6 +32,8 @@ ship_by_value(__name__)
 FOLLOWED_SCHEMA = "file STRING, byte_offset BIGINT, line STRING, arrived_at TIMESTAMP"
 TASK_BYTES = 32 * 2**20
 
+# A smaller share of a micro-batch does not repay the start of a task.
+_LEAST_TASK_BYTES = 256 * 2**10
 _HEAD_BYTES = 1_024
 
 
@@ -117,6 +119,7 @@ def followed_lines(
 
     No micro-batch advances by more than ``batch_bytes``, which all files with a backlog share
     evenly. Spark cannot learn where this input ends: told to catch up, it runs one micro-batch.
+    A micro-batch is divided among all cores, in tasks of at most ``task_bytes``.
 
     Files must match ``pattern`` and not begin with a dot or an underscore. A log may be rotated to
     another such name: its rest is read there, and its successor from the start. So is a file that
@@ -128,6 +131,7 @@ def followed_lines(
     reader = spark.readStream.format(FollowedFiles.name()).options(
         folder=absolute(folder), pattern=pattern, batch_bytes=batch_bytes, task_bytes=task_bytes
     )
+    reader = reader.option("cores", spark.sparkContext.defaultParallelism)
     return reader.load().select(
         "file",
         "byte_offset",
@@ -178,7 +182,7 @@ class _Reader(DataSourceStreamReader):
     def __init__(self, options: dict[str, str]) -> None:
         self._folder, self._pattern = options["folder"], options["pattern"]
         self._batch_bytes = int(options["batch_bytes"])
-        self._task_bytes = int(options["task_bytes"])
+        self._task_bytes, self._cores = int(options["task_bytes"]), int(options["cores"])
         self._reached = Offset(0, {})
         # By name, size and time of change, so that a file at rest is not opened at every trigger.
         self._heads: dict[tuple[str, int, int], Head] = {}
@@ -199,13 +203,15 @@ class _Reader(DataSourceStreamReader):
         A restarted query calls this before it asks how far to go, and so tells where it stands.
         """
         before, self._reached = Offset.of(start), Offset.of(end)
-        tasks, room = [_Ranges([])], self._task_bytes
+        total = sum(self._reached.position(key) - before.position(key) for key in end["files"])
+        share = min(self._task_bytes, max(_LEAST_TASK_BYTES, -(-total // self._cores)))
+        tasks, room = [_Ranges([])], share
         for key, file in self._reached.files.items():
             low = before.position(key)
             while low < file.position:
                 if not room:
                     tasks.append(_Ranges([]))
-                    room = self._task_bytes
+                    room = share
                 high = min(file.position, low + room)
                 tasks[-1].value.append((file, low, high))
                 low, room = high, room - (high - low)

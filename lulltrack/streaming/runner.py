@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import threading
 import time
 import zlib
@@ -31,6 +32,9 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Stored, compressed input of this size has a few million distinct keys at most.
+_BYTES_PER_STATE_PARTITION = 16 * 2**20
+
 # Settings belong to the whole session, so queries with different ones must start in turn.
 _STARTING = threading.Lock()
 
@@ -90,6 +94,15 @@ def default_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(PARTITIONS_SETTING))
 
 
+def state_partitions(spark: SparkSession, input_bytes: int) -> int:
+    """State partitions for stored input of a known size: one per core, or more for a large one.
+
+    Each costs every micro-batch a task, a commit and its buckets' calls, however little it holds.
+    """
+    least = min(default_partitions(spark), spark.sparkContext.defaultParallelism)
+    return max(least, math.ceil(input_bytes / _BYTES_PER_STATE_PARTITION))
+
+
 def timer_settings(options: RunOptions) -> dict[str, str]:
     """The settings of a query with a session per key, and perhaps with timers."""
     if not options.until_caught_up:
