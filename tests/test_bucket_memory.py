@@ -44,3 +44,16 @@ def test_the_updates_of_a_large_bucket_come_in_small_frames():
     assert max(map(len, frames)) <= 10_000
     updates = pd.concat(frames)
     assert bag(zip(updates.id, updates.start_ms)) == bag((row[0], row[2]) for row in rows)
+
+
+def test_handed_sessions_keep_their_deadlines_among_many_spans():
+    deadlines = {KEYS[0]: 99, KEYS[1]: 500, "silent": 130}
+    handed = [(key, 7, -5, -1, deadline, buckets._HANDED) for key, deadline in deadlines.items()]
+    state, chunks = TimedState(), [pd.DataFrame(handed, columns=SPAN), *spans_at(range(300))]
+    updates, held = fold(state, chunks, now=100)
+    assert bag(updates) == bag(
+        [(KEYS[0], -5, 4, 7, True), (KEYS[1], -5, 304, 307, False), ("silent", -5, 4, 7, False)]
+        + [(key, 0, 299, 300, False) for key in KEYS if key != KEYS[1]]
+    )
+    assert state.timer == 130
+    assert held < 2**20
