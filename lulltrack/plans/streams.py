@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lulltrack.defaults import BATCH_BYTES, LATENESS_MS
 from lulltrack.functions.clock import DAY_MS, instant_ms, period, utc_date
-from lulltrack.operators.events import events_or_blanks, word_events
+from lulltrack.functions.text import words
+from lulltrack.operators.events import block_lines, events_or_blanks, word_events
 from lulltrack.operators.session_store import SessionStore
 from lulltrack.operators.sessions import SESSION_COLUMNS
 from lulltrack.operators.upkeep import require_agreement
@@ -37,6 +38,7 @@ from lulltrack.streaming.runner import (
     CATCH_UP,
     RunOptions,
     await_all,
+    partitions_for_keys,
     state_partitions,
     stop_when_drained,
 )
@@ -138,16 +140,21 @@ def stream_text_to_session_table(
 ) -> DataFrame:
     """Live totals per word of plain text files, on a wall-clock limit that outlasts the run."""
     inbox, path = scratch_folder(spark, "text"), new_folder(spark, "sessions")
-    land_text(read_table(spark, data_dir, "text_blocks"), inbox)
-    lines = text_lines(spark, inbox)
-    await_all(track_lines(lines, path, clock="wall", idle_ms=idle_ms, options=CATCH_UP))
+    blocks = read_table(spark, data_dir, "text_blocks")
+    land_text(blocks, inbox)
+    keys = block_lines(blocks).select(F.explode(words("line")).alias("id"))
+    clock = {"clock": "wall", "idle_ms": idle_ms, "partitions": partitions_for_keys(keys)}
+    await_all(track_lines(text_lines(spark, inbox), path, options=CATCH_UP, **clock))
     return StoredTable(spark, path).read()
 
 
 def stream_drain_sessions(spark: SparkSession, data_dir: str, idle_ms: int = 100) -> DataFrame:
     """Per key, its closed sessions once the wall clock has expired every one of them."""
     folder = new_folder(spark, "drain")
-    job = WallClockJob(spark, f"{folder}/sessions", idle_ms, archive_path=f"{folder}/archive")
+    partitions = partitions_for_keys(inputs.events(spark, data_dir))
+    job = WallClockJob(
+        spark, f"{folder}/sessions", idle_ms, f"{folder}/archive", partitions=partitions
+    )
     for records in _replay_events(spark, data_dir, "session_id", "event_time"):
         stop_when_drained(job.start(inputs.as_events(records), RunOptions(trigger_ms=idle_ms)))
     closed = job.archive.read().groupBy("id").agg(
@@ -162,7 +169,8 @@ def stream_timer_state(
     spark: SparkSession, data_dir: str, idle_ms: int = LONGER_THAN_A_RUN_MS
 ) -> DataFrame:
     """The sessions in the wall-clock job's state store, checked against its session table."""
-    job = WallClockJob(spark, new_folder(spark, "sessions"), idle_ms)
+    partitions = partitions_for_keys(word_events(read_table(spark, data_dir, "raw_lines")))
+    job = WallClockJob(spark, new_folder(spark, "sessions"), idle_ms, partitions=partitions)
     await_all(job.start(word_events(stream_table(spark, data_dir, "raw_lines")), CATCH_UP))
     require_agreement(job.open_sessions(), job.table.read())
     return job.open_sessions().select("id", "num_events", "end_ms")
@@ -171,7 +179,9 @@ def stream_timer_state(
 def stream_expiry_after_restart(spark: SparkSession, data_dir: str, idle_ms: int = 1) -> DataFrame:
     """Per key, what the archive holds once a job that came back to no input has closed it all."""
     folder = new_folder(spark, "restart")
-    job = WallClockJob(spark, f"{folder}/sessions", idle_ms, f"{folder}/archive", moving_start=True)
+    path, archive = f"{folder}/sessions", f"{folder}/archive"
+    partitions = partitions_for_keys(inputs.events(spark, data_dir))
+    job = WallClockJob(spark, path, idle_ms, archive, moving_start=True, partitions=partitions)
     events = inputs.as_events(stream_table(spark, data_dir, "session_events"))
     await_all(job.start(events, CATCH_UP))
     stop_when_drained(job.start(events, _EAGERLY))
@@ -193,13 +203,13 @@ def stream_state_handover(
 
     ``carried_events`` is the count with which a key's open session went through the move.
     """
-    job = WallClockJob(spark, new_folder(spark, "sessions"), idle_ms)
-    job.restore(
-        read_table(spark, data_dir, "session_table"), read_table(spark, data_dir, "session_state")
-    )
+    saved = read_table(spark, data_dir, "session_state")
+    arrivals = inputs.arrivals(spark, data_dir).select("id", "event_ms")
+    partitions = partitions_for_keys(saved, arrivals)
+    job = WallClockJob(spark, new_folder(spark, "sessions"), idle_ms, partitions=partitions)
+    job.restore(read_table(spark, data_dir, "session_table"), saved)
     # The first run has no input, and only lets the overdue timers fire.
     run = F.when(F.col("event_ms") < instant_ms(move_at), 1).otherwise(2)
-    arrivals = inputs.arrivals(spark, data_dir).select("id", "event_ms")
     for number, events in enumerate(deliveries_by(arrivals, run, range(3), many=False)):
         if number == 2:
             job.move(job.checkpoints.layout.partitions * 3 // 2 + 1)
@@ -214,10 +224,14 @@ def stream_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     They are read from the state store's history, and must match the updates that the job logged.
     """
     folder = new_folder(spark, "state-changes")
+    lines = read_table(spark, data_dir, "raw_lines").select("line", "arrived_at").dropna()
     job = TickStateJob(
-        spark, f"{folder}/sessions", log_path=f"{folder}/log", settings=_WHOLE_STATE_HISTORY
+        spark,
+        f"{folder}/sessions",
+        log_path=f"{folder}/log",
+        partitions=partitions_for_keys(word_events(lines)),
+        settings=_WHOLE_STATE_HISTORY,
     )
-    lines = read_table(spark, data_dir, "raw_lines").select("line", "arrived_at").dropna()
     for of_day in _replay_days(lines):
         await_all(job.start(word_events(of_day, keep_wordless=True), CATCH_UP))
     arrival_date = utc_date(F.max("clock_ms")).alias("arrival_date")

@@ -9,8 +9,10 @@ import zlib
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
@@ -35,6 +37,9 @@ LARGE_STATE = {
 # Stored, compressed input of this size has a few million distinct keys at most.
 _BYTES_PER_STATE_PARTITION = 16 * 2**20
 
+# A Python worker can hold several copies of its partition's sessions, some 5 MB each at this many.
+_KEYS_PER_STATE_PARTITION = 100_000
+
 # Settings belong to the whole session, so queries with different ones must start in turn.
 _STARTING = threading.Lock()
 
@@ -103,6 +108,16 @@ def state_partitions(spark: SparkSession, input_bytes: int) -> int:
     return max(least, math.ceil(input_bytes / _BYTES_PER_STATE_PARTITION))
 
 
+def partitions_for_keys(*inputs: DataFrame) -> int:
+    """State partitions for stored inputs: the default, or more if their distinct ``id`` need them.
+
+    Buckets are counted per partition, so neither they nor a task's state grow with the inputs.
+    """
+    keys = reduce(DataFrame.union, [rows.select("id") for rows in inputs])
+    (count,) = keys.agg(F.approx_count_distinct("id")).first()
+    return max(default_partitions(keys.sparkSession), math.ceil(count / _KEYS_PER_STATE_PARTITION))
+
+
 def timer_settings(options: RunOptions) -> dict[str, str]:
     """The settings of a query with a session per key, and perhaps with timers."""
     if not options.until_caught_up:

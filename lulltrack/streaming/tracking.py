@@ -29,6 +29,7 @@ def track_lines(
     log_path: str | None = None,
     progress_path: str | None = None,
     catalog_table: str | None = None,
+    partitions: int | None = None,
     options: RunOptions = LIVE,
 ) -> StreamingQuery:
     """Start tracking the words of ``lines`` (``line, arrived_at``) in the table at ``table_path``.
@@ -39,6 +40,7 @@ def track_lines(
     The 'arrival' clock expires sessions by the lines' own arrival times; with ``delay_ms`` it waits
     that long for lines that are out of order. The other two go by the time of day: 'wall' with
     timers in Spark's state store, and 'heartbeat' in ticks, without Python on the executors.
+    The state of 'wall' is divided into so many ``partitions`` at its first start.
 
     The updates are also appended to ``log_path`` and each micro-batch's figures to
     ``progress_path``, if given. A ``catalog_table`` is kept equal to the table by a MERGE in every
@@ -50,6 +52,8 @@ def track_lines(
         raise ValueError(f"the clock is one of {CLOCKS}, not {clock!r}")
     if delay_ms is not None and clock != "arrival":
         raise ValueError("only the arrival clock waits for lines that are out of order")
+    if partitions is not None and clock != "wall":
+        raise ValueError("only the wall clock keeps its sessions in state partitions")
     require_columns(lines, LINE_SCHEMA)
     spark = lines.sparkSession
     if reset:
@@ -58,7 +62,7 @@ def track_lines(
     if catalog_table:
         outputs["mirror"] = catalog_mirror(session_table(spark, table_path), catalog_table, reset)
     if clock == "wall":
-        job = WallClockJob(spark, table_path, idle_ms, **outputs)
+        job = WallClockJob(spark, table_path, idle_ms, partitions=partitions, **outputs)
         return job.start(word_events(lines), options)
     events, ticks = word_events(lines, keep_wordless=True), TickClock(idle_ms=idle_ms)
     if delay_ms is not None:
