Shuffle a key's seconds as short lists in trigger_interval_costs

Symptom: trigger_interval_costs shuffled 219 MB to compare intervals over a 46 MB table of 3.25 M events.
Evidence: Counting per key and second left 2.96 M rows, which crossed two shuffles (68 and 65 MB), and their wait sums also crossed the two shuffles by tick (70 and 15 MB).
Fix: The shuffles by key carry one sorted list of occupied cells per key and 1,000 cells, and the waits, which need no key, are summed in the scan that already finds the clock.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 266 -> 211 s, shuffle 1.66 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 185 MB; at 6 GB of input CPU 1004 -> 677 s, shuffle 10.37 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 2.58 GB, longest task 8 -> 18 s, peak JVM execution memory of a task 470 -> 336 MB; with hot keys, at 1 GB of input CPU 248 -> 200 s, shuffle 1.47 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 151 MB.

@@ -12,8 +12,9 @@ from lulltrack.defaults import IDLE_MS
 from lulltrack.functions.clock import SECOND_MS, period
 from lulltrack.operators.sessions import earlier_rows
 
+_CELLS_PER_STRETCH = 1_000
 _TICKS_PER_BLOCK = 10_000
-_FIGURES = ("upserts", "sessions", "new_keys", "events", "wait_ms")
+_FIGURES = ("upserts", "sessions", "new_keys")
 
 
 def compare_intervals(
@@ -25,19 +26,14 @@ def compare_intervals(
     with events. A tick with upserts is one merge. ``target_rows`` sums the table's size before
     each merge, and ``mean_wait_ms`` is the time from an event's arrival to the end of its tick.
 
-    Events are counted once into cells that divide all intervals, so the busiest key has no more
-    rows to order than the clock has cells.
+    Events are reduced once to cells that divide all intervals. Waits do not depend on the key, so
+    they are summed where the events are read and stay out of the shuffles.
     """
-    cell_ms = math.gcd(*intervals_s) * SECOND_MS
-    arrived = F.col("arrived_ms")
-    by_time = Window.partitionBy("id").orderBy("at_ms")
+    intervals_s = sorted(set(intervals_s))
     cells = (
-        events.groupBy("id", (period(arrived, cell_ms) * cell_ms).alias("at_ms"))
-        .agg(F.count("*").alias("events"), F.sum(F.pmod(arrived, F.lit(cell_ms))).alias("into_ms"))
-        .withColumn("before_ms", F.lag("at_ms").over(by_time))
-        .withColumn("after_ms", F.lead("at_ms").over(by_time))
-        .withColumn("clock_ms", events.agg(F.max(arrived)).scalar())
-        .withColumn("interval_s", F.explode(F.lit(sorted(set(intervals_s)))))
+        _occupied_cells(events, math.gcd(*intervals_s) * SECOND_MS)
+        .withColumn("clock_ms", events.agg(F.max("arrived_ms")).scalar())
+        .withColumn("interval_s", F.explode(F.lit(intervals_s)))
     )
 
     tick_ms = F.col("interval_s").cast("bigint") * SECOND_MS
@@ -51,8 +47,6 @@ def compare_intervals(
         upserts=F.coalesce(tick > before, F.lit(True)),
         sessions=F.coalesce(tick - before > idle_ticks, F.lit(True)),
         new_keys=before.isNull(),
-        events=F.col("events"),
-        wait_ms=F.col("events") * ((tick + 1) * tick_ms - F.col("at_ms")) - F.col("into_ms"),
     )
     expiry = _work(F.when(expires, tick + idle_ticks), upserts=F.lit(1))
     merges = (
@@ -79,14 +73,51 @@ def compare_intervals(
         )
         .withColumn("earlier_keys", keys_before("interval_s", order="block"))
     )
-    return blocks.groupBy("interval_s").agg(
+    costs = blocks.groupBy("interval_s").agg(
         F.sum("sessions").alias("num_sessions"),
         F.sum("upserts").alias("num_upserts"),
         F.sum("merges").alias("num_merges"),
         F.max("peak").alias("peak_upserts"),
         F.sum(F.col("rows") + F.col("merges") * F.col("earlier_keys")).alias("target_rows"),
-        (F.sum("wait_ms") / F.sum("events")).alias("mean_wait_ms"),
     )
+    return costs.withColumn("mean_wait_ms", _mean_waits(events, intervals_s)[F.col("interval_s")])
+
+
+def _occupied_cells(events: DataFrame, cell_ms: int) -> DataFrame:
+    """Per key and cell with events: its start ``at_ms``, and the key's previous and next one.
+
+    A key's cells cross the shuffles as one short list per stretch of time, so the busiest key has
+    no more rows to order than the clock has stretches.
+    """
+    cell = period("arrived_ms", cell_ms)
+    in_stretch = F.pmod(cell, F.lit(_CELLS_PER_STRETCH)).cast("smallint")
+    stretches = events.groupBy("id", period(cell, _CELLS_PER_STRETCH).alias("stretch")).agg(
+        F.sort_array(F.collect_set(in_stretch)).alias("cells")
+    )
+
+    def start_ms(stretch: Column, cell: Column) -> Column:
+        return (stretch * _CELLS_PER_STRETCH + cell) * cell_ms
+
+    by_time = Window.partitionBy("id").orderBy("stretch")
+    earlier = start_ms(F.lag("stretch").over(by_time), F.array_max(F.lag("cells").over(by_time)))
+    later = start_ms(F.lead("stretch").over(by_time), F.array_min(F.lead("cells").over(by_time)))
+    linked = stretches.withColumns({"earlier_ms": earlier, "later_ms": later})
+
+    stretch, place = F.col("stretch"), F.col("place")
+    return linked.select("*", F.posexplode("cells").alias("place", "cell")).select(
+        start_ms(stretch, F.col("cell")).alias("at_ms"),
+        F.coalesce(start_ms(stretch, F.get("cells", place - 1)), "earlier_ms").alias("before_ms"),
+        F.coalesce(start_ms(stretch, F.get("cells", place + 1)), "later_ms").alias("after_ms"),
+    )
+
+
+def _mean_waits(events: DataFrame, intervals_s: Sequence[int]) -> Column:
+    """A map from each interval to the mean time from an arrival to the end of its tick."""
+    means = [
+        F.try_divide(F.sum(tick_ms - F.pmod("arrived_ms", tick_ms)), F.count("arrived_ms"))
+        for tick_ms in (F.lit(interval_s * SECOND_MS) for interval_s in intervals_s)
+    ]
+    return events.agg(F.map_from_arrays(F.lit(intervals_s), F.array(*means))).scalar()
 
 
 def _work(tick: Column, **figures: Column) -> Column:

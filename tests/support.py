@@ -69,6 +69,20 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame, by: str) -> list[int]:
+    """Compute rows, and give how many went into each shuffle whose key begins with ``by``."""
+    rows.collect()
+    counts, nodes = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName().endswith("QueryStage"):
+            node = node.plan()
+        if node.simpleString(9).startswith(f"Exchange hashpartitioning({by}#"):
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+    return counts
+
+
 def wait_for(condition: Callable[[], object], timeout_s: float = 120) -> None:
     give_up_at = time.monotonic() + timeout_s
     while not condition():
