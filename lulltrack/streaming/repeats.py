Cache each micro-batch once, not twice, in stream_dedup_sessions

Symptom: stream_dedup_sessions cached and counted every micro-batch twice before merging it, first as de-duplicated events and then as cells.
Evidence: Over 3.25 M events the job ran 28 stages and read 130 MB from the cache; the cached events, 72 MB of that, were only counted and then read once to make the cells.
Fix: evaluated_once hands a new batch straight to the store's load, which makes one pass anyway, and still computes a replayed batch itself so that the de-duplication state is committed.
Effect: at 1 GB of input CPU 1714 -> 1434 s, shuffle 2.71 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.26 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 13167 -> 7354 s, shuffle 25.58 -> 16.16 GB, spill 0.05 -> 0.00 GB, read 23.46 -> 13.36 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1747 -> 1641 s, shuffle 2.49 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.19 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -31,7 +31,9 @@ def start_session_merges(
         records.dropna(subset=identity[1:]), identity, arrived_at="min"
     ).dropDuplicates(identity)
     events = keyed_events(first_copies, "session_id", "event_time", "arrived_at")
-    writer = each_batch(events, evaluated_once(store.load))
+    # A load reads a new batch once. It skips a replayed one, whose state must still be committed.
+    load = evaluated_once(store.load, single_pass=lambda batch: not store.table.has_applied(batch))
+    writer = each_batch(events, load)
     checkpoint = store.table.companion("checkpoint")
     return start_query(records.sparkSession, writer, "merges", checkpoint, options, LARGE_STATE)
 

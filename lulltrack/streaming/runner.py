@@ -139,14 +139,22 @@ def each_batch(stream: DataFrame, handle: BatchHandler, mode: str = "append") ->
     return stream.writeStream.outputMode(mode).foreachBatch(call)
 
 
-def evaluated_once(handle: BatchHandler) -> BatchHandler:
+def evaluated_once(
+    handle: BatchHandler, single_pass: Callable[[Batch], bool] | None = None
+) -> BatchHandler:
     """Compute a micro-batch once and in full, and pass it on unless it is empty.
 
     A micro-batch is lazy. Every action on it would run its stateful step again, doubling the work
     and the reported state size, and no action at all would leave the state uncommitted.
+
+    ``single_pass`` tells for which batches ``handle`` itself makes exactly one pass over all rows.
+    Those need no cached copy, and are passed on as they are, empty or not.
     """
 
     def call(rows: DataFrame, batch: Batch) -> None:
+        if single_pass and single_pass(batch):
+            handle(rows, batch)
+            return
         with held(rows) as (computed, count):
             if count:
                 handle(computed, batch)

@@ -116,6 +116,36 @@ def test_retries_count_once_across_restarts_and_late_events_join(spark, inbox_of
     assert bag(store.sessions().select(*SESSION_COLUMNS)) == bag([("a", 0, 360_000, 3)])
 
 
+def test_a_merge_passes_over_its_events_once_and_caches_only_their_cells(
+    spark, inbox_of, path, monkeypatch
+):
+    inbox, store = inbox_of(SCHEMAS["session_events"]), SessionStore(spark, path)
+    cached, upsert = [], store.table.upsert
+    count_cached = spark.sparkContext._jsc.sc().getPersistentRDDs
+
+    def counting_upsert(*arguments, **options):
+        cached.append(count_cached().size() - cached_before)
+        upsert(*arguments, **options)
+
+    cached_before = count_cached().size()
+    monkeypatch.setattr(store.table, "upsert", counting_upsert)
+    stream = inbox.deliver([(1, "a", 0, 0), (2, "b", 0, 0)], [(1, "a", 0, 1), (3, "a", 1_000, 1)])
+    query = repeats.start_session_merges(stream, store, CATCH_UP)
+    await_all(query)
+    assert cached == [1, 1]
+    assert [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress] == [2, 1]
+
+
+def test_merges_go_on_after_batches_without_new_events(spark, inbox_of, path):
+    inbox, store = inbox_of(SCHEMAS["session_events"]), SessionStore(spark, path)
+    event, incomplete = (1, "", 0, 0), [(2, None, 0, 0), (3, "a", None, 0)]
+    same_id = [(1, "", 5_000, 0), (1, "a", 0, 0)]
+    stream = inbox.deliver(incomplete, [event, event], [], [event], [event, *same_id])
+    await_all(repeats.start_session_merges(stream, store, CATCH_UP))
+    sessions = store.sessions().select(*SESSION_COLUMNS)
+    assert bag(sessions) == bag([("", 0, 5, 2), ("a", 0, 0, 1)])
+
+
 def test_a_block_is_cut_once_across_restarts(spark, inbox_of, path):
     inbox, block = inbox_of(SCHEMAS["text_blocks"]), (1, None, "a\r\n\nb", 5_999)
     for batch in ([block, block], [block, (2, 1, "c", 7_000)]):
